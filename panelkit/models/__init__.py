@@ -1,7 +1,7 @@
 """Fitting, saving and applying models.
 
-Regressors come from MLlib. What MLlib lacks (isolation forests, Shapley values, neural regressors and
-constrained blends) runs as NumPy on Arrow batches, with Spark partitioning and combining the work.
+Linear models and bagged trees come from MLlib. What it lacks (boosting with patience, isolation forests,
+Shapley values, neural regressors) runs as NumPy on Arrow batches, with Spark dividing and combining the work.
 """
 
 import sys

@@ -4,9 +4,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(column: pa.Array, width: int) -> np.ndarray:
-    """A matrix with one row per array of the column."""
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
+def to_matrix(column: pa.Array) -> np.ndarray:
+    """A matrix with one row per array of a column that is not empty."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
 def to_column(matrix: np.ndarray) -> pa.Array:

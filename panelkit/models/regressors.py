@@ -1,63 +1,59 @@
-"""The MLlib regressors that forecast a score, fitted side by side on one standardised matrix."""
+"""The regressors that forecast a score, fitted side by side on one standardised matrix."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Any
 
-from pyspark.ml import Estimator, Model, regression
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.domain import SEED
 from panelkit.errors import UnusableDataError
 from panelkit.functions.numbers import array_of
+from panelkit.models.boosting import BoostedTrees, fit_boosted_trees
 from panelkit.operators.scaling import Standardization
 from panelkit.session import run_together
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import shared_root
 
-Learner = Callable[[], Estimator]
+# Fits a model on a matrix and names the column that it predicts into.
+Learner = Callable[[DataFrame, str], Model | BoostedTrees]
 
-MAX_BOOSTING_ROUNDS = 500
 MANIFEST_FILE = "regressors.json"
 
+_MODEL_TYPES = {
+    kind.__name__: kind
+    for kind in (BoostedTrees, DecisionTreeRegressionModel, LinearRegressionModel, RandomForestRegressionModel)
+}
 
-def boosted_trees(tolerance: float = 0.003) -> Estimator:
-    """Gradient-boosted trees that stop when a tree lowers the validation error by less than ``tolerance`` of it."""
-    return fixed_boosted_trees(MAX_BOOSTING_ROUNDS).setParams(
-        validationIndicatorCol="is_validation", validationTol=tolerance
-    )
-
-
-def fixed_boosted_trees(trees: int) -> Estimator:
-    """Gradient-boosted trees on squared error that do not stop early."""
-    return regression.GBTRegressor(maxIter=trees, stepSize=0.05, maxDepth=6, minInstancesPerNode=20, seed=SEED)
-
-
-def random_forest() -> Estimator:
-    """Bagged deep trees. Their predictions stay within the range of the targets, whatever the input."""
-    return regression.RandomForestRegressor(numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=SEED)
 
+def _from_mllib(estimator: type[Estimator], **params: Any) -> Learner:
+    def fit(matrix: DataFrame, prediction_column: str) -> Model:
+        fitting = matrix.where("NOT is_validation").withColumn("features", array_to_vector("inputs"))
+        return estimator(labelCol="actual", predictionCol=prediction_column, **params).fit(fitting)
 
-def ridge() -> Estimator:
-    """A linear model, lightly penalised because lags and rolling means are collinear."""
-    return regression.LinearRegression(regParam=0.01, solver="normal")
+    return fit
 
 
-def least_squares() -> Estimator:
-    """A linear model without penalty. The tolerance only matters if the inputs are collinear."""
-    return regression.LinearRegression(solver="normal", tol=1e-14, maxIter=1000)
-
-
-def lasso() -> Estimator:
-    """A linear model that keeps few predictors."""
-    return regression.LinearRegression(regParam=0.1, elasticNetParam=1.0, solver="normal")
-
-
-def single_tree() -> Estimator:
-    """One regression tree, the baseline that the ensembles must beat."""
-    return regression.DecisionTreeRegressor(maxDepth=8, minInstancesPerNode=20, seed=SEED)
+boosted_trees: Learner = fit_boosted_trees
+# Bagged trees never predict beyond the range of the targets, however odd the input.
+random_forest = _from_mllib(RandomForestRegressor, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=SEED)
+single_tree = _from_mllib(DecisionTreeRegressor, maxDepth=8, minInstancesPerNode=20, seed=SEED)
+# Lags and their rolling means are collinear, which a light penalty settles.
+ridge = _from_mllib(LinearRegression, regParam=0.01, solver="normal")
+lasso = _from_mllib(LinearRegression, regParam=0.1, elasticNetParam=1.0, solver="normal")
+# The tolerance only matters for collinear inputs, where MLlib falls back to iterating.
+least_squares = _from_mllib(LinearRegression, solver="normal", tol=1e-14, maxIter=1000)
 
 
 @dataclass(frozen=True)
@@ -65,69 +61,58 @@ class Regressors:
     """Fitted models by name, with the predictors and standardisation that they share."""
 
     scaling: Standardization
-    models: Mapping[str, Model]
+    models: Mapping[str, Model | BoostedTrees]
 
     @property
     def predictors(self) -> Sequence[str]:
         """The columns that ``predict`` needs."""
         return self.scaling.names
 
-    def with_features(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``, the vector of standardised predictors; a missing one counts as average."""
+    def with_inputs(self, rows: DataFrame) -> DataFrame:
+        """Add ``inputs``, the array of standardised predictors; a missing one counts as average."""
         values = array_of(f"coalesce({value}, 0D)" for value in self.scaling.expressions().values())
-        return rows.withColumn("features", array_to_vector(F.expr(values)))
+        return rows.withColumn("inputs", F.expr(values))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` and one column of predictions per model, under the model's name."""
-        rows = self.with_features(rows)
+        """Add ``inputs`` and one column of predictions per model, under the model's name."""
+        rows = self.with_inputs(rows).withColumn("features", array_to_vector("inputs"))
         for model in self.models.values():
             rows = model.transform(rows)
-        return rows
+        return rows.drop("features")
 
     def only(self, *names: str) -> "Regressors":
         """The same without the models that are not named."""
         return replace(self, models={name: self.models[name] for name in names})
 
     def save(self, folder: Folder) -> None:
-        """Write predictor names, standardisation and one MLlib subfolder per model."""
+        """Write the predictor names, the standardisation and one subfolder per model."""
         run_together(folder.spark, [partial(model.save, (folder / name).path) for name, model in self.models.items()])
         kinds = {name: type(model).__name__ for name, model in self.models.items()}
-        folder.write_json(MANIFEST_FILE, {"scaling": asdict(self.scaling), "models": kinds})
+        folder.write_json(MANIFEST_FILE, {"scaling": vars(self.scaling), "models": kinds})
 
     @classmethod
     def load(cls, folder: Folder, *names: str) -> "Regressors":
         """Read the named models of a model folder, or all of them."""
         manifest = folder.read_json(MANIFEST_FILE)
-        kinds = {name: getattr(regression, manifest["models"][name]) for name in names or manifest["models"]}
+        kinds = {name: _MODEL_TYPES[manifest["models"][name]] for name in names or manifest["models"]}
         models = run_together(folder.spark, [partial(kind.load, (folder / name).path) for name, kind in kinds.items()])
         return cls(Standardization(**manifest["scaling"]), dict(zip(kinds, models)))
 
 
-def fit_regressors(rows: DataFrame, predictors: Sequence[str], learners: Mapping[str, Learner]) -> Regressors:
+def fit_regressors(
+    rows: DataFrame, key: Sequence[str], predictors: Sequence[str], learners: Mapping[str, Learner]
+) -> Regressors:
     """Fit each learner to ``actual`` on the rows whose ``split`` is ``fit``.
 
     The standardisation is learned on those rows too. ``validation`` rows only decide when boosting stops,
-    and other rows are never read.
+    and other rows play no part. Learners read the rows a few times, so they should come from a stored table.
     """
-    spark = rows.sparkSession
     scaling = Standardization.fit(rows.where("split = 'fit'"), predictors)
     if all(mean is None for mean in scaling.means):
         raise UnusableDataError("There are no rows with predictors to fit a model on.")
     unfitted = Regressors(scaling, {})
-    matrix = unfitted.with_features(rows.where("split IN ('fit', 'validation')")).selectExpr(
-        "features", "actual", "split = 'validation' AS is_validation"
+    matrix = unfitted.with_inputs(rows.where("split IN ('fit', 'validation')")).selectExpr(
+        "inputs", "actual", "split = 'validation' AS is_validation", f"xxhash64({', '.join(key)}) AS row_hash"
     )
-
-    def fit(name: str) -> Model:
-        estimator = learners[name]().setParams(labelCol="actual", predictionCol=name)
-        stops_early = estimator.hasParam("validationIndicatorCol") and estimator.isSet("validationIndicatorCol")
-        return estimator.fit(matrix if stops_early else matrix.where("NOT is_validation"))
-
-    # Boosting cuts its growing lineage in the checkpoint folder, which must therefore be set.
-    shared_root(spark)
-    matrix.persist()
-    try:
-        models = run_together(spark, [partial(fit, name) for name in learners])
-    finally:
-        matrix.unpersist()
+    models = run_together(rows.sparkSession, [partial(learner, matrix, name) for name, learner in learners.items()])
     return replace(unfitted, models=dict(zip(learners, models)))

@@ -24,7 +24,7 @@ def best_convex_blend(error_products: str, learners: int) -> Column:
     def solve(products: pa.Array) -> pa.Array:
         first, second = np.triu_indices(learners)
         moments = np.empty((len(products), learners, learners))
-        moments[:, first, second] = moments[:, second, first] = to_matrix(products, len(first))
+        moments[:, first, second] = moments[:, second, first] = to_matrix(products)
         weights, squared_errors = _best_weights(moments)
         return pa.StructArray.from_arrays([to_column(weights), pa.array(np.sqrt(squared_errors))], ["weights", "rmse"])
 

@@ -116,7 +116,7 @@ def complete_predictors(features: DataFrame, predictors: Sequence[str]) -> DataF
 
 
 def _read_panel(location: Folder) -> DataFrame:
-    panel = read_present_columns(location, BUILT_PANEL, key=["country", "year"])
+    panel = read_present_columns(location, BUILT_PANEL)
     # A panel built from extracts has no gaps, so an indicator that one row lacks was skipped altogether.
     sample = panel.first() if "economy" in panel.columns else None
     return panel if sample is None else panel.drop(*(name for name in _base_indicators(panel) if sample[name] is None))

@@ -22,6 +22,8 @@ from panelkit.storage.scratch import materialize
 LEVERS = tuple(f"{name}_lag1" for name in SHOCK_FEATURES)
 POLICY_WEIGHTS = schema_of(term=STRING, coefficient=DOUBLE, observations=LONG, rmse=DOUBLE)
 
+_KEY = ("country", "year")
+
 # The lift is the nominal one, even where a limit cuts the change short.
 _EFFECTS = {
     "feature_before": "100 * levers[lever]",
@@ -38,7 +40,7 @@ def counterfactual_cases(shock_panel: Folder, cases: Folder) -> DataFrame:
     interventions = _interventions(read_location(cases, INPUT_TABLES["study_cases"]))
     packed = baselines.select("country", "year", F.struct(*baselines.columns).alias("own"))
     fallback = packed.orderBy(F.desc("country"), F.desc("year")).limit(1).select("own").scalar()
-    matched = look_up(interventions, packed, on=["country", "year"], spread_by=["case_id"])
+    matched = look_up(interventions, packed, on=_KEY, spread_by=["case_id"])
     based = matched.withColumn("baseline", F.coalesce("own", fallback)).where("baseline IS NOT NULL")
     unpacked = based.selectExpr("case_id", "lever", "delta", "weight", "own IS NULL AS used_fallback", "baseline.*")
     baseline = {"baseline_country": "country", "baseline_year": "year"}
@@ -47,7 +49,7 @@ def counterfactual_cases(shock_panel: Folder, cases: Folder) -> DataFrame:
 
 def sweep(shock_panel: DataFrame, cases: DataFrame) -> DataFrame:
     """Apply every distinct intervention of the study cases to every observation."""
-    tried = fan_out(_baselines(shock_panel), _scenarios(cases), spread_by=["country", "year"])
+    tried = fan_out(_baselines(shock_panel), _scenarios(cases), spread_by=_KEY)
     return tried.select("scenario_id", "country", "year", *named(_EFFECTS))
 
 
@@ -73,10 +75,10 @@ def fit_policy_weights(shock_panel: DataFrame) -> DataFrame:
     """Regress the score on the year's features and the previous score, for the weights that studies assume."""
     spark = shock_panel.sparkSession
     terms = [*SHOCK_FEATURES, "esg_lag1"]
-    rows = materialize(observations(shock_panel).selectExpr(*terms, "esg_score_proxy AS actual"))
+    rows = materialize(observations(shock_panel).selectExpr(*_KEY, *terms, "esg_score_proxy AS actual"))
     if rows.isEmpty():
         return local_frame(spark, [], POLICY_WEIGHTS)
-    regressors = fit_regressors(derive(rows, {"split": "'fit'"}), terms, {"fitted": least_squares})
+    regressors = fit_regressors(derive(rows, {"split": "'fit'"}), _KEY, terms, {"fitted": least_squares})
     model, scaling = regressors.models["fitted"], regressors.scaling
     slopes = model.coefficients.toArray() / scaling.deviations
     coefficients = {"intercept": model.intercept - slopes @ scaling.means, **dict(zip(terms, slopes))}
@@ -91,8 +93,8 @@ def learned_what_if(
     if feature not in LEVERS:
         raise ValueError(f"feature must be one of {LEVERS}")
     inputs = [*LEVERS, "esg_lag1"]
-    rows = materialize(observations(shock_panel).selectExpr("country", "year", *inputs, "100 * esg_score_proxy AS actual"))
-    regressors = fit_regressors(derive(rows.where(IS_TRAINING_YEAR), {"split": "'fit'"}), inputs, {"raw": ridge})
+    rows = materialize(observations(shock_panel).selectExpr(*_KEY, *inputs, "100 * esg_score_proxy AS actual"))
+    regressors = fit_regressors(derive(rows.where(IS_TRAINING_YEAR), {"split": "'fit'"}), _KEY, inputs, {"raw": ridge})
     shifted = clip(f"{feature} + {literal(delta)}", 0, 1)
     tried = derive(rows.where(IS_TEST_YEAR), {"feature_before": feature, "feature_after": shifted})
     for side in ("before", "after"):

@@ -1,7 +1,5 @@
 """Reading a job's inputs with their declared schemas."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,24 +22,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_location(spark, data_dir, name).path)
 
 
-def read_location(location: Folder, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+def read_location(location: Folder, schema: StructType) -> DataFrame:
     """Read Parquet or CSV with a declared schema, be it a plain file or folder or another job's output."""
     files = _newest_files(location)
     if files.names("*.csv"):
         return read_csv(files, schema)
     if files != location:
-        return StoredTable(location, schema, key).read()
+        return StoredTable(location, schema).read()
     return location.spark.read.schema(schema).parquet(location.path)
 
 
-def read_present_columns(location: Folder, schema: StructType, key: Sequence[str] = ()) -> DataFrame:
+def read_present_columns(location: Folder, schema: StructType) -> DataFrame:
     """Like ``read_location`` for a source of varying layout: read the declared columns that it has."""
     files = _newest_files(location)
     if files.names("*.csv"):
         types = {name: schema[name].dataType if name in schema.names else STRING for name in csv_columns(files)}
         rows = read_csv(files, schema_of(**types))
     elif files != location:
-        rows = StoredTable(location, key=key).read()
+        rows = StoredTable(location).read()
     else:
         rows = location.spark.read.parquet(location.path)
     return conform(rows, StructType([field for field in schema if field.name in rows.columns]))

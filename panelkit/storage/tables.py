@@ -13,6 +13,9 @@ from panelkit.storage.csv_files import read_csv, write_csv
 from panelkit.storage.folders import Folder
 from panelkit.storage.versions import Kind, Version, live_versions, publish
 
+# An upsert stores the key beside its rows, so that a reader need not know it.
+KEY_FILE = "_key.json"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -38,10 +41,11 @@ class StoredTable:
         upserts = [version for version in versions if version.kind == "upsert"]
         if not upserts:
             return self._scan(whole).drop("version")
-        changed = self._newest_rows(upserts)
+        key = upserts[-1].folder.read_json(KEY_FILE)
+        changed = self._newest_rows(upserts, key)
         if not whole:
             return changed
-        unchanged = self._scan(whole).join(self._scan(upserts), list(self.key), "left_anti")
+        unchanged = self._scan(whole).join(self._scan(upserts), key, "left_anti")
         return changed.unionByName(unchanged.drop("version"))
 
     def read_or_default(self, rows: Sequence[Sequence] = ()) -> DataFrame:
@@ -58,6 +62,8 @@ class StoredTable:
 
     def upsert(self, frame: DataFrame) -> DataFrame:
         """Add rows, one per key, in place of earlier rows with those keys, and return them as stored."""
+        if not self.key:
+            raise ValueError("Only a table with a key can take upserts.")
         return self._write(frame, "upsert")
 
     def compact(self, beyond_versions: int = 1) -> None:
@@ -69,6 +75,8 @@ class StoredTable:
         rows = frame if self.schema is None else conform(frame, self.schema)
         with publish(self.location, kind, label) as folder:
             rows.write.parquet(folder.path)
+            if kind == "upsert":
+                folder.write_json(KEY_FILE, self.key)
         return folder.spark.read.schema(rows.schema).parquet(folder.path)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
@@ -77,12 +85,10 @@ class StoredTable:
             reader = reader.schema(self.schema)
         return reader.parquet(*(version.folder.path for version in versions))
 
-    def _newest_rows(self, upserts: Sequence[Version]) -> DataFrame:
-        if not self.key:
-            raise ValueError(f"{self.location.path} holds upserts and must be read with its key.")
+    def _newest_rows(self, upserts: Sequence[Version], key: Sequence[str]) -> DataFrame:
         rows = self._scan(upserts)
         if len(upserts) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            newest_first = Window.partitionBy(*key).orderBy(F.desc("version"))
             rows = rows.withColumn("version", F.row_number().over(newest_first)).where("version = 1")
         return rows.drop("version")
 

@@ -1,6 +1,7 @@
 """The shared Spark session and the folders of input tables that tests run on."""
 
 import os
+from itertools import count
 
 import pytest
 
@@ -48,3 +49,34 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), indicator_registry=REGISTRY)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Plan as for large tables: nothing is small enough to broadcast, and shuffles keep all their partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_while_publishing(monkeypatch):
+    """Makes one write to a location fail after its files are complete, but before or after it is made current."""
+    touch = Folder.touch
+
+    def arm(location, skip=0, when="before"):
+        writes = count()
+
+        def failing(folder, name):
+            stops = folder.path == location.path and next(writes) == skip
+            if not stops or when == "after":
+                touch(folder, name)
+            if stops:
+                raise OSError("stopped")
+
+        monkeypatch.setattr(Folder, "touch", failing)
+
+    return arm
