@@ -181,14 +181,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in (int, float, str):
-        command.add_argument(flag, type=kind, required=required, help=None if required else f"default: {parameter.default!r}")
+        default = None if required else f"default: {parameter.default!r}"
+        command.add_argument(flag, type=kind, required=required, help=default)
     elif kind in (DataFrame, Registry, Folder, Folder | None):
         command.add_argument(flag, required=required, metavar="LOCATION")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = COMMANDS[options.command]
-    given = {name: _argument(spark, options, parameter) for name, parameter in inspect.signature(job).parameters.items()}
+    parameters = inspect.signature(job).parameters
+    given = {name: _argument(spark, options, parameter) for name, parameter in parameters.items()}
     result = job(**{name: value for name, value in given.items() if value is not None})
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -219,7 +221,8 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
 
 def _read(parameter: str, location: Folder) -> DataFrame:
     if parameter == "features":
-        return features.read_feature_panel(location)
+        stored = features.read_feature_panel(location)
+        return features.complete_predictors(stored, features.predictor_names(stored))
     if parameter == "files" and location.names("*.csv"):
         return read_upload_folder(location)
     return read_location(location, INPUT_TABLES[PARAMETER_TABLES[parameter]])

@@ -1,4 +1,4 @@
-"""Failures that an operator can fix by supplying data or running another job first."""
+"""Failures that an operator can fix by changing a parameter, supplying data or running another job first."""
 
 
 class PanelError(Exception):
@@ -11,3 +11,7 @@ class NotStoredError(PanelError):
 
 class UnusableDataError(PanelError):
     """The input cannot carry the job, for example because it holds no rows to fit on."""
+
+
+class InvalidArgumentError(PanelError, ValueError):
+    """A job was called with a parameter that it cannot work with."""

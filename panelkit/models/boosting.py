@@ -27,12 +27,13 @@ from panelkit.functions.numbers import array_of, literal
 from panelkit.models.batches import to_matrix
 from panelkit.models.trees import descend, leaf_outputs
 from panelkit.operators.sampling import sample_rows
-from panelkit.session import shuffle_partitions
+from panelkit.session import tasks_for
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import shared_root
+from panelkit.storage.scratch import checkpointed
 
 BINS = 32
 ROWS_FOR_BIN_EDGES = 5_000
+MIN_ROWS_PER_TASK = 4_000
 PREDICTORS_PER_LEVEL = 16
 # Residuals change ever more slowly, so each wave may hold this many more trees than the one before.
 WAVE_GROWTH = 25
@@ -104,16 +105,17 @@ class BoostedTrees:
 def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boosting = Boosting()) -> BoostedTrees:
     """Fit ``actual`` from the array ``inputs``. The matrix also has ``is_validation`` and a stable ``row_hash``."""
     fitting = matrix.where("NOT is_validation")
-    mean, validation_rows = matrix.selectExpr("avg(if(is_validation, NULL, actual))", "count_if(is_validation)").first()
-    if mean is None or not validation_rows:
+    rows, held_out, mean = matrix.selectExpr(
+        "count(*)", "count_if(is_validation)", "avg(actual) FILTER (WHERE NOT is_validation)"
+    ).first()
+    if not 0 < held_out < rows:
         raise UnusableDataError("Boosting takes both fitting and validation rows.")
     intercept, edges = _steadied(mean), _bin_edges(fitting, settings.seed)
-    residuals = _binned(matrix, edges, intercept)
+    residuals = _binned(matrix, edges, intercept).repartition(tasks_for(matrix.sparkSession, rows, MIN_ROWS_PER_TASK))
     random = np.random.default_rng(settings.seed)
     waves, curve = [], []
-    shared_root(matrix.sparkSession)
     for size in count(WAVE_GROWTH, WAVE_GROWTH):
-        residuals = residuals.checkpoint()
+        residuals = checkpointed(residuals)
         wave = _grow_wave(residuals, min(size, settings.max_trees - len(curve)), len(edges), settings, random)
         steps, errors = _take_steps(*_overlaps(residuals, wave), settings.learning_rate)
         waves.append(wave._replace(outputs=wave.outputs * steps, gains=wave.gains * steps**2))
@@ -151,15 +153,15 @@ def _bin_edges(fitting: DataFrame, seed: int) -> np.ndarray:
 
 
 def _binned(matrix: DataFrame, edges: np.ndarray, intercept: float) -> DataFrame:
-    """The rows as ``bins``, one byte per predictor, in no more partitions than a shuffle has tasks."""
+    """The rows as ``bins``, one byte per predictor, with their first ``residual``."""
 
     @F.arrow_udf("binary")
     def to_bins(inputs: pa.Array) -> pa.Array:
         bins = np.array(list(map(np.searchsorted, edges, to_matrix(inputs).T)), dtype=np.uint8)
         return pa.array([row.tobytes() for row in bins.T], pa.binary())
 
-    rows = matrix.select(to_bins("inputs").alias("bins"), (F.col("actual") - intercept).alias("residual"), "is_validation")
-    return rows.coalesce(shuffle_partitions(matrix.sparkSession))
+    residual = F.col("actual") - intercept
+    return matrix.select(to_bins("inputs").alias("bins"), residual.alias("residual"), "is_validation")
 
 
 def _bin_matrix(bins: pa.Array) -> np.ndarray:
@@ -181,7 +183,9 @@ def _grow_wave(residuals: DataFrame, size: int, width: int, settings: Boosting,
     return Trees(slots, cuts, gains, to_matrix(found["child_sums"]) / (rows + settings.l2_penalty), rows)
 
 
-def _histograms(fitting: DataFrame, slots: np.ndarray, cuts: np.ndarray, level: int, candidates: np.ndarray) -> DataFrame:
+def _histograms(
+    fitting: DataFrame, slots: np.ndarray, cuts: np.ndarray, level: int, candidates: np.ndarray
+) -> DataFrame:
     """Each partition's totals for every tree, by candidate predictor, node and bin.
 
     A total is a complex number, the sum of residuals plus i times the count, so that one addition updates both.
@@ -214,17 +218,17 @@ def _best_splits(histograms: DataFrame, choices: int, settings: Boosting) -> pa.
             for tree, part in zip(batch["tree"].to_pylist(), batch["totals"]):
                 totals[tree] = totals.get(tree, 0) + np.frombuffer(part.as_buffer(), complex)
         if totals:
-            splits = [{"tree": tree, **_split(total.reshape(choices, -1, BINS), settings)} for tree, total in totals.items()]
+            splits = [{"tree": tree, **_split(total, choices, settings)} for tree, total in totals.items()]
             yield pa.RecordBatch.from_pylist(splits)
 
     schema = "tree BIGINT, split ARRAY<BIGINT>, gain ARRAY<DOUBLE>, child_sums ARRAY<DOUBLE>, child_rows ARRAY<DOUBLE>"
-    (found,) = histograms.repartition("tree").mapInArrow(choose, schema).toArrow().sort_by("tree").combine_chunks().to_batches()
-    return found
+    splits = histograms.repartition("tree").mapInArrow(choose, schema).toArrow()
+    return splits.sort_by("tree").combine_chunks().to_batches()[0]
 
 
-def _split(totals: np.ndarray, settings: Boosting) -> dict[str, np.ndarray]:
+def _split(totals: np.ndarray, choices: int, settings: Boosting) -> dict[str, np.ndarray]:
     """The best candidate and bin for each node of one tree. A node with nothing to gain is cut at the last bin."""
-    left = totals.swapaxes(0, 1).cumsum(axis=2).reshape(totals.shape[1], -1)
+    left = totals.reshape(choices, -1, BINS).swapaxes(0, 1).cumsum(axis=2).reshape(-1, choices * BINS)
     whole = left[:, -1:]
     right = whole - left
 

@@ -16,15 +16,15 @@ from pyspark.ml.regression import (
     RandomForestRegressor,
 )
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelkit.domain import SEED
 from panelkit.errors import UnusableDataError
-from panelkit.functions.numbers import array_of
+from panelkit.functions.frames import derive, named
 from panelkit.models.boosting import BoostedTrees, fit_boosted_trees
 from panelkit.operators.scaling import Standardization
 from panelkit.session import run_together
 from panelkit.storage.folders import Folder
+from panelkit.storage.scratch import checkpointed
 
 # Fits a model on a matrix and names the column that it predicts into.
 Learner = Callable[[DataFrame, str], Model | BoostedTrees]
@@ -68,17 +68,9 @@ class Regressors:
         """The columns that ``predict`` needs."""
         return self.scaling.names
 
-    def with_inputs(self, rows: DataFrame) -> DataFrame:
-        """Add ``inputs``, the array of standardised predictors; a missing one counts as average."""
-        values = array_of(f"coalesce({value}, 0D)" for value in self.scaling.expressions().values())
-        return rows.withColumn("inputs", F.expr(values))
-
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``inputs`` and one column of predictions per model, under the model's name."""
-        rows = self.with_inputs(rows).withColumn("features", array_to_vector("inputs"))
-        for model in self.models.values():
-            rows = model.transform(rows)
-        return rows.drop("features")
+        return apply_models(derive(rows, {"inputs": self.scaling.as_array()}), *self.models.values())
 
     def only(self, *names: str) -> "Regressors":
         """The same without the models that are not named."""
@@ -99,20 +91,30 @@ class Regressors:
         return cls(Standardization(**manifest["scaling"]), dict(zip(kinds, models)))
 
 
+def apply_models(matrix: DataFrame, *models: Model | BoostedTrees) -> DataFrame:
+    """Add each model's prediction for the array column ``inputs``."""
+    rows = matrix.withColumn("features", array_to_vector("inputs"))
+    for model in models:
+        rows = model.transform(rows)
+    return rows.drop("features")
+
+
 def fit_regressors(
     rows: DataFrame, key: Sequence[str], predictors: Sequence[str], learners: Mapping[str, Learner]
 ) -> Regressors:
     """Fit each learner to ``actual`` on the rows whose ``split`` is ``fit``.
 
     The standardisation is learned on those rows too. ``validation`` rows only decide when boosting stops,
-    and other rows play no part. Learners read the rows a few times, so they should come from a stored table.
+    and other rows play no part.
     """
     scaling = Standardization.fit(rows.where("split = 'fit'"), predictors)
     if all(mean is None for mean in scaling.means):
         raise UnusableDataError("There are no rows with predictors to fit a model on.")
-    unfitted = Regressors(scaling, {})
-    matrix = unfitted.with_inputs(rows.where("split IN ('fit', 'validation')")).selectExpr(
-        "inputs", "actual", "split = 'validation' AS is_validation", f"xxhash64({', '.join(key)}) AS row_hash"
-    )
+    columns = {
+        "inputs": scaling.as_array(),
+        "is_validation": "split = 'validation'",
+        "row_hash": f"xxhash64({', '.join(key)})",
+    }
+    matrix = checkpointed(rows.where("split IN ('fit', 'validation')").select("actual", *named(columns)))
     models = run_together(rows.sparkSession, [partial(learner, matrix, name) for name, learner in learners.items()])
-    return replace(unfitted, models=dict(zip(learners, models)))
+    return Regressors(scaling, dict(zip(learners, models)))

@@ -5,10 +5,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from panelkit.functions.frames import derive
-from panelkit.functions.numbers import literal, null_count
+from panelkit.functions.numbers import array_of, is_finite, literal, null_count
 from panelkit.operators.quantiles import Spread, exact_quantiles
 
 
+def columns_with_gaps(frame: DataFrame, columns: Sequence[str]) -> list[str]:
+    """Those of the columns that hold a null or a number that is not finite."""
+    cells = frame.selectExpr(f"posexplode({array_of(columns)}) AS (slot, value)")
+    gaps = cells.where(f"{is_finite('value')} IS NOT TRUE").select("slot").distinct()
+    return [columns[slot] for (slot,) in sorted(gaps.collect())]
+
+
 def drop_sparse_rows(frame: DataFrame, columns: Sequence[str], max_missing_pct: int) -> DataFrame:
     """Keep the rows in which at most the given percentage of the columns is null."""
     # The generator keeps the filter on one column. Given a filter on n derived columns, Spark would compute

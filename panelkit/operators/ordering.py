@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from panelkit.errors import InvalidArgumentError
 from panelkit.functions.frames import derive, named
 from panelkit.functions.numbers import array_of
 from panelkit.operators.sampling import sample_rows
@@ -39,7 +40,7 @@ def with_row_index(frame: DataFrame, order: Sequence[str], name: str, start: int
 def slice_rows(frame: DataFrame, order: Sequence[str], skip: int, limit: int) -> DataFrame:
     """Pass over ``skip`` rows of the order and return the next ``limit``, sorting only the ranges they lie in."""
     if skip < 0 or limit < 0:
-        raise ValueError("skip and limit must not be negative")
+        raise InvalidArgumentError("Skip and limit must not be negative.")
     if skip + limit <= SHALLOW_PAGE_ROWS:
         return frame.orderBy(*order).offset(skip).limit(limit)
     amounts = {"_index": "1"}

@@ -1,28 +1,30 @@
 """Quantiles of many columns at once, exact at any table size.
 
-Spark's own ``median`` and ``percentile`` gather every distinct value of a column in one task. Here a first
-pass sketches a narrow bracket around the wanted rank. A second pass only counts the values outside the
-bracket and tallies those inside, so about one value in a hundred is shuffled and ranked.
+Spark's own ``median`` and ``percentile`` gather every distinct value of a column in one task. Here each pass
+counts values into a bounded number of ordered buckets, and the next looks only inside the bucket that holds
+the wanted rank. That takes two passes up to some tens of millions of rows, and usually three beyond.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from panelkit.functions.frames import derive, named
 from panelkit.functions.numbers import array_of, is_finite, literal
-from panelkit.operators.ordering import with_running_totals
-from panelkit.storage.scratch import materialize
 
-# The sketch misses a rank by at most 1 / SKETCH_ACCURACY of the values; the bracket allows four times that.
+# An approximate quantile misses its rank by at most 1 / SKETCH_ACCURACY of the values.
 SKETCH_ACCURACY = 1000
-BRACKET_MARGIN = 4 / SKETCH_ACCURACY
 
-# The bracket of a column with up to this many values holds at most a million, which one task can rank.
-MAX_VALUES_FOR_LOCAL_RANKING = 100_000_000
+# A bucket with up to this many values is resolved value by value, and a fuller one is cut into equal parts.
+MAX_VALUES_RANKED = 1_000_000
+PARTS_PER_BUCKET = 100_000
+
+# The first buckets are 2% wide, which covers all doubles with 150,000 of them and needs no knowledge of the range.
+_MAGNITUDE = "if(value = 0, 0, floor(signum(value) * 50 * (ln(abs(value)) + 750)))"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,15 @@ class Spread:
     maximum: float | None = None
 
 
+class _Search(NamedTuple):
+    """A bucket's bounds and size, and the wanted position within it, which may lie between two ranks."""
+
+    minimum: float
+    maximum: float
+    size: int
+    position: float
+
+
 def finite_cells(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per finite cell: ``slot``, the column's place in ``columns``, and ``value``."""
     return frame.selectExpr(f"posexplode({array_of(columns)}) AS (slot, value)").where(is_finite("value"))
@@ -48,58 +59,54 @@ def approximate_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, f
 
 
 def exact_quantiles(frame: DataFrame, columns: Sequence[str], probability: float = 0.5) -> dict[str, Spread]:
-    """In two passes, each column's linearly interpolated quantile, by default its median."""
+    """Each column's linearly interpolated quantile, by default its median."""
     spreads = dict.fromkeys(columns, Spread())
-    sketches = _sketch(frame, columns, probability) if columns else []
-    if not sketches:
+    if not columns:
         return spreads
-    present = [columns[sketch.slot] for sketch in sketches]
-    positions = [probability * (sketch.size - 1) for sketch in sketches]
-    ranked = _rank(_tally(finite_cells(frame, present), sketches), [sketch.size for sketch in sketches])
-    wanted = f"{array_of(map(literal, positions))}[slot]"
-    neighbours = ranked.where(f"first_rank <= ceil({wanted}) AND first_rank + copies > floor({wanted})").collect()
-    for slot, (name, sketch, position) in enumerate(zip(present, sketches, positions)):
-        tallies = [row for row in neighbours if row.slot == slot]
-        lower, upper = _value_at(tallies, math.floor(position)), _value_at(tallies, math.ceil(position))
-        share = position - math.floor(position)
-        quantile = min(max(lower * (1 - share) + upper * share, lower), upper)
-        spreads[name] = Spread(sketch.size, sketch.minimum, quantile, sketch.maximum)
+    found = _find_buckets(finite_cells(frame, columns), columns, _MAGNITUDE, f"{literal(probability)} * (total - 1)")
+    for name, (bucket, *_) in found.items():
+        spreads[name] = Spread(bucket.total, minimum=bucket.lowest, maximum=bucket.highest)
+    while found:
+        searches = {}
+        for name, buckets in found.items():
+            first, last = buckets[0], buckets[-1]
+            rank, share = divmod(first.position, 1)
+            lower, upper = _value_at(first, rank), _value_at(last, math.ceil(first.position))
+            if lower is None or upper is None:
+                searches[name] = _Search(first.minimum, first.maximum, first.size, first.position - first.first_rank)
+            else:
+                between = lower * (1 - share) + upper * share
+                spreads[name] = replace(spreads[name], quantile=min(max(between, lower), upper))
+        found = _look_inside(frame, searches) if searches else {}
     return spreads
 
 
-def _sketch(frame: DataFrame, columns: Sequence[str], probability: float) -> list[Row]:
-    """For each column with values, in order: their number, their extremes and a bracket of the quantile."""
-    ends = array_of(map(literal, (max(probability - BRACKET_MARGIN, 0), min(probability + BRACKET_MARGIN, 1))))
-    summary = {
-        "size": "count(*)",
-        "minimum": "min(value)",
-        "maximum": "max(value)",
-        "bracket": f"approx_percentile(value, {ends}, {SKETCH_ACCURACY})",
-    }
-    return sorted(finite_cells(frame, columns).groupBy("slot").agg(*named(summary)).collect())
-
-
-def _tally(cells: DataFrame, sketches: Sequence[Row]) -> DataFrame:
-    """Count each value inside its column's bracket; all below share the ``level`` -inf and all above +inf."""
-    low, high = (f"{array_of(literal(sketch.bracket[end]) for sketch in sketches)}[slot]" for end in (0, 1))
-    level = f"CASE WHEN value < {low} THEN double('-inf') WHEN value > {high} THEN double('inf') ELSE value END"
-    counts = {"copies": "count(*)", "minimum": "min(value)", "maximum": "max(value)"}
-    return derive(cells, {"level": level}).groupBy("slot", "level").agg(*named(counts))
-
+def _look_inside(frame: DataFrame, searches: Mapping[str, _Search]) -> dict[str, list[Row]]:
+    low, high, size, position = (f"{array_of(map(literal, field))}[slot]" for field in zip(*searches.values()))
+    part = f"floor((value - {low}) / ({high} - {low}) * {PARTS_PER_BUCKET})"
+    inside = finite_cells(frame, list(searches)).where(f"value >= {low} AND value <= {high}")
+    return _find_buckets(inside, list(searches), f"if({size} <= {MAX_VALUES_RANKED}, value, {part})", position)
 
-def _rank(tallies: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Add ``first_rank``, the number of smaller values in the same column."""
-    if max(sizes) <= MAX_VALUES_FOR_LOCAL_RANKING:
-        return derive(tallies, {"first_rank": "sum(copies) OVER (PARTITION BY slot ORDER BY level) - copies"})
-    overall = with_running_totals(materialize(tallies), ["slot", "level"], {"first_rank": "copies"})
-    earlier_columns = array_of(f"{total}L" for total in accumulate(sizes, initial=0))
-    return derive(overall, {"first_rank": f"first_rank - {earlier_columns}[slot]"})
 
-
-def _value_at(tallies: Sequence[Row], rank: int) -> float:
-    (tally,) = (row for row in tallies if row.first_rank <= rank < row.first_rank + row.copies)
-    if rank == tally.first_rank or tally.minimum == tally.maximum:
-        return tally.minimum
-    if rank == tally.first_rank + tally.copies - 1:
-        return tally.maximum
-    raise RuntimeError("The quantile left its bracket: the input changed between the two passes.")
+def _find_buckets(cells: DataFrame, columns: Sequence[str], bucket: str, position: str) -> dict[str, list[Row]]:
+    """Count the cells by ``bucket``, and collect each column's one or two buckets around ``position``, in order."""
+    counts = {"size": "count(*)", "minimum": "min(value)", "maximum": "max(value)"}
+    in_column = {
+        "first_rank": "sum(size) OVER (PARTITION BY slot ORDER BY bucket) - size",
+        "total": "sum(size) OVER (PARTITION BY slot)",
+        "lowest": "min(minimum) OVER (PARTITION BY slot)",
+        "highest": "max(maximum) OVER (PARTITION BY slot)",
+    }
+    buckets = derive(cells.groupBy("slot", *named({"bucket": bucket})).agg(*named(counts)), in_column)
+    around = derive(buckets, {"position": position}).where("position > first_rank - 1 AND position < first_rank + size")
+    found = defaultdict(list)
+    for row in sorted(around.collect()):
+        found[columns[row.slot]].append(row)
+    return found
+
+
+def _value_at(bucket: Row, rank: float) -> float | None:
+    """The value of a rank within a bucket, if the bucket's bounds already tell it."""
+    if rank == bucket.first_rank or bucket.minimum == bucket.maximum:
+        return bucket.minimum
+    return bucket.maximum if rank == bucket.first_rank + bucket.size - 1 else None

@@ -4,18 +4,11 @@ An entity has at most one row per ``year``, so a series stays short however larg
 operators partition by the entity alone, and any chain of them costs one shuffle.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import combinations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from panelkit.functions.frames import derive
-from panelkit.functions.numbers import null_count
-
-
-def over_years(entity: str, rest: str = "") -> str:
-    """The ``OVER`` clause of an entity's rows in year order; ``rest`` may add a direction and a frame."""
-    return f"OVER (PARTITION BY {entity} ORDER BY bigint(year) {rest})"
 
 
 def interpolate(frame: DataFrame, entity: str, columns: Sequence[str], by_calendar: bool = False) -> DataFrame:
@@ -23,7 +16,7 @@ def interpolate(frame: DataFrame, entity: str, columns: Sequence[str], by_calend
 
     Rows count as equally spaced unless ``by_calendar``, which measures distance in years.
     """
-    stepped = derive(frame, {"_step": "bigint(year)" if by_calendar else f"row_number() {over_years(entity)}"})
+    stepped = derive(frame, {"_step": "bigint(year)" if by_calendar else f"row_number() {_over_years(entity)}"})
     # Both directions use a running frame: Spark would rescan a frame that extends forward for every row.
     neighbours = {}
     for side, direction in (("before", "ASC"), ("after", "DESC")):
@@ -45,7 +38,7 @@ def interpolate(frame: DataFrame, entity: str, columns: Sequence[str], by_calend
 
 def add_missing_years(frame: DataFrame, entity: str, columns: Sequence[str]) -> DataFrame:
     """Insert a row of nulls, marked ``added``, for each year that a series skips."""
-    spans = derive(frame, {"_until": f"coalesce(lead(year) {over_years(entity)} - 1, year)"})
+    spans = derive(frame, {"_until": f"coalesce(lead(year) {_over_years(entity)} - 1, year)"})
     years = spans.selectExpr("*", "explode(sequence(year, _until)) AS _year")
     marked = derive(years, {"added": "_year != year"})
     return marked.selectExpr(
@@ -53,33 +46,31 @@ def add_missing_years(frame: DataFrame, entity: str, columns: Sequence[str]) ->
     )
 
 
-def add_lags(
-    frame: DataFrame, entity: str, lags: Mapping[str, tuple[str, int]], by_calendar: bool = False
-) -> DataFrame:
-    """Add earlier values, given as ``{new column: (column, steps back)}``.
+def earlier_value(column: str, entity: str, steps: int, by_calendar: bool = False) -> str:
+    """The column's value some steps back.
 
     A step is one row of the series unless ``by_calendar``, where it is one year and a missing year gives null.
     """
+    if by_calendar:
+        return f"first({column}) {_looking_back(entity, steps, steps, by_calendar)}"
+    return f"lag({column}, {steps}) {_over_years(entity)}"
 
-    def earlier(column: str, steps: int) -> str:
-        if by_calendar:
-            return f"first({column}) {over_years(entity, f'RANGE BETWEEN {steps} PRECEDING AND {steps} PRECEDING')}"
-        return f"lag({column}, {steps}) {over_years(entity)}"
 
-    return derive(frame, {name: earlier(*lag) for name, lag in lags.items()})
+def trailing_mean(column: str, entity: str, steps: int, by_calendar: bool = False) -> str:
+    """The mean of the column over the previous steps, or null if they hold fewer than two values."""
+    mean = f"avg({column}) {_looking_back(entity, steps, 1, by_calendar)}"
+    return f"if({trailing_deviation(column, entity, steps, by_calendar)} IS NULL, NULL, {mean})"
 
 
-def trailing_mean(lags: Sequence[str]) -> str:
-    """The mean of a row's non-null lag columns, or null if there are fewer than two."""
-    present = f"({len(lags)} - {null_count(lags)})"
-    return f"if({present} < 2, NULL, ({' + '.join(f'coalesce({lag}, 0D)' for lag in lags)}) / {present})"
+def trailing_deviation(column: str, entity: str, steps: int, by_calendar: bool = False) -> str:
+    """The sample standard deviation over the previous steps, or null if they hold fewer than two values."""
+    return f"stddev_samp({column}) {_looking_back(entity, steps, 1, by_calendar)}"
 
 
-def trailing_deviation(lags: Sequence[str]) -> str:
-    """The sample standard deviation of a row's non-null lag columns, or null if there are fewer than two.
+def _looking_back(entity: str, farthest: int, nearest: int, by_calendar: bool) -> str:
+    unit = "RANGE" if by_calendar else "ROWS"
+    return _over_years(entity, f"{unit} BETWEEN {farthest} PRECEDING AND {nearest} PRECEDING")
 
-    It is taken from their pairwise differences, so equal values give exactly 0.
-    """
-    present = f"({len(lags)} - {null_count(lags)})"
-    squares = " + ".join(f"coalesce(({a} - {b}) * ({a} - {b}), 0D)" for a, b in combinations(lags, 2))
-    return f"sqrt(try_divide({squares}, {present} * ({present} - 1)))"
+
+def _over_years(entity: str, frame: str = "") -> str:
+    return f"OVER (PARTITION BY {entity} ORDER BY bigint(year) {frame})"

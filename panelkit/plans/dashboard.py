@@ -44,7 +44,8 @@ def overview(records: DataFrame) -> DataFrame:
 
 def category_distribution(records: DataFrame) -> DataFrame:
     """A row per performance category with its count and whole-number share of all records, scored or not."""
-    counts = null_unless_finite(records, ["esg_score"]).agg(*named({"total": "count(*)", **category_counts("esg_score")}))
+    scores = null_unless_finite(records, ["esg_score"])
+    counts = scores.agg(*named({"total": "count(*)", **category_counts("esg_score")}))
     rows = counts.select("total", as_rows({"name": f"'{name}'", "records": name.lower()} for name in CATEGORIES))
     share = rounded_ratio("100 * records", "total")
     return rows.selectExpr("name AS performance_category", "records", f"int({share}) AS pct")
@@ -122,7 +123,8 @@ def annual_summary(records: DataFrame, output: Folder) -> DataFrame:
     dated = null_unless_finite(records.where("year IS NOT NULL"), ["esg_score"])
     years = materialize(dated.groupBy("year").agg(*named(figures)))
     year_before = years.selectExpr("try_add(year, 1) AS year", "avg_score AS score_before")
-    report = years.join(year_before, "year", "left").selectExpr("year", *figures, "avg_score - score_before AS score_change")
+    paired = years.join(year_before, "year", "left")
+    report = paired.selectExpr("year", *figures, "avg_score - score_before AS score_change")
     return StoredTable(output).replace(report)
 
 

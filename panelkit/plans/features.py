@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelkit.domain import BASE_INDICATORS, LAST_TRAINING_YEAR
-from panelkit.functions.frames import as_rows, derive, named, null_unless_finite
-from panelkit.functions.numbers import array_of, finite, literal
+from panelkit.functions.frames import as_rows, derive, null_unless_finite
+from panelkit.functions.numbers import finite, literal
 from panelkit.functions.scores import REGULATORY_QUALITY
-from panelkit.operators.imputation import drop_sparse_rows, fill_with_medians
+from panelkit.operators.imputation import columns_with_gaps, drop_sparse_rows, fill_with_medians
 from panelkit.operators.quantiles import exact_quantiles
-from panelkit.operators.series import add_lags, trailing_deviation, trailing_mean
+from panelkit.operators.series import earlier_value, trailing_deviation, trailing_mean
 from panelkit.sources.inputs import read_present_columns
 from panelkit.sources.schemas import BUILT_PANEL, DOUBLE, INT, STRING, doubles, schema_of
 from panelkit.storage.folders import Folder
@@ -22,8 +22,16 @@ from panelkit.storage.tables import StoredTable
 log = logging.getLogger(__name__)
 
 MAX_MISSING_PREDICTORS_PCT = 30
-INDICATOR_LAGS = (1, 2, 3)
-SCORE_LAGS = {"esg_lag1": ("esg_score", 1), "esg_lag2": ("esg_score", 2)}
+SCORE_LAGS = {"esg_lag1": 1, "esg_lag2": 2}
+
+# What is derived from each indicator's past, and how many steps that looks back.
+INDICATOR_HISTORY = {
+    "lag1": (earlier_value, 1),
+    "lag2": (earlier_value, 2),
+    "lag3": (earlier_value, 3),
+    "roll3_mean": (trailing_mean, 3),
+    "roll3_std": (trailing_deviation, 3),
+}
 
 # Added to ``esg_lag1`` it gives the target away, so a true forecast must do without it.
 LEAKING_PREDICTOR = "esg_yoy_change"
@@ -31,8 +39,7 @@ LEAKING_PREDICTOR = "esg_yoy_change"
 
 def history_columns(indicators: Sequence[str]) -> list[str]:
     """The names of the predictors that look back: lags and rolling statistics, then the score's lags."""
-    kinds = [*(f"lag{steps}" for steps in INDICATOR_LAGS), "roll3_mean", "roll3_std"]
-    return [*(f"{name}_{kind}" for name in indicators for kind in kinds), *SCORE_LAGS]
+    return [*(f"{name}_{kind}" for name in indicators for kind in INDICATOR_HISTORY), *SCORE_LAGS]
 
 
 PANEL_PREDICTORS = (*BASE_INDICATORS, *history_columns(BASE_INDICATORS), LEAKING_PREDICTOR)
@@ -54,7 +61,8 @@ def build_feature_panel(panel: Folder, output: Folder, run_id: str = "") -> Data
     """Derive the feature panel from a delivered or built country panel and store it."""
     features = StoredTable(output).replace(feature_panel(_read_panel(panel)), run_id)
     sides = features.selectExpr(f"count_if(year <= {LAST_TRAINING_YEAR})", f"count_if(year > {LAST_TRAINING_YEAR})")
-    log.info("Feature panel: %d predictors, %d training and %d test rows", len(predictor_names(features)), *sides.first())
+    predictors = predictor_names(features)
+    log.info("Feature panel: %d predictors, %d training and %d test rows", len(predictors), *sides.first())
     return features
 
 
@@ -62,7 +70,7 @@ def read_feature_panel(location: Folder) -> DataFrame:
     """Read a stored feature panel with whichever predictors it has; its score may be missing too."""
     features = read_present_columns(location, FEATURE_PANEL)
     score = finite("esg_score") if "esg_score" in features.columns else literal(None)
-    return derive(features, {"esg_score": score, **{name: finite(name) for name in predictor_names(features)}})
+    return derive(features, {"esg_score": score})
 
 
 def feature_panel(panel: DataFrame) -> DataFrame:
@@ -106,12 +114,11 @@ def with_regulatory_quality(features: DataFrame) -> DataFrame:
 
 
 def complete_predictors(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Give a frame what a model expects: 0 for a predictor it lacks, and the column's median for a null."""
+    """Give a frame what a model expects: 0 for a predictor it lacks, and the column's median in a gap."""
     present = set(features.columns)
     aligned = derive(features, {name: "0D" for name in predictors if name not in present})
-    cells = aligned.selectExpr(f"posexplode({array_of(predictors)}) AS (slot, value)")
-    gappy = sorted(row.slot for row in cells.where("value IS NULL").select("slot").distinct().collect())
-    filled, _ = fill_with_medians(aligned, [predictors[slot] for slot in gappy])
+    gappy = columns_with_gaps(aligned, predictors)
+    filled, _ = fill_with_medians(null_unless_finite(aligned, gappy), gappy)
     return filled
 
 
@@ -129,13 +136,12 @@ def _base_indicators(panel: DataFrame) -> list[str]:
 def _with_history(panel: DataFrame, by_calendar: bool) -> DataFrame:
     indicators = _base_indicators(panel)
     numbers = ["esg_score", *indicators]
-    lags, rolling = dict(SCORE_LAGS), {}
+    entity = "economy" if "economy" in panel.columns else "country"
+    history = {name: earlier_value("esg_score", entity, steps, by_calendar) for name, steps in SCORE_LAGS.items()}
     for name in indicators:
-        own = {f"{name}_lag{steps}": (name, steps) for steps in INDICATOR_LAGS}
-        lags |= own
-        rolling |= {f"{name}_roll3_mean": trailing_mean(list(own)), f"{name}_roll3_std": trailing_deviation(list(own))}
-    clean = null_unless_finite(panel.select(*row_key(panel), *numbers), numbers)
-    return derive(add_lags(clean, "economy" if "economy" in panel.columns else "country", lags, by_calendar), rolling)
+        for kind, (look_back, steps) in INDICATOR_HISTORY.items():
+            history[f"{name}_{kind}"] = look_back(name, entity, steps, by_calendar)
+    return derive(null_unless_finite(panel.selectExpr(*row_key(panel), *numbers), numbers), history)
 
 
 def _unfilled_features(panel: DataFrame) -> DataFrame:

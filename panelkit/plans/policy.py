@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.domain import SHOCK_FEATURES
+from panelkit.errors import InvalidArgumentError
 from panelkit.functions.frames import derive, local_frame, named
 from panelkit.functions.numbers import array_of, clip, is_finite, literal
 from panelkit.models.regressors import fit_regressors, least_squares, ridge
@@ -65,10 +66,10 @@ def momentum_paths(shock_panel: DataFrame, cases: DataFrame, carry_over: float =
     new_score = f"greatest(0, least(step.score + delta * weight + {literal(carry_over)} * {last_gain}, 1))"
     path = f"aggregate(history, CAST(array() AS ARRAY<DOUBLE>), (path, step) -> array_append(path, {new_score}))"
     steps = fan_out(series, _scenarios(cases), spread_by=["country"]).selectExpr(
-        "scenario_id", "country", "history", f"posexplode({path}) AS (slot, new_score)"
+        "scenario_id", "country", f"inline(arrays_zip(history, {path})) AS (step, new_score)"
     )
-    result = {"year": "history[slot].year", "score_before": "100 * history[slot].score", "score_after": "100 * new_score"}
-    return steps.select("scenario_id", "country", *named(result))
+    scores = {"score_before": "100 * step.score", "score_after": "100 * new_score"}
+    return steps.select("scenario_id", "country", "step.year", *named(scores))
 
 
 def fit_policy_weights(shock_panel: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def learned_what_if(
 ) -> DataFrame:
     """Predict each test-year score from the year before, as it was and with ``delta`` added to one feature."""
     if feature not in LEVERS:
-        raise ValueError(f"feature must be one of {LEVERS}")
+        raise InvalidArgumentError(f"There is no feature {feature!r}; choose from {', '.join(LEVERS)}.")
     inputs = [*LEVERS, "esg_lag1"]
     rows = materialize(observations(shock_panel).selectExpr(*_KEY, *inputs, "100 * esg_score_proxy AS actual"))
     regressors = fit_regressors(derive(rows.where(IS_TRAINING_YEAR), {"split": "'fit'"}), _KEY, inputs, {"raw": ridge})

@@ -43,7 +43,7 @@ def latest_readings(readings: DataFrame, registry: Registry) -> DataFrame:
 
 def readings_panel(readings: DataFrame, registry: Registry) -> DataFrame:
     """One row per ``economy`` and ``year`` with any usable reading, and a column per indicator."""
-    cells = latest_readings(readings, registry).select("economy", "year", indicator_name(registry).alias("name"), "value")
+    cells = latest_readings(readings, registry).withColumn("name", indicator_name(registry))
     columns = {name: f"max(value) FILTER (WHERE name = '{name}')" for name in INDICATORS}
     # However busy its feed, an economy now has one row per cell, and joining its name needs no further shuffle.
     return cells.repartition("economy").groupBy("economy", "year").agg(*named(columns))

@@ -8,7 +8,7 @@ from panelkit.domain import EVENT_YEAR, SHOCK_FEATURES
 from panelkit.functions.frames import derive, named
 from panelkit.functions.numbers import is_finite, ratio_or_zero
 from panelkit.models.isolation import fit_isolation_forest
-from panelkit.operators.series import add_lags
+from panelkit.operators.series import earlier_value
 from panelkit.plans.risk import BASELINE_PERIODS, lift_figures, with_case_status
 from panelkit.sources.inputs import read_location
 from panelkit.sources.schemas import INPUT_TABLES, LAGGED_SHOCK_PANEL, SHOCK_HISTORY
@@ -26,9 +26,10 @@ SHOCK_INPUTS = (*SHOCK_FEATURES, *SHOCK_HISTORY)
 def observations(shock_panel: DataFrame) -> DataFrame:
     """The complete rows whose previous row is complete too, with each feature's previous value and change."""
     complete = " AND ".join(is_finite(name) for name in (*SHOCK_FEATURES, "esg_score_proxy"))
-    lags = {f"{name}_lag1": (name, 1) for name in SHOCK_FEATURES}
-    lags |= {"esg_lag1": ("esg_score_proxy", 1), "was_complete": ("is_complete", 1)}
-    lagged = add_lags(derive(shock_panel, {"is_complete": complete}), "country", lags)
+    sources = {f"{name}_lag1": name for name in SHOCK_FEATURES}
+    sources |= {"esg_lag1": "esg_score_proxy", "was_complete": "is_complete"}
+    lags = {lag: earlier_value(name, "country", 1) for lag, name in sources.items()}
+    lagged = derive(derive(shock_panel, {"is_complete": complete}), lags)
     changes = {f"{name}_yoy_shock": f"{name} - {name}_lag1" for name in SHOCK_FEATURES}
     return derive(lagged.where("is_complete AND was_complete"), changes).selectExpr(*LAGGED_SHOCK_PANEL.names)
 

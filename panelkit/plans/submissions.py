@@ -1,6 +1,9 @@
 """Records submitted by hand: giving each a verdict, and appending the accepted ones to the serving table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelkit.functions.frames import derive, named
 from panelkit.operators.ordering import with_row_index
@@ -10,7 +13,7 @@ from panelkit.sources.inputs import read_location
 from panelkit.sources.schemas import INPUT_TABLES, LONG, STRING, schema_of
 from panelkit.sources.submissions import with_verdicts
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import checkpointed, materialize
 from panelkit.storage.tables import StoredTable
 
 REJECTED = schema_of(submission_id=LONG, verdict=STRING, bad_field=STRING, body=STRING)
@@ -35,25 +38,19 @@ def append_submissions(submissions: DataFrame, table: Folder, quarantine: Folder
     or on overlapping submissions, also after a stop between the two writes.
     """
     serving, rejected = serving_table(table), StoredTable(quarantine, REJECTED)
-    verdicts = materialize(_one_verdict_each(submissions))
-    first, last = verdicts.selectExpr("min(submission_id)", "max(submission_id)").first()
-
-    def not_yet_in(stored: DataFrame, condition: str) -> DataFrame:
-        # Ids grow over time, so their range lets the scan skip nearly all of a long history.
-        known = stored.where(stored["submission_id"].between(first, last))
-        return verdicts.where(condition).join(known, "submission_id", "left_anti")
-
-    def set_aside() -> DataFrame:
-        return rejected.append(not_yet_in(rejected.read_or_default(), "verdict != 'accepted'"))
+    records = serving.read_or_default()
+    handled = records.select("submission_id").union(rejected.read_or_default().select("submission_id"))
+    # Ids grow over time, so their range lets the scan skip nearly all of a long history.
+    first, last = submissions.selectExpr("min(submission_id)", "max(submission_id)").first()
+    handled = handled.where(F.col("submission_id").between(first, last))
+    fresh = checkpointed(_one_verdict_each(submissions).join(handled, "submission_id", "left_anti"))
 
     def take_in() -> DataFrame:
-        records = serving.read_or_default()
         (highest_id,) = records.selectExpr("coalesce(max(id), 0)").first()
-        fresh = materialize(not_yet_in(records, "verdict = 'accepted'"))
-        numbered = with_row_index(fresh, ["submission_id"], "id", start=highest_id + 1)
+        numbered = with_row_index(fresh.where("verdict = 'accepted'"), ["submission_id"], "id", start=highest_id + 1)
         return serving.append(derive(numbered, {"is_anomaly": "false"}))
 
-    _, appended = run_together(table.spark, [set_aside, take_in])
+    appended, _ = run_together(table.spark, [take_in, partial(rejected.append, fresh.where("verdict != 'accepted'"))])
     return appended
 
 

@@ -6,7 +6,7 @@ from panelkit.domain import INDICATORS
 from panelkit.functions.frames import derive, named, null_unless_finite
 from panelkit.functions.numbers import array_of, parse_decimal
 from panelkit.sources.schemas import INPUT_TABLES, UPLOADED_ROWS
-from panelkit.sources.uploads import NUMBER_COLUMNS, PANEL_COLUMNS, cell, parse_lines, split_lines, with_headers
+from panelkit.sources.uploads import NUMBER_COLUMNS, PANEL_COLUMNS, parse_lines, split_lines, with_headers
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import materialize
 from panelkit.storage.tables import StoredTable
@@ -60,9 +60,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         "absent_indicators": f"size(array_except({array_of(map(repr, INDICATORS))}, header))",
         "unknown_columns": f"size(filter(header, name -> name NOT IN ({', '.join(map(repr, PANEL_COLUMNS))})))",
     }
-    unusable = " + ".join(
-        f"if(trim({cell(name)}) != '' AND {parse_decimal(cell(name))} IS NULL, 1, 0)" for name in NUMBER_COLUMNS
-    )
+    unusable = f"size(filter(cells, cell -> trim(cell) != '' AND {parse_decimal('cell')} IS NULL))"
     counts = {
         "data_lines": "count_if(line != '')",
         "good_lines": "count_if(problem IS NULL)",
@@ -73,7 +71,7 @@ def audit_files(files: DataFrame) -> DataFrame:
 
 
 def _good_lines(files: DataFrame, quarantine: Folder) -> DataFrame:
-    """Parse the files once, replace the quarantine with the broken lines, and return the others."""
-    lines = materialize(parse_lines(files))
+    """Replace the quarantine with the broken lines, which takes no number parsing, and return the others."""
+    lines = parse_lines(files)
     StoredTable(quarantine).replace(lines.where("problem IS NOT NULL").select("file_id", "line_no", "problem", "line"))
     return lines.where("problem IS NULL")

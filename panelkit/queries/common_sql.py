@@ -34,7 +34,8 @@ def to_columns(names: Iterable[str], value: str = "value") -> str:
 def interpolated(cells: str, entity: str, position: str) -> str:
     """The cells with ``filled``: their value, interpolated along ``position`` where it is null."""
     return f"""
-        SELECT * EXCLUDE (a, b, p, q), coalesce(value, a + (b - a) * ({position} - p) / nullif(q - p, 0), a, b) AS filled
+        SELECT * EXCLUDE (a, b, p, q),
+            coalesce(value, a + (b - a) * ({position} - p) / nullif(q - p, 0), a, b) AS filled
         FROM (
             SELECT *,
                 arg_max(value, {position}) OVER earlier AS a,

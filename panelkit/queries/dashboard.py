@@ -37,6 +37,11 @@ def paginate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.paginate(read_table(spark, data_dir, "esg_records"))
 
 
+def records_page(spark: SparkSession, data_dir: str, skip: int = 0, limit: int = dashboard.PAGE_SIZE) -> DataFrame:
+    """One page of all records."""
+    return dashboard.page(read_table(spark, data_dir, "esg_records"), skip, limit)
+
+
 def anomalies_page(spark: SparkSession, data_dir: str, skip: int = 0, limit: int = dashboard.PAGE_SIZE) -> DataFrame:
     """One page of the flagged records."""
     return dashboard.page(read_table(spark, data_dir, "esg_records"), skip, limit, only_anomalies=True)

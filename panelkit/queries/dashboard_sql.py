@@ -63,6 +63,9 @@ PAGES_AND_SLOTS = """
         FROM esg_records
     )"""
 
+FIRST_RECORD_PAGE = f"""
+    SELECT *, {category_of("esg_score")} AS performance_category FROM ({CLEAN_RECORDS}) ORDER BY id LIMIT 100"""
+
 FIRST_ANOMALY_PAGE = f"""
     SELECT *, {category_of("esg_score")} AS performance_category
     FROM ({CLEAN_RECORDS}) WHERE is_anomaly ORDER BY id LIMIT 100"""

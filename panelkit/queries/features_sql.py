@@ -78,7 +78,8 @@ STANDARDIZED_ROWS = f"""
         FROM ({to_cells("kept", "country, year, split, target", _INPUTS)})
     ),
     moments AS (
-        SELECT name, avg(value) AS mean, CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS deviation
+        SELECT name, avg(value) AS mean,
+            CASE WHEN min(value) = max(value) THEN 1 ELSE stddev_pop(value) END AS deviation
         FROM cells WHERE split = 'fit' GROUP BY name
     )
     SELECT country, year, split, target, {to_columns(_INPUTS, "(value - mean) / deviation")}

@@ -21,7 +21,8 @@ WINNING_READINGS = """
     QUALIFY row_number() OVER (PARTITION BY economy, name, year ORDER BY published_at DESC, reading_id DESC) = 1"""
 
 _REVISED_CELLS = f"""
-    SELECT economy, indicator_code, name, year, coalesce(r.value, x.value) AS value, x.value AS extract_value, reading_id
+    SELECT economy, indicator_code, name, year, coalesce(r.value, x.value) AS value, x.value AS extract_value,
+        reading_id
     FROM ({_EXTRACT_CELLS}) x FULL JOIN ({WINNING_READINGS}) r USING (economy, indicator_code, name, year)"""
 
 PILLAR_MEANS = ", ".join(f"coalesce(avg(scaled) FILTER (pillar = '{p}'), 0.5) AS {p.lower()}_score" for p in "ESG")

@@ -46,7 +46,8 @@ SUBMISSION_VERDICTS = f"""
 
 APPENDED_RECORDS = f"""
     WITH {_CHECKED}
-    SELECT submission_id, (SELECT coalesce(max(id), 0) FROM esg_records) + row_number() OVER (ORDER BY submission_id) AS id,
+    SELECT submission_id,
+        (SELECT coalesce(max(id), 0) FROM esg_records) + row_number() OVER (ORDER BY submission_id) AS id,
         country, year, {", ".join(MEASURES)}, NULL::DOUBLE AS esg_score, false AS is_anomaly,
         NULL::VARCHAR AS performance_category
     FROM checked WHERE verdict = 'accepted'"""

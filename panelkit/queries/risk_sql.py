@@ -7,8 +7,12 @@ RISK_TIERS = """
         SELECT count(*) AS n, count(*) FILTER (is_anomaly) AS high, round(0.08 * count(*))::BIGINT AS medium
         FROM esg_records
     )
-    SELECT tier, greatest(size, 0) AS records, coalesce(round(1000 * size / nullif(n, 0)) / 10, 0) AS pct, n AS monitored
-    FROM (SELECT n, unnest(['High', 'Medium', 'Low']) AS tier, unnest([high, medium, n - high - medium]) AS size FROM counts)"""
+    SELECT tier, greatest(size, 0) AS records, coalesce(round(1000 * size / nullif(n, 0)) / 10, 0) AS pct,
+        n AS monitored
+    FROM (
+        SELECT n, unnest(['High', 'Medium', 'Low']) AS tier, unnest([high, medium, n - high - medium]) AS size
+        FROM counts
+    )"""
 
 SEVERITY_LIST = f"""
     SELECT id, row_number() OVER (ORDER BY id) - 1 AS list_index, concat(country, ' (', year, ')') AS label, pm25_level,

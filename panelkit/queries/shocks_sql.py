@@ -4,7 +4,9 @@ from panelkit.domain import SHOCK_FEATURES
 from panelkit.queries.common_sql import each, finite_columns
 
 _LEVERS = [f"{name}_lag1" for name in SHOCK_FEATURES]
-_INTERVENTIONS = f"SELECT * FROM study_cases WHERE list_contains({_LEVERS}, feature) AND isfinite(delta) AND isfinite(weight)"
+_INTERVENTIONS = f"""
+    SELECT * FROM study_cases WHERE list_contains({_LEVERS}, feature) AND isfinite(delta) AND isfinite(weight)"""
+_LAG_AND_CHANGE = "lag({0}) OVER series AS {0}_lag1, {0} - lag({0}) OVER series AS {0}_yoy_shock"
 
 # Repeats a row for every scenario, adding the scenario's columns.
 _EACH_SCENARIO = f"""
@@ -21,7 +23,7 @@ _EFFECTS = f"""
 
 OBSERVATIONS = f"""
     SELECT * FROM (
-        SELECT *, {each("lag({0}) OVER series AS {0}_lag1, {0} - lag({0}) OVER series AS {0}_yoy_shock", SHOCK_FEATURES)},
+        SELECT *, {each(_LAG_AND_CHANGE, SHOCK_FEATURES)},
             lag(esg_score_proxy) OVER series AS esg_lag1
         FROM (SELECT country, year, {finite_columns([*SHOCK_FEATURES, "esg_score_proxy"])} FROM shock_panel)
         WINDOW series AS (PARTITION BY country ORDER BY year)
@@ -38,7 +40,8 @@ COUNTERFACTUAL_CASES = f"""
     SELECT case_id, country AS baseline_country, year AS baseline_year, used_fallback, {_EFFECTS}
     FROM based JOIN observations ON country = baseline.country AND year = baseline.year"""
 
-SCENARIO_SWEEP = f"SELECT scenario_id, country, year, {_EFFECTS} FROM (SELECT *, {_EACH_SCENARIO} FROM ({OBSERVATIONS}))"
+SCENARIO_SWEEP = f"""
+    SELECT scenario_id, country, year, {_EFFECTS} FROM (SELECT *, {_EACH_SCENARIO} FROM ({OBSERVATIONS}))"""
 
 MOMENTUM_PATHS = f"""
     WITH RECURSIVE steps AS MATERIALIZED (

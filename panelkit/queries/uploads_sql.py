@@ -13,7 +13,8 @@ _NUMBER = (
 
 _LINES = f"""
     files AS (
-        SELECT file_id, regexp_split_to_array(regexp_replace(coalesce(content, ''), '^' || chr(65279), ''), '\\r?\\n') AS lines
+        SELECT file_id,
+            regexp_split_to_array(regexp_replace(coalesce(content, ''), '^' || chr(65279), ''), '\\r?\\n') AS lines
         FROM panel_files
     ),
     split AS (
@@ -53,7 +54,7 @@ FILE_AUDIT = f"""
         coalesce(counts.data_lines, 0) AS data_lines, coalesce(good_lines, 0) AS good_lines,
         coalesce(bad_cells, 0)::BIGINT AS bad_cells,
         (12 - len(list_intersect(header, {list(INDICATORS)})))::INT AS absent_indicators,
-        len(list_filter(header, lambda h: NOT list_contains({["country", "year", *_NUMBERS]}, h)))::INT AS unknown_columns
+        len(list_filter(header, lambda h: h NOT IN {("country", "year", *_NUMBERS)}))::INT AS unknown_columns
     FROM headers LEFT JOIN counts USING (file_id)"""
 
 MERGED_PANEL = f"""

@@ -11,12 +11,13 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The JVM never compiles a method above 8,000 bytes, which a fused 70-column stage exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Rows grow several times wider after most shuffles here, so even a small partition is worth its own task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -31,6 +32,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
+    """Into how many tasks to divide work that is heavy per row but also has a fixed cost per task."""
+    most = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return max(1, min(most, rows // min_rows_per_task))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -1,16 +1,20 @@
 """Reading a job's inputs with their declared schemas."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelkit.errors import NotStoredError
+from panelkit.errors import NotStoredError, UnusableDataError
 from panelkit.functions.frames import conform
-from panelkit.sources.schemas import INPUT_TABLES, STRING, schema_of
+from panelkit.sources.schemas import DOUBLE, INPUT_TABLES, STRING, schema_of
 from panelkit.storage.csv_files import csv_columns, read_csv
 from panelkit.storage.folders import Folder
 from panelkit.storage.tables import StoredTable
 from panelkit.storage.versions import live_versions
 
+log = logging.getLogger(__name__)
+
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
     """Where a folder of input tables keeps the named one."""
@@ -23,10 +27,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_location(location: Folder, schema: StructType) -> DataFrame:
-    """Read Parquet or CSV with a declared schema, be it a plain file or folder or another job's output."""
+    """Read Parquet or CSV with a declared schema, be it a plain file or folder or another job's output.
+
+    Parquet may lack measurements, which are then null. Lacking any other column, it is the wrong table.
+    """
     files = _newest_files(location)
-    if files.names("*.csv"):
+    if _holds_csv(files):
         return read_csv(files, schema)
+    stored = {name.lower() for name in location.spark.read.parquet(files.path).columns}
+    missing = [field for field in schema if field.name not in stored]
+    if essential := [field.name for field in missing if field.dataType != DOUBLE]:
+        raise UnusableDataError(f"The table at {location.path} lacks the columns {', '.join(essential)}.")
+    if missing:
+        log.warning("The table at %s lacks %s", location.path, ", ".join(field.name for field in missing))
     if files != location:
         return StoredTable(location, schema).read()
     return location.spark.read.schema(schema).parquet(location.path)
@@ -35,7 +48,7 @@ def read_location(location: Folder, schema: StructType) -> DataFrame:
 def read_present_columns(location: Folder, schema: StructType) -> DataFrame:
     """Like ``read_location`` for a source of varying layout: read the declared columns that it has."""
     files = _newest_files(location)
-    if files.names("*.csv"):
+    if _holds_csv(files):
         types = {name: schema[name].dataType if name in schema.names else STRING for name in csv_columns(files)}
         rows = read_csv(files, schema_of(**types))
     elif files != location:
@@ -45,6 +58,11 @@ def read_present_columns(location: Folder, schema: StructType) -> DataFrame:
     return conform(rows, StructType([field for field in schema if field.name in rows.columns]))
 
 
+def _holds_csv(folder: Folder) -> bool:
+    name = folder.first_name("{*.csv,*.parquet,*=*}")
+    return name is not None and (_holds_csv(folder / name) if "=" in name else name.endswith(".csv"))
+
+
 def _newest_files(location: Folder) -> Folder:
     versions = live_versions(location)
     if not versions and (not location.exists() or location.names("version=*")):

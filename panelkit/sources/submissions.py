@@ -46,7 +46,10 @@ def with_verdicts(submissions: DataFrame) -> DataFrame:
         WHEN offender IS NOT NULL THEN 'bad_measure'
         ELSE 'accepted'
     END"""
-    details = {"bad_field": "if(verdict = 'bad_measure', offender, NULL)", "body": "if(verdict = 'accepted', NULL, body)"}
+    details = {
+        "bad_field": "if(verdict = 'bad_measure', offender, NULL)",
+        "body": "if(verdict = 'accepted', NULL, body)",
+    }
     return derive(checked, {"verdict": verdict}).select(
         "submission_id", "verdict", *named(details), "country", "year", *MEASURES
     )

@@ -44,10 +44,10 @@ def with_headers(files: DataFrame) -> DataFrame:
 
 
 def split_lines(headed: DataFrame) -> DataFrame:
-    """Expand ``with_headers`` to a row per line, with ``line_no``, ``line``, its ``cells`` and its ``problem``.
+    """Expand ``with_headers`` to a row per ``line``, with its ``line_no`` and, unless it is good, its ``problem``.
 
-    ``cells`` holds the text of each of ``PANEL_COLUMNS``, null where the header lacks it. ``problem`` is null
-    for a good line. Empty lines stay, and a file without lines keeps one row whose ``line`` is null.
+    ``country``, ``year`` and the ``cells`` of ``NUMBER_COLUMNS`` are text, null where the header lacks the column.
+    Empty lines stay, and a file without lines keeps one row whose ``line`` is null.
     """
     positions = array_of(f"int(array_position(header, '{name}')) - 1" for name in PANEL_COLUMNS)
     lines = derive(headed, {"positions": positions, "width": "size(header)"}).selectExpr(
@@ -60,30 +60,29 @@ def split_lines(headed: DataFrame) -> DataFrame:
     )
     # Behind a generator the line is split once; as a plain column, every later filter would split it again.
     lines = lines.withColumn("fields", F.expr(f"explode(array({fields}))"))
-    cells = [f"get(fields, positions[{slot}])" for slot in range(len(PANEL_COLUMNS))]
+    country, year, *cells = [f"get(fields, positions[{slot}])" for slot in range(len(PANEL_COLUMNS))]
     problem = rf"""CASE
         WHEN coalesce(line, '') = '' THEN 'empty_line'
         WHEN fields IS NULL THEN 'bad_quoting'
         WHEN size(fields) != width THEN 'bad_field_count'
-        WHEN coalesce({cells[0]}, '') = '' THEN 'bad_country'
-        WHEN NOT coalesce({cells[1]}, '') RLIKE r'\A[0-9]{{4}}\z' THEN 'bad_year'
+        WHEN coalesce({country}, '') = '' THEN 'bad_country'
+        WHEN NOT coalesce({year}, '') RLIKE r'\A[0-9]{{4}}\z' THEN 'bad_year'
     END"""
-    checked = derive(lines, {"line_no": "line_index + 2", "cells": array_of(cells), "problem": problem})
-    return checked.drop("positions", "width", "line_index", "fields")
+    parts = {"line_no": "line_index + 2", "country": country, "year": year, "cells": array_of(cells)}
+    return derive(lines, {**parts, "problem": problem}).drop("positions", "width", "line_index", "fields")
 
 
 def parse_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty line: typed panel columns if it is good, else its ``problem`` and ``line``."""
     lines = split_lines(with_headers(files)).where("line != ''")
-    lines = derive(lines, {"cells": "if(problem IS NULL, cells, NULL)", "line": "if(problem IS NULL, NULL, line)"})
-    numbers = {name: parse_decimal(cell(name)) for name in NUMBER_COLUMNS}
-    typed = {"country": cell("country"), "year": f"try_cast({cell('year')} AS INT)", **numbers}
-    return lines.select("file_id", "line_no", "problem", "line", *named(typed))
-
-
-def cell(column: str) -> str:
-    """The text of a panel column in a row of ``split_lines``."""
-    return f"cells[{PANEL_COLUMNS.index(column)}]"
+    good = derive(lines, {"numbers": f"if(problem IS NULL, transform(cells, cell -> {parse_decimal('cell')}), NULL)"})
+    fields = {
+        "line": "if(problem IS NULL, NULL, line)",
+        "country": "country",
+        "year": "try_cast(year AS INT)",
+        **{name: f"numbers[{slot}]" for slot, name in enumerate(NUMBER_COLUMNS)},
+    }
+    return good.select("file_id", "line_no", "problem", *named(fields))
 
 
 def _raw_fields(line: str) -> str:

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach, for listings and small documents."""
 
 import json
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Any
 
@@ -26,11 +27,11 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is absent."""
-        system, path = self._locate()
-        if not system.exists(path):
-            return []
-        matching = self._java("org.apache.hadoop.fs.GlobFilter")(pattern)
-        return sorted(entry.getPath().getName() for entry in system.listStatus(path, matching))
+        return sorted(self._matching(pattern))
+
+    def first_name(self, pattern: str) -> str | None:
+        """The name of any one matching entry. Unlike ``names``, it is cheap in a folder of very many files."""
+        return next(self._matching(pattern), None)
 
     def touch(self, name: str) -> None:
         """Create an empty file, which appears either whole or not at all."""
@@ -67,6 +68,12 @@ class Folder:
         system.deleteOnExit(path)
         return child
 
+    def _matching(self, pattern: str) -> Iterator[str]:
+        system, path = self._locate()
+        if system.exists(path):
+            for entry in system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern)):
+                yield entry.getPath().getName()
+
     def _locate(self) -> tuple[Any, Any]:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

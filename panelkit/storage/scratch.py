@@ -31,5 +31,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for several passes to read. As Parquet, each pass scans only its own columns."""
     spark = frame.sparkSession
     target = scratch_folder(spark) / "rows"
-    frame.write.parquet(target.path)
+    # Intermediate results are mostly doubles, for which building dictionaries costs more than it saves.
+    frame.write.option("parquet.enable.dictionary", False).parquet(target.path)
     return spark.read.schema(frame.schema).parquet(target.path)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute a frame once, for passes that all read whole rows and so gain nothing from a columnar copy."""
+    shared_root(frame.sparkSession)
+    return frame.checkpoint()

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
 
-from panelkit.errors import NotStoredError
+from panelkit.errors import InvalidArgumentError, NotStoredError
 from panelkit.storage.folders import Folder
 
 Kind = Literal["replace", "append", "upsert"]
@@ -30,9 +30,9 @@ class Version:
 def publish(location: Folder, kind: Kind = "replace", label: str = "") -> Iterator[Folder]:
     """Give a new folder to write to, and make it current if the block ends without an error."""
     if not re.fullmatch(r"[\w-]*", label):
-        raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-    begun = location.names("version=*")
-    number = f"{int(begun[-1].removeprefix('version=')) + 1 if begun else 1:09d}"
+        raise InvalidArgumentError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+    taken = [int(re.search(r"\d+", name)[0]) for name in location.names("{version=*,_version.*}")]
+    number = f"{max(taken, default=0) + 1:09d}"
     yield location / f"version={number}"
     location.touch(f"_version.{number}.{kind}.{label}")
 

@@ -7,6 +7,7 @@ import json
 import math
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import count
 
 from panelkit.domain import INDICATORS, MEASURES, REQUEST_FIELDS, REQUEST_RANGES, SHOCK_FEATURES, STUDY_YEARS
 from panelkit.sources.schemas import LEARNERS
@@ -74,7 +75,8 @@ def _redelivered(dice, rows):
 
 def _country_years(dice):
     lengths = [1, 2, 3, *[22] * len(COUNTRIES)]
-    return [(name, year) for name, size in zip(COUNTRIES[::-1], lengths) for year in dice.sample([*STUDY_YEARS, *ODD_YEARS], size)]
+    years = [*STUDY_YEARS, *ODD_YEARS]
+    return [(name, year) for name, size in zip(COUNTRIES[::-1], lengths) for year in dice.sample(years, size)]
 
 
 def _extracts(dice):
@@ -116,7 +118,8 @@ def _country_panel(dice):
 
 
 def _panel_files():
-    cells = ["1.5", " 2 ", "+.5", "5.", "1E+2", "1e999", "NaN", "inf", "..", '"12,5"', '" 7"', "1d", "0x1", "\t3", " ", "٣"]
+    cells = ["1.5", " 2 ", "+.5", "5.", "1E+2", '" 7"', " "]
+    cells += ["1e999", "NaN", "inf", "..", '"12,5"', "1d", "0x1", "\t3", "٣"]
     contents = [
         None,
         "",
@@ -125,9 +128,11 @@ def _panel_files():
         "country,year",
         "country,esg_score\nAlba,0.5\n",
         "Country,year, esg_score,\nAlba,2001,0.5,\n",
-        '\ufeff"year",note,country,esg_score,esg_score\r\n2001,"a, ""b""",Alba,0.1,0.2\r\n\r\n"2002",,"Bel, ""Upper""",,0.3\r\n',
+        '\ufeff"year",note,country,esg_score,esg_score\r\n2001,"a, ""b""",Alba,0.1,0.2\r\n'
+        '\r\n"2002",,"Bel, ""Upper""",,0.3\r\n',
         "country,year,rule_of_law\n" + "\n".join(f"Рота,{2000 + slot},{cell}" for slot, cell in enumerate(cells)),
-        'country,year\n"open,2001\nin"side,2001\n"shut"x,2001\n,2001\n"",2001\n ,2001\nA,201\nA,20011\nA, 2001\nA,0999\n'
+        'country,year\n"open,2001\nin"side,2001\n"shut"x,2001\n,2001\n"",2001\n ,2001\n'
+        "A,201\nA,20011\nA, 2001\nA,0999\n"
         "A,2001,\nA\n \nA\r,2003\nA,2004\r",
         "country,year,esg_score,pm25_exposure\nAlba,2001,0.9,1\nAlba,2001,0.8,\n Alba ,2005,n/a,2\nNew,2030,,\n",
     ]
@@ -190,8 +195,8 @@ def _submissions(dice):
     bodies += ['{"country": 1, "country": "Last", "year": 2000, "so2": "x", "so2": null}']
     roles = ["Admin"] * 12 + ["admin", "Analyst", None]
     rows = [
-        {"submission_id": 3 * slot - 20, "received_at": _instant(dice), "account_role": dice.choice(roles), "body": body}
-        for slot, body in enumerate(bodies)
+        {"submission_id": number, "received_at": _instant(dice), "account_role": dice.choice(roles), "body": body}
+        for number, body in zip(count(-20, 3), bodies)
     ]
     return _redelivered(dice, rows)
 

@@ -85,6 +85,8 @@ def test_without_a_case_the_earlier_document_is_withdrawn(spark, work, sample_di
     assert risk.worst_flagged_drop(records, work).count() == 1
     assert risk.worst_flagged_drop(records.where("NOT is_anomaly"), work).count() == 0
     assert current_folder(work, "case").names() == []
+    assert risk.worst_flagged_drop(records, work).count() == 1
+    assert current_folder(work, "case").names() == [risk.CASE_FILE]
 
 
 def test_shock_study_from_csv_finds_the_event_year_and_checks_every_case(spark, work, sample_dir):

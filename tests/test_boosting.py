@@ -49,7 +49,8 @@ def expectation(model, tree, row, known, node=1, first=0, end=1 << SETTINGS.dept
     if end - first == 1:
         return model.trees.outputs[tree, first]
     middle, rows, slot = (first + end) // 2, model.trees.rows[tree], model.trees.slots[tree, node]
-    right = row[slot] > model.trees.cuts[tree, node] if slot in known else rows[middle:end].sum() / rows[first:end].sum()
+    share_right = rows[middle:end].sum() / rows[first:end].sum()
+    right = row[slot] > model.trees.cuts[tree, node] if slot in known else share_right
     branches = [(1 - float(right), 2 * node, first, middle), (float(right), 2 * node + 1, middle, end)]
     return sum(share * expectation(model, tree, row, known, *branch) for share, *branch in branches if share)
 

@@ -26,7 +26,8 @@ def test_a_page_shows_records_appended_by_earlier_commands(spark, work, tiny_dir
     table, records = (work / "records").path, read_table(spark, tiny_dir, "esg_records").count()
     commands = [
         f"import-records --records {tiny_dir}/esg_records.parquet --table {table}",
-        f"append-submissions --submissions {tiny_dir}/record_submissions.parquet --table {table} --quarantine {table}-out",
+        f"append-submissions --submissions {tiny_dir}/record_submissions.parquet --table {table}"
+        f" --quarantine {work.path}/quarantine",
         f"backfill-scores --table {table}",
         f"page --records {table} --skip {records} --limit 7 --save {work.path}/page",
     ]
@@ -43,6 +44,14 @@ def test_a_stream_command_works_off_a_landing_folder(spark, work, tiny_dir):
     assert StoredTable(work / "totals").read().toPandas().records.sum() == records.count()
 
 
-def test_a_missing_input_is_reported_without_a_stack_trace(work, capsys):
-    assert cli.main(["overview", "--records", f"{work.path}/absent"]) == 1
-    assert capsys.readouterr().err.strip() == f"panelkit overview: No finished table at {work.path}/absent."
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("overview --records {}/absent", "No finished table at"),
+        ("overview --records {}/economies.parquet", "lacks the columns id, country, year, is_anomaly."),
+        ("page --records {}/esg_records.parquet --skip -1", "must not be negative"),
+    ],
+)
+def test_a_mistake_is_reported_without_a_stack_trace(spark, tiny_dir, capsys, command, message):
+    assert cli.main(command.format(tiny_dir).split()) == 1
+    assert message in capsys.readouterr().err

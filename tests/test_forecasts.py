@@ -101,7 +101,8 @@ def test_network_gradients_match_finite_differences(name):
     vector = start.vector.astype(float)
     gradient = replace(start, vector=vector).gradient(inputs, targets, None)
     for nudge in dice.normal(scale=1e-8, size=(5, len(vector))):
-        up, down = (np.mean((replace(start, vector=vector + n).predict(inputs) - targets) ** 2) for n in (nudge, -nudge))
+        moved = [replace(start, vector=vector + nudge), replace(start, vector=vector - nudge)]
+        up, down = (np.mean((network.predict(inputs) - targets) ** 2) for network in moved)
         assert (up - down) / 2 == pytest.approx(gradient @ nudge, rel=1e-4, abs=0)
 
 

@@ -8,13 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelkit.functions.frames import local_frame
+from panelkit.functions.frames import derive, local_frame
 from panelkit.functions.numbers import clip, rounded_ratio
 from panelkit.operators import joins, ordering, quantiles
 from panelkit.operators.imputation import drop_sparse_rows
 from panelkit.operators.sampling import sample_rows
 from panelkit.operators.scaling import Standardization
-from panelkit.operators.series import add_lags, interpolate, trailing_deviation, trailing_mean
+from panelkit.operators.series import earlier_value, interpolate, trailing_deviation, trailing_mean
 from tests.awkward_tables import COUNTRIES, NOT_NUMBERS
 from tests.support import physical_plan
 
@@ -28,6 +28,9 @@ def distributions():
         "one_value_holds_half": np.where(dice.random(size) < 0.5, 3.0, dice.normal(size=size)),
         "two_values": np.arange(size) % 2 * 1e9,
         "all_magnitudes": dice.choice([-1, 1], size) * 10.0 ** dice.uniform(-300, 300, size),
+        "far_from_zero": 1e9 + dice.random(size),
+        "last_bits": 1 + dice.integers(0, 5, size) * 2.0**-52,
+        "smallest_doubles": dice.integers(-200, 900, size) * 5e-324,
         "constant": np.full(size, 0.1),
         "signed_zeros": dice.choice([0.0, -0.0, 1.0], size),
         "not_finite": dice.choice([math.nan, math.inf, -math.inf], size),
@@ -38,9 +41,10 @@ def distributions():
 
 
 @pytest.mark.parametrize("probability", [0, 0.5, 0.95, 1])
-@pytest.mark.parametrize("local_ranking_limit", [10**8, 100])
-def test_exact_quantiles_match_numpy(spark, monkeypatch, distributions, probability, local_ranking_limit):
-    monkeypatch.setattr(quantiles, "MAX_VALUES_FOR_LOCAL_RANKING", local_ranking_limit)
+@pytest.mark.parametrize("bucket_limit", [100_000, 20])
+def test_exact_quantiles_match_numpy(spark, monkeypatch, distributions, probability, bucket_limit):
+    monkeypatch.setattr(quantiles, "MAX_VALUES_RANKED", bucket_limit)
+    monkeypatch.setattr(quantiles, "PARTS_PER_BUCKET", bucket_limit)
     frame = spark.createDataFrame(distributions).repartition(7)
     for name, spread in quantiles.exact_quantiles(frame, list(distributions), probability).items():
         values = distributions[name][np.isfinite(distributions[name])]
@@ -121,14 +125,15 @@ def gappy_series():
 
 def test_interpolation_and_rolling_statistics_match_pandas(spark, gappy_series):
     frame = local_frame(spark, gappy_series, "country STRING, year INT, x DOUBLE")
-    lags = {f"lag{steps}": ("x", steps) for steps in (1, 2, 3)}
-    computed = interpolate(add_lags(frame, "country", lags), "country", ["x"]).orderBy("country", "year")
-    result = computed.selectExpr("x", trailing_mean(list(lags)), trailing_deviation(list(lags))).toPandas()
+    rolling = {"mean": trailing_mean("x", "country", 3), "deviation": trailing_deviation("x", "country", 3)}
+    history = derive(frame, {**rolling, "earlier": earlier_value("x", "country", 2)})
+    result = interpolate(history, "country", ["x"]).orderBy("country", "year").drop("country", "year").toPandas()
     series = pd.DataFrame(gappy_series, columns=["country", "year", "x"]).groupby("country").x
     expected = [
         series.transform(lambda x: x.interpolate(limit_direction="both")),
         series.transform(lambda x: x.rolling(3, 2, closed="left").mean()),
         series.transform(lambda x: x.rolling(3, 2, closed="left").std()),
+        series.shift(2),
     ]
     np.testing.assert_allclose(result.to_numpy(), np.column_stack(expected), rtol=1e-9)
 

@@ -61,6 +61,7 @@ STATEMENTS = {
     dashboard.radar_profiles: dashboard_sql.RADAR_PROFILES,
     dashboard.top_countries: dashboard_sql.TOP_COUNTRIES,
     dashboard.paginate_records: dashboard_sql.PAGES_AND_SLOTS,
+    dashboard.records_page: dashboard_sql.FIRST_RECORD_PAGE,
     dashboard.anomalies_page: dashboard_sql.FIRST_ANOMALY_PAGE,
     dashboard.search_records: dashboard_sql.SEARCH_MATCHES,
     dashboard.annual_summary: dashboard_sql.ANNUAL_SUMMARY,

@@ -49,7 +49,9 @@ def expected_verdict(body):
 
 def test_verdicts_on_corrupted_bodies_match_a_strict_parser(spark):
     dice = random.Random(5)
-    valid = '{"country": "A\\u00e9", "year": 2019, "note": {"a": [1, "}"]}, "so2": "1.5", "no2": -2.5e1, "aqi_value": null}'
+    valid = json.dumps(
+        {"country": "Aé", "year": 2019, "note": {"a": [1, "}"]}, "so2": "1.5", "no2": -2.5e21, "aqi_value": None}
+    )
     splinters = [*'{}[]",:\\ \n\t\'0.e-+', "", "", "NaN", "null", "true", "1e999", "//", ',"year":"x"', ',"country":7']
     bodies = ["1", '"text"', "[]", "[{}]", " {} ", f"{valid},{valid}", f"{valid}]}}", valid.replace('"', "'")]
     for _ in range(4000):

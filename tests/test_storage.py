@@ -95,6 +95,7 @@ def test_an_export_has_a_folder_per_year_and_supersedes_the_last(spark, work, aw
     serving.export_csv(records, work)
     serving.export_csv(records.where("year = 2020 OR year IS NULL"), work)
     assert current_folder(work, "export").names("year=*") == ["year=2020", "year=__HIVE_DEFAULT_PARTITION__"]
+    assert {row.year for row in read_location(work, records.schema).collect()} == {2020, None}
 
 
 def test_an_export_that_loses_rows_is_not_published(spark, work, awkward_dir, monkeypatch):
