@@ -110,7 +110,7 @@ def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boost
     ).first()
     if not 0 < held_out < rows:
         raise UnusableDataError("Boosting takes both fitting and validation rows.")
-    intercept, edges = _steadied(mean), _bin_edges(fitting, settings.seed)
+    intercept, edges = _steadied(mean), _bin_edges(fitting, rows - held_out, settings.seed)
     residuals = _binned(matrix, edges, intercept).repartition(tasks_for(matrix.sparkSession, rows, MIN_ROWS_PER_TASK))
     random = np.random.default_rng(settings.seed)
     waves, curve = [], []
@@ -143,9 +143,9 @@ def _steadied(number: float) -> float:
     return float(np.float32(number))
 
 
-def _bin_edges(fitting: DataFrame, seed: int) -> np.ndarray:
+def _bin_edges(fitting: DataFrame, rows: int, seed: int) -> np.ndarray:
     """The upper edge of each of a predictor's equally filled bins. A cut at the last one sends every row left."""
-    sample = sample_rows(fitting, ["row_hash"], ROWS_FOR_BIN_EDGES, seed)
+    sample = sample_rows(fitting, ["row_hash"], ROWS_FOR_BIN_EDGES, seed, population=rows)
     quantiles = f"approx_percentile(value, {array_of(literal(step / BINS) for step in range(1, BINS))})"
     cells = sample.selectExpr("posexplode(inputs) AS (slot, value)")
     found = sorted(cells.groupBy("slot").agg(*named({"edges": quantiles})).collect())

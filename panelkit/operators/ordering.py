@@ -16,20 +16,22 @@ from panelkit.errors import InvalidArgumentError
 from panelkit.functions.frames import derive, named
 from panelkit.functions.numbers import array_of
 from panelkit.operators.sampling import sample_rows
-from panelkit.session import shuffle_partitions
+from panelkit.session import tasks_for
 
-# Ranges are hashed to tasks, so several per task even out the load.
-RANGES_PER_TASK = 4
+MIN_ROWS_PER_RANGE = 5_000
 MAX_RANGES = 50_000
-SAMPLED_KEYS_PER_RANGE = 10
+SAMPLED_KEYS_PER_RANGE = 40
 
-# A page that ends within this many rows is served by a top-k scan.
-SHALLOW_PAGE_ROWS = 10_000
+# A slice that ends within this many rows is served by a top-k scan.
+SHALLOW_SLICE_ROWS = 10_000
+
+# For each amount, its total before every range and after the last.
+_Offsets = Mapping[str, Sequence[int]]
 
 
 def with_running_totals(frame: DataFrame, order: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """Add, for each named integer expression, its sum over all rows that come earlier in the order."""
-    return _accumulate(*_cut_into_ranges(frame, order, amounts), order, amounts)
+    return _accumulate(*_cut_into_ranges(frame, order, amounts, frame.count()), order, amounts)
 
 
 def with_row_index(frame: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
@@ -37,26 +39,28 @@ def with_row_index(frame: DataFrame, order: Sequence[str], name: str, start: int
     return derive(with_running_totals(frame, order, {name: "1"}), {name: f"{name} + {start}"})
 
 
-def slice_rows(frame: DataFrame, order: Sequence[str], skip: int, limit: int) -> DataFrame:
-    """Pass over ``skip`` rows of the order and return the next ``limit``, sorting only the ranges they lie in."""
+def slice_rows(frame: DataFrame, order: Sequence[str], skip: int, limit: int, rows: int | None = None) -> DataFrame:
+    """The ``limit`` rows that follow the first ``skip`` of the order, found by sorting only the ranges they lie in.
+
+    Passing the frame's number of ``rows`` saves counting them.
+    """
     if skip < 0 or limit < 0:
         raise InvalidArgumentError("Skip and limit must not be negative.")
-    if skip + limit <= SHALLOW_PAGE_ROWS:
+    if skip + limit <= SHALLOW_SLICE_ROWS:
         return frame.orderBy(*order).offset(skip).limit(limit)
     amounts = {"_index": "1"}
-    ranged, offsets = _cut_into_ranges(frame, order, amounts)
-    touched = [
-        number for number, (start, end) in enumerate(pairwise(offsets["_index"])) if start < skip + limit and end > skip
-    ]
+    ranged, offsets = _cut_into_ranges(frame, order, amounts, frame.count() if rows is None else rows)
+    spans = enumerate(pairwise(offsets["_index"]))
+    touched = [number for number, (start, end) in spans if start < skip + limit and end > skip]
     indexed = _accumulate(ranged.where(F.col("_range").isin(touched)), offsets, order, amounts)
-    return indexed.where(f"_index >= {skip} AND _index < {skip + limit}").drop("_index").orderBy(*order)
+    return indexed.where(f"_index >= {skip} AND _index < {skip + limit}").drop("_index")
 
 
 def _cut_into_ranges(
-    frame: DataFrame, order: Sequence[str], amounts: Mapping[str, str]
-) -> tuple[DataFrame, dict[str, list[int]]]:
-    """Add the ``_range`` of each row, and give each amount's total before every range and after the last."""
-    cuts = _sample_cuts(frame, order)
+    frame: DataFrame, order: Sequence[str], amounts: Mapping[str, str], rows: int
+) -> tuple[DataFrame, _Offsets]:
+    """Add the ``_range`` of each row, and total the amounts range by range."""
+    cuts = _sample_cuts(frame.select(*order), rows)
     ranged = frame.withColumn("_range", _range_number(frame, order, cuts))
     sums = ranged.groupBy("_range").agg(*named({name: f"sum({sql})" for name, sql in amounts.items()}))
     totals = {row["_range"]: row for row in sums.collect()}
@@ -67,18 +71,18 @@ def _cut_into_ranges(
     return ranged, offsets
 
 
-def _sample_cuts(frame: DataFrame, order: Sequence[str]) -> list[str]:
-    """Ascending keys, as JSON, that divide the rows about evenly."""
-    ranges = min(MAX_RANGES, RANGES_PER_TASK * shuffle_partitions(frame.sparkSession))
-    sample = sample_rows(frame.select(*order), order, ranges * SAMPLED_KEYS_PER_RANGE, seed=0)
-    keys = sample.orderBy(*order).select(F.to_json(F.struct(*order))).collect()
-    return [key for (key,) in keys[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE]]
+def _sample_cuts(keys: DataFrame, rows: int) -> list[str]:
+    """Ascending keys, as JSON, that divide the rows about evenly into at least two ranges."""
+    ranges = max(2, min(MAX_RANGES, tasks_for(keys.sparkSession, rows, MIN_ROWS_PER_RANGE)))
+    sample = sample_rows(keys, keys.columns, ranges * SAMPLED_KEYS_PER_RANGE, seed=0, population=rows)
+    ascending = sample.orderBy(*keys.columns).select(F.to_json(F.struct("*"))).collect()
+    return [key for (key,) in ascending[SAMPLED_KEYS_PER_RANGE::SAMPLED_KEYS_PER_RANGE]]
 
 
 def _range_number(frame: DataFrame, order: Sequence[str], cuts: Sequence[str]) -> Column:
     """How many cuts lie at or below a row's key, found by binary search in a constant array."""
     bounds = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(frame.select(*order).schema))
-    strides = F.expr(array_of(str(1 << bit) for bit in reversed(range(len(cuts).bit_length() + 1))))
+    strides = F.expr(array_of(str(1 << bit) for bit in reversed(range(len(cuts).bit_length() or 1))))
     key = F.struct(*order)
 
     def advance(passed: Column, stride: Column) -> Column:
@@ -88,12 +92,12 @@ def _range_number(frame: DataFrame, order: Sequence[str], cuts: Sequence[str]) -
     return F.aggregate(strides, F.lit(0), advance)
 
 
-def _accumulate(
-    ranged: DataFrame, offsets: Mapping[str, Sequence[int]], order: Sequence[str], amounts: Mapping[str, str]
-) -> DataFrame:
+def _accumulate(ranged: DataFrame, offsets: _Offsets, order: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     within = f"(PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING)"
     totals = {
         name: f"{array_of(f'{total}L' for total in offsets[name])}[_range] + sum({sql}) OVER {within} - ({sql})"
         for name, sql in amounts.items()
     }
-    return derive(ranged, totals).drop("_range")
+    # Each range gets its own task. Hashing the range numbers would give some tasks several and others none.
+    ranges = max(map(len, offsets.values())) - 1
+    return derive(ranged.repartitionById(ranges, "_range"), totals).drop("_range")

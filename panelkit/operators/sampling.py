@@ -22,11 +22,12 @@ def ticket_cutoff(size: int, population: int) -> str:
     return literal((size + 10 * math.sqrt(size) + 100) / max(population, 1))
 
 
-def sample_rows(frame: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+def sample_rows(frame: DataFrame, key: Sequence[str], size: int, seed: int, population: int | None = None) -> DataFrame:
     """Draw ``size`` rows with unique keys uniformly and without replacement, or all if there are fewer.
 
     Filtering on the cutoff first keeps the final merge near ``size`` rows however many partitions there are.
+    Passing the frame's number of rows as ``population`` saves counting them.
     """
     ticket = lottery_ticket(key, seed)
-    candidates = frame.where(f"{ticket} < {ticket_cutoff(size, frame.count())}")
-    return candidates.orderBy(F.expr(ticket), *key).limit(size)
+    cutoff = ticket_cutoff(size, frame.count() if population is None else population)
+    return frame.where(f"{ticket} < {cutoff}").orderBy(F.expr(ticket), *key).limit(size)

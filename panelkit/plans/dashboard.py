@@ -84,10 +84,15 @@ def top_countries(records: DataFrame, places: int = 5) -> DataFrame:
 
 
 def page(records: DataFrame, skip: int = 0, limit: int = PAGE_SIZE, only_anomalies: bool = False) -> DataFrame:
-    """One page of the records in id order, with all their fields."""
-    listed = (records.where("is_anomaly") if only_anomalies else records).selectExpr(*INPUT_TABLES["esg_records"].names)
-    rows = null_unless_finite(slice_rows(listed, ["id"], skip, limit), RECORD_NUMBERS)
-    return derive(rows, {"performance_category": category("esg_score")})
+    """One page of the records in id order, with all their fields.
+
+    The page is found from the ids alone. Its id range then lets the scan of the wide rows skip almost everything.
+    """
+    listed = records.where("is_anomaly") if only_anomalies else records
+    first, last = slice_rows(listed.select("id"), ["id"], skip, limit).selectExpr("min(id)", "max(id)").first()
+    on_page = listed.where(F.col("id").between(first, last)).selectExpr(*INPUT_TABLES["esg_records"].names)
+    rows = derive(null_unless_finite(on_page, RECORD_NUMBERS), {"performance_category": category("esg_score")})
+    return rows.orderBy("id").limit(limit)
 
 
 def paginate(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -32,10 +32,11 @@ def with_split(rows: DataFrame) -> DataFrame:
     """Add ``split``. Only the key at the cut is searched for, so the rows themselves are not shuffled."""
     key = row_key(rows)
     keys = rows.where(IS_TRAINING_YEAR).select(*key)
-    first_held_out = slice_rows(keys, key, _fitting_rows(keys.count()), 1).first()
-    if first_held_out is None:
+    training_rows = keys.count()
+    at_cut = slice_rows(keys, key, skip=_fitting_rows(training_rows), limit=1, rows=training_rows).collect()
+    if not at_cut:
         return derive(rows, {"split": "'test'"})
-    cut = F.struct(*(F.lit(first_held_out[name]).alias(name) for name in key))
+    cut = F.struct(*(F.lit(at_cut[0][name]).alias(name) for name in key))
     split = F.when(F.expr(IS_TEST_YEAR), "test").when(F.struct(*key) < cut, "fit").otherwise("validation")
     return rows.withColumn("split", split)
 

@@ -21,7 +21,7 @@ from panelkit.queries import learning, shocks, shocks_sql
 from panelkit.sources.inputs import read_table
 from panelkit.sources.schemas import LEARNERS
 from panelkit.storage.versions import current_folder
-from tests.support import assert_same_rows, input_frame, r_squared, run_sql
+from tests.support import assert_same_rows, input_frame, physical_plan, r_squared, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +35,9 @@ def test_boosted_forecast_beats_the_previous_score_and_is_fully_explained(featur
 
     regressors, tested = Regressors.load(current_folder(work, "model")), model_rows(features).where("year > 2018")
     assert len(regressors.predictors) == 69 and "esg_yoy_change" not in regressors.predictors
-    parts = explain_rows(tested, regressors).toPandas()
+    explained = explain_rows(tested, regressors)
+    assert physical_plan(explained).count("ArrowEvalPython [contributions(") == 1
+    parts = explained.toPandas()
     rows = parts.groupby(["country", "year"])
     np.testing.assert_allclose(rows.contribution.sum() + rows.base_value.first(), forecast.predicted, atol=1e-9)
     lagged = parts[parts.feature == "esg_lag1"].set_index(["country", "year"]).sort_index()

@@ -63,20 +63,23 @@ def keys():
 
 
 @pytest.mark.parametrize("partitions", [1, 13])
-def test_row_index_follows_code_point_order(spark, keys, partitions):
+def test_row_index_follows_code_point_order_and_is_computed_in_even_parts(spark, monkeypatch, keys, partitions):
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 100)
     frame = local_frame(spark, keys, "country STRING, year INT").repartition(partitions)
     indexed = ordering.with_row_index(frame, ["country", "year"], "place", start=-3)
     assert sorted(map(tuple, indexed.collect())) == [(*key, place) for place, key in enumerate(sorted(keys), start=-3)]
-    assert "hashpartitioning(_range" in physical_plan(indexed) or partitions == 1
+    tasks = Counter(row.task for row in indexed.selectExpr("place", "spark_partition_id() AS task").collect())
+    assert len(tasks) >= 8 and max(tasks.values()) < len(keys) / 5
 
 
 @pytest.mark.parametrize("shallow_rows", [10_000, 0])
 def test_consecutive_slices_cover_the_table_once(spark, monkeypatch, keys, shallow_rows):
-    monkeypatch.setattr(ordering, "SHALLOW_PAGE_ROWS", shallow_rows)
+    monkeypatch.setattr(ordering, "MIN_ROWS_PER_RANGE", 100)
+    monkeypatch.setattr(ordering, "SHALLOW_SLICE_ROWS", shallow_rows)
     frame = local_frame(spark, keys, "country STRING, year INT")
     pages = [ordering.slice_rows(frame, ["country", "year"], skip, 800).collect() for skip in range(0, 3200, 800)]
     assert [len(page) for page in pages] == [800, 800, 500, 0]
-    assert [tuple(row) for page in pages for row in page] == sorted(keys)
+    assert [tuple(row) for page in pages for row in sorted(page)] == sorted(keys)
 
 
 def test_sample_depends_on_the_seed_but_not_on_partitioning(spark, keys):

@@ -33,7 +33,7 @@ SHUFFLES = {
 @pytest.mark.parametrize("query", SHUFFLES)
 def test_no_extra_shuffle_product_or_forced_broadcast(spark, tiny_dir, without_broadcasts, query):
     plan = physical_plan(query(spark, tiny_dir))
-    assert plan.count("Exchange hashpartitioning") == SHUFFLES[query]
+    assert len(re.findall("Exchange (?!SinglePartition)", plan)) == SHUFFLES[query]
     assert not re.search("Cartesian|Broadcast|BatchEvalPython", plan)
     assert not ("Window" in plan and "SinglePartition" in plan)
 
@@ -44,5 +44,9 @@ def test_filters_and_column_choice_reach_the_scan(spark, tiny_dir):
     assert "ReadSchema: struct<esg_score:double>" in physical_plan(dashboard.category_distribution(spark, tiny_dir))
 
 
+def test_a_page_reads_only_its_own_id_range_in_full(spark, tiny_dir):
+    assert "GreaterThanOrEqual(id," in physical_plan(dashboard.records_page(spark, tiny_dir, skip=100))
+
+
 def test_yearly_leaders_are_picked_before_the_shuffle(spark, tiny_dir):
     assert re.search(r"WindowGroupLimit .* 5, Partial", physical_plan(dashboard.top_countries(spark, tiny_dir)))
