@@ -80,7 +80,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "stop-curve": forecasts.stop_curve,
     "backtest": forecasts.backtest,
     "rank-predictors": forecasts.forecast_importances,
-    "explain": forecasts.explained_forecast,
+    "explain": forecasts.explain_forecast,
     "score-anomalies": anomalies.score_panel,
     "case-study": anomalies.risk_case_study,
     "compare-runs": evaluation.compare_runs,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from panelkit.functions.frames import named
-from panelkit.functions.numbers import array_of, literal
+from panelkit.functions.numbers import array_of, finite_or_zero, literal
 from panelkit.operators.quantiles import Spread, finite_cells
 
 # A column whose values lie closer together than this counts as constant.
@@ -59,10 +59,10 @@ class Standardization:
         }
 
     def as_array(self) -> str:
-        """All standardised inputs as one array, in which a missing one counts as average.
+        """All standardised inputs as one array, in which a missing or overflowing one counts as average.
 
         A loop keeps the generated code short; unrolled over 70 inputs, it is too long for the JVM to compile.
         """
         means, deviations = (array_of(map(literal, numbers)) for numbers in (self.means, self.deviations))
-        scaled = f"coalesce((value - {means}[slot]) / {deviations}[slot], 0D)"
+        scaled = finite_or_zero(f"(value - {means}[slot]) / {deviations}[slot]")
         return f"transform({array_of(self.names)}, (value, slot) -> {scaled})"

@@ -65,7 +65,9 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test-year prediction of the boosted trees, broken down by predictor."""
-    return forecasts.explained_forecast(_features(spark, data_dir))
+    features, model = _features(spark, data_dir), scratch_folder(spark)
+    forecasts.train_boosted(features, model)
+    return forecasts.explain_forecast(features, model)
 
 
 def panel_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
