@@ -33,7 +33,7 @@ from panelkit.storage.scratch import checkpointed
 
 BINS = 32
 ROWS_FOR_BIN_EDGES = 5_000
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 8_000
 PREDICTORS_PER_LEVEL = 16
 # Residuals change ever more slowly, so each wave may hold this many more trees than the one before.
 WAVE_GROWTH = 25

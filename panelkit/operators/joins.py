@@ -12,7 +12,7 @@ from panelkit.session import shuffle_partitions
 from panelkit.storage.scratch import materialize
 
 # A key with more rows than this is split over several tasks.
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 20_000
 
 # Up to this many variants travel inside the plan; more are joined in blocks of about this size.
 VARIANTS_PER_BLOCK = 1_000
