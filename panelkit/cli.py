@@ -38,7 +38,7 @@ from panelkit.sources.registry import Registry, load_registry
 from panelkit.sources.schemas import INPUT_TABLES
 from panelkit.sources.uploads import read_upload_folder
 from panelkit.storage.folders import Folder
-from panelkit.storage.tables import StoredTable
+from panelkit.storage.tables import StoredTable, compact_table
 from panelkit.streaming import jobs as streams
 from panelkit.streaming.feeds import read_feed
 from panelkit.streaming.runs import StreamRun
@@ -77,6 +77,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "boosted-forecast": forecasts.boosted_forecast,
     "blended-forecast": forecasts.blended_forecast,
     "neural-forecasts": forecasts.neural_forecasts,
+    "compare-forecasters": forecasts.compare_forecasters,
     "stop-curve": forecasts.stop_curve,
     "backtest": forecasts.backtest,
     "rank-predictors": forecasts.forecast_importances,
@@ -92,6 +93,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "append-submissions": submissions.append_submitted_records,
     "backfill-scores": serving.backfill_scores,
     "export-records": serving.export_csv,
+    "compact": compact_table,
     "validate-requests": requests.validate_ranges,
     "request-insights": requests.tiles_and_insights,
     "score-requests": requests.score_request_batch,

@@ -48,6 +48,11 @@ def neural_baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.neural_forecasts(_features(spark, data_dir))
 
 
+def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leak-free test errors of all learners and networks, and of repeating the previous score."""
+    return forecasts.compare_forecasters(_features(spark, data_dir))
+
+
 def boosting_stop_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted trees' fitting and validation error after each tree, with the best place to stop."""
     return forecasts.stop_curve(_features(spark, data_dir))

@@ -93,6 +93,13 @@ class StoredTable:
         return rows.drop("version")
 
 
+def compact_table(table: Folder) -> DataFrame:
+    """Merge a stored table's appends and upserts into one version that any Parquet reader can use."""
+    stored = StoredTable(table)
+    stored.compact()
+    return stored.read()
+
+
 def replace_csv(frame: DataFrame, location: Folder, label: str = "") -> DataFrame:
     """Publish the frame as the location's CSV folder, and return it as read back."""
     with publish(location, label=label) as folder:

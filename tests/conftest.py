@@ -18,6 +18,12 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Tests run thousands of tiny jobs, whose time goes into planning and compiling rather than into rows.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("panelkit-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

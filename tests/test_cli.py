@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from panelkit import cli
 from panelkit.sources.inputs import read_table
 from panelkit.storage.tables import StoredTable
+from panelkit.storage.versions import live_versions
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)
@@ -29,9 +30,11 @@ def test_a_page_shows_records_appended_by_earlier_commands(spark, work, tiny_dir
         f"append-submissions --submissions {tiny_dir}/record_submissions.parquet --table {table}"
         f" --quarantine {work.path}/quarantine",
         f"backfill-scores --table {table}",
+        f"compact --table {table}",
         f"page --records {table} --skip {records} --limit 7 --save {work.path}/page",
     ]
-    assert [cli.main(command.split()) for command in commands] == [0, 0, 0, 0]
+    assert [cli.main(command.split()) for command in commands] == [0] * len(commands)
+    assert len(live_versions(work / "records")) == 1
     page = StoredTable(work / "page").read().toPandas()
     assert len(page) == 7 and page.esg_score.notna().all() and not page.is_anomaly.any()
 

@@ -17,7 +17,7 @@ from panelkit.plans.features import calendar_features, feature_panel
 from panelkit.plans.splits import model_rows
 from panelkit.plans.training import BLEND_FILE, read_report
 from panelkit.queries import evaluation as evaluation_queries
-from panelkit.queries import learning, shocks, shocks_sql
+from panelkit.queries import features_sql, learning, shocks, shocks_sql
 from panelkit.sources.inputs import read_table
 from panelkit.sources.schemas import LEARNERS
 from panelkit.storage.versions import current_folder
@@ -114,6 +114,14 @@ def test_every_network_forecasts_the_test_years(features):
     assert all(r_squared(forecast, name) > 0.9 for name in NETWORKS)
 
 
+def test_all_forecasters_are_compared_on_the_same_rows_and_none_sees_the_target(spark, tiny_dir):
+    errors = learning.forecaster_comparison(spark, tiny_dir).toPandas().set_index("model")
+    tested = run_sql(features_sql.FEATURE_PANEL, tiny_dir).to_pandas().query("year > 2018")
+    assert set(errors.index) == {"previous", *LEARNERS, *NETWORKS} and set(errors.test_rows) == {len(tested)}
+    assert errors.mae.previous == pytest.approx(100 * tested.esg_yoy_change.abs().mean())
+    assert errors.r2.between(0.5, 0.99).all()
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_full_blend_satisfies_the_conditions_of_the_optimum(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

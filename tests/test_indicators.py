@@ -7,8 +7,8 @@ import pandas as pd
 import pytest
 
 from panelkit.domain import INDICATORS
-from panelkit.errors import UnusableDataError
-from panelkit.plans.composite import build_country_panel
+from panelkit.errors import InvalidArgumentError, UnusableDataError
+from panelkit.plans.composite import build_country_panel, composite_scores
 from panelkit.plans.readings import CellTable
 from panelkit.queries import features, indicators, indicators_sql, panel
 from panelkit.sources.inputs import read_location, read_table, table_location
@@ -38,6 +38,14 @@ def test_panel_build_reports_and_publishes_csv_without_a_name_lookup(spark, work
         assert phrase in caplog.text
 
 
+def test_pillars_can_be_weighted(spark, awkward_dir):
+    rows, registry = read_table(spark, awkward_dir, "country_panel"), read_registry(spark, awkward_dir)
+    scores = composite_scores(rows, registry, weights=(3, 0, 1)).toPandas()
+    np.testing.assert_allclose(scores.composite, 0.75 * scores.e_score + 0.25 * scores.g_score)
+    with pytest.raises(InvalidArgumentError):
+        composite_scores(rows, registry, weights=(0, 0, 0))
+
+
 def test_a_registry_that_repeats_a_column_is_refused(spark):
     with pytest.raises(UnusableDataError, match="distinct panel indicators"):
         load_registry(input_frame(spark, "indicator_registry", [*REGISTRY, {**REGISTRY[0], "code": "AGAIN"}]))
