@@ -22,7 +22,7 @@ from panelkit.errors import UnusableDataError
 from panelkit.functions.frames import derive, named
 from panelkit.models.boosting import BoostedTrees, fit_boosted_trees
 from panelkit.operators.scaling import Standardization
-from panelkit.session import run_together
+from panelkit.session import run_together, tasks_for
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import checkpointed
 
@@ -30,6 +30,7 @@ from panelkit.storage.scratch import checkpointed
 Learner = Callable[[DataFrame, str], Model | BoostedTrees]
 
 MANIFEST_FILE = "regressors.json"
+MIN_ROWS_PER_TASK = 4_000
 
 _MODEL_TYPES = {
     kind.__name__: kind
@@ -45,10 +46,22 @@ def _from_mllib(estimator: type[Estimator], **params: Any) -> Learner:
     return fit
 
 
+def _in_key_order(learner: Learner) -> Learner:
+    """MLlib's trees draw rows by position, so they only repeat if the rows are laid out by key."""
+
+    def fit(matrix: DataFrame, prediction_column: str) -> Model:
+        tasks = tasks_for(matrix.sparkSession, matrix.count(), MIN_ROWS_PER_TASK)
+        return learner(matrix.repartition(tasks, "row_hash").sortWithinPartitions("row_hash"), prediction_column)
+
+    return fit
+
+
 boosted_trees: Learner = fit_boosted_trees
 # Bagged trees never predict beyond the range of the targets, however odd the input.
-random_forest = _from_mllib(RandomForestRegressor, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=SEED)
-single_tree = _from_mllib(DecisionTreeRegressor, maxDepth=8, minInstancesPerNode=20, seed=SEED)
+random_forest = _in_key_order(
+    _from_mllib(RandomForestRegressor, numTrees=20, maxDepth=7, minInstancesPerNode=5, seed=SEED)
+)
+single_tree = _in_key_order(_from_mllib(DecisionTreeRegressor, maxDepth=8, minInstancesPerNode=20, seed=SEED))
 # Lags and their rolling means are collinear, which a light penalty settles.
 ridge = _from_mllib(LinearRegression, regParam=0.01, solver="normal")
 lasso = _from_mllib(LinearRegression, regParam=0.1, elasticNetParam=1.0, solver="normal")
@@ -107,7 +120,7 @@ def fit_regressors(
     The standardisation is learned on those rows too. ``validation`` rows only decide when boosting stops,
     and other rows play no part.
     """
-    scaling = Standardization.fit(rows.where("split = 'fit'"), predictors)
+    scaling = Standardization.fit(rows.where("split = 'fit'"), predictors, steady=True)
     if all(mean is None for mean in scaling.means):
         raise UnusableDataError("There are no rows with predictors to fit a model on.")
     columns = {

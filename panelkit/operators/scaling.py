@@ -39,11 +39,16 @@ class Standardization:
     deviations: Sequence[float | None]
 
     @classmethod
-    def fit(cls, frame: DataFrame, columns: Sequence[str]) -> "Standardization":
-        """Learn the statistics in one pass. A constant column gets the deviation 1."""
+    def fit(cls, frame: DataFrame, columns: Sequence[str], steady: bool = False) -> "Standardization":
+        """Learn the statistics in one pass. A constant column gets the deviation 1.
+
+        The last bits of a sum vary with the order of the rows, which is enough to move a tree's cuts. ``steady``
+        rounds the statistics to single precision, where they no longer vary.
+        """
+        mean, deviation = (f"float({sql})" if steady else sql for sql in ("avg(value)", "stddev_pop(value)"))
         moments = {
-            "mean": "if(min(value) = max(value), min(value), avg(value))",
-            "deviation": "if(min(value) = max(value) OR stddev_pop(value) = 0, 1D, stddev_pop(value))",
+            "mean": f"if(min(value) = max(value), min(value), {mean})",
+            "deviation": f"if(min(value) = max(value) OR {deviation} = 0, 1D, {deviation})",
         }
         rows = finite_cells(frame, columns).groupBy("slot").agg(*named(moments)).collect()
         means, deviations = [None] * len(columns), [None] * len(columns)

@@ -26,7 +26,7 @@ _WELL_QUOTED = rf'\A(?:{_QUOTED}|[^"]*+)\z'
 
 
 def read_upload_folder(folder: Folder) -> DataFrame:
-    """Read a folder's ``*.csv`` files as ``file_id``, ``file_name`` and ``content``, numbered oldest first."""
+    """Read a folder's non-empty ``*.csv`` files as ``file_id``, ``file_name`` and ``content``, oldest first."""
     files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
     return with_row_index(files, ["modificationTime", "path"], "file_id", start=1).selectExpr(
         "file_id", "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS content"
