@@ -1,5 +1,7 @@
 """The scoring rules that need no model: categories, pillar scores and insights."""
 
+from collections.abc import Sequence
+
 from panelkit.functions.numbers import clip
 
 GOOD_FROM = 75
@@ -35,11 +37,12 @@ REQUEST_INSIGHTS = {
 }
 
 
-def category(score: str) -> str:
+def category(score: str, names: Sequence[str] = CATEGORIES) -> str:
     """The performance category of a finite score from 0 to 100, or null without a score."""
+    good, moderate, poor = names
     return (
-        f"CASE WHEN {score} >= {GOOD_FROM} THEN 'Good' WHEN {score} >= {MODERATE_FROM} THEN 'Moderate'"
-        f" WHEN {score} < {MODERATE_FROM} THEN 'Poor' END"
+        f"CASE WHEN {score} >= {GOOD_FROM} THEN '{good}' WHEN {score} >= {MODERATE_FROM} THEN '{moderate}'"
+        f" WHEN {score} < {MODERATE_FROM} THEN '{poor}' END"
     )
 
 

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from panelkit.domain import FIRST_YEAR, INDICATORS, LAST_TRAINING_YEAR, LAST_YEAR
+from panelkit.domain import FIRST_YEAR, INDICATORS, IS_TEST_YEAR, IS_TRAINING_YEAR, LAST_YEAR
 from panelkit.functions.frames import as_rows, derive, named, null_unless_finite
 from panelkit.functions.numbers import finite, literal, null_count
 from panelkit.operators.imputation import drop_sparse_rows, fill_nulls, fill_with_medians
@@ -30,8 +30,8 @@ def profile(panel: DataFrame) -> DataFrame:
         "max_score": "max(esg_score)",
         "unlabelled_rows": "count_if(esg_score IS NULL)",
         "complete_rows": f"count_if({_MISSING} = 0)",
-        "train_rows": f"count_if(year <= {LAST_TRAINING_YEAR})",
-        "test_rows": f"count_if(year > {LAST_TRAINING_YEAR})",
+        "train_rows": f"count_if({IS_TRAINING_YEAR})",
+        "test_rows": f"count_if({IS_TEST_YEAR})",
     }
     return null_unless_finite(panel, [*INDICATORS, "esg_score"]).agg(*named(figures))
 
@@ -81,7 +81,7 @@ def drop_sparse_and_impute(panel: DataFrame) -> DataFrame:
 
 def impute_approximately(panel: DataFrame) -> DataFrame:
     """Fill all gaps with medians estimated in one pass over the training years, so that no later year leaks."""
-    medians = approximate_medians(panel.where(f"year <= {LAST_TRAINING_YEAR}"), INDICATORS)
+    medians = approximate_medians(panel.where(IS_TRAINING_YEAR), INDICATORS)
     return fill_nulls(derive(_indicators(panel), {"missing_before": _MISSING}), medians)
 
 

@@ -59,7 +59,7 @@ def score_series(records: DataFrame) -> DataFrame:
         "hue": f"int(pmod({HUE_STEP} * pmod(id, 360), 360))",
         "esg_score": "esg_score",
         **RECORD_PILLARS,
-        "badge": f"lower({category('esg_score')})",
+        "badge": category("esg_score", [name.lower() for name in CATEGORIES]),
     }
     return zero_unless_finite(records, RECORD_NUMBERS).select("id", *named(fields))
 

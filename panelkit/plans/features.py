@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelkit.domain import BASE_INDICATORS, LAST_TRAINING_YEAR
+from panelkit.domain import BASE_INDICATORS, IS_TEST_YEAR, IS_TRAINING_YEAR
 from panelkit.functions.frames import as_rows, derive, null_unless_finite
 from panelkit.functions.numbers import finite, literal
 from panelkit.functions.scores import REGULATORY_QUALITY
@@ -60,7 +60,7 @@ def predictor_names(features: DataFrame) -> list[str]:
 def build_feature_panel(panel: Folder, output: Folder, run_id: str = "") -> DataFrame:
     """Derive the feature panel from a delivered or built country panel and store it."""
     features = StoredTable(output).replace(feature_panel(_read_panel(panel)), run_id)
-    sides = features.selectExpr(f"count_if(year <= {LAST_TRAINING_YEAR})", f"count_if(year > {LAST_TRAINING_YEAR})")
+    sides = features.selectExpr(f"count_if({IS_TRAINING_YEAR})", f"count_if({IS_TEST_YEAR})")
     predictors = predictor_names(features)
     log.info("Feature panel: %d predictors, %d training and %d test rows", len(predictors), *sides.first())
     return features

@@ -7,14 +7,13 @@ unit of that change. Features and scores run from 0 to 1 and are reported from 0
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.domain import SHOCK_FEATURES
+from panelkit.domain import IS_TEST_YEAR, IS_TRAINING_YEAR, SHOCK_FEATURES
 from panelkit.errors import InvalidArgumentError
 from panelkit.functions.frames import derive, local_frame, named
 from panelkit.functions.numbers import array_of, clip, is_finite, literal
 from panelkit.models.regressors import fit_regressors, least_squares, ridge
 from panelkit.operators.joins import fan_out, look_up
 from panelkit.plans.shocks import observations
-from panelkit.plans.splits import IS_TEST_YEAR, IS_TRAINING_YEAR
 from panelkit.sources.inputs import read_location
 from panelkit.sources.schemas import DOUBLE, INPUT_TABLES, LONG, STRING, schema_of
 from panelkit.storage.folders import Folder

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.domain import BASE_INDICATORS, LAST_TRAINING_YEAR, SEED
+from panelkit.domain import BASE_INDICATORS, IS_TEST_YEAR, IS_TRAINING_YEAR, SEED
 from panelkit.functions.frames import derive, named, null_unless_finite
 from panelkit.functions.numbers import is_finite
 from panelkit.operators.imputation import drop_sparse_rows, fill_with_medians
@@ -22,8 +22,6 @@ from panelkit.storage.versions import publish
 
 log = logging.getLogger(__name__)
 
-IS_TRAINING_YEAR = f"year <= {LAST_TRAINING_YEAR}"
-IS_TEST_YEAR = f"year > {LAST_TRAINING_YEAR}"
 TARGET = "100 * esg_score"
 STANDARDIZATION_FILE = "standardization.json"
 

@@ -1,7 +1,7 @@
 """Folders on any file system that Spark can reach, for listings and small documents."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -27,11 +27,18 @@ class Folder:
 
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names of the entries that match a glob pattern; none if the folder is absent."""
-        return sorted(self._matching(pattern))
+        entries = self._entries(pattern)
+        if not entries:
+            return []
+        # Joined in the JVM, since a call per entry would slow a stream down as its versions pile up.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rsplit("/", 1)[-1] for path in joined.split("\n"))
 
     def first_name(self, pattern: str) -> str | None:
         """The name of any one matching entry. Unlike ``names``, it is cheap in a folder of very many files."""
-        return next(self._matching(pattern), None)
+        entries = self._entries(pattern)
+        return entries[0].getPath().getName() if entries else None
 
     def touch(self, name: str) -> None:
         """Create an empty file, which appears either whole or not at all."""
@@ -68,11 +75,11 @@ class Folder:
         system.deleteOnExit(path)
         return child
 
-    def _matching(self, pattern: str) -> Iterator[str]:
+    def _entries(self, pattern: str) -> Sequence[Any]:
         system, path = self._locate()
-        if system.exists(path):
-            for entry in system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern)):
-                yield entry.getPath().getName()
+        if not system.exists(path):
+            return []
+        return system.listStatus(path, self._java("org.apache.hadoop.fs.GlobFilter")(pattern))
 
     def _locate(self) -> tuple[Any, Any]:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
