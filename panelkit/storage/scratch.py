@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,13 @@ from panelkit.storage.folders import Folder
 
 
 def shared_root(spark: SparkSession) -> Folder:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
+    """The folder named by ``spark.checkpoint.dir`` or, where that is unset, one in the session's warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not context.master.startswith("local"):
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/panelkit-scratch"
+        if root.startswith("file:") and not context.master.startswith("local"):
             raise PanelError("Set spark.checkpoint.dir to a folder that all executors share.")
-        root = tempfile.mkdtemp(prefix="panelkit-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return Folder(spark, root)
