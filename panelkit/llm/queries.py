@@ -6,14 +6,16 @@ runs cheap to store and to compare.
 
 import hashlib
 import os
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from panelkit.llm import bpe, line_dedup
+from panelkit.llm import bpe, html_extraction, line_dedup, personal_data, secret_scan
 from panelkit.llm.arrays import from_lists
+from panelkit.llm.spans import Rule
 from panelkit.sources.inputs import table_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -29,6 +31,23 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, and the path at which it was found."""
+    articles = html_extraction.extract_articles(read_corpus_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", "n_chars", "path")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials."""
+    return _span_report(secret_scan.find_secrets(read_corpus_table(spark, data_dir)), secret_scan.RULES)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    found = personal_data.find_personal_data(read_corpus_table(spark, data_dir))
+    return _span_report(found.documents, personal_data.RULES)
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     cleaned = line_dedup.drop_common_lines(read_corpus_table(spark, data_dir))
@@ -47,6 +66,17 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')")
+
+    counts = [
+        F.expr(f"BIGINT(size(filter(base_spans, one -> one.kind = '{rule.kind}'))) AS n_{rule.kind}") for rule in rules
+    ]
+    digest = F.sha2(listed("base_spans"), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
+
+
 @F.arrow_udf(StringType())
 def _ids_digest(id_lists: pa.Array) -> pa.Array:
     offsets, ids = from_lists(id_lists)

@@ -9,8 +9,6 @@ from dataclasses import dataclass
 
 from panelkit.llm.frames import let
 
-SPANS = "ARRAY<STRUCT<kind: STRING, start: INT, end: INT>>"
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -41,7 +39,7 @@ def span(kind: str, record: str) -> str:
 
 
 def matches(pattern: str, hint: str = "true") -> str:
-    """The ``value``, ``start`` and ``end`` of each match, and the text ``before`` it back to the previous match.
+    """The ``value``, ``start`` and ``end`` of each match, with the texts ``before`` and ``after`` it up to the next.
 
     Spark has no function for all match positions, so they are summed from the lengths of matches and gaps.
     The pattern must not match the empty text.
@@ -51,7 +49,7 @@ def matches(pattern: str, hint: str = "true") -> str:
     ends = running_totals("transform(parts.hits, (value, n) -> length(parts.gaps[n]) + length(value))")
     record = (
         "named_struct('value', parts.hits[n], 'start', stop - length(parts.hits[n]), 'end', stop,"
-        " 'before', parts.gaps[n])"
+        " 'before', parts.gaps[n], 'after', parts.gaps[n + 1])"
     )
     found = let("parts", parts, f"transform({ends}, (stop, n) -> {record})")
     return f"IF({hint} AND text RLIKE {pattern}, {found}, array())"
