@@ -13,8 +13,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from panelkit.llm import bpe, html_extraction, line_dedup, personal_data, secret_scan
+from panelkit.llm import (
+    bpe,
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    personal_data,
+    quality,
+    secret_scan,
+    toxicity,
+)
 from panelkit.llm.arrays import from_lists
+from panelkit.llm.samples import fold
 from panelkit.llm.spans import Rule
 from panelkit.sources.inputs import table_location
 
@@ -31,12 +43,30 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def fit_default_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel | toxicity.ConstantModel:
+    """The toxicity model of a folder's documents, fitted on the labels that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(fold() != 0)
+    return toxicity.fit_toxicity(read_corpus_table(spark, data_dir), labels)
+
+
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and the path at which it was found."""
     articles = html_extraction.extract_articles(read_corpus_table(spark, data_dir, "pages"))
     return articles.select("page_id", "url", "text", "n_chars", "path")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether its label was held out from training."""
+    scored = toxicity.score_toxicity(read_corpus_table(spark, data_dir), fit_default_toxicity(spark, data_dir))
+    return scored.select("doc_id", _held_out(), F.expr("toxicity AS score"), F.expr("INT(toxicity >= 0.5) AS predicted"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and the number of documents that it is linked to."""
+    documents = jaccard_join.link_documents(read_corpus_table(spark, data_dir)).documents
+    return documents.select("doc_id", "class_id", "n_links")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials."""
     return _span_report(secret_scan.find_secrets(read_corpus_table(spark, data_dir)), secret_scan.RULES)
@@ -48,12 +78,40 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found.documents, personal_data.RULES)
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, which ones, and the fewest word edits among the matches."""
+    docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    return decontamination.find_leaks(docs, benchmark).selectExpr(
+        "doc_id",
+        "size(leaks) > 0 AS contaminated",
+        "BIGINT(size(leaks)) AS n_items",
+        "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS items",
+        "array_min(leaks.distance) AS min_distance",
+    )
+
+
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     cleaned = line_dedup.drop_common_lines(read_corpus_table(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and perplexity, its language's band, and whether it is kept."""
+    judged = quality.judge_quality(read_corpus_table(spark, data_dir))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's main language and number of one-language runs, and whether it was held out from training."""
+    docs = read_corpus_table(spark, data_dir)
+    identified = language_id.identify_languages(docs, language_id.fit_languages(docs.where(fold() != 0)))
+    return identified.select(
+        "doc_id", _held_out(), "lang_pred", F.col("lang_score").alias("score"), F.size("lang_runs").alias("n_runs")
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
     vocabulary = default_vocabulary()
@@ -66,6 +124,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out() -> Column:
+    return fold().eqNullSafe(0).alias("held_out")
+
+
 def _span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def listed(spans: str) -> Column:
         return F.expr(f"array_join(transform({spans}, one -> concat_ws(':', one.kind, one.start, one.end)), ',')")

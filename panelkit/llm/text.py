@@ -1,6 +1,6 @@
 """Cutting whole Arrow batches of text into words, without a Python object per word."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -94,9 +94,13 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts, as spans of their bytes. Text ``i`` has the words ``offsets[i]:offsets[i + 1]``."""
+    """The words of several texts, as spans of their bytes.
+
+    Text ``i`` has the bytes ``origins[i]:origins[i + 1]`` and the words ``offsets[i]:offsets[i + 1]``.
+    """
 
     data: np.ndarray
+    origins: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
@@ -111,20 +115,22 @@ class Words:
         places = encoded.indices.to_numpy()
         examples = np.empty(len(encoded.dictionary), np.int64)
         examples[places] = np.arange(len(places))
-        return Words(self.data, self.starts[examples], self.ends[examples], np.array([0, len(examples)])), places
+        spans = self.starts[examples], self.ends[examples]
+        return Words(self.data, self.origins[[0, -1]], *spans, np.array([0, len(examples)])), places
 
-    def character_grams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of each word's runs of ``size`` bytes, with a space added at both ends, and their offsets.
+    def character_grams(self, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of each word's runs of so many bytes, eight at most, and their offsets.
 
-        A word too short for one run gives itself.
+        Words get a space at both ends first. A word too short for a run of some size gives itself instead.
         """
         lengths = self.ends - self.starts
-        slots = offsets_of(lengths + size + 1)
+        slots = offsets_of(lengths + max(sizes) + 1)
         spaced = np.full(slots[-1], ord(" "), np.uint8)
         spaced[ranges(slots[:-1] + 1, lengths)] = self.data[ranges(self.starts, lengths)]
-        counts = np.maximum(lengths + 3 - size, 1)
-        grams = load_words(spaced)[ranges(slots[:-1], counts)] & np.uint64(2 ** (8 * size) - 1)
-        return mix(grams), offsets_of(counts)
+        counts = np.maximum(lengths[:, None] + 3 - np.array(sizes), 1).ravel()
+        masks = np.tile(np.array([2 ** (8 * size) - 1 for size in sizes], np.uint64), len(lengths))
+        grams = load_words(spaced)[ranges(np.repeat(slots[:-1], len(sizes)), counts)] & np.repeat(masks, counts)
+        return mix(grams), offsets_of(counts)[:: len(sizes)]
 
 
 def spaced_words(texts: pa.Array) -> Words:
@@ -155,4 +161,4 @@ def _runs(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray) -> Words:
     np.logical_and(inside[1:], inside[:-1], out=joined[1:-1])
     joined[offsets] = False
     starts = np.flatnonzero(inside > joined[:-1])
-    return Words(data, starts, np.flatnonzero(inside > joined[1:]) + 1, np.searchsorted(starts, offsets))
+    return Words(data, offsets, starts, np.flatnonzero(inside > joined[1:]) + 1, np.searchsorted(starts, offsets))
