@@ -30,6 +30,7 @@ class Training:
     """The network's shape and how it is fitted.
 
     It learns from at most ``documents_per_label`` whole documents of each label and ``sample_bytes`` of text in all.
+    The loss expects the share ``label_noise`` of the labels to be wrong, so that it need not memorise those texts.
     """
 
     documents_per_label: int = 1_500
@@ -40,8 +41,9 @@ class Training:
     hidden: int = 12
     steps: int = 150
     documents_per_step: int = 32
-    rate: float = 0.02
-    embedding_rate: float = 0.5
+    rate: float = 0.005
+    embedding_rate: float = 0.1
+    label_noise: float = 0.03
     seed: int = 42
 
 
@@ -160,7 +162,7 @@ def fit_sample(sample: Sample, training: Training) -> ToxicityModel | ConstantMo
         sizes = np.diff(words.offsets)[chosen]
         used, text_words = np.unique(places[ranges(words.offsets[chosen], sizes)], return_inverse=True)
         windows = model.windows(text_words, offsets_of(sizes))
-        gradients = _learn(model, spellings.take(used), *windows, sample.labels[chosen], training.embedding_rate)
+        gradients = _learn(model, spellings.take(used), *windows, sample.labels[chosen], training)
         optimiser.step(gradients, training.rate * (1 - step / training.steps))
     # The steps drew both labels equally often; this restores their real odds.
     model.weights["bias"] += np.log(sample.totals[1] / sample.totals[0])
@@ -211,15 +213,23 @@ def _initial_model(examples: Words, counts: np.ndarray, training: Training, rand
 
 
 def _learn(
-    model: ToxicityModel, spellings: Spellings, windows: np.ndarray, offsets: np.ndarray, labels: np.ndarray, rate: float
+    model: ToxicityModel,
+    spellings: Spellings,
+    windows: np.ndarray,
+    offsets: np.ndarray,
+    labels: np.ndarray,
+    training: Training,
 ) -> Weights:
     """Step the embeddings against the log loss of each text's worst window, and return the network's gradients."""
     vectors = model.vectors(spellings)
     worst = windows[:, np.lexsort((model.window_logits(vectors, windows), owners(offsets)))[offsets[1:] - 1]]
-    targets = labels.astype(np.float32)
-    _, gradients, by_inputs = logits_and_gradients(
-        model.weights, vectors[worst].mT, worst >= 0, lambda odds: (sigmoid(odds) - targets) / len(targets)
-    )
+    signs, noise, rate = np.float32(2 * labels - 1), training.label_noise, training.embedding_rate
+
+    def slope(odds: np.ndarray) -> np.ndarray:
+        right = sigmoid(signs * odds)
+        return -signs * right * (1 - right) / (right + noise / (1 - 2 * noise) + 1e-9) / len(signs)
+
+    _, gradients, by_inputs = logits_and_gradients(model.weights, vectors[worst].mT, worst >= 0, slope)
     seen = worst[worst >= 0]
     by_word, by_pooled = np.split(by_inputs.mT[worst >= 0], 2, axis=1)
     used = spellings.take(seen)
