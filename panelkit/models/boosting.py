@@ -1,51 +1,47 @@
-"""Gradient-boosted trees on squared error that stop by patience and share their passes over the data.
+"""Gradient-boosted trees on squared error that stop by patience.
 
 MLlib's ``GBTRegressor`` gives up at the first tree that fails to lower the validation error, which is often the
-second, and it scans the data once per level of every tree. Here a whole wave of trees is grown on the same
-residuals, each from its own random predictors, at one scan per level. One more scan measures how the wave's
-trees overlap, from which each tree's exact line-search step and both error curves follow in turn. So 500 trees
-take 48 scans instead of 3,000. All rows take part in every scan; only histograms of fixed size are shuffled.
+second. Here every round grows one tree on the current residuals, over all rows and predictors, and adds it at the
+learning rate. A level of a tree takes one pass in which tasks turn their rows into histograms of fixed size, which
+Spark adds up in levels. The sums are exact, so the trees do not depend on how the rows are divided among tasks.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
-from typing import NamedTuple
+from functools import partial
+from typing import NamedTuple, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.domain import SEED
-from panelkit.errors import UnusableDataError
-from panelkit.functions.frames import named
-from panelkit.functions.numbers import array_of, literal
+from panelkit.errors import InvalidArgumentError, UnusableDataError
+from panelkit.functions.frames import derive, named
 from panelkit.models.batches import to_matrix
+from panelkit.models.sums import ADDENDS, add_up, addend
 from panelkit.models.trees import descend, leaf_outputs
-from panelkit.operators.sampling import sample_rows
-from panelkit.session import tasks_for
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import checkpointed
 
-BINS = 32
-ROWS_FOR_BIN_EDGES = 5_000
-MIN_ROWS_PER_TASK = 8_000
-PREDICTORS_PER_LEVEL = 16
-# Residuals change ever more slowly, so each wave may hold this many more trees than the one before.
-WAVE_GROWTH = 25
 TREES_FILE = "trees.json"
+# A task gets this many bytes of binned rows, many times the size of the histograms that it returns.
+BYTES_PER_TASK = 16 << 20
+# Tasks subtract the newest trees on the fly; after this many, the residuals are written anew.
+TREES_PER_CHECKPOINT = 10
 
-# Sums of residuals on this grid are exact, so the trees do not depend on how rows are divided among tasks.
-_RESIDUAL_GRID = 2.0**-10
+# Sums of residuals on this grid are exact.
+_RESIDUAL_GRID = 2.0**-16
+_ROWS_PER_BLOCK = 1_024
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of a fit. It ends once ``patience`` trees in a row have not improved the validation error."""
+    """The settings of a fit. It ends once ``patience`` trees in a row have not improved the validation error.
+
+    Cuts are chosen among the edges of ``bins`` equally filled bins per predictor. Nothing is drawn at random.
+    """
 
     max_trees: int = 500
     learning_rate: float = 0.05
@@ -53,7 +49,7 @@ class Boosting:
     min_leaf_rows: int = 20
     l2_penalty: float = 0.1
     patience: int = 50
-    seed: int = SEED
+    bins: int = 64
 
 
 class Trees(NamedTuple):
@@ -103,30 +99,23 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boosting = Boosting()) -> BoostedTrees:
-    """Fit ``actual`` from the array ``inputs``. The matrix also has ``is_validation`` and a stable ``row_hash``."""
-    fitting = matrix.where("NOT is_validation")
-    rows, held_out, mean = matrix.selectExpr(
-        "count(*)", "count_if(is_validation)", "avg(actual) FILTER (WHERE NOT is_validation)"
+    """Fit ``actual`` from the array ``inputs``. Rows marked ``is_validation`` only decide when to stop."""
+    if not 2 <= settings.bins <= 256:
+        raise InvalidArgumentError("A predictor must have from 2 to 256 bins.")
+    # Single precision drops the last digits of the mean, which vary with the order of a sum.
+    rows, held_out, intercept = matrix.selectExpr(
+        "count(*)", "count_if(is_validation)", "float(avg(actual) FILTER (WHERE NOT is_validation))"
     ).first()
     if not 0 < held_out < rows:
         raise UnusableDataError("Boosting takes both fitting and validation rows.")
-    intercept, edges = _steadied(mean), _bin_edges(fitting, rows - held_out, settings.seed)
-    residuals = _binned(matrix, edges, intercept).repartition(tasks_for(matrix.sparkSession, rows, MIN_ROWS_PER_TASK))
-    random = np.random.default_rng(settings.seed)
-    waves, curve = [], []
-    for size in count(WAVE_GROWTH, WAVE_GROWTH):
-        residuals = checkpointed(residuals)
-        wave = _grow_wave(residuals, min(size, settings.max_trees - len(curve)), len(edges), settings, random)
-        steps, errors = _take_steps(*_overlaps(residuals, wave), settings.learning_rate)
-        waves.append(wave._replace(outputs=wave.outputs * steps, gains=wave.gains * steps**2))
-        curve += errors
-        best = best_before_giving_up([validation for _, validation in curve], settings.patience)
-        if len(curve) >= min(best + settings.patience, settings.max_trees):
-            break
-        residuals = _subtract(residuals, waves[-1])
-    trees = Trees(*(np.concatenate(parts)[:best] for parts in zip(*waves)))
-    trees = trees._replace(cuts=edges[trees.slots, trees.cuts])
-    return BoostedTrees(prediction_column, intercept, trees, curve[: best + settings.patience])
+    edges = _bin_edges(matrix.where("NOT is_validation"), settings.bins)
+    tasks = math.ceil(rows * len(edges) / BYTES_PER_TASK)
+    binned = _binned(matrix, edges, intercept).repartition(tasks)
+    if tasks > 1:
+        trees, curve = _boost(_SpreadRows(checkpointed(binned), tasks, settings.bins), settings)
+    else:
+        trees, curve = _boost_in_place(binned, settings)
+    return BoostedTrees(prediction_column, intercept, trees._replace(cuts=edges[trees.slots, trees.cuts]), curve)
 
 
 def best_before_giving_up(errors: Sequence[float], patience: int) -> int:
@@ -138,144 +127,178 @@ def best_before_giving_up(errors: Sequence[float], patience: int) -> int:
     return best
 
 
-def _steadied(number: float) -> float:
-    """The number in single precision, which drops the last digits that vary with the order of a sum."""
-    return float(np.float32(number))
+class _Rows(Protocol):
+    """What boosting asks of its rows. All answers are sums, so those of several tasks add up."""
 
+    def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
+        """The fitting rows' totals in some nodes of a growing tree's last level, by node, predictor and bin.
 
-def _bin_edges(fitting: DataFrame, rows: int, seed: int) -> np.ndarray:
-    """The upper edge of each of a predictor's equally filled bins. A cut at the last one sends every row left."""
-    sample = sample_rows(fitting, ["row_hash"], ROWS_FOR_BIN_EDGES, seed, population=rows)
-    quantiles = f"approx_percentile(value, {array_of(literal(step / BINS) for step in range(1, BINS))})"
-    cells = sample.selectExpr("posexplode(inputs) AS (slot, value)")
-    found = sorted(cells.groupBy("slot").agg(*named({"edges": quantiles})).collect())
-    return np.array([[*row.edges, np.finfo(float).max] for row in found])
+        A total is a complex number, the sum of residuals plus i times the count, so that one addition updates both.
+        """
 
+    def subtract(self, tree: Trees) -> np.ndarray:
+        """Take a tree off the residuals. Returns the totals of their squares on the fitting and validation rows."""
 
-def _binned(matrix: DataFrame, edges: np.ndarray, intercept: float) -> DataFrame:
-    """The rows as ``bins``, one byte per predictor, with their first ``residual``."""
 
-    @F.arrow_udf("binary")
-    def to_bins(inputs: pa.Array) -> pa.Array:
-        bins = np.array(list(map(np.searchsorted, edges, to_matrix(inputs).T)), dtype=np.uint8)
-        return pa.array([row.tobytes() for row in bins.T], pa.binary())
+class _HeldRows:
+    """Rows in the memory of a task."""
 
-    residual = F.col("actual") - intercept
-    return matrix.select(to_bins("inputs").alias("bins"), residual.alias("residual"), "is_validation")
+    def __init__(self, batch: pa.RecordBatch, bins: int) -> None:
+        self.codes, self.bins = _bin_matrix(batch["bins"]), bins
+        self.residuals = batch["residual"].to_numpy().copy()
+        self.fits = ~batch["is_validation"].to_numpy(zero_copy_only=False)
 
+    def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
+        predictor_starts = np.arange(self.codes.shape[1]) * self.bins
+        cells_per_node = len(predictor_starts) * self.bins
+        node_starts = np.full(1 << level, -1)
+        node_starts[nodes] = np.arange(len(nodes)) * cells_per_node
+        starts = node_starts[descend(self.codes, slots[None], cuts[None], level)[:, 0]]
+        counted = np.flatnonzero((starts >= 0) & self.fits)
+        totals = np.zeros(len(nodes) * cells_per_node, complex)
+        for first in range(0, len(counted), _ROWS_PER_BLOCK):
+            block = counted[first : first + _ROWS_PER_BLOCK]
+            cells = starts[block, None] + predictor_starts
+            cells += self.codes[block]
+            amounts = np.round(self.residuals[block] / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j
+            np.add.at(totals, cells.ravel(), amounts.repeat(len(predictor_starts)))
+        return totals
+
+    def subtract(self, tree: Trees) -> np.ndarray:
+        self.residuals -= leaf_outputs(self.codes, tree.slots, tree.cuts, tree.outputs)[:, 0]
+        squares = np.round(self.residuals**2 / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j
+        return np.array([squares[self.fits].sum(), squares[~self.fits].sum()])
+
+
+class _SpreadRows:
+    """Rows in the shared checkpoint folder. Every question is one Spark job."""
+
+    def __init__(self, rows: DataFrame, tasks: int, bins: int) -> None:
+        self.rows, self.tasks, self.bins, self.newest = rows, tasks, bins, []
+
+    def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
+        return self._ask(lambda held: held.histograms(slots, cuts, level, nodes))
+
+    def subtract(self, tree: Trees) -> np.ndarray:
+        squares = self._ask(lambda held: held.subtract(tree))
+        self.newest.append(tree)
+        if len(self.newest) == TREES_PER_CHECKPOINT:
+            renewed = self.rows.mapInArrow(partial(_less_trees, self.newest), self.rows.schema)
+            self.rows, self.newest = checkpointed(renewed), []
+        return squares
+
+    def _ask(self, question: Callable[[_HeldRows], np.ndarray]) -> np.ndarray:
+        newest, bins = self.newest, self.bins
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(question(_HeldRows(batch, bins)) for batch in _less_trees(newest, batches))
+            if np.ndim(total):
+                yield addend(total)
+
+        return add_up(self.rows.mapInArrow(answer, ADDENDS), self.tasks, complex)
 
-def _bin_matrix(bins: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bins.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(bins), -1)
 
+def _less_trees(trees: Sequence[Trees], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        codes, residuals = _bin_matrix(batch["bins"]), batch["residual"].to_numpy()
+        for tree in trees:
+            residuals = residuals - leaf_outputs(codes, tree.slots, tree.cuts, tree.outputs)[:, 0]
+        yield batch.set_column(1, "residual", pa.array(residuals))
 
-def _grow_wave(residuals: DataFrame, size: int, width: int, settings: Boosting, random: np.random.Generator) -> Trees:
-    """Grow ``size`` regression trees on the fitting rows' residuals, level by level. Their cuts are bin numbers."""
-    fitting = residuals.where("NOT is_validation")
-    shape = size, 1 << settings.depth
-    slots, cuts, gains = np.zeros(shape, np.intp), np.zeros(shape, np.uint8), np.zeros(shape)
+
+def _boost(rows: _Rows, settings: Boosting) -> tuple[Trees, list[list[float]]]:
+    """The trees up to the best round, with bin numbers for cuts, and both RMSEs after every round."""
+    trees, curve, best = [], [], 1
+    while len(curve) < min(best + settings.patience, settings.max_trees):
+        trees.append(_grow_tree(rows, settings))
+        squares = rows.subtract(trees[-1])
+        curve.append(np.sqrt(squares.real / squares.imag).tolist())
+        best = best_before_giving_up([validation for _, validation in curve], settings.patience)
+    return Trees(*map(np.concatenate, zip(*trees[:best]))), curve
+
+
+def _boost_in_place(binned: DataFrame, settings: Boosting) -> tuple[Trees, list[list[float]]]:
+    """Rows that fill only one task have nothing to add up, so that task runs the same rounds without a job each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, curve = _boost(_HeldRows(pa.concat_batches(list(batches)), settings.bins), settings)
+        yield pa.record_batch({"curve": [curve], **{name: [part.tolist()] for name, part in trees._asdict().items()}})
+
+    kinds = {"curve": "DOUBLE", **dict(zip(Trees._fields, ("BIGINT", "BIGINT", "DOUBLE", "DOUBLE", "DOUBLE")))}
+    schema = ", ".join(f"{name} ARRAY<ARRAY<{kind}>>" for name, kind in kinds.items())
+    ((curve, *parts),) = binned.mapInArrow(run, schema).collect()
+    return Trees(*map(np.array, parts)), curve
+
+
+def _grow_tree(rows: _Rows, settings: Boosting) -> Trees:
+    """Grow one tree level by level. Only the smaller of two siblings is counted; the other is their parent less it."""
+    size = 1 << settings.depth
+    slots, cuts, gains = np.zeros(size, np.intp), np.zeros(size, np.uint8), np.zeros(size)
+    totals = rows.histograms(slots, cuts, 0, np.zeros(1, int)).reshape(1, -1, settings.bins)
     for level in range(settings.depth):
-        candidates = random.random((size, width)).argsort(axis=1)[:, :PREDICTORS_PER_LEVEL]
-        found = _best_splits(_histograms(fitting, slots, cuts, level, candidates), candidates.shape[1], settings)
         nodes = slice(1 << level, 2 << level)
-        chosen, cuts[:, nodes] = np.divmod(to_matrix(found["split"]), BINS)
-        slots[:, nodes], gains[:, nodes] = np.take_along_axis(candidates, chosen, axis=1), to_matrix(found["gain"])
-    rows = to_matrix(found["child_rows"])
-    return Trees(slots, cuts, gains, to_matrix(found["child_sums"]) / (rows + settings.l2_penalty), rows)
+        slots[nodes], cuts[nodes], gains[nodes], children = _best_splits(totals, settings)
+        if level + 1 < settings.depth:
+            smaller = 2 * np.arange(1 << level) + children.imag.argmin(axis=1)
+            counted = rows.histograms(slots, cuts, level + 1, smaller).reshape(totals.shape)
+            totals = (totals - counted).repeat(2, axis=0)
+            totals[smaller] = counted
+    leaves = children.ravel()
+    outputs = settings.learning_rate * leaves.real / np.maximum(leaves.imag + settings.l2_penalty, 1)
+    return Trees(*(part[None] for part in (slots, cuts, gains, outputs, leaves.imag)))
 
 
-def _histograms(
-    fitting: DataFrame, slots: np.ndarray, cuts: np.ndarray, level: int, candidates: np.ndarray
-) -> DataFrame:
-    """Each partition's totals for every tree, by candidate predictor, node and bin.
+def _best_splits(totals: np.ndarray, settings: Boosting) -> tuple[np.ndarray, ...]:
+    """Each node's best predictor and bin, the gain, and the totals of its two children.
 
-    A total is a complex number, the sum of residuals plus i times the count, so that one addition updates both.
+    A node with nothing to gain is cut at the last bin, which sends every row left.
     """
-    size, choices = candidates.shape
-    cells_per_choice = BINS << level
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((size, choices * cells_per_choice), complex)
-        choice_starts = np.arange(choices)[:, None] * cells_per_choice
-        for batch in batches:
-            bins = _bin_matrix(batch["bins"])
-            columns = np.ascontiguousarray(bins.T)
-            amounts = np.tile(np.round(batch["residual"].to_numpy() / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j, choices)
-            for tree, nodes in enumerate(descend(bins, slots, cuts, level).T):
-                cells = choice_starts + nodes * BINS
-                cells += columns[candidates[tree]]
-                np.add.at(totals[tree], cells.ravel(), amounts)
-        yield pa.record_batch({"tree": np.arange(size), "totals": [row.tobytes() for row in totals]})
-
-    return fitting.mapInArrow(tally, "tree BIGINT, totals BINARY")
-
-
-def _best_splits(histograms: DataFrame, choices: int, settings: Boosting) -> pa.RecordBatch:
-    """Shuffle the histograms by tree, add them up, and collect only each node's best split and its two children."""
-
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {}
-        for batch in batches:
-            for tree, part in zip(batch["tree"].to_pylist(), batch["totals"]):
-                totals[tree] = totals.get(tree, 0) + np.frombuffer(part.as_buffer(), complex)
-        if totals:
-            splits = [{"tree": tree, **_split(total, choices, settings)} for tree, total in totals.items()]
-            yield pa.RecordBatch.from_pylist(splits)
-
-    schema = "tree BIGINT, split ARRAY<BIGINT>, gain ARRAY<DOUBLE>, child_sums ARRAY<DOUBLE>, child_rows ARRAY<DOUBLE>"
-    splits = histograms.repartition("tree").mapInArrow(choose, schema).toArrow()
-    return splits.sort_by("tree").combine_chunks().to_batches()[0]
-
-
-def _split(totals: np.ndarray, choices: int, settings: Boosting) -> dict[str, np.ndarray]:
-    """The best candidate and bin for each node of one tree. A node with nothing to gain is cut at the last bin."""
-    left = totals.reshape(choices, -1, BINS).swapaxes(0, 1).cumsum(axis=2).reshape(-1, choices * BINS)
-    whole = left[:, -1:]
-    right = whole - left
 
     def explained(side: np.ndarray) -> np.ndarray:
-        return side.real**2 / (side.imag + settings.l2_penalty)
-
-    allowed = np.minimum(left.imag, right.imag) >= settings.min_leaf_rows
-    gains = np.where(allowed, explained(left) + explained(right) - explained(whole), 0)
-    gain = gains.max(axis=1)
-    split = np.where(gain > 0, gains.argmax(axis=1), BINS - 1)
-    children = np.stack([side[np.arange(len(side)), split] for side in (left, right)], axis=1).ravel()
-    return {"split": split, "gain": gain, "child_sums": children.real.copy(), "child_rows": children.imag.copy()}
+        return side.real**2 / np.maximum(side.imag + settings.l2_penalty, 1)
 
+    whole = totals[:, 0].sum(axis=1)
+    split, gain, left = np.full(len(totals), settings.bins - 1), np.zeros(len(totals)), whole.copy()
+    for node in np.flatnonzero(whole.imag >= 2 * settings.min_leaf_rows):
+        lefts = totals[node].cumsum(axis=1).ravel()
+        rights = whole[node] - lefts
+        allowed = np.minimum(lefts.imag, rights.imag) >= settings.min_leaf_rows
+        gains = allowed * (explained(lefts) + explained(rights) - explained(whole[node]))
+        if gains[best := gains.argmax()] > 0:
+            split[node], gain[node], left[node] = best, gains[best], lefts[best]
+    return *np.divmod(split, settings.bins), gain, np.column_stack([left, whole - left])
 
-def _overlaps(residuals: DataFrame, wave: Trees) -> list[np.ndarray]:
-    """The mean products of the residual and the wave's tree outputs, on the fitting and on the validation rows."""
 
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, 1 + (1 + len(wave.slots)) ** 2))
-        for batch in batches:
-            outputs = leaf_outputs(_bin_matrix(batch["bins"]), wave.slots, wave.cuts, wave.outputs)
-            columns = np.column_stack([batch["residual"].to_numpy(), outputs])
-            held_out = batch["is_validation"].to_numpy(zero_copy_only=False)
-            sums += [np.append(len(part), part.T @ part) for part in (columns[~held_out], columns[held_out])]
-        yield pa.record_batch({"is_validation": [False, True], "sums": list(sums)})
+def _bin_edges(fitting: DataFrame, bins: int) -> np.ndarray:
+    """The upper edge of each of a predictor's equally filled bins, from all rows and whatever their order.
 
-    partial_sums = residuals.mapInArrow(multiply, "is_validation BOOLEAN, sums ARRAY<DOUBLE>")
-    totals = dict(partial_sums.groupBy("is_validation").agg(Summarizer.sum(array_to_vector("sums"))).collect())
-    return [totals[side][1:].reshape(1 + len(wave.slots), -1) / totals[side][0] for side in (False, True)]
+    Values are first counted in cells a thousandth of their magnitude wide, so a predictor's window stays small.
+    """
+    values = fitting.selectExpr("posexplode(inputs) AS (slot, value)")
+    cells = values.groupBy("slot", F.signum("value"), F.floor(1000 * F.log(F.abs("value")))).agg(
+        *named({"rows": "count(*)", "edge": "max(value)"})
+    )
+    middle = "sum(rows) OVER (PARTITION BY slot ORDER BY edge) - rows / 2"
+    placed = derive(cells, {"bin": f"int({bins} * ({middle}) / sum(rows) OVER (PARTITION BY slot))"})
+    found = placed.groupBy("slot", "bin").agg(F.max("edge")).collect()
+    edges = np.full((1 + max(row.slot for row in found), bins), np.finfo(float).max)
+    for slot, number, edge in found:
+        if number < bins - 1:
+            edges[slot, number] = edge
+    return np.sort(edges, axis=1)
 
 
-def _take_steps(fitting: np.ndarray, validation: np.ndarray, rate: float) -> tuple[np.ndarray, list[list[float]]]:
-    """Give each tree in turn ``rate`` times the step that best removes what the earlier trees left.
+def _binned(matrix: DataFrame, edges: np.ndarray, intercept: float) -> DataFrame:
+    """The rows as ``bins``, one byte per predictor, with their first ``residual``."""
 
-    Returns a column of steps, and both RMSEs after each. No such step can raise the fitting error.
-    """
-    remainder, errors = np.eye(len(fitting))[0], []
-    for tree in range(1, len(fitting)):
-        if fitting[tree, tree] > 0:
-            remainder[tree] = -_steadied(rate * (remainder @ fitting[tree]) / fitting[tree, tree])
-        errors.append([math.sqrt(max(remainder @ products @ remainder, 0)) for products in (fitting, validation)])
-    return -remainder[1:, None], errors
+    @F.arrow_udf("binary")
+    def to_bins(inputs: pa.Array) -> pa.Array:
+        bins = np.array(list(map(np.searchsorted, edges, to_matrix(inputs).T)), dtype=np.uint8)
+        return pa.array([row.tobytes() for row in bins.T], pa.binary())
 
+    residual = F.col("actual") - intercept
+    return matrix.select(to_bins("inputs").alias("bins"), residual.alias("residual"), "is_validation")
 
-def _subtract(residuals: DataFrame, wave: Trees) -> DataFrame:
-    @F.arrow_udf("double")
-    def wave_output(bins: pa.Array) -> pa.Array:
-        return pa.array(leaf_outputs(_bin_matrix(bins), wave.slots, wave.cuts, wave.outputs).sum(axis=1))
 
-    return residuals.withColumn("residual", F.col("residual") - wave_output("bins"))
+def _bin_matrix(bins: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(bins.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(bins), -1)

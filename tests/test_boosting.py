@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from panelkit.errors import UnusableDataError
+from panelkit.models import boosting, sums
 from panelkit.models.boosting import BoostedTrees, Boosting, best_before_giving_up, fit_boosted_trees
 from panelkit.models.shapley import with_contributions
 
@@ -55,13 +56,11 @@ def expectation(model, tree, row, known, node=1, first=0, end=1 << SETTINGS.dept
     return sum(share * expectation(model, tree, row, known, *branch) for share, *branch in branches if share)
 
 
-def test_steps_curve_and_leaf_sizes_match_applying_the_trees_one_by_one(problem, matrix, model):
+def test_curve_and_leaf_sizes_match_applying_the_trees_one_by_one(problem, matrix, model):
     inputs, actual, held_out = problem
     residuals = actual - model.intercept
     for tree, outputs in enumerate(model.trees.outputs):
         leaves = np.array([leaf_of(model, tree, row) for row in inputs])
-        fitted = outputs[leaves[~held_out]]
-        assert fitted @ fitted == pytest.approx(SETTINGS.learning_rate * residuals[~held_out] @ fitted, rel=1e-5)
         residuals = residuals - outputs[leaves]
         errors = [math.sqrt(np.mean(residuals[side] ** 2)) for side in (~held_out, held_out)]
         assert model.curve[tree] == pytest.approx(errors)
@@ -73,6 +72,45 @@ def test_steps_curve_and_leaf_sizes_match_applying_the_trees_one_by_one(problem,
     assert residuals[held_out].var() < 0.05 * actual.var()
 
 
+def plain_tree(inputs, residuals, fits, depth, settings):
+    """Every row's output from a tree that tries each cut of each predictor on the fitting rows."""
+
+    def explained(rows):
+        return residuals[rows].sum() ** 2 / (rows.sum() + settings.l2_penalty)
+
+    sides = [column > cut for column in inputs.T for cut in np.unique(column)] if depth else []
+    sides = [right for right in sides if min((fits & right).sum(), (fits & ~right).sum()) >= settings.min_leaf_rows]
+    gains = [explained(fits & right) + explained(fits & ~right) - explained(fits) for right in sides]
+    outputs = np.full(len(inputs), residuals[fits].sum() / (fits.sum() + settings.l2_penalty))
+    if max(gains, default=0) > 0:
+        for side in (sides[np.argmax(gains)], ~sides[np.argmax(gains)]):
+            outputs[side] = plain_tree(inputs[side], residuals[side], fits[side], depth - 1, settings)
+    return outputs
+
+
+def test_every_round_equals_textbook_boosting_over_many_predictors(spark):
+    dice = np.random.default_rng(7)
+    inputs = dice.integers(0, 6, (600, 30)).astype(float)
+    actual = inputs @ dice.normal(size=30) + 4 * (inputs[:, 29] > 2) * inputs[:, 17] + dice.normal(size=600)
+    fits, settings = np.arange(600) < 500, Boosting(max_trees=25, depth=3)
+    rows = spark.createDataFrame(pd.DataFrame({"inputs": inputs.tolist(), "actual": actual, "is_validation": ~fits}))
+    residuals, curve = actual - actual[fits].mean(), []
+    for _ in range(settings.max_trees):
+        residuals = residuals - 0.05 * plain_tree(inputs, residuals, fits, settings.depth, settings)
+        curve.append([np.sqrt(np.mean(residuals[side] ** 2)) for side in (fits, ~fits)])
+    np.testing.assert_allclose(fit_boosted_trees(rows, "predicted", settings).curve, curve, rtol=1e-6)
+
+
+def test_many_tasks_grow_exactly_the_trees_that_one_task_grows(matrix, model, monkeypatch):
+    monkeypatch.setattr(boosting, "BYTES_PER_TASK", 2500)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(sums, "FAN_IN", 2)
+    spread = fit_boosted_trees(matrix, "predicted", replace(SETTINGS, max_trees=4))
+    assert spread.curve == model.curve[:4]
+    for own, other in zip(model.trees, spread.trees):
+        np.testing.assert_array_equal(own[:4], other)
+
+
 def test_the_first_split_is_the_best_of_all_splits(problem, model):
     inputs, actual = (part[~problem[2]] for part in problem[:2])
 
