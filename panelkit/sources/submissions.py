@@ -1,7 +1,5 @@
 """Checking submitted JSON bodies against the role rule and the record schema, with Spark's JSON parser."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,16 @@ from panelkit.functions.numbers import parse_decimal
 
 ALLOWED_ROLE = "Admin"
 
-# The country keeps its JSON type, which must be string. Numbers are read as text, since they may be quoted.
-_MEMBERS = ", ".join(["country VARIANT", *(f"{name} STRING" for name in ("year", *MEASURES))])
-_ENVELOPE = f"items ARRAY<STRUCT<{_MEMBERS}>>, malformed STRING"
+# Spark's parser turns every value into the type asked for, and rounds numbers on the way. So before parsing, every
+# string of a body gets this mark after its opening quote, and every number is put in quotes without it.
+_MARK = "~"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_NUMBER = rf'\G((?:{_STRING}|[^"0-9-]++)*+)({_NUMBER})(?!\s*+:)'
+
+_FIELDS = ("country", "year", *MEASURES)
+_MEMBERS = ", ".join(f"`{_MARK}{name}` STRING" for name in _FIELDS)
+_ENVELOPE = f"items ARRAY<STRUCT<{_MEMBERS}, last BOOLEAN>>, malformed STRING"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,17 +32,20 @@ def with_verdicts(submissions: DataFrame) -> DataFrame:
     The verdict is the first of ``forbidden``, ``bad_json``, ``bad_country``, ``bad_year`` and ``bad_measure``
     that applies, else ``accepted``. Only rejected deliveries keep their body.
     """
+    sent = {name: f"sent.`{_MARK}{name}`" for name in _FIELDS}
+    texts = {name: f"substr({member}, 1 + int(startswith({member}, '{_MARK}')))" for name, member in sent.items()}
     typed = derive(
         _with_members(submissions),
         {
-            "country": "if(schema_of_variant(sent.country) = 'STRING', string(sent.country), NULL)",
-            **{name: parse_decimal(f"sent.{name}") for name in ("year", *MEASURES)},
+            "country": f"if(startswith({sent['country']}, '{_MARK}'), {texts['country']}, NULL)",
+            **{name: parse_decimal(texts[name]) for name in ("year", *MEASURES)},
         },
     )
-    offenders = " ".join(f"WHEN sent.{name} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in sorted(MEASURES))
-    checked = derive(
-        typed, {"year": "if(year = rint(year), try_cast(year AS INT), NULL)", "offender": f"CASE {offenders} END"}
-    )
+    offenders = " ".join(f"WHEN {sent[name]} IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in sorted(MEASURES))
+    # A double cannot tell 2019 from 2019.00000000000000001, but their digits can.
+    whole = f"{_significant_digits(texts['year'])} = {_significant_digits('string(try_cast(year AS INT))')}"
+    year = f"if(year = rint(year) AND {whole}, try_cast(year AS INT), NULL)"
+    checked = derive(typed, {"year": year, "offender": f"CASE {offenders} END"})
     verdict = f"""CASE
         WHEN account_role IS DISTINCT FROM '{ALLOWED_ROLE}' THEN 'forbidden'
         WHEN sent IS NULL THEN 'bad_json'
@@ -58,11 +66,15 @@ def with_verdicts(submissions: DataFrame) -> DataFrame:
 def _with_members(submissions: DataFrame) -> DataFrame:
     """Add ``sent``, the known members of a body that is exactly one JSON object, else null.
 
-    Spark's parser ignores whatever follows the first value. So the body is parsed as the first item of a
-    list whose second and last item is a token that no sender can know.
+    Spark's parser ignores whatever follows the first value. So the body is parsed as the first item of a list
+    that must end with a second one. No body can imitate that item or the list, as their member names lack the mark.
     """
-    token = uuid.uuid4().hex
-    envelope = F.concat(F.lit('{"items":['), F.col("body"), F.lit(f',{{"year":"{token}"}}]}}'))
+    marked = F.regexp_replace(F.regexp_replace("body", f"(?s){_STRING}", f'"{_MARK}$1'), _NEXT_NUMBER, '$1"$3"')
+    envelope = F.concat(F.lit('{"items":['), marked, F.lit(',{"last":true}]}'))
     parsed = submissions.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    is_one_value = f"parsed.malformed IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).year = '{token}'"
+    is_one_value = "parsed.malformed IS NULL AND size(parsed.items) = 2 AND get(parsed.items, 1).last"
     return derive(parsed, {"sent": f"if({is_one_value}, get(parsed.items, 0), NULL)"})
+
+
+def _significant_digits(number: str) -> str:
+    return f"trim(BOTH '0' FROM regexp_replace({number}, '[eE].*|[^0-9]', ''))"

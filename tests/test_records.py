@@ -18,6 +18,9 @@ from panelkit.sources.inputs import read_table
 from panelkit.sources.schemas import RECORD_COLUMNS
 from panelkit.sources.submissions import with_verdicts
 from panelkit.storage.tables import StoredTable
+from panelkit.streaming.feeds import replay
+from panelkit.streaming.jobs import take_submissions
+from panelkit.streaming.runs import StreamRun
 from tests.support import assert_same_rows, input_frame, r_squared, run_sql
 
 
@@ -47,6 +50,37 @@ def expected_verdict(body):
     return "bad_measure" if offending else "accepted"
 
 
+TRICKY_BODIES = {
+    '],"items":[{"country":"X","year":2019}': "bad_json",
+    '{"country":"X","year":2019},{"last":true}]}': "bad_json",
+    '{"country":"X","year":2019,7:1}': "bad_json",
+    '{"country":"X","year":02019}': "bad_json",
+    '{"country":{"a":1,"a":2},"year":2019}': "bad_country",
+    '{"country":"X","country":5,"year":2019}': "bad_country",
+    '{"~country":"X","year":2019}': "bad_country",
+    '{"country":{"a":1,"a":2},"country":"X","year":2019}': "accepted",
+    '{"country":"X","year":2019.00000000000000001}': "bad_year",
+    '{"country":"X","year":"2018.99999999999999999"}': "bad_year",
+    '{"country":"X","year":1e-400}': "bad_year",
+    '{"country":"X","year":"~2019"}': "bad_year",
+    '{"\\u0063ountry":"~","year":20.190e2}': "accepted",
+    '{"country":"","year":" -0.0 "}': "accepted",
+}
+
+
+def test_bodies_that_mislead_a_lenient_parser_in_batch_and_stream(spark, work):
+    rows = [{"submission_id": n, "account_role": "Admin", "body": body} for n, body in enumerate(TRICKY_BODIES)]
+    sent = input_frame(spark, "record_submissions", rows)
+    assert [row.verdict for row in sorted(with_verdicts(sent).collect())] == list(TRICKY_BODIES.values())
+
+    stream, run = replay(sent, work / "landing", batches=1), StreamRun(work / "checkpoint")
+    take_submissions(stream, work / "records", work / "quarantine", run).awaitTermination()
+    rejected = {row.body: row.verdict for row in StoredTable(work / "quarantine").read().collect()}
+    assert rejected == {body: verdict for body, verdict in TRICKY_BODIES.items() if verdict != "accepted"}
+    stored = serving_table(work / "records").read().select("id", "country", "year")
+    assert sorted(map(tuple, stored.collect())) == [(1, "X", 2019), (2, "~", 2019), (3, "", 0)]
+
+
 def test_verdicts_on_corrupted_bodies_match_a_strict_parser(spark):
     dice = random.Random(5)
     valid = json.dumps(
