@@ -46,8 +46,8 @@ def append_submissions(submissions: DataFrame, table: Folder, quarantine: Folder
     fresh = checkpointed(_one_verdict_each(submissions).join(handled, "submission_id", "left_anti"))
 
     def take_in() -> DataFrame:
-        (highest_id,) = records.selectExpr("coalesce(max(id), 0)").first()
-        numbered = with_row_index(fresh.where("verdict = 'accepted'"), ["submission_id"], "id", start=highest_id + 1)
+        next_id = (serving.highest() or 0) + 1
+        numbered = with_row_index(fresh.where("verdict = 'accepted'"), ["submission_id"], "id", start=next_id)
         return serving.append(derive(numbered, {"is_anomaly": "false"}))
 
     appended, _ = run_together(table.spark, [take_in, partial(rejected.append, fresh.where("verdict != 'accepted'"))])

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from panelkit.errors import NotStoredError, UnusableDataError
 from panelkit.functions.frames import conform
 from panelkit.sources.schemas import DOUBLE, INPUT_TABLES, STRING, schema_of
-from panelkit.storage.csv_files import csv_columns, read_csv
+from panelkit.storage.csv_files import CSV_NAMES, csv_columns, read_csv
 from panelkit.storage.folders import Folder
 from panelkit.storage.tables import StoredTable
 from panelkit.storage.versions import live_versions
@@ -59,8 +59,8 @@ def read_present_columns(location: Folder, schema: StructType) -> DataFrame:
 
 
 def _holds_csv(folder: Folder) -> bool:
-    name = folder.first_name("{*.csv,*.parquet,*=*}")
-    return name is not None and (_holds_csv(folder / name) if "=" in name else name.endswith(".csv"))
+    name = folder.first_name(f"{{{CSV_NAMES},*.parquet,*=*}}")
+    return name is not None and (_holds_csv(folder / name) if "=" in name else name.lower().endswith(".csv"))
 
 
 def _newest_files(location: Folder) -> Folder:

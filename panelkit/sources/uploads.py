@@ -5,18 +5,23 @@ Here each file's own header is turned into field positions once, and its lines a
 built-in string functions, without a shuffle.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.domain import INDICATORS
-from panelkit.functions.frames import derive, named
+from panelkit.errors import UnusableDataError
+from panelkit.functions.frames import derive, local_frame, named
 from panelkit.functions.numbers import array_of, parse_decimal
 from panelkit.operators.ordering import with_row_index
+from panelkit.storage.csv_files import CSV_NAMES
 from panelkit.storage.folders import Folder
 
 NUMBER_COLUMNS = (*INDICATORS, "esg_score")
 PANEL_COLUMNS = ("country", "year", *NUMBER_COLUMNS)
 
+MAX_UPLOAD_BYTES = 64 << 20
 BYTE_ORDER_MARK = "\ufeff"
 
 # A field is quoted, with inner quotes doubled, or else free of quotes and commas.
@@ -25,10 +30,23 @@ _FIELD_AND_COMMA = rf"({_QUOTED}(?=,)|[^,]*+),"
 _WELL_QUOTED = rf'\A(?:{_QUOTED}|[^"]*+)\z'
 
 
-def read_upload_folder(folder: Folder) -> DataFrame:
-    """Read a folder's non-empty ``*.csv`` files as ``file_id``, ``file_name`` and ``content``, oldest first."""
-    files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return with_row_index(files, ["modificationTime", "path"], "file_id", start=1).selectExpr(
+def read_upload_folder(folder: Folder, max_file_bytes: int = MAX_UPLOAD_BYTES) -> DataFrame:
+    """Read a folder's CSV files, empty ones too, as ``file_id``, ``file_name`` and ``content``, oldest first.
+
+    One task parses each upload, so a file beyond ``max_file_bytes`` is an error. Jobs read bulk CSV of a known
+    layout in splits when it is given to them as the panel itself.
+    """
+    spark = folder.spark
+    files = spark.read.load(folder.path, "binaryFile", pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
+    if oversized := files.where(F.col("length") > max_file_bytes).select("path").first():
+        raise UnusableDataError(f"The upload {oversized.path} has more than {max_file_bytes} bytes.")
+    # Spark lists files of no bytes, but gives them no row.
+    listed = local_frame(spark, zip(map(unquote, files.inputFiles())), "path STRING")
+    plain_path = "replace(path, ':///', ':/')"
+    empty = listed.selectExpr(plain_path).subtract(files.selectExpr(plain_path)).collect()
+    unread = [(path, Folder(spark, path).modified_at(), 0, b"") for (path,) in empty]
+    everything = files.union(local_frame(spark, unread, files.schema))
+    return with_row_index(everything, ["modificationTime", "path"], "file_id", start=1).selectExpr(
         "file_id", "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS content"
     )
 

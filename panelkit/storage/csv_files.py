@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructType
 from panelkit.functions.frames import derive
 from panelkit.storage.folders import Folder
 
+CSV_NAMES = "*.[cC][sS][vV]"
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -31,7 +32,7 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
     empty = uuid.uuid4().hex
     rows = (
         folder.spark.read.schema(schema)
-        .options(**DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, emptyValue=empty)
+        .options(**DIALECT, multiLine=_has_broken_lines(folder), mode="FAILFAST", enforceSchema=False, emptyValue=empty)
         .csv(folder.path)
     )
     texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
@@ -41,3 +42,9 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
 def csv_columns(folder: Folder) -> list[str]:
     """The column names in the header of a folder's CSV files."""
     return folder.spark.read.options(**DIALECT).csv(folder.path).columns
+
+
+def _has_broken_lines(folder: Folder) -> bool:
+    """Whether a quoted field spans lines. Only then must each file be read whole by one task instead of in splits."""
+    lines = folder.spark.read.text(folder.path)
+    return not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()

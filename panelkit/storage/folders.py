@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -45,26 +46,39 @@ class Folder:
         system, path = (self / name)._locate()
         system.create(path, False).close()
 
-    def write_json(self, name: str, document: Any) -> None:
-        """Create a JSON file. An existing file is an error, not overwritten."""
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file. An existing file is an error, not overwritten."""
         system, path = (self / name)._locate()
         stream = system.create(path, False)
         try:
-            stream.write(json.dumps(document, ensure_ascii=False).encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_json(self, name: str) -> Any:
-        """Read a file made by ``write_json``."""
+    def read_bytes(self, name: str) -> bytes:
+        """Read a file made by ``write_bytes``."""
         system, path = (self / name)._locate()
         if not system.exists(path):
             raise NotStoredError(f"No {name} stored at {self.path}. Run the job that writes it first.")
         stream = system.open(path)
         try:
-            return json.loads(self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8"))
+            return bytes(self._java("org.apache.commons.io.IOUtils").toByteArray(stream))
         finally:
             stream.close()
 
+    def write_json(self, name: str, document: Any) -> None:
+        """Create a JSON file. An existing file is an error, not overwritten."""
+        self.write_bytes(name, json.dumps(document, ensure_ascii=False).encode())
+
+    def read_json(self, name: str) -> Any:
+        """Read a file made by ``write_json``."""
+        return json.loads(self.read_bytes(name))
+
+    def modified_at(self) -> datetime:
+        """When the file or folder at this location last changed."""
+        system, path = self._locate()
+        return datetime.fromtimestamp(system.getFileStatus(path).getModificationTime() / 1000, UTC)
+
     def temporary_child(self, name: str) -> "Folder":
         """Make a new subfolder that is removed again when the application ends."""
         child = self / name

@@ -15,18 +15,22 @@ from panelkit.storage.versions import Kind, Version, live_versions, publish
 
 # An upsert stores the key beside its rows, so that a reader need not know it.
 KEY_FILE = "_key.json"
+HIGHEST_FILE = "_highest.json"
+CHANGES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """A Parquet table whose writes are all-or-nothing and cost only as much as the rows they change.
 
-    With a ``schema``, written frames are conformed to it. ``key`` identifies a row for ``upsert``.
+    With a ``schema``, written frames are conformed to it. ``key`` identifies a row for ``upsert``. Every change
+    notes the greatest value of the integer column ``counter``, so that new ids can be issued without a scan.
     """
 
     location: Folder
     schema: StructType | None = None
     key: Sequence[str] = ()
+    counter: str | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -66,18 +70,47 @@ class StoredTable:
             raise ValueError("Only a table with a key can take upserts.")
         return self._write(frame, "upsert")
 
-    def compact(self, beyond_versions: int = 1) -> None:
-        """Rewrite the table as one version if reading it takes more than ``beyond_versions``."""
-        if len(live_versions(self.location)) > beyond_versions:
-            self.replace(self.read())
+    def highest(self) -> int | None:
+        """The greatest value of the ``counter`` column, if there is a row. After any append, this reads no rows."""
+        versions = live_versions(self.location)
+        if not versions:
+            return None
+        if (versions[-1].folder / HIGHEST_FILE).exists():
+            return versions[-1].folder.read_json(HIGHEST_FILE)
+        return self.read().agg(F.max(self.counter)).first()[0]
+
+    def merge_changes(self) -> None:
+        """Keep a table quick to read under a steady flow of small changes, without ever rewriting its base.
+
+        Whenever enough changes of one level have piled up, they become one of the next level. So both the number of
+        versions and the number of times that a changed row is rewritten grow with the logarithm of the writes.
+        """
+        for kind in ("append", "upsert"):
+            while True:
+                changes = [version for version in live_versions(self.location) if version.kind == kind]
+                newest = [version for version in changes if version.level == changes[-1].level]
+                if len(newest) < CHANGES_PER_MERGE:
+                    break
+                rows = self._newest_rows(newest, self.key) if kind == "upsert" else self._scan(newest).drop("version")
+                self._write(rows.hint("rebalance"), kind, merging=newest)
+
+    def compact(self) -> None:
+        """Rewrite the whole table as one version. It keeps the label of the run that last replaced it."""
+        versions = live_versions(self.location)
+        if len(versions) > 1:
+            self.replace(self.read(), versions[0].label)
 
-    def _write(self, frame: DataFrame, kind: Kind, label: str = "") -> DataFrame:
+    def _write(self, frame: DataFrame, kind: Kind, label: str = "", merging: Sequence[Version] = ()) -> DataFrame:
         rows = frame if self.schema is None else conform(frame, self.schema)
-        with publish(self.location, kind, label) as folder:
+        with publish(self.location, kind, label, merging) as folder:
             rows.write.parquet(folder.path)
+            stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
             if kind == "upsert":
                 folder.write_json(KEY_FILE, self.key)
-        return folder.spark.read.schema(rows.schema).parquet(folder.path)
+            if self.counter and kind != "replace":
+                highest = F.greatest(F.max(self.counter), F.lit(self.highest()))
+                folder.write_json(HIGHEST_FILE, stored.agg(highest).first()[0])
+        return stored
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.location.spark.read.option("basePath", self.location.path)

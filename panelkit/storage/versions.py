@@ -2,11 +2,14 @@
 
 Every write goes to a new subfolder ``version=N`` and counts once an empty marker file
 ``_version.N.<kind>.<label>`` stands beside it. Nothing is overwritten, so a stopped job can simply be run
-again. A location takes one writer at a time.
+again. A version that merges the latest changes of one kind adds ``.<first>.<level>`` to its marker, and takes
+the place of all versions of that kind from number ``first`` on. A location takes one writer at a time.
 """
 
+import math
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Literal
@@ -19,30 +22,41 @@ Kind = Literal["replace", "append", "upsert"]
 
 @dataclass(frozen=True)
 class Version:
-    """A finished write: where it lies, how it relates to earlier ones, and the run that made it."""
+    """A finished write: where it lies, how it relates to earlier ones, and the run that made it.
+
+    ``level`` counts how often its rows have been merged.
+    """
 
     folder: Folder
     kind: Kind
     label: str
+    number: int
+    level: int
 
 
 @contextmanager
-def publish(location: Folder, kind: Kind = "replace", label: str = "") -> Iterator[Folder]:
+def publish(
+    location: Folder, kind: Kind = "replace", label: str = "", merging: Sequence[Version] = ()
+) -> Iterator[Folder]:
     """Give a new folder to write to, and make it current if the block ends without an error."""
     if not re.fullmatch(r"[\w-]*", label):
         raise InvalidArgumentError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
     taken = [int(re.search(r"\d+", name)[0]) for name in location.names("{version=*,_version.*}")]
     number = f"{max(taken, default=0) + 1:09d}"
     yield location / f"version={number}"
-    location.touch(f"_version.{number}.{kind}.{label}")
+    merged = f".{merging[0].number}.{merging[0].level + 1}" if merging else ""
+    location.touch(f"_version.{number}.{kind}.{label}{merged}")
 
 
 def live_versions(location: Folder) -> list[Version]:
     """The last finished replacement and the finished changes after it, oldest first."""
-    live = []
+    live, merged_from = [], defaultdict(lambda: math.inf)
     for marker in reversed(location.names("_version.*")):
-        _, number, kind, label = marker.split(".")
-        live.append(Version(location / f"version={number}", kind, label))
+        _, number, kind, label, *merge = marker.split(".")
+        first, level = map(int, merge or (number, 0))
+        if int(number) < merged_from[kind]:
+            live.append(Version(location / f"version={number}", kind, label, int(number), level))
+        merged_from[kind] = min(merged_from[kind], first)
         if kind == "replace":
             break
     return live[::-1]

@@ -1,6 +1,7 @@
 """Building input tables from Python rows, and comparing results."""
 
 import math
+from contextlib import contextmanager
 
 import duckdb
 import pyarrow as pa
@@ -47,6 +48,19 @@ def assert_same_rows(actual, expected):
         assert not differing, f"{differing} in {got}"
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change settings of the session for the length of a block."""
+    earlier = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            spark.conf.set(name, value)
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -12,10 +12,12 @@ from panelkit.functions.frames import local_frame
 from panelkit.plans import serving
 from panelkit.sources.inputs import read_location, read_present_columns, read_table
 from panelkit.sources.schemas import DOUBLE, INT, STRING, schema_of
+from panelkit.storage import tables
 from panelkit.storage.csv_files import read_csv
 from panelkit.storage.scratch import materialize, shared_root
 from panelkit.storage.tables import StoredTable, replace_csv
 from panelkit.storage.versions import current_folder, live_versions
+from tests.support import session_settings
 
 SCHEMA = schema_of(id=INT, text=STRING)
 
@@ -48,6 +50,22 @@ def test_writes_combine_in_order_and_compaction_changes_no_row(spark, table):
     assert contents(snapshot) == [(1, "a"), (2, "b")]
 
 
+def test_merging_changes_keeps_the_rows_and_the_base_and_few_versions(spark, work, monkeypatch):
+    monkeypatch.setattr(tables, "CHANGES_PER_MERGE", 2)
+    table, expected = StoredTable(work, SCHEMA, key=["id"], counter="id"), {0: "base", 1: "base"}
+    table.replace(rows(spark, expected))
+    for number in range(2, 7):
+        for write, change in ((table.append, {number: "new"}), (table.upsert, {number // 2: f"from {number}"})):
+            write(rows(spark, change))
+            table.merge_changes()
+            expected |= change
+        assert contents(table.read()) == sorted(expected.items())
+    live = live_versions(work)
+    assert live[0].number == 1 and sorted(version.level for version in live[1:]) == [0, 0, 2, 2]
+    monkeypatch.delattr(StoredTable, "read")
+    assert table.highest() == 6
+
+
 def test_a_stopped_write_is_invisible_and_can_be_repeated(spark, table, stop_while_publishing):
     table.replace(rows(spark, {1: "a"}))
     stop_while_publishing(table.location)
@@ -77,6 +95,14 @@ def test_csv_round_trip_keeps_any_text(spark, work):
         assert contents(read_back.select("id", "text")) == sorted(texts.items())
 
 
+def test_csv_without_line_breaks_in_its_fields_is_read_in_splits(spark, work):
+    Path(work.path, "rows.CSV").write_text("id,text\n" + "".join(f'{number},"a ""b"", c"\n' for number in range(5000)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        found = read_location(work, SCHEMA)
+        assert found.selectExpr("spark_partition_id()").distinct().count() > 5
+        assert contents(found) == [(number, 'a "b", c') for number in range(5000)]
+
+
 @pytest.mark.parametrize("content", ["id,text\nx,a\n", "id,text\n1,a,b\n", "text,id\n1,2\n"])
 def test_malformed_csv_fails(work, content):
     Path(work.path, "rows.csv").write_text(content)
@@ -113,4 +139,4 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PanelError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(sparkContext=context, conf={}))
+        shared_root(SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "file:/warehouse"}))

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from panelkit.errors import UnusableDataError
 from panelkit.plans import uploads
 from panelkit.sources.inputs import read_table
 from panelkit.sources.uploads import read_upload_folder
@@ -35,6 +36,17 @@ def test_files_in_a_folder_are_numbered_by_age_and_their_broken_lines_set_aside(
     ]
 
 
+def test_every_file_of_a_folder_is_audited_whatever_its_size_or_case(work, tmp_path):
+    contents = {"loud.CSV": "country,year\nAlba,2001\n", "no bytes 100%.csv": "", "two words.csv": "country\n"}
+    for age, (name, content) in enumerate(contents.items()):
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (1000 + age, 1000 + age))
+    audit = uploads.audit_files(read_upload_folder(work)).select("file_id", "status", "good_lines")
+    assert sorted(map(tuple, audit.collect())) == [(1, "ok", 1), (2, "empty", 0), (3, "no_key", 0)]
+    with pytest.raises(UnusableDataError, match="loud.CSV"):
+        read_upload_folder(work, max_file_bytes=10)
+
+
 def test_a_stopped_merge_leaves_the_panel_and_merging_again_changes_no_number(
     spark, work, awkward_dir, stop_while_publishing
 ):
