@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelkit.errors import PanelError
 from panelkit.plans import (
     anomalies,
+    assessment,
     cleaning,
     composite,
     dashboard,
@@ -20,6 +21,8 @@ from panelkit.plans import (
     extracts,
     features,
     forecasts,
+    insights,
+    outlook,
     policy,
     readings,
     refresh,
@@ -37,6 +40,7 @@ from panelkit.sources.inputs import read_location
 from panelkit.sources.registry import Registry, load_registry
 from panelkit.sources.schemas import INPUT_TABLES
 from panelkit.sources.uploads import read_upload_folder
+from panelkit.storage.csv_files import CSV_NAMES
 from panelkit.storage.folders import Folder
 from panelkit.storage.tables import StoredTable, compact_table
 from panelkit.streaming import jobs as streams
@@ -74,9 +78,12 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "standardize": splits.standardize,
     "sample-rows": splits.sample_fitting_rows,
     "model-report": training.read_report,
+    "model-insights": insights.model_insights,
+    "outlook": outlook.publish_outlook,
     "boosted-forecast": forecasts.boosted_forecast,
     "blended-forecast": forecasts.blended_forecast,
     "neural-forecasts": forecasts.neural_forecasts,
+    "apply-networks": forecasts.apply_networks,
     "compare-forecasters": forecasts.compare_forecasters,
     "stop-curve": forecasts.stop_curve,
     "backtest": forecasts.backtest,
@@ -107,6 +114,8 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "search": dashboard.search,
     "annual-summary": dashboard.annual_summary,
     "country-profiles": dashboard.country_profiles,
+    "performance-trends": dashboard.performance_trends,
+    "risk-assessment": assessment.assess_risks,
     "risk-tiers": risk.tiers,
     "severity-list": risk.severity_list,
     "compare-years": risk.compare_years,
@@ -185,6 +194,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind in (int, float, str):
         default = None if required else f"default: {parameter.default!r}"
         command.add_argument(flag, type=kind, required=required, help=default)
+    elif kind == int | None:
+        command.add_argument(flag, type=int)
     elif kind in (DataFrame, Registry, Folder, Folder | None):
         command.add_argument(flag, required=required, metavar="LOCATION")
 
@@ -209,7 +220,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     if kind is StreamRun:
         return StreamRun(Folder(spark, options.checkpoint), options.interval)
     value = getattr(options, name, None)
-    if value is None or kind in (bool, int, float, str):
+    if value is None or kind in (bool, int, int | None, float, str):
         return value
     location = Folder(spark, value)
     if kind == Registry:
@@ -225,6 +236,6 @@ def _read(parameter: str, location: Folder) -> DataFrame:
     if parameter == "features":
         stored = features.read_feature_panel(location)
         return features.complete_predictors(stored, features.predictor_names(stored))
-    if parameter == "files" and location.names("*.csv"):
+    if parameter == "files" and location.first_name(CSV_NAMES):
         return read_upload_folder(location)
     return read_location(location, INPUT_TABLES[PARAMETER_TABLES[parameter]])

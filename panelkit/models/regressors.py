@@ -22,7 +22,7 @@ from panelkit.errors import UnusableDataError
 from panelkit.functions.frames import derive, named
 from panelkit.models.boosting import BoostedTrees, fit_boosted_trees
 from panelkit.operators.scaling import Standardization
-from panelkit.session import run_together, tasks_for
+from panelkit.session import fixed_tasks, run_together
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import checkpointed
 
@@ -30,7 +30,6 @@ from panelkit.storage.scratch import checkpointed
 Learner = Callable[[DataFrame, str], Model | BoostedTrees]
 
 MANIFEST_FILE = "regressors.json"
-MIN_ROWS_PER_TASK = 4_000
 
 _MODEL_TYPES = {
     kind.__name__: kind
@@ -47,10 +46,10 @@ def _from_mllib(estimator: type[Estimator], **params: Any) -> Learner:
 
 
 def _in_key_order(learner: Learner) -> Learner:
-    """MLlib's trees draw rows by position, so they only repeat if the rows are laid out by key."""
+    """MLlib's trees draw rows by position, so they only repeat if the layout follows from the rows alone."""
 
     def fit(matrix: DataFrame, prediction_column: str) -> Model:
-        tasks = tasks_for(matrix.sparkSession, matrix.count(), MIN_ROWS_PER_TASK)
+        tasks = fixed_tasks(matrix.count())
         return learner(matrix.repartition(tasks, "row_hash").sortWithinPartitions("row_hash"), prediction_column)
 
     return fit

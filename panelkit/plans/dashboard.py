@@ -156,6 +156,28 @@ def country_profiles(records: DataFrame, output: Folder) -> DataFrame:
     return replace_csv(countries.select("country", *figures, *named(from_latest)), output)
 
 
+def performance_trends(records: DataFrame, output: Folder) -> DataFrame:
+    """Write how fast each country's overall and pillar scores change, as least-squares slopes in points per year.
+
+    Of a country's scored records in one year only the first counts. A single year has no slope.
+    """
+    series = {"esg_score": "esg_score", **RECORD_PILLARS}
+    usable = records.where(f"country IS NOT NULL AND year IS NOT NULL AND {is_finite('esg_score')}")
+    firsts = {name: f"min_by({sql}, id)" for name, sql in series.items()}
+    yearly = zero_unless_finite(usable, RECORD_NUMBERS).groupBy("country", "year").agg(*named(firsts))
+    points = yearly.select("country", "year", as_rows({"series": f"'{name}'", "value": name} for name in series))
+    figures = {
+        "years": "count(*)",
+        "first_year": "min(year)",
+        "last_year": "max(year)",
+        "first_value": "min_by(value, year)",
+        "last_value": "max_by(value, year)",
+        "mean_value": "avg(value)",
+        "slope": "if(count(*) > 1 AND min(value) = max(value), 0D, regr_slope(value, year))",
+    }
+    return StoredTable(output).replace(points.groupBy("country", "series").agg(*named(figures)))
+
+
 def _lower_case(text: Column) -> Column:
     """Lower case by Unicode's own rules. Plain ``lower`` would follow the locale of each executor."""
     return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")

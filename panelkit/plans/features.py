@@ -86,6 +86,16 @@ def calendar_features(panel: DataFrame) -> DataFrame:
     return history.selectExpr(*row_key(panel), *history_columns(_base_indicators(panel)))
 
 
+def next_year_cases(panel: DataFrame) -> DataFrame:
+    """The year after each scored row, with its history by calendar year and its own score if the panel has one."""
+    entity, indicators = _entity(panel), _base_indicators(panel)
+    followed = f"lead(year) OVER (PARTITION BY {entity} ORDER BY bigint(year)) <=> try_add(year, 1)"
+    steps = derive(panel, {"_followed": followed}).selectExpr("*", "explode(sequence(0, int(NOT _followed))) AS _ahead")
+    blanks = {name: f"if(_ahead = 0, {name}, NULL)" for name in ("esg_score", *indicators)}
+    history = _with_history(derive(steps, {"year": "year + _ahead", **blanks}), by_calendar=True)
+    return history.where("esg_lag1 IS NOT NULL").selectExpr(*row_key(panel), "esg_score", *history_columns(indicators))
+
+
 def census(panel: DataFrame) -> DataFrame:
     """One row per predictor: its family, how many of its cells the feature panel fills, and with what."""
     unfilled = materialize(_unfilled_features(panel))
@@ -124,19 +134,26 @@ def complete_predictors(features: DataFrame, predictors: Sequence[str]) -> DataF
 
 def _read_panel(location: Folder) -> DataFrame:
     panel = read_present_columns(location, BUILT_PANEL)
-    # A panel built from extracts has no gaps, so an indicator that one row lacks was skipped altogether.
-    sample = panel.first() if "economy" in panel.columns else None
-    return panel if sample is None else panel.drop(*(name for name in _base_indicators(panel) if sample[name] is None))
+    indicators = _base_indicators(panel)
+    if "economy" not in panel.columns or not indicators:
+        return panel
+    # In a panel built from extracts, an indicator without any value is one whose source was skipped.
+    counts = panel.selectExpr(*(f"count({finite(name)})" for name in indicators)).first()
+    return panel.drop(*(name for name, count in zip(indicators, counts) if not count))
 
 
 def _base_indicators(panel: DataFrame) -> list[str]:
     return [name for name in BASE_INDICATORS if name in panel.columns]
 
 
+def _entity(panel: DataFrame) -> str:
+    return "economy" if "economy" in panel.columns else "country"
+
+
 def _with_history(panel: DataFrame, by_calendar: bool) -> DataFrame:
     indicators = _base_indicators(panel)
     numbers = ["esg_score", *indicators]
-    entity = "economy" if "economy" in panel.columns else "country"
+    entity = _entity(panel)
     history = {name: earlier_value("esg_score", entity, steps, by_calendar) for name, steps in SCORE_LAGS.items()}
     for name in indicators:
         for kind, (look_back, steps) in INDICATOR_HISTORY.items():

@@ -60,3 +60,8 @@ def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def country_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported profile of each country."""
     return dashboard.country_profiles(read_table(spark, data_dir, "esg_records"), scratch_folder(spark))
+
+
+def performance_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trend of each country's overall and pillar scores."""
+    return dashboard.performance_trends(read_table(spark, data_dir, "esg_records"), scratch_folder(spark))

@@ -95,3 +95,17 @@ COUNTRY_PROFILES = f"""
         QUALIFY row_number() OVER (PARTITION BY country ORDER BY year DESC, id) = 1
     )
     SELECT *, {category_of("latest_score")} AS performance_category FROM totals LEFT JOIN latest USING (country)"""
+
+PERFORMANCE_TRENDS = f"""
+    WITH firsts AS (
+        SELECT min(id) AS id FROM esg_records
+        WHERE country IS NOT NULL AND year IS NOT NULL AND isfinite(esg_score) GROUP BY country, year
+    ), points AS (
+        SELECT country, year, unnest(['esg_score', 'environmental', 'social', 'governance']) AS series,
+            unnest([esg_score, environmental, social, governance]) AS value
+        FROM ({RECORDS_WITH_PILLARS}) SEMI JOIN firsts USING (id)
+    )
+    SELECT country, series, count(*) AS years, min(year) AS first_year, max(year) AS last_year,
+        arg_min(value, year) AS first_value, arg_max(value, year) AS last_value, avg(value) AS mean_value,
+        covar_pop(value, year) / nullif(var_pop(year), 0) AS slope
+    FROM points GROUP BY country, series"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans import anomalies, forecasts, refresh, serving, training
+from panelkit.plans import anomalies, forecasts, insights, outlook, refresh, serving, training
 from panelkit.plans.features import build_feature_panel, feature_panel, read_feature_panel
 from panelkit.sources.inputs import read_table, table_location
 from panelkit.sources.schemas import RECORD_COLUMNS
@@ -15,10 +15,22 @@ def train_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_score_models(_stored_features(spark, data_dir), scratch_folder(spark))
 
 
+def model_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metrics, ablation and importances that a training run stored, read back with their highlights and marks."""
+    models = scratch_folder(spark)
+    training.train_score_models(_stored_features(spark, data_dir), models)
+    return insights.model_insights(models)
+
+
+def next_year_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's score and category as forecast a year ahead, also for the year that has no data yet."""
+    return outlook.publish_outlook(table_location(spark, data_dir, "country_panel"), scratch_folder(spark))
+
+
 def load_scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving table after loading the feature panel with freshly trained models."""
     features, work = _stored_features(spark, data_dir), scratch_folder(spark)
-    training.train_for_scoring(read_feature_panel(features), work / "models")
+    training.train_for_loading(read_feature_panel(features), work / "models")
     return serving.load_scored_table(features, work / "models", work / "records").select(*RECORD_COLUMNS)
 
 
@@ -45,7 +57,7 @@ def blended_score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neural_baseline_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three neural baselines' predictions for the test years."""
-    return forecasts.neural_forecasts(_features(spark, data_dir))
+    return forecasts.neural_forecasts(_features(spark, data_dir), scratch_folder(spark))
 
 
 def forecaster_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans import risk
+from panelkit.plans import assessment, risk
 from panelkit.sources.inputs import read_table
 from panelkit.storage.scratch import scratch_folder
 
@@ -35,3 +35,8 @@ def stored_flag_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_study_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each study case is absent from the serving table, or caught or missed by its flags."""
     return risk.check_cases(read_table(spark, data_dir, "study_cases"), read_table(spark, data_dir, "esg_records"))
+
+
+def risk_assessment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flagged record's measures, set against that year's unflagged records and the country's own past."""
+    return assessment.assess_risks(read_table(spark, data_dir, "esg_records"), scratch_folder(spark))

@@ -1,5 +1,7 @@
 """What the risk page's queries return, in DuckDB SQL."""
 
+from panelkit.domain import MEASURES
+from panelkit.queries.common_sql import to_cells
 from panelkit.queries.dashboard_sql import CLEAN_RECORDS, RECORDS_WITH_PILLARS
 
 RISK_TIERS = """
@@ -42,3 +44,25 @@ CASE_CHECKS = """
     SELECT case_id, count(id) AS records, min(id) AS record_id,
         CASE WHEN count(id) = 0 THEN 'absent' WHEN arg_min(is_anomaly, id) THEN 'caught' ELSE 'missed' END AS status
     FROM study_cases LEFT JOIN esg_records USING (country, year) GROUP BY case_id"""
+
+RISK_ASSESSMENT = f"""
+    WITH cells AS (
+        FROM ({to_cells("esg_records", "id, country, year, is_anomaly", MEASURES)}) WHERE value IS NOT NULL
+    ), compared AS (
+        SELECT own.id, own.name, own.country, own.year, own.value, count(peer.id) AS peers,
+            median(peer.value) AS peer_median,
+            count(*) FILTER (peer.value < own.value) + count(*) FILTER (peer.value <= own.value) AS doubled
+        FROM cells own LEFT JOIN (FROM cells WHERE NOT is_anomaly) peer USING (year, name)
+        WHERE own.is_anomaly GROUP BY ALL
+    ), earlier AS (
+        SELECT own.id, own.name, past.year AS previous_year, past.value AS previous_value
+        FROM cells own JOIN cells past USING (country, name)
+        WHERE own.is_anomaly AND past.year < own.year
+        QUALIFY row_number() OVER (PARTITION BY own.id, own.name ORDER BY past.year DESC, past.id) = 1
+    )
+    SELECT id, name AS measure, country, year, value, peers, peer_median, doubled / nullif(2 * peers, 0) AS peer_share,
+        peers > 0 AND row_number() OVER (
+            PARTITION BY id ORDER BY abs(doubled - peers) / nullif(peers, 0) DESC NULLS LAST, name
+        ) = 1 AS most_unusual,
+        previous_year, previous_value
+    FROM compared LEFT JOIN earlier USING (id, name)"""

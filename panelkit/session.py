@@ -1,5 +1,6 @@
 """Building a Spark session for the jobs, and sharing one between threads."""
 
+import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
@@ -38,6 +39,14 @@ def tasks_for(spark: SparkSession, rows: int, min_rows_per_task: int) -> int:
     return max(1, min(most, rows // min_rows_per_task))
 
 
+def fixed_tasks(rows: int) -> int:
+    """Into how many tasks to divide a fit whose outcome depends on the division, in whatever session it runs.
+
+    Tasks and their sizes both grow with the root of the rows: 25,000 rows get 8 tasks, and a billion 1,415.
+    """
+    return max(1, math.ceil(math.sqrt(rows / 500)))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -8,12 +8,13 @@ import pytest
 
 from panelkit.domain import SHOCK_FEATURES
 from panelkit.errors import NotStoredError
+from panelkit.models import regressors as learn
 from panelkit.models.networks import NETWORKS
-from panelkit.models.neural import FittedNetwork
-from panelkit.models.regressors import Regressors
-from panelkit.plans import evaluation, forecasts, policy
+from panelkit.models.neural import SCHEDULES, FittedNetwork, Networks, fit_networks
+from panelkit.models.regressors import Regressors, fit_regressors
+from panelkit.plans import evaluation, forecasts, outlook, policy
 from panelkit.plans.explanations import explain_rows, rank_predictors
-from panelkit.plans.features import calendar_features, feature_panel
+from panelkit.plans.features import calendar_features, feature_panel, next_year_cases
 from panelkit.plans.splits import model_rows
 from panelkit.plans.training import BLEND_FILE, read_report
 from panelkit.queries import evaluation as evaluation_queries
@@ -21,7 +22,7 @@ from panelkit.queries import features_sql, learning, shocks, shocks_sql
 from panelkit.sources.inputs import read_table
 from panelkit.sources.schemas import LEARNERS
 from panelkit.storage.versions import current_folder
-from tests.support import assert_same_rows, input_frame, physical_plan, r_squared, run_sql
+from tests.support import assert_same_rows, input_frame, physical_plan, r_squared, run_sql, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -99,7 +100,7 @@ def test_calendar_features_ignore_their_own_and_later_years(spark, awkward_dir):
 def test_network_gradients_match_finite_differences(name):
     dice = np.random.default_rng(9)
     inputs, targets = dice.normal(size=(16, 10)), dice.normal(size=16)
-    start = FittedNetwork.at_random(NETWORKS[name], 10)
+    start = FittedNetwork.at_random(NETWORKS[name], inputs=10, width=16)
     vector = start.vector.astype(float)
     gradient = replace(start, vector=vector).gradient(inputs, targets, None)
     for nudge in dice.normal(scale=1e-8, size=(5, len(vector))):
@@ -108,10 +109,60 @@ def test_network_gradients_match_finite_differences(name):
         assert (up - down) / 2 == pytest.approx(gradient @ nudge, rel=1e-4, abs=0)
 
 
-def test_every_network_forecasts_the_test_years(features):
-    forecast = forecasts.neural_forecasts(features).toPandas()
+def test_patience_ends_the_training_of_every_network(features, work):
+    forecast = forecasts.neural_forecasts(features, work, width=64).toPandas()
     assert len(forecast) == features.where("year > 2018").count()
     assert all(r_squared(forecast, name) > 0.9 for name in NETWORKS)
+    for name, network in Networks.load(current_folder(work, "networks")).fitted.items():
+        schedule = SCHEDULES[name]
+        assert len(network.losses) - 1 == np.argmin(network.losses) + schedule.patience < schedule.max_epochs
+
+
+def test_forests_and_networks_are_the_same_in_any_session_and_after_reloading(spark, work):
+    predictors = {f"x{slot}": f"hash(id, {slot}) / 2e9" for slot in range(4)}
+    rows = spark.range(9000).selectExpr("id", *(f"{sql} AS {name}" for name, sql in predictors.items()))
+    rows = rows.selectExpr("*", "x0 * x1 + x2 AS actual", "if(id % 9 = 0, 'validation', 'fit') AS split")
+    schedules = {"sparse_attention": replace(SCHEDULES["sparse_attention"], width=8, max_epochs=2)}
+    predictions = []
+    for partitions in (2, 11):
+        settings = {"spark.sql.shuffle.partitions": partitions, "spark.sql.execution.arrow.maxRecordsPerBatch": 999}
+        with session_settings(spark, settings if partitions > 2 else {"spark.sql.shuffle.partitions": partitions}):
+            divided = rows.repartition(partitions)
+            forest = fit_regressors(divided, ["id"], list(predictors), {"forest": learn.random_forest})
+            networks = fit_networks(divided, ["id"], list(predictors), schedules)
+        if partitions > 2:
+            networks.save(work)
+            networks = Networks.load(work)
+        predictions.append(networks.predict(forest.predict(rows)).select("id", "forest", *schedules).toArrow())
+    assert_same_rows(*predictions)
+
+
+def test_outlook_cases_have_the_calendar_history_also_for_years_that_the_panel_lacks(spark, awkward_dir):
+    panel = read_table(spark, awkward_dir, "country_panel")
+    keys = panel.where("abs(esg_score) < double('inf')").selectExpr("country", "try_add(year, 1) AS year").dropna()
+    expected = calendar_features(panel.join(keys, keys.columns, "full")).join(keys, keys.columns)
+    assert_same_rows(next_year_cases(panel).drop("esg_score").toArrow(), expected.toArrow())
+
+
+def test_the_outlook_is_accurate_and_blind_to_the_forecast_year(spark, work, sample_dir):
+    published = learning.next_year_outlook(spark, sample_dir)
+    rows = published.toPandas()
+    assert (rows.year.min(), rows.year.max()) == (2019, 2024) and rows.predicted.between(0, 100).all()
+    assert r_squared(rows.dropna(), "predicted") > max(0.8, r_squared(rows.dropna(), "previous"))
+
+    panel = read_table(spark, sample_dir, "country_panel")
+    changed = panel.selectExpr("country", "year", *(f"if(year < 2021, {c}, 0.1D) AS {c}" for c in panel.columns[2:]))
+    changed.write.parquet((work / "panel").path)
+    other = outlook.publish_outlook(work / "panel", work / "outlook").where("year <= 2021").toPandas()
+    both = rows.merge(other, on=["country", "year"])
+    assert len(both) == (rows.year <= 2021).sum()
+    np.testing.assert_allclose(both.predicted_x, both.predicted_y, atol=0.02)
+
+
+def test_an_outlook_without_training_years_repeats_the_last_score(spark, work):
+    panel = input_frame(spark, "country_panel", [{"country": "Alba", "year": 2022, "esg_score": 0.75}])
+    panel.write.parquet((work / "panel").path)
+    assert tuple(outlook.publish_outlook(work / "panel", work / "out").first()) == ("Alba", 2023, 75, None, 75, "Good")
 
 
 def test_all_forecasters_are_compared_on_the_same_rows_and_none_sees_the_target(spark, tiny_dir):

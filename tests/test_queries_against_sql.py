@@ -66,6 +66,8 @@ STATEMENTS = {
     dashboard.search_records: dashboard_sql.SEARCH_MATCHES,
     dashboard.annual_summary: dashboard_sql.ANNUAL_SUMMARY,
     dashboard.country_profiles: dashboard_sql.COUNTRY_PROFILES,
+    dashboard.performance_trends: dashboard_sql.PERFORMANCE_TRENDS,
+    risk.risk_assessment_report: risk_sql.RISK_ASSESSMENT,
     risk.risk_tiers: risk_sql.RISK_TIERS,
     risk.anomaly_severity: risk_sql.SEVERITY_LIST,
     risk.compare_periods: risk_sql.PERIOD_COMPARISON,
