@@ -23,20 +23,25 @@ def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) ->
     """Each ``host`` with its winning ``paths``, by most votes and then by name.
 
     A path wins with ``min_votes`` votes and the share ``min_share`` of its host's, so a host has few winners even
-    with several templates. Pages without a host or without text do not vote; repeated rows each do.
+    with several templates. A general path is preceded by those of its exact forms that win too, as numbered classes
+    do if they belong to the layout. Pages without a host or without text do not vote; repeated rows each do.
     """
     require(0 < min_share <= 1, "min_share must be above 0 and at most 1.")
 
-    @F.arrow_udf("string")
-    def best_path(htmls: pa.Array) -> pa.Array:
-        return pa.array([Page(html.as_py()).best_path() for html in htmls], pa.string())
+    @F.arrow_udf("struct<general: string, exact: string>")
+    def best_paths(htmls: pa.Array) -> pa.Array:
+        fields = pa.struct({"general": pa.string(), "exact": pa.string()})
+        return pa.array([Page(html.as_py()).best_paths() for html in htmls], fields)
 
-    ballots = pages.select(_host().alias("host"), best_path(whole_text("html")).alias("path"))
-    votes = materialize(ballots.groupBy("host", "path").agg(F.count("*").alias("votes"))).dropna()
-    totals = votes.groupBy("host").agg(F.sum("votes").alias("total"))
+    ballots = pages.select(_host().alias("host"), best_paths.asNondeterministic()(whole_text("html")).alias("best"))
+    both = F.array_distinct(F.array("best.general", "best.exact"))
+    cast = ballots.select("host", "best.general", F.explode(both).alias("path"))
+    votes = materialize(cast.groupBy("host", "general", "path").agg(F.count("*").alias("votes"))).dropna()
+    totals = votes.where("path = general").groupBy("host").agg(F.sum("votes").alias("total"))
     contenders = look_up(votes.where(F.col("votes") >= min_votes), totals, ["host"], ["path"])
-    winners = contenders.where(F.col("votes") >= min_share * F.col("total"))
-    return winners.groupBy("host").agg(F.expr("sort_array(collect_list((-votes, path))).path AS paths"))
+    winners = contenders.where(F.col("votes") >= min_share * F.col("total")).repartition("host")
+    rank = "(-max(votes) OVER (PARTITION BY host, general), general, path = general, -votes, path) AS rank"
+    return winners.selectExpr("host", rank).groupBy("host").agg(F.expr("sort_array(collect_list(rank)).path AS paths"))
 
 
 def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:

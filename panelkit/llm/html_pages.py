@@ -36,8 +36,10 @@ MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-# Classes that differ between pages of one template: states, topics and anything with a number.
-VARYING_CLASS = re.compile(r"(?:has|is|no|with|tag|category|author)-|.*\d")
+# Classes that differ between pages of one template: states and topics.
+VARYING_CLASSES = ("has-", "is-", "no-", "with-", "tag-", "category-", "author-")
+# Words that mark a header as the article's own, which holds its title.
+ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 
 # The share of a container's score that its parent gets. Above one half, two like siblings elect their parent.
 PARENT_SHARE = 0.6
@@ -48,10 +50,14 @@ MENU_LINK_SHARE = 0.8
 
 @dataclass(eq=False, repr=False, slots=True)
 class Element:
-    """An element with the totals of the text in it that is not clutter. ``trust`` is 0 inside page furniture."""
+    """An element with the totals of the text in it that is not clutter. ``trust`` is 0 inside page furniture.
+
+    ``exact_step`` has the tag and classes. ``step`` leaves out classes with digits, which often number the page.
+    """
 
     tag: str
     step: str
+    exact_step: str
     parent: "Element | None"
     clutter: bool = False
     trust: float = 1.0
@@ -64,30 +70,34 @@ class Element:
 
 
 class Page:
-    """A parsed page. A path names a container by the tags and stable classes from the body down to it."""
+    """A parsed page. A path names a container by the steps from the body down to it."""
 
     def __init__(self, html: str):
-        self.elements = [Element("body", "body", None)]
+        self.elements = [Element("body", "body", "body", None)]
         self.pieces: list[tuple[Element, str]] = []
         self._current, self._open, self._in_link = self.elements[0], Counter(), False
         self._read(html)
         self._add_up()
 
-    def best_path(self) -> str | None:
-        """The path of the container that looks most like the article, if any has text."""
+    def best_paths(self) -> tuple[str | None, str | None]:
+        """The general and the exact path of the container that looks most like the article, if any has text."""
         steps, element = [], self._best_container()
         while element:
-            steps.append(element.step)
+            steps.append((element.step, element.exact_step))
             element = element.parent
-        return " ".join(reversed(steps)) or None
+        return tuple(map(" ".join, zip(*reversed(steps)))) or (None, None)
 
     def main_text(self, paths: list[str]) -> tuple[str, str | None]:
         """The text at the first of the paths that the page has, or else at its own best one, and the path used."""
+        children = defaultdict(list)
+        for element in self.elements:
+            for step in {element.step, element.exact_step} if element.trust else ():
+                children[element.parent, step].append(element)
         for path in paths:
-            if found := self._at(path):
+            if found := _containers_at(path, children):
                 return self._text(found), path
-        path = self.best_path()
-        return (self._text(self._at(path)) if path else ""), path
+        _, path = self.best_paths()
+        return (self._text(_containers_at(path, children)) if path else ""), path
 
     def _read(self, html: str) -> None:
         position = 0
@@ -163,21 +173,6 @@ class Page:
         wrapper = best.parent
         return wrapper if wrapper and wrapper.parent and wrapper.titled and not best.titled else best
 
-    def _at(self, path: str) -> list[Element]:
-        """The best element with this path, and the like siblings over which an article may be split."""
-        children = defaultdict(list)
-        for element in self.elements:
-            children[element.parent, element.step].append(element)
-        found = [None]
-        for step in path.split(" "):
-            found = [child for parent in found for child in children[parent, step] if child.trust]
-        if not found:
-            return []
-        best = max(found, key=lambda element: element.score * element.trust)
-        if best.tag == "section" or (best.tag == "div" and best.step != "div"):
-            return [one for one in children[best.parent, best.step] if one is best or not one.clutter]
-        return [best]
-
     def _text(self, containers: list[Element]) -> str:
         inside = set(containers)
         for element in self.elements:
@@ -186,24 +181,40 @@ class Page:
         return " ".join("".join(text for element, text in self.pieces if element in inside).split())
 
 
+def _containers_at(path: str, children: dict[tuple, list[Element]]) -> list[Element]:
+    """The best element with this path, and the like siblings over which an article may be split."""
+    found = [None]
+    for step in path.split(" "):
+        found = [child for parent in found for child in children[parent, step]]
+    if not found:
+        return []
+    best = max(found, key=lambda element: element.score * element.trust)
+    if best.tag == "section" or (best.tag == "div" and step != "div"):
+        return [one for one in children[best.parent, step] if one is best or not one.clutter]
+    return [best]
+
+
 def _element(tag: str, attributes: str, parent: Element) -> Element:
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    classes = sorted({name for name in values.get("class", "").split() if not VARYING_CLASS.match(name)})
-    identity = re.sub(r"[\d\s]+", "", values.get("id", ""))
-    step = ".".join([tag, *classes]) if classes or not identity else f"{tag}#{identity}"
-
-    numbered = [name for name in values.get("class", "").split() if name[-1].isdigit()]
-    words = re.findall("[a-z]+", " ".join([*classes, *numbered, values.get("role", "")]))
-    if tag in CONTAINERS or tag in ("ol", "ul"):
-        # The id of a heading or paragraph is usually made from its own words.
-        words += re.findall("[a-z]+", identity)
+    step, exact_step, words = _describe(tag, values) if values else (tag, tag, ())
     style = values.get("style", "").replace(" ", "")
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    # An article's own header holds its title.
-    furniture = hidden or (tag in FURNITURE and not (tag == "header" and parent.article))
-    suspect = tag == "form" or not CLUTTER_WORDS.isdisjoint(words) or ("header" in words and not parent.article)
+    in_article = parent.article or not ARTICLE_WORDS.isdisjoint(words)
+    furniture = hidden or (tag in FURNITURE and not (tag == "header" and in_article))
+    suspect = tag == "form" or not CLUTTER_WORDS.isdisjoint(words) or ("header" in words and not in_article)
     trust = parent.trust * (0 if furniture else CLUTTER_DISCOUNT if suspect else 1)
-    element = Element(tag, step, parent, furniture or suspect, trust, parent.article)
+    element = Element(tag, step, exact_step, parent, furniture or suspect, trust, parent.article)
     if not element.clutter and (tag == "article" or values.get("role") == "article"):
         element.article = element
     return element
+
+
+def _describe(tag: str, values: dict[str, str]) -> tuple[str, str, list[str]]:
+    """An element's general and exact step, and the words with which its attributes say what it is for."""
+    classes = sorted({f".{name}" for name in values.get("class", "").split() if not name.startswith(VARYING_CLASSES)})
+    # The id of a heading or paragraph is usually made from its own words.
+    ids = [f"#{name}" for name in values.get("id", "").split()] if tag in CONTAINERS or tag in ("ol", "ul") else []
+    marks = classes or ids
+    stable = [mark for mark in marks if not any(map(str.isdigit, mark))]
+    words = re.findall("[a-z]+", " ".join([*classes, *ids, values.get("role", "")]))
+    return "".join([tag, *stable]), "".join([tag, *marks]), words
