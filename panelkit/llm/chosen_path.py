@@ -49,7 +49,8 @@ def signatures(shingles: np.ndarray, offsets: np.ndarray, seed: int) -> np.ndarr
     multipliers = np.random.default_rng(seed).integers(0, 2**32, SIGNATURE_SIZE, np.uint32) | np.uint32(1)
     least = np.empty((SIGNATURE_SIZE, len(offsets) - 1), np.uint64)
     for first, last in portions(offsets, CACHED_CELLS):
-        tokens, starts = shingles[offsets[first] : offsets[last]].astype(np.uint32), offsets[first:last] - offsets[first]
+        tokens = shingles[offsets[first] : offsets[last]].astype(np.uint32)
+        starts = offsets[first:last] - offsets[first]
         for function, multiplier in enumerate(multipliers):
             least[function, first:last] = np.minimum.reduceat(tokens * multiplier, starts)
     return np.ascontiguousarray(mix(least).T.astype(np.uint16))

@@ -26,7 +26,7 @@ BLOCK_CELLS = 1 << 21
 
 @dataclass(frozen=True)
 class Walks:
-    """Independent embeddings of equally long windows: a coin per step and walk, and the steps that each table samples."""
+    """Independent embeddings of equally long windows: a coin per step and walk, and each table's sampled steps."""
 
     coins: np.ndarray
     samples: np.ndarray
@@ -90,8 +90,8 @@ class LengthClass:
             regions = start - (start - offsets[np.searchsorted(offsets, start, "right") - 1]) % self.width
             regions, buckets = np.divmod(np.unique(regions * self.table.size + buckets[hits]), self.table.size)
             sizes = self.buckets[buckets + 1] - self.buckets[buckets]
-            candidates = np.repeat(regions, sizes) * len(self.words) + self.members[ranges(self.buckets[buckets], sizes)]
-            candidates = np.unique(candidates)
+            members = self.members[ranges(self.buckets[buckets], sizes)]
+            candidates = np.unique(np.repeat(regions, sizes) * len(self.words) + members)
             for block in np.array_split(candidates, 1 + 3 * self.reach * len(candidates) // BLOCK_CELLS):
                 yield self._verify(words, offsets, *np.divmod(block, len(self.words)))
 
@@ -152,7 +152,8 @@ def enough_walks(width: int, edits: int, recall: float, random: np.random.Genera
 def search(classes: list[LengthClass], words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The matches in texts of word hashes, as columns of text, passage and distance. A match may be repeated."""
     pairs = word_gram_hashes(words, 2)
-    return np.hstack([np.zeros((3, 0), int), *(found for one in classes for found in one.search(words, pairs, offsets))])
+    blocks = [found for one in classes for found in one.search(words, pairs, offsets)]
+    return np.hstack([np.zeros((3, 0), int), *blocks])
 
 
 def substring_distances(passages: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:

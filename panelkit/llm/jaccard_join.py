@@ -146,7 +146,8 @@ def _descend(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         signature = to_bytes(batch["signature"])[0].view(np.uint16).reshape(len(batch), -1)
         offsets, paths = from_lists(batch["paths"])
-        sets, paths = chosen_path.descend(signature, owners(offsets), paths.view(np.uint64), LEVELS_PER_ROUND, threshold)
+        sets, paths = owners(offsets), paths.view(np.uint64)
+        sets, paths = chosen_path.descend(signature, sets, paths, LEVELS_PER_ROUND, threshold)
         yield pa.record_batch({"path": paths.view(np.int64), "id": batch["id"].take(sets)})
 
 

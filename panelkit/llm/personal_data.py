@@ -95,7 +95,8 @@ def find_personal_data(
     known = mentions.where("covered").select("identifier")
     if seeds is not None:
         known = known.union(seeds.select(F.lower("identifier")).dropna())
-    seeded = known.distinct().withColumn("confidence", F.lit(1.0))
+    # Both sides of the joins on patterns and identifiers are stored tables, so Spark can split a crowded key.
+    seeded = materialize(known.distinct().withColumn("confidence", F.lit(1.0)))
     patterns, identifiers = _score_graph(materialize(_graph(mentions, texts, settings)), seeded, settings)
 
     added = (
@@ -151,7 +152,7 @@ def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFr
     )
     occurrences = maybe_among(_phrases(texts), supported, "phrase").groupBy("phrase").count()
     specific = supported.join(occurrences, "phrase").where(f"mentions >= {settings.min_specificity} * count")
-    return edges.join(specific, "pattern", "left_semi").select("pattern", "identifier")
+    return edges.join(materialize(specific), "pattern", "left_semi").select("pattern", "identifier")
 
 
 def _phrases(texts: DataFrame) -> DataFrame:

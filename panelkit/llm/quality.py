@@ -33,7 +33,7 @@ SYMBOLS = b"#*$%&|<>"
 MEASURES = (
     "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, perplexity DOUBLE"
 )
-# A model of up to this many 12-byte entries is broadcast. With a larger one, blocks of documents fetch theirs by a join.
+# A model of up to this many 12-byte entries is broadcast. From a larger one, blocks of texts join what they need.
 BROADCAST_ENTRIES = 4_000_000
 BLOCK_BYTES = 16 << 20
 

@@ -58,7 +58,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether its label was held out from training."""
     scored = toxicity.score_toxicity(read_corpus_table(spark, data_dir), fit_default_toxicity(spark, data_dir))
-    return scored.select("doc_id", _held_out(), F.expr("toxicity AS score"), F.expr("INT(toxicity >= 0.5) AS predicted"))
+    predicted = F.expr("INT(toxicity >= 0.5) AS predicted")
+    return scored.select("doc_id", _held_out(), F.col("toxicity").alias("score"), predicted)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

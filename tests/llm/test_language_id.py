@@ -41,7 +41,8 @@ def test_forward_backward_matches_enumerating_all_labellings(monkeypatch, lane_l
 
 
 def test_mixed_text_comes_apart_and_a_shared_word_follows_its_neighbours(spark, model):
-    parts = [(language, speech(language, 900 + size, size)) for language, size in (("south", 3), ("north", 9), ("south", 2))]
+    sizes = [("south", 3), ("north", 9), ("south", 2)]
+    parts = [(language, speech(language, 900 + size, size)) for language, size in sizes]
     text = " — ".join(part for _, part in parts)
     (row,) = identify_languages(documents(spark, ["été", text]), model).where("doc_id = 1").collect()
     assert [(run.lang, text[run.start : run.end]) for run in row.lang_runs] == parts
