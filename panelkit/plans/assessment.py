@@ -25,7 +25,8 @@ def assess_risks(records: DataFrame, output: Folder) -> DataFrame:
 
     Peers are the unflagged records of the same year. ``peer_share`` is the share of them with a lower value, equal
     ones counting half, and a record's most unusual measure is the one whose share lies furthest from a half. The
-    previous value is from the country's latest earlier year that has the measure. Null years and countries match nothing.
+    previous value is from the country's latest earlier year that has the measure. Null years and countries match
+    nothing.
     """
     measures = f"posexplode({array_of(_BY_NAME)}) AS (slot, value)"
     cells = records.selectExpr("id", "country", "year", "is_anomaly", measures).where(is_finite("value"))
@@ -69,7 +70,8 @@ def _peer_groups(values: DataFrame) -> DataFrame:
     groups = values.groupBy(*_PEER_GROUP).agg(*named({"start": "min(earlier)", "peers": "sum(equal)"}))
     placed = look_up(values.where("equal > 0"), groups, _PEER_GROUP, spread_by=["value"])
     middle = placed.where("earlier - start <= peers DIV 2 AND earlier - start + equal > (peers - 1) DIV 2")
-    return middle.groupBy(*_PEER_GROUP, "start", "peers").agg(*named({"peer_median": "min(value) / 2 + max(value) / 2"}))
+    median = {"peer_median": "min(value) / 2 + max(value) / 2"}
+    return middle.groupBy(*_PEER_GROUP, "start", "peers").agg(*named(median))
 
 
 def _previous_values(cells: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def test_blend_weights_and_their_errors(spark, work):
 
 def test_pillars_of_the_entry_forms_default_values(spark):
     sent = input_frame(spark, "score_requests", [{"request_id": 1, **FORM_DEFAULTS}])
-    assert requests.tiles_and_insights(sent).first() == pytest.approx((1, 50.25, 56, 56.25, "above", "healthy", "above"))
+    tiles = requests.tiles_and_insights(sent).first()
+    assert tiles == pytest.approx((1, 50.25, 56, 56.25, "above", "healthy", "above"))
     assert requests.with_range_checks(sent).first().is_valid
     stored = dashboard.score_series(records(spark, FORM_DEFAULTS, [FORM_DEFAULTS.values()])).first()
     assert (stored.governance, stored.environmental, stored.social) == pytest.approx((51.25, 56, 56.25))
