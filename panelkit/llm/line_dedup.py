@@ -14,7 +14,7 @@ from panelkit.llm.frames import let, require, spare_name, with_fields
 from panelkit.session import shuffle_partitions
 from panelkit.storage.scratch import materialize
 
-LINES = r"split(coalesce(text, ''), '\n', -1)"
+LINES = r"split(coalesce(STRING(text), ''), '\n', -1)"
 DOCUMENT = ("doc_id", "text_hash")
 LINE_HASH = ("high", "low")
 

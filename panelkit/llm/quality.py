@@ -51,8 +51,8 @@ class Rules:
     min_words: int = 50
     max_repeat_percent: int = 50
     order: int = 5
-    lower_reach: float = 3.0
-    upper_reach: float = 3.0
+    lower_reach: float = 2.0
+    upper_reach: float = 2.0
     min_documents: int = 20
 
 

@@ -77,7 +77,8 @@ def test_each_language_has_its_own_band(spark):
     garbled, templated = prose(99, 200, "klmnopq"), " ".join("z" * size for size in range(30, 90))
     texts = [*narrow, *wide, garbled, templated, garbled, garbled]
     languages = [*["narrow"] * 40, *["wide"] * 40, "narrow", "wide", "wide", None]
-    rows = in_order(judge_quality(documents(spark, texts, lang=languages), Rules(order=3)))
+    rules = Rules(order=3, lower_reach=3, upper_reach=3)
+    rows = in_order(judge_quality(documents(spark, texts, lang=languages), rules))
     assert [row.kept for row in rows] == [*[True] * 80, False, False, True, True]
     assert rows[80].perplexity > rows[80].max_perplexity and rows[81].perplexity < rows[81].min_perplexity
 
@@ -96,4 +97,4 @@ def test_the_query_keeps_good_documents_and_rejects_more_bad_ones_than_the_base_
     rows = queries.quality_verdicts(spark, sample_dir).toPandas().merge(given(sample_dir), validate="1:1")
     assert list(rows.iloc[:, 1:6].itertuples(index=False)) == list(map(plain_counts, rows.text))
     kept = rows[~rows.base_failed].merge(given(sample_dir, "labels")).groupby("quality").kept.mean()
-    assert kept[1] > 0.97 and kept[0] < 0.9
+    assert kept[1] > 0.97 and kept[0] < 0.7
