@@ -8,6 +8,7 @@ Spark adds up in levels. The sums are exact, so the trees do not depend on how t
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Protocol
@@ -33,7 +34,6 @@ TREES_PER_CHECKPOINT = 10
 
 # Sums of residuals on this grid are exact.
 _RESIDUAL_GRID = 2.0**-16
-_ROWS_PER_BLOCK = 1_024
 
 
 @dataclass(frozen=True)
@@ -112,7 +112,8 @@ def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boost
     tasks = math.ceil(rows * len(edges) / BYTES_PER_TASK)
     binned = _binned(matrix, edges, intercept).repartition(tasks)
     if tasks > 1:
-        trees, curve = _boost(_SpreadRows(checkpointed(binned), tasks, settings.bins), settings)
+        with closing(_SpreadRows(binned, tasks, settings.bins)) as spread:
+            trees, curve = _boost(spread, settings)
     else:
         trees, curve = _boost_in_place(binned, settings)
     return BoostedTrees(prediction_column, intercept, trees._replace(cuts=edges[trees.slots, trees.cuts]), curve)
@@ -149,20 +150,15 @@ class _HeldRows:
         self.fits = ~batch["is_validation"].to_numpy(zero_copy_only=False)
 
     def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
-        predictor_starts = np.arange(self.codes.shape[1]) * self.bins
-        cells_per_node = len(predictor_starts) * self.bins
         node_starts = np.full(1 << level, -1)
-        node_starts[nodes] = np.arange(len(nodes)) * cells_per_node
+        node_starts[nodes] = np.arange(len(nodes)) * self.bins
         starts = node_starts[descend(self.codes, slots[None], cuts[None], level)[:, 0]]
         counted = np.flatnonzero((starts >= 0) & self.fits)
-        totals = np.zeros(len(nodes) * cells_per_node, complex)
-        for first in range(0, len(counted), _ROWS_PER_BLOCK):
-            block = counted[first : first + _ROWS_PER_BLOCK]
-            cells = starts[block, None] + predictor_starts
-            cells += self.codes[block]
-            amounts = np.round(self.residuals[block] / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j
-            np.add.at(totals, cells.ravel(), amounts.repeat(len(predictor_starts)))
-        return totals
+        starts, amounts = starts[counted], np.round(self.residuals[counted] / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j
+        totals = np.zeros((self.codes.shape[1], len(nodes), self.bins), complex)
+        for own, codes in zip(totals, self.codes.take(counted, axis=0).T):
+            np.add.at(own.ravel(), starts + codes, amounts)
+        return totals.swapaxes(0, 1).ravel()
 
     def subtract(self, tree: Trees) -> np.ndarray:
         self.residuals -= leaf_outputs(self.codes, tree.slots, tree.cuts, tree.outputs)[:, 0]
@@ -171,10 +167,13 @@ class _HeldRows:
 
 
 class _SpreadRows:
-    """Rows in the shared checkpoint folder. Every question is one Spark job."""
+    """Rows cached on the executors, with a copy in the shared folder. Every question is one Spark job."""
 
     def __init__(self, rows: DataFrame, tasks: int, bins: int) -> None:
-        self.rows, self.tasks, self.bins, self.newest = rows, tasks, bins, []
+        self.rows, self.tasks, self.bins, self.newest = checkpointed(rows).cache(), tasks, bins, []
+
+    def close(self) -> None:
+        self.rows.unpersist()
 
     def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
         return self._ask(lambda held: held.histograms(slots, cuts, level, nodes))
@@ -183,8 +182,9 @@ class _SpreadRows:
         squares = self._ask(lambda held: held.subtract(tree))
         self.newest.append(tree)
         if len(self.newest) == TREES_PER_CHECKPOINT:
-            renewed = self.rows.mapInArrow(partial(_less_trees, self.newest), self.rows.schema)
-            self.rows, self.newest = checkpointed(renewed), []
+            renewed = checkpointed(self.rows.mapInArrow(partial(_less_trees, self.newest), self.rows.schema))
+            self.rows.unpersist()
+            self.rows, self.newest = renewed.cache(), []
         return squares
 
     def _ask(self, question: Callable[[_HeldRows], np.ndarray]) -> np.ndarray:

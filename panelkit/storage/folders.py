@@ -74,6 +74,11 @@ class Folder:
         """Read a file made by ``write_json``."""
         return json.loads(self.read_bytes(name))
 
+    def size(self) -> int:
+        """The bytes stored at this location and below it."""
+        system, path = self._locate()
+        return system.getContentSummary(path).getLength()
+
     def modified_at(self) -> datetime:
         """When the file or folder at this location last changed."""
         system, path = self._locate()
