@@ -74,10 +74,10 @@ class Folder:
         """Read a file made by ``write_json``."""
         return json.loads(self.read_bytes(name))
 
-    def size(self) -> int:
-        """The bytes stored at this location and below it."""
+    def file_size(self) -> int:
+        """The bytes of the file at this location; 0 for a folder or if there is nothing."""
         system, path = self._locate()
-        return system.getContentSummary(path).getLength()
+        return system.getFileStatus(path).getLen() if system.isFile(path) else 0
 
     def modified_at(self) -> datetime:
         """When the file or folder at this location last changed."""

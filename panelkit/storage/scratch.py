@@ -17,13 +17,13 @@ def shared_root(spark: SparkSession) -> Folder:
         if root.startswith("file:") and not context.master.startswith("local"):
             raise PanelError("Set spark.checkpoint.dir to a folder that all executors share.")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(root)
+        context.setCheckpointDir(_new_child(Folder(spark, root)).path)
     return Folder(spark, root)
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """A new, empty, shared folder that lasts as long as the application."""
-    return shared_root(spark).temporary_child(f"panelkit-{uuid.uuid4().hex}")
+    return _new_child(shared_root(spark))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -39,3 +39,7 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for passes that all read whole rows and so gain nothing from a columnar copy."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
+
+
+def _new_child(root: Folder) -> Folder:
+    return root.temporary_child(f"panelkit-{uuid.uuid4().hex}")
