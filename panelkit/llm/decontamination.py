@@ -1,5 +1,6 @@
 """Finding benchmark items in documents, also after light edits. Documents are searched in place, without a shuffle."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,11 +28,13 @@ class Matching:
     Words are lower-cased runs of letters and numbers. An item has leaked into a document if some stretch of it
     differs from the item by word edits in at most the share ``edit_share`` of the item's words. A line of an item
     that has ``min_line_words`` words or more counts in the same way, which catches items that were cut apart.
+    Anything longer than ``max_passage_words`` is searched in equal pieces; if the whole matches, so does a piece.
     Unedited copies are always found, and copies with all edits used up with a chance of at least ``recall``.
     """
 
     edit_share: float = 0.2
     min_line_words: int = 8
+    max_passage_words: int = 100
     recall: float = 0.99
     seed: int = 42
 
@@ -64,7 +67,7 @@ def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
 
 def _leaks_among(items: DataFrame, matching: Matching) -> Column:
     ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    passages, sources = _passages(texts, matching.min_line_words)
+    passages, sources = _passages(texts, matching)
     lengths = np.array([len(passage) for passage in passages], np.int32)
     classes = edit_index.build_index(passages, matching.edit_share, matching.recall, matching.seed)
 
@@ -81,8 +84,8 @@ def _leaks_among(items: DataFrame, matching: Matching) -> Column:
     return text_function(leaks, returns, 4 * SLICE_BYTES)
 
 
-def _passages(texts: pa.Array, min_line_words: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word hashes of each item and of its long lines, and the item that each of them comes from."""
+def _passages(texts: pa.Array, matching: Matching) -> tuple[list[np.ndarray], np.ndarray]:
+    """The word hashes of all that is searched for, and the item that each passage comes from."""
 
     def hashed(strings: pa.Array) -> list[np.ndarray]:
         words = folded_words(strings)
@@ -90,5 +93,11 @@ def _passages(texts: pa.Array, min_line_words: int) -> tuple[list[np.ndarray], n
 
     whole, lines = hashed(texts), pc.split_pattern(texts, "\n")
     parts = zip(pc.list_parent_indices(lines).to_pylist(), hashed(lines.flatten()))
-    chosen = [*enumerate(whole), *((n, line) for n, line in parts if min_line_words <= len(line) < len(whole[n]))]
-    return [passage for _, passage in chosen], np.array([source for source, _ in chosen], int)
+    long_lines = [(item, line) for item, line in parts if matching.min_line_words <= len(line) < len(whole[item])]
+    chosen = [
+        (item, piece)
+        for item, words in [*enumerate(whole), *long_lines]
+        if len(words)
+        for piece in np.array_split(words, math.ceil(len(words) / matching.max_passage_words))
+    ]
+    return [piece for _, piece in chosen], np.array([item for item, _ in chosen], int)

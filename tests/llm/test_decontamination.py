@@ -67,6 +67,14 @@ def test_items_are_found_despite_case_punctuation_edits_and_cuts(spark, monkeypa
     assert [list(map(tuple, row.leaks)) for row in rows] == list(cases.values())
 
 
+def test_a_very_long_item_is_found_by_its_pieces(spark):
+    words = prose(1, 20_000).split()
+    edited = " ".join("other" if place % 6 == 3 else word for place, word in enumerate(words))
+    docs = documents(spark, [edited, " ".join(words[7_000:7_100]), prose(2, 500)])
+    rows = in_order(find_leaks(docs, benchmark(spark, [(9, " ".join(words))])))
+    assert [list(map(tuple, row.leaks)) for row in rows] == [[(9, 100, 16)], [(9, 100, 0)], []]
+
+
 def test_odd_rows(spark):
     item, ids = prose(1, 15), [*range(len(ODD_TEXTS)), None, None]
     docs, items = documents(spark, [*ODD_TEXTS, item, item], doc_id=ids, leaks=ids), benchmark(spark, [(1, item)])
