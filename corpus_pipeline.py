@@ -4,11 +4,14 @@ Every stage takes the session, the documents that its predecessor kept, and the
 last return the columns that they were given. Null texts count as empty, and no stage needs unique or non-null ids.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.llm import bpe, decontamination, jaccard_join, line_dedup, toxicity
 from panelkit.llm.queries import default_vocabulary, fit_default_toxicity, read_corpus_table
+from panelkit.session import build_session
 from panelkit.storage.scratch import materialize
 
 
@@ -63,6 +66,19 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the token ids, as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data).write.parquet(options.output)
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The rows with all their columns in one record, where an operator's output columns cannot replace them."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

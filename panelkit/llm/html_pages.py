@@ -130,7 +130,9 @@ class Page:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
             self._current.links += self._in_link
-        while tag in BREAKING and (self._current.tag == "p" or self._current.tag in ENDS.get(tag, ())):
+        if tag in BREAKING:
+            self._end("p")
+        while self._current.tag in ENDS.get(tag, ()):
             self._end(self._current.tag)
         if tag not in BREAKING and attributes.endswith("/"):
             return
