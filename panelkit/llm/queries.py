@@ -31,11 +31,17 @@ from panelkit.llm.spans import Rule
 from panelkit.sources.inputs import table_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+# A single file of such a size is one row group, and would keep one core busy while the others wait.
+SPREAD_FILE_BYTES = range(2 << 20, 128 << 20)
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``labels``, ``benchmark`` or ``pages`` with all the columns that it has."""
-    return spark.read.parquet(table_location(spark, data_dir, name).path)
+    location = table_location(spark, data_dir, name)
+    table = spark.read.parquet(location.path)
+    if location.file_size() in SPREAD_FILE_BYTES:
+        return table.repartition(spark.sparkContext.defaultParallelism)
+    return table
 
 
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
