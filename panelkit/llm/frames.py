@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from panelkit.errors import InvalidArgumentError
 
-# A key filter has at most this many 64-bit words, however many keys it stands for.
-FILTER_WORDS = 1 << 20
+# A key filter has at most this many pages of 64 words, 8 MB in all, however many keys it stands for.
+FILTER_PAGES = 1 << 14
 
 
 def require(condition: bool, message: str) -> None:
@@ -39,8 +39,15 @@ def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
     The keys are broadcast as a bit filter of bounded size. Too many keys only make it let more rows through.
     """
-    word, bits = spare_name(), spare_name()
-    slot = F.expr(f"shiftright({key}, 6) & {FILTER_WORDS - 1}")
-    bit = F.expr(f"shiftleft(1L, CAST({key} & 63 AS INT))")
-    words = keys.groupBy(slot.alias(word)).agg(F.bit_or(bit).alias(bits))
-    return rows.join(F.broadcast(words), (slot == F.col(word)) & (bit.bitwiseAND(F.col(bits)) != 0), "left_semi")
+    page, words = spare_name(), spare_name()
+    page_of = F.expr(f"shiftright({key}, 12) & {FILTER_PAGES - 1}")
+    word_of, bit_of = f"INT(shiftright({key}, 6) & 63)", f"INT({key} & 63)"
+    sparse = (
+        keys.groupBy(page_of.alias(page), F.expr(f"{word_of} AS word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, {bit_of})) AS bits"))
+        .groupBy(page)
+        .agg(F.expr("collect_list((word, bits)) AS entries"))
+    )
+    dense = let("found", "map_from_entries(entries)", "transform(sequence(0, 63), word -> coalesce(found[word], 0L))")
+    is_set = (page_of == F.col(page)) & F.expr(f"getbit({words}[{word_of}], {bit_of}) = 1")
+    return rows.join(F.broadcast(sparse.selectExpr(page, f"{dense} AS {words}")), is_set, "left_semi")
