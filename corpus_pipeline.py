@@ -43,8 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace each text by its ``token_ids`` and ``n_tokens``. ``round_trip`` says whether they decode to it."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    decoded = bpe.encode_and_decode(docs, default_vocabulary())
     checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.expr("decoded = coalesce(text, '')")}
     return decoded.withColumns(checks).drop("text", "decoded")
 

@@ -7,6 +7,7 @@ of the vocabulary's pairs. The ids equal those of the ``tokenizers`` library, an
 
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.arrays import from_lists, offsets_of, owners, portions, run_offsets, to_lists
-from panelkit.llm.frames import require
+from panelkit.llm.arrays import from_lists, offsets_of, owners, portions, run_offsets, to_lists, to_structs
+from panelkit.llm.frames import require, with_fields
 from panelkit.llm.text import MARK, OTHER, SLICE_BYTES, SPACE, byte_classes, from_bytes, text_function, to_bytes
 
 # The endings that byte-level tokenizers cut off as words of their own, together with the apostrophe before them.
@@ -141,7 +142,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No special tokens are added, but one that is written out in a text becomes its id.
     """
-    return docs.withColumn("token_ids", text_function(vocabulary.encode, "array<int>", 2 * SLICE_BYTES))
+    return docs.withColumn("token_ids", text_function(vocabulary.encode, "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -151,13 +152,24 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     @F.arrow_udf("string")
-    def spell(id_lists: pa.Array) -> pa.Array:
-        parts = portions(from_lists(id_lists)[0], SLICE_BYTES)
-        return pa.concat_arrays([vocabulary.decode(id_lists[first:last]) for first, last in parts])
+    def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for id_lists in batches:
+            for first, last in portions(from_lists(id_lists)[0], SLICE_BYTES):
+                yield vocabulary.decode(id_lists[first:last])
 
     return rows.withColumn("decoded", spell("token_ids"))
 
 
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as ``encode`` followed by ``decode``, but with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary.encode(texts)
+        return to_structs(token_ids=ids, decoded=vocabulary.decode(ids))
+
+    return with_fields(docs, text_function(both, "token_ids ARRAY<INT>, decoded STRING"))
+
+
 def _is_plain_byte_level(spec: dict) -> bool:
     model, splitter = spec["model"], spec.get("pre_tokenizer") or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

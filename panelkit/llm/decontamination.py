@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from panelkit.llm import edit_index
 from panelkit.llm.arrays import run_offsets, to_lists, to_structs
 from panelkit.llm.frames import require
-from panelkit.llm.text import SLICE_BYTES, folded_words, text_function, whole_text
+from panelkit.llm.text import folded_words, text_function, whole_text
 from panelkit.storage.scratch import materialize
 
 # The index of about this much benchmark is broadcast at a time. A larger benchmark takes one pass per such part.
@@ -81,7 +81,7 @@ def _leaks_among(items: DataFrame, matching: Matching) -> Column:
         return to_lists(np.searchsorted(text[best], np.arange(len(documents) + 1)), records)
 
     returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, words: int, distance: int>>"
-    return text_function(leaks, returns, 4 * SLICE_BYTES)
+    return text_function(leaks, returns)
 
 
 def _passages(texts: pa.Array, matching: Matching) -> tuple[list[np.ndarray], np.ndarray]:

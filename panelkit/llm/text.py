@@ -26,8 +26,9 @@ def text_function(routine: Callable[[pa.Array], pa.Array], returns: str, slice_b
     """The column that a routine computes from ``text``, one value per text."""
 
     @F.arrow_udf(returns)
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([routine(part) for part in slices(texts, slice_bytes)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(routine, slices(texts, slice_bytes))
 
     # The mark keeps Spark from copying the call into every filter and function that uses its result.
     return apply.asNondeterministic()(whole_text())
@@ -109,6 +110,11 @@ class Words:
         """A 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def strings(self) -> pa.Array:
+        """Each word as a text of its own."""
+        sizes = self.ends - self.starts
+        return from_bytes(self.data[ranges(self.starts, sizes)], offsets_of(sizes)).view(pa.string())
+
     def distinct(self) -> tuple["Words", np.ndarray]:
         """One example of each different word, and for every word the place of its example."""
         encoded = pa.array(self.hashes()).dictionary_encode()

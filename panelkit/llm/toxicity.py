@@ -12,17 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm.arrays import SortedHashes, offsets_of, owners, ranges, reduce_segments, sum_by_key
+from panelkit.llm.arrays import SortedHashes, mix, offsets_of, owners, ranges, reduce_segments, sum_by_key
 from panelkit.llm.frames import require
 from panelkit.llm.recurrent import Adam, Weights, initial_weights, logits, logits_and_gradients, sigmoid
 from panelkit.llm.samples import Sample, draw_sample
-from panelkit.llm.text import SLICE_BYTES, Words, folded_words, text_function, word_gram_hashes
+from panelkit.llm.text import Words, folded_words, slices, text_function, word_gram_hashes
 
 GRAM_BYTES = (4, 7)
 # Words and n-grams seen less often than this in the sample share one embedding.
 MIN_COUNT = 3
 # So many windows go through the network together, which keeps its states in the CPU cache.
 WINDOWS_PER_BLOCK = 768
+# The sample is prepared in slices of this size, so that fitting needs little memory beyond the sample itself.
+SAMPLE_SLICE_BYTES = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -143,26 +145,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | ConstantModel) -> DataFrame:
     """Add ``toxicity`` to every row: from 0 to 1, how likely its whole ``text`` is toxic. Null counts as empty."""
-    return docs.withColumn("toxicity", text_function(model.score, "double", 2 * SLICE_BYTES))
+    return docs.withColumn("toxicity", text_function(model.score, "double"))
 
 
 def fit_sample(sample: Sample, training: Training) -> ToxicityModel | ConstantModel:
     """Fit the network on texts held in memory, whose labels are named False and True."""
-    words = folded_words(sample.texts)
-    by_label = [np.flatnonzero((sample.labels == label) & (np.diff(words.offsets) > 0)) for label in (0, 1)]
+    vocabulary, places, offsets = _numbered_words(sample.texts)
+    by_label = [np.flatnonzero((sample.labels == label) & (np.diff(offsets) > 0)) for label in (0, 1)]
     if not all(map(len, by_label)):
         return ConstantModel(float(np.dot(sample.names, sample.totals) / max(sample.totals.sum(), 1)))
 
     random = np.random.default_rng(training.seed)
-    examples, places = words.distinct()
-    model = _initial_model(examples, _label_counts(words, places, sample.labels), training, random)
-    spellings, optimiser = model.spell(examples), Adam(model.weights)
+    model = _initial_model(vocabulary, _label_counts(places, offsets, sample.labels), training, random)
+    optimiser = Adam(model.weights)
     for step in range(training.steps):
         chosen = np.concatenate([random.choice(texts, training.documents_per_step // 2) for texts in by_label])
-        sizes = np.diff(words.offsets)[chosen]
-        used, text_words = np.unique(places[ranges(words.offsets[chosen], sizes)], return_inverse=True)
+        sizes = np.diff(offsets)[chosen]
+        used, text_words = np.unique(places[ranges(offsets[chosen], sizes)], return_inverse=True)
         windows = model.windows(text_words, offsets_of(sizes))
-        gradients = _learn(model, spellings.take(used), *windows, sample.labels[chosen], training)
+        spellings = model.spell(folded_words(vocabulary.take(used)))
+        gradients = _learn(model, spellings, *windows, sample.labels[chosen], training)
         optimiser.step(gradients, training.rate * (1 - step / training.steps))
     # The steps drew both labels equally often; this restores their real odds.
     model.weights["bias"] += np.log(sample.totals[1] / sample.totals[0])
@@ -179,15 +181,39 @@ def _pool(table: np.ndarray, spellings: Spellings) -> np.ndarray:
     return pooled
 
 
-def _label_counts(words: Words, places: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """In how many texts of each label each word occurs. A phrase counts once, so copies add nothing."""
-    different = places.max() + 1
-    _, first = np.unique(word_gram_hashes(np.pad(words.hashes(), 1), 3), return_index=True)
-    text, word = np.divmod(np.unique(owners(words.offsets)[first] * different + places[first]), different)
-    return np.bincount(2 * word + labels[text], minlength=2 * different).reshape(-1, 2).astype(np.int32)
+def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different words of the texts, every word's place among them, and the offsets of the texts."""
+    strings, sizes = [pa.array([], pa.string())], [np.zeros(0, int)]
+    for words in map(folded_words, slices(texts, SAMPLE_SLICE_BYTES)):
+        strings.append(words.strings())
+        sizes.append(np.diff(words.offsets))
+    encoded = pa.chunked_array(strings).dictionary_encode().combine_chunks()
+    return encoded.dictionary, encoded.indices.to_numpy(), offsets_of(np.concatenate(sizes))
 
 
-def _initial_model(examples: Words, counts: np.ndarray, training: Training, random: np.random.Generator):
+def _label_counts(places: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """In how many texts of each label each word occurs. A phrase counts once, so copies add nothing."""
+    is_new = np.zeros(len(places), bool)
+    is_new[np.unique(word_gram_hashes(mix(np.pad(places, 1).astype(np.uint64)), 3), return_index=True)[1]] = True
+    counts = np.zeros((places.max() + 1, 2), np.int32)
+    for text, label in zip(map(slice, offsets, offsets[1:]), labels):
+        counts[np.unique(places[text][is_new[text]]), label] += 1
+    return counts
+
+
+def _gram_counts(vocabulary: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of the words' n-grams, each with the summed counts of the words that have it."""
+    hashes, tallies = np.zeros(0, np.uint64), counts[:0]
+    for part in slices(vocabulary, SAMPLE_SLICE_BYTES):
+        grams, offsets = folded_words(part).character_grams(GRAM_BYTES)
+        hashes, tallies = sum_by_key(np.append(hashes, grams), np.vstack([tallies, counts[owners(offsets)]]))
+        counts = counts[len(part) :]
+    return hashes, tallies
+
+
+def _initial_model(
+    vocabulary: pa.Array, counts: np.ndarray, training: Training, random: np.random.Generator
+) -> ToxicityModel:
     """A network that starts out as a counting classifier, so that a few dozen toxic examples are enough.
 
     The first number of each embedding says how surely the feature is commoner in toxic texts. One unit of each
@@ -195,7 +221,6 @@ def _initial_model(examples: Words, counts: np.ndarray, training: Training, rand
     """
 
     def embedding(hashes: np.ndarray, tallies: np.ndarray) -> Embedding:
-        hashes, tallies = sum_by_key(hashes, tallies)
         known = tallies.sum(1) >= MIN_COUNT
         smoothed, totals = tallies[known] + 0.5, tallies.sum(0) + 0.5
         log_ratio = np.log(smoothed[:, 1] / totals[1]) - np.log(smoothed[:, 0] / totals[0])
@@ -207,9 +232,8 @@ def _initial_model(examples: Words, counts: np.ndarray, training: Training, rand
     weights["input"][:, -training.hidden, :: training.embedding] = 0.5
     weights["attention"][:: training.hidden] = weights["output"][:: training.hidden] = 4
     weights["bias"] -= 2
-    grams, offsets = examples.character_grams(GRAM_BYTES)
-    embeddings = embedding(examples.hashes(), counts), embedding(grams, counts[owners(offsets)])
-    return ToxicityModel(*embeddings, weights, training.window, training.stride)
+    words = embedding(*sum_by_key(folded_words(vocabulary).hashes(), counts))
+    return ToxicityModel(words, embedding(*_gram_counts(vocabulary, counts)), weights, training.window, training.stride)
 
 
 def _learn(
