@@ -2,19 +2,24 @@
 
 Its symbols are the bytes of UTF-8 text, so it needs no tokenizer and has no unknown words in any language. An n-gram
 is packed into one integer, its first byte lowest, and the top byte tells the order and the kind of entry.
+
+Spark also interpolates the orders, once for each different n-gram of a corpus. That table grows with the corpus, so
+only its most frequent part goes to the tasks, as sorted hash arrays, where it settles nearly all positions of a text.
+The n-grams of the other positions are joined with the whole table, which keeps scores exact.
 """
 
-from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.arrays import SortedHashes, load_words, mix, offsets_of, ranges
+from panelkit.llm.arrays import SortedHashes, load_words, mix, offsets_of, ranges, to_lists
 from panelkit.llm.counting import count_keys
 from panelkit.llm.frames import require
 from panelkit.llm.text import slices, to_bytes, whole_text
+from panelkit.operators.joins import look_up
 from panelkit.storage.scratch import materialize
 
 # Two bytes that UTF-8 never uses.
@@ -24,17 +29,21 @@ TAG_SHIFT, CONTEXT_TAG = 56, 8
 DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
-def estimate(docs: DataFrame, order: int = 5) -> DataFrame:
-    """Estimate the model from every whole ``text``, and return its entries as ``key`` and ``value``.
+def count_grams(docs: DataFrame, order: int) -> DataFrame:
+    """Each ``gram`` of this order with its ``count`` in all whole texts. A null text is an empty one."""
+    require(1 <= order <= 7, "The order must be between 1 and 7.")
+    texts = docs.select(whole_text().alias("text"))
+    counts = count_keys(texts, lambda batch: (top_grams(part, order)[0] for part in slices(batch["text"])))
+    return materialize(counts.withColumnRenamed("key", "gram"))
+
+
+def estimate(top: DataFrame, order: int) -> DataFrame:
+    """Estimate the model from a result of ``count_grams``, and return its entries as ``key`` and ``value``.
 
     An n-gram's entry is its discounted share of its context. A context's entry is the share left for the next lower
     order. Nothing is pruned.
     """
-    require(1 <= order <= 7, "The order must be between 1 and 7.")
-    texts = docs.select(whole_text().alias("text"))
-    top = materialize(count_keys(texts, lambda batch: (top_grams(part, order)[0] for part in slices(batch["text"]))))
     counts = materialize(_adjusted_counts(top, order))
-
     rare = counts.where("count <= 4").groupBy("n", F.col("count").alias("times")).count().collect()
     frequency = {(n, times): grams for n, times, grams in rare}
     table = [discounts([frequency.get((n, times), 0) for times in (1, 2, 3, 4)]) for n in range(1, order + 1)]
@@ -50,11 +59,9 @@ def estimate(docs: DataFrame, order: int = 5) -> DataFrame:
             "leads": F.col("gram") == F.min("gram").over(followers),
         }
     )
-    entries = (
-        f"array(named_struct('key', gram + shiftleft(BIGINT(n), {TAG_SHIFT}), 'value', FLOAT(own)),"
-        f" named_struct('key', context + shiftleft(BIGINT(n + {CONTEXT_TAG}), {TAG_SHIFT}), 'value', FLOAT(`left`)))"
-    )
-    return materialize(shares.selectExpr(f"inline(slice({entries}, 1, 1 + INT(leads)))"))
+    own = f"(gram + shiftleft(BIGINT(n), {TAG_SHIFT}) AS key, FLOAT(own) AS value)"
+    context = f"(context + shiftleft(BIGINT(n + {CONTEXT_TAG}), {TAG_SHIFT}) AS key, FLOAT(`left`) AS value)"
+    return materialize(shares.selectExpr(f"inline(slice(array({own}, {context}), 1, 1 + INT(leads)))"))
 
 
 def discounts(grams_by_count: list[int]) -> tuple[float, ...]:
@@ -76,47 +83,54 @@ def top_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(grams, between), offsets_of(np.diff(offsets) + 1)
 
 
-def entry_keys(grams: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """From the lowest order up, the keys of the n-gram and of the context that these top n-grams need."""
+def interpolate(grams: DataFrame, model: DataFrame, order: int) -> DataFrame:
+    """Add to each different top ``gram`` the ``log_probability`` of its last byte, also if the model never saw it."""
+    keys, probability = [], f"{1 / 256}D"
     for n in range(1, order + 1):
-        ending = grams >> np.uint64(8 * (order - n))
-        context = ending & np.uint64(2 ** (8 * n - 8) - 1)
-        yield ending | np.uint64(n << TAG_SHIFT), context | np.uint64(n + CONTEXT_TAG << TAG_SHIFT)
-
-
-def hash_arrays(entries: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Entries as a sorted array of the hashes of their keys and an array of their values."""
-    hashes = mix(entries["key"].to_numpy().view(np.uint64))
+        ending = f"shiftright(gram, {8 * (order - n)})"
+        context = f"({ending} & {2 ** (8 * n - 8) - 1})"
+        keys += [f"{ending} + {n << TAG_SHIFT}", f"{context} + {n + CONTEXT_TAG << TAG_SHIFT}"]
+        own, left = (f"max(value) FILTER (WHERE shiftright(key, {TAG_SHIFT}) = {tag})" for tag in (n, n + CONTEXT_TAG))
+        probability = f"coalesce({own}, 0D) + coalesce({left}, 1D) * ({probability})"
+    entries = look_up(grams.withColumn("key", F.explode(F.array(*map(F.expr, keys)))), model, ["key"], ["gram"])
+    return materialize(entries.groupBy(*grams.columns).agg(F.expr(f"ln({probability}) AS log_probability")))
+
+
+def hash_arrays(interpolated: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes and the log-probabilities of all n-grams from some ``count`` up, at most ``max_grams``."""
+    ranked = interpolated.withColumn("rank", F.floor(8 * F.log2("count")))
+    sizes = sorted(ranked.groupBy("rank").count().collect(), reverse=True)
+    totals = accumulate(size for _, size in sizes)
+    ranks = [rank for (rank, _), total in zip(sizes, totals) if total <= max_grams]
+    frequent = ranked.where(F.col("rank").isin(ranks)).select("gram", "log_probability").toArrow()
+    hashes = mix(frequent["gram"].to_numpy().view(np.uint64))
     order = np.argsort(hashes)
-    return hashes[order], entries["value"].to_numpy()[order]
+    return hashes[order], frequent["log_probability"].to_numpy()[order]
 
 
 class Scorer:
-    """Scores texts with a model, or with any part of it that has the entries which those texts need."""
-
-    def __init__(self, hashes: np.ndarray, values: np.ndarray, order: int):
-        self.index, self.values, self.order = SortedHashes(hashes), np.append(values, np.float32(0)), order
-
-    def probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """The probability of each top n-gram's last byte, given its others."""
-        probabilities = np.full(len(grams), 1 / 256)
-        for gram, context in entry_keys(grams, self.order):
-            place = self.index.find(mix(context))
-            probabilities *= np.where(place < 0, 1, self.values[place])
-            probabilities += self.values[self.index.find(mix(gram))]
-        return probabilities
-
-    def perplexities(self, texts: pa.Array) -> np.ndarray:
-        """Each text's perplexity per byte, counting its end as one."""
+    """Scores texts as far as a result of ``hash_arrays`` reaches."""
+
+    def __init__(self, hashes: np.ndarray, logs: np.ndarray, order: int):
+        self.index, self.logs, self.order = SortedHashes(hashes), np.append(logs, np.nan), order
+
+    def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """Each text's ``positions``, the n-grams still ``pending``, and the ``log_probability`` of the rest."""
         grams, offsets = top_grams(texts, self.order)
         encoded = pa.array(grams).dictionary_encode()
-        logs = np.log(self.probabilities(encoded.dictionary.to_numpy())).take(encoded.indices.to_numpy())
-        return np.exp(-np.add.reduceat(logs, offsets[:-1]) / np.diff(offsets))
+        logs = self.logs[self.index.find(mix(encoded.dictionary.to_numpy()))].take(encoded.indices.to_numpy())
+        pending = np.flatnonzero(np.isnan(logs))
+        logs[pending] = 0
+        return {
+            "positions": np.diff(offsets),
+            "pending": to_lists(np.searchsorted(pending, offsets), grams[pending].view(np.int64)),
+            "log_probability": np.add.reduceat(logs, offsets[:-1]),
+        }
 
 
 def _adjusted_counts(top: DataFrame, order: int) -> DataFrame:
     """Each ``gram`` of each order ``n``. Below the top order, its ``count`` is how many different bytes precede it."""
-    lower = top.select("key", F.explode(F.lit(list(range(1, order))).cast("array<int>")).alias("n"))
-    extended = lower.selectExpr("n", f"shiftright(key, 8 * ({order} - n - 1)) AS longer").distinct()
+    lower = top.select("gram", F.explode(F.lit(list(range(1, order))).cast("array<int>")).alias("n"))
+    extended = lower.selectExpr("n", f"shiftright(gram, 8 * ({order} - n - 1)) AS longer").distinct()
     continuations = extended.groupBy("n", F.expr("shiftright(longer, 8) AS gram")).count()
-    return continuations.unionByName(top.selectExpr(f"{order} AS n", "key AS gram", "count"))
+    return continuations.unionByName(top.withColumn("n", F.lit(order)))

@@ -15,27 +15,13 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.arrays import GOLDEN, owners, portions
 from panelkit.llm.frames import require
-from panelkit.llm.kneser_ney import Scorer, entry_keys, estimate, hash_arrays, top_grams
-from panelkit.llm.text import (
-    SLICE_BYTES,
-    Words,
-    hash_spans,
-    slices,
-    spaced_words,
-    to_bytes,
-    whole_text,
-    word_gram_hashes,
-)
+from panelkit.llm.kneser_ney import Scorer, count_grams, estimate, hash_arrays, interpolate
+from panelkit.llm.text import SLICE_BYTES, Words, hash_spans, spaced_words, to_bytes, whole_text, word_gram_hashes
 from panelkit.operators.joins import look_up
 from panelkit.storage.scratch import materialize
 
 SYMBOLS = b"#*$%&|<>"
-MEASURES = (
-    "n_words BIGINT, word_chars BIGINT, n_symbols BIGINT, n_dup_lines BIGINT, n_repeat_words BIGINT, perplexity DOUBLE"
-)
-# A model of up to this many 12-byte entries is broadcast. From a larger one, blocks of texts join what they need.
-BROADCAST_ENTRIES = 4_000_000
-BLOCK_BYTES = 16 << 20
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
 @dataclass(frozen=True)
@@ -45,7 +31,8 @@ class Rules:
     It needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in three-word runs that recur in it.
     A language's band reaches ``lower_reach`` and ``upper_reach`` interquartile ranges beyond the quartiles of the log
     perplexity of its documents that pass those rules. A null language, and one with fewer than ``min_documents`` such
-    documents, gets the band of all documents together.
+    documents, gets the band of all documents together. At most ``broadcast_grams`` n-grams of 16 bytes each
+    are broadcast; more make the shuffles smaller, above all with many languages, and change no result.
     """
 
     min_words: int = 50
@@ -54,6 +41,7 @@ class Rules:
     lower_reach: float = 2.0
     upper_reach: float = 2.0
     min_documents: int = 20
+    broadcast_grams: int = 1_000_000
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules(), model: DataFrame | None = None) -> DataFrame:
@@ -64,9 +52,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), model: DataFrame | No
     for lack of words. Repeated rows each count and each get a result.
     """
     require(min(rules.lower_reach, rules.upper_reach) >= 0, "A band cannot have a negative reach.")
-    model = estimate(docs, rules.order) if model is None else model
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
-    measured = materialize(measure(docs, model, rules.order)).withColumn("base_failed", F.expr(failed))
+    measured = materialize(measure(docs, rules, model)).withColumn("base_failed", F.expr(failed))
 
     # Rounding leaves a few thousand different values, which bounds the state of the exact percentile.
     quartiles = F.expr("percentile(round(ln(perplexity), 3), array(0.25, 0.75)) AS quartiles")
@@ -86,25 +73,33 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), model: DataFrame | No
     return banded.select(*measured.columns, *band, kept.alias("kept"))
 
 
-def measure(docs: DataFrame, model: DataFrame, order: int) -> DataFrame:
+def measure(docs: DataFrame, rules: Rules, model: DataFrame | None = None) -> DataFrame:
     """Each row's ``doc_id`` and ``lang`` with its ``perplexity`` per byte and these counts of its whole text.
 
     Words are separated by ASCII white space. ``n_words`` and ``word_chars`` count them and their code points,
     ``n_symbols`` markup characters, ``n_dup_lines`` lines with a word that equal an earlier line, and
     ``n_repeat_words`` the words in three-word runs that the text has more than once.
     """
-    rows = docs.select("doc_id", "lang", whole_text().alias("text"))
-    schema = f"{rows.drop('text').schema.toDDL()}, {MEASURES}"
-    if model.count() > BROADCAST_ENTRIES:
-        return _measure_in_blocks(rows, model, order, schema)
-    shared = docs.sparkSession.sparkContext.broadcast(hash_arrays(model.toArrow()))
+    rows, order = docs.select("doc_id", "lang", whole_text().alias("text")), rules.order
+    counts = count_grams(docs, order)
+    interpolated = interpolate(counts, estimate(counts, order) if model is None else model, order)
+    shared = docs.sparkSession.sparkContext.broadcast(hash_arrays(interpolated, rules.broadcast_grams))
 
     def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(*shared.value, order)
         for batch in batches:
-            yield from _measure_batch(batch, scorer)
+            for first, last in portions(to_bytes(batch["text"])[1], SLICE_BYTES):
+                doc_ids, languages, texts = batch[first:last].columns
+                yield pa.record_batch({"doc_id": doc_ids, "lang": languages} | text_counts(texts) | scorer.score(texts))
 
-    return rows.mapInArrow(measure_all, schema)
+    fields = [rows.drop("text").schema.toDDL(), *(f"{name} BIGINT" for name in (*COUNTS, "positions"))]
+    schema = ", ".join([*fields, "pending ARRAY<BIGINT>", "log_probability DOUBLE"])
+    measured = materialize(rows.mapInArrow(measure_all, schema).withColumn("row", F.monotonically_increasing_id()))
+
+    pending = measured.select("row", F.explode("pending").alias("gram"))
+    rest = pending.join(interpolated, "gram").groupBy("row").agg(F.sum("log_probability").alias("rest"))
+    perplexity = "round(exp(-(log_probability + coalesce(rest, 0)) / positions), 6) AS perplexity"
+    return measured.join(rest, "row", "left").selectExpr("doc_id", "lang", *COUNTS, perplexity)
 
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
@@ -121,34 +116,6 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def _measure_in_blocks(rows: DataFrame, model: DataFrame, order: int, schema: str) -> DataFrame:
-    """Give each block of documents just the model entries that it needs. The result is the same."""
-
-    def needed_keys(block: pa.Table) -> pa.Table:
-        parts = slices(block["text"].combine_chunks())
-        grams = np.unique(np.concatenate([np.unique(top_grams(part, order)[0]) for part in parts]))
-        keys = np.concatenate([np.unique(kind) for keys in entry_keys(grams, order) for kind in keys])
-        return pa.table({"for_block": pa.repeat(block["block"][0], len(keys)), "key": keys.view(np.int64)})
-
-    def measure_block(block: pa.Table, entries: pa.Table) -> pa.Table:
-        scorer = Scorer(*hash_arrays(entries), order)
-        return pa.Table.from_batches(part for batch in block.to_batches() for part in _measure_batch(batch, scorer))
-
-    (size,) = rows.agg(F.sum(F.octet_length("text") + 32)).first()
-    blocks = 1 + (size or 0) // BLOCK_BYTES
-    dealt = materialize(rows.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))))
-    wanted = dealt.groupBy("block").applyInArrow(needed_keys, "for_block BIGINT, key BIGINT")
-    entries = look_up(materialize(wanted), model, ["key"], ["for_block"]).dropna()
-    return dealt.groupBy("block").cogroup(entries.groupBy("for_block")).applyInArrow(measure_block, schema)
-
-
-def _measure_batch(batch: pa.RecordBatch, scorer: Scorer) -> Iterator[pa.RecordBatch]:
-    for first, last in portions(to_bytes(batch["text"])[1], 2 * SLICE_BYTES):
-        part = batch[first:last]
-        measures = {**text_counts(part["text"]), "perplexity": scorer.perplexities(part["text"])}
-        yield pa.record_batch({"doc_id": part["doc_id"], "lang": part["lang"], **measures})
-
-
 def _duplicate_lines(words: Words) -> np.ndarray:
     breaks = np.flatnonzero(words.data == ord("\n"))
     starts = np.sort(np.concatenate([words.origins[:-1], breaks + 1]))

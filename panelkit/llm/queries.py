@@ -106,8 +106,8 @@ def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and perplexity, its language's band, and whether it is kept."""
     judged = quality.judge_quality(read_corpus_table(spark, data_dir))
-    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judged.select("doc_id", *counts, "base_failed", "kept", "perplexity", "min_perplexity", "max_perplexity")
+    band = ("perplexity", "min_perplexity", "max_perplexity")
+    return judged.select("doc_id", *quality.COUNTS, "base_failed", "kept", *band)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

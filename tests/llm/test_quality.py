@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelkit.llm import kneser_ney, quality, queries
+from panelkit.llm import kneser_ney, queries
 from panelkit.llm.quality import Rules, judge_quality, measure, text_counts
 from tests.llm.corpus import ODD_TEXTS, documents, given, in_order, jumbles, prose
 
@@ -49,22 +49,24 @@ def plain_model(counts):
     return probability
 
 
-@pytest.mark.parametrize(("order", "broadcast_entries"), [(1, 10**6), (5, 10**6), (7, 0)])
-def test_perplexities_match_the_recursion(spark, tiny_dir, monkeypatch, order, broadcast_entries):
-    monkeypatch.setattr(quality, "BROADCAST_ENTRIES", broadcast_entries)
-    monkeypatch.setattr(quality, "BLOCK_BYTES", 3000)
+@pytest.mark.parametrize(("order", "broadcast_grams"), [(1, 10**6), (5, 10**6), (5, 2000), (7, 0)])
+def test_perplexities_match_the_recursion(spark, tiny_dir, order, broadcast_grams):
     texts = given(tiny_dir).text.tolist()
-    model = kneser_ney.estimate(documents(spark, texts[:12]), order)
+    counts = kneser_ney.count_grams(documents(spark, texts[:12]), order)
+    model = kneser_ney.estimate(counts, order)
     probability = plain_model(Counter(gram for text in texts[:12] for gram in grams_of(text, order)))
     scored = [*texts[10:14], "", "漢字 never seen"]
-    rows = in_order(measure(documents(spark, scored, lang=scored), model, order))
+    rules = Rules(order=order, broadcast_grams=broadcast_grams)
+    rows = in_order(measure(documents(spark, scored, lang=scored), rules, model))
     expected = [math.exp(-np.log([probability(gram) for gram in grams_of(text, order)]).mean()) for text in scored]
     assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
+    hashes, _ = kneser_ney.hash_arrays(kneser_ney.interpolate(counts, model, order), broadcast_grams)
+    assert len(hashes) <= broadcast_grams
 
-    scorer = kneser_ney.Scorer(*kneser_ney.hash_arrays(model.toArrow()), order)
     context = int.from_bytes(grams_of(texts[0], order)[20][:-1], "little")
-    every_next_byte = np.array([context | byte << 8 * order - 8 for byte in range(256)], np.uint64)
-    assert scorer.probabilities(every_next_byte).sum() == pytest.approx(1, abs=1e-5)
+    every_next_byte = spark.range(256).selectExpr(f"{context} + shiftleft(id, {8 * order - 8}) AS gram")
+    logs = kneser_ney.interpolate(every_next_byte, model, order)
+    assert logs.selectExpr("sum(exp(log_probability))").first()[0] == pytest.approx(1, abs=1e-5)
 
 
 def test_counts_match_plain_python():
