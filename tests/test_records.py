@@ -134,3 +134,12 @@ def test_backfill_changes_only_missing_scores_and_never_learns_from_its_own(spar
     assert rows.score_source.equals(observed.map({True: "observed", False: "model"}))
     if tables == "sample_dir":
         assert r_squared(rows[observed & (rows.year > 2018)], "predicted") > 0.9
+
+
+def test_a_backfill_extrapolates_only_if_told_to(spark, work):
+    scored = [{"life_expectancy": years, "esg_score": years} for years in range(50, 60)]
+    measures = [{"life_expectancy": 80}, *scored]
+    rows = [{"id": number, "year": 2000, "is_anomaly": False, **row} for number, row in enumerate(measures)]
+    import_records(input_frame(spark, "esg_records", rows), work)
+    scores = [backfill_scores(work, extrapolate).where("id = 0").first().esg_score for extrapolate in (False, True)]
+    assert scores == pytest.approx([59, 80], abs=0.5)

@@ -136,6 +136,14 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(root in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_without_the_setting_a_local_session_uses_its_warehouse(spark, work):
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    settings = {"spark.sql.warehouse.dir": f"file:{work.path}"}
+    root = shared_root(SimpleNamespace(sparkContext=context, conf=settings, _jvm=spark._jvm, _jsc=spark._jsc))
+    assert work.names() == ["panelkit-scratch"] and chosen[0].startswith(root.path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(PanelError, match="spark.checkpoint.dir"):
