@@ -16,15 +16,15 @@ from panelkit.llm.arrays import SortedHashes, mix, offsets_of, owners, ranges, r
 from panelkit.llm.frames import require
 from panelkit.llm.recurrent import Adam, Weights, initial_weights, logits, logits_and_gradients, sigmoid
 from panelkit.llm.samples import Sample, draw_sample
-from panelkit.llm.text import Words, folded_words, slices, text_function, word_gram_hashes
+from panelkit.llm.text import Words, folded_words, slices, text_function
 
 GRAM_BYTES = (4, 7)
 # Words and n-grams seen less often than this in the sample share one embedding.
 MIN_COUNT = 3
 # So many windows go through the network together, which keeps its states in the CPU cache.
 WINDOWS_PER_BLOCK = 768
-# The sample is prepared in slices of this size, so that fitting needs little memory beyond the sample itself.
-SAMPLE_SLICE_BYTES = 1 << 17
+# The sample is cut up in slices and counted in parts, so that fitting needs little memory beyond the sample itself.
+SAMPLE_SLICE_BYTES, SAMPLE_PARTS = 1 << 17, 16
 
 
 @dataclass(frozen=True)
@@ -151,6 +151,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel | ConstantModel) -> Dat
 def fit_sample(sample: Sample, training: Training) -> ToxicityModel | ConstantModel:
     """Fit the network on texts held in memory, whose labels are named False and True."""
     vocabulary, places, offsets = _numbered_words(sample.texts)
+    pa.default_memory_pool().release_unused()
     by_label = [np.flatnonzero((sample.labels == label) & (np.diff(offsets) > 0)) for label in (0, 1)]
     if not all(map(len, by_label)):
         return ConstantModel(float(np.dot(sample.names, sample.totals) / max(sample.totals.sum(), 1)))
@@ -193,8 +194,11 @@ def _numbered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _label_counts(places: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """In how many texts of each label each word occurs. A phrase counts once, so copies add nothing."""
-    is_new = np.zeros(len(places), bool)
-    is_new[np.unique(word_gram_hashes(mix(np.pad(places, 1).astype(np.uint64)), 3), return_index=True)[1]] = True
+    padded, is_new = np.pad(places, 1).view(np.uint32), np.zeros(len(places), bool)
+    for part in range(SAMPLE_PARTS):
+        own = np.flatnonzero(places % SAMPLE_PARTS == part)
+        phrases = mix(mix(padded[own].astype(np.uint64)) + padded[own + 1]) + padded[own + 2]
+        is_new[own[np.unique(phrases, return_index=True)[1]]] = True
     counts = np.zeros((places.max() + 1, 2), np.int32)
     for text, label in zip(map(slice, offsets, offsets[1:]), labels):
         counts[np.unique(places[text][is_new[text]]), label] += 1
