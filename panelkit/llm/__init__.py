@@ -2,7 +2,8 @@
 
 Documents are rows with a ``doc_id`` and a ``text``; a null text counts as an empty one. Operators that judge one
 document at a time add columns to their input, replacing those of the same name, and never shuffle text. Operators
-that compare documents shuffle hashes and sketches, and keep intermediate tables in the shared checkpoint folder.
+that compare documents decide on hashes and sketches, and keep intermediate tables in the shared checkpoint folder.
+Texts of any length are read whole, and an empty table gives an empty result.
 """
 
 import sys

@@ -140,7 +140,9 @@ def load_vocabulary(path: str) -> Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``token_ids`` for each row's whole ``text``; none for a null or empty one.
 
-    No special tokens are added, but one that is written out in a text becomes its id.
+    No special tokens are added, but one that is written out in a text becomes its id. Of overlapping
+    pairs with one rank the leftmost merges first.
+    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
     return docs.withColumn("token_ids", text_function(vocabulary.encode, "array<int>"))
 

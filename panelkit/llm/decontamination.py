@@ -44,6 +44,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     A leak has the ``item_id``, the ``words`` of the longest part of the item that matched, and its edit ``distance``.
     Null texts and texts without words match nothing, on either side, and repeated items count once.
+    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
     require(0 <= matching.edit_share < 0.5, "edit_share must be at least 0 and below 0.5.")
     require(0 < matching.recall < 1, "recall must lie between 0 and 1.")

@@ -50,7 +50,8 @@ def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFr
     Rows need ``url`` and ``html``. ``paths`` is a result of ``host_paths``, by default for these pages. A page that
     has none of its host's paths, or no host, is read at its own best container. Character references are decoded,
     and blocks and runs of white space are joined by one space. Null or empty html, or none with an article, gives
-    an empty text and a null path.
+    an empty text and a null path. Of containers with equal scores the first in the page counts.
+    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
 
     @F.arrow_udf("struct<text: string, n_chars: bigint, path: string>")

@@ -120,7 +120,7 @@ class Page:
     def _add_text(self, raw: str) -> None:
         if raw:
             # A number of thousands of digits is no character, and too long for Python to convert.
-            text = unescape(re.sub(r"&#\d{4000,};?", "�", raw)) if "&" in raw else raw
+            text = unescape(re.sub(r"&#\d{4000,};?", "\ufffd", raw)) if "&" in raw else raw
             self.pieces.append((self._current, text))
             size = len(text.strip())
             self._current.characters += size

@@ -70,6 +70,7 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Li
 
     A text with fewer words than a shingle is linked only to texts with the same words; so null, empty and blank texts
     form one class. Repeated rows are copies of each other. A null ``doc_id`` counts as the greatest.
+    Other columns are ignored, and no rows give none.
     """
     require(0 < similarity.threshold <= 1 and 0 < similarity.recall < 1, "threshold and recall must be shares.")
     require(min(similarity.shingle_words, similarity.rounds) >= 1, "shingle_words and rounds must be at least 1.")
@@ -99,7 +100,10 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Li
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each class, with all its columns: the one with the least ``doc_id``."""
+    """Exactly one row of each class, with all its columns: the one with the least ``doc_id``.
+
+    Among rows with equal ids, a hash of their columns decides. Classes are those of ``link_documents``.
+    """
     key, place = spare_name(), spare_name()
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
     distinct = docs.withColumn(key, _row_key()).withColumn(place, F.row_number().over(repeats)).where(f"{place} = 1")

@@ -133,6 +133,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is the language with the most expected words, the first by name in a tie, and ``lang_score`` is its
     expected share. They are ``und`` and 0 for a null text or one without letters. ``lang_runs`` lists each run of
     words in one language with its start and end in code points.
+    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
     # Memory grows with words times languages.
     slice_bytes = 8 * SLICE_BYTES // max(len(model.languages), 4)

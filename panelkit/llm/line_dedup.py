@@ -56,7 +56,10 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
 
 def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
-    """Compute the keep bitmaps of a corpus and apply them to it."""
+    """Compute the keep bitmaps of a corpus and apply them to it.
+
+    Other columns pass through, except that ``n_lines`` and ``n_dropped`` are replaced. No rows give none.
+    """
     return apply_bitmaps(docs, keep_bitmaps(docs, min_documents, keep_first))
 
 

@@ -87,6 +87,7 @@ def find_personal_data(
     ``base_spans`` has the matches of the rules. ``spans`` adds, with the kind ``contextual``, every other mention of
     a known or discovered identifier. Both are ordered by start and kind, and empty for a null or empty text. Rows
     with a null or repeated ``doc_id`` each get their own result, and repeating a mention adds no support.
+    Other columns are ignored, and no rows give none.
     """
     require(settings.rounds >= 1 and settings.min_support >= 1, "rounds and min_support must be at least 1.")
     texts = docs.select("doc_id", whole_text().alias("text"))

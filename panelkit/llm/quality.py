@@ -49,7 +49,8 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), model: DataFrame | No
 
     The result has ``doc_id``, ``lang``, the columns of ``measure``, the band from ``min_perplexity`` to
     ``max_perplexity`` with both ends included, ``base_failed`` and ``kept``. A null text is an empty one, and fails
-    for lack of words. Repeated rows each count and each get a result.
+    for lack of words. Repeated rows each count and each get a result. Other columns are ignored, and no rows
+    give none.
     """
     require(min(rules.lower_reach, rules.upper_reach) >= 0, "A band cannot have a negative reach.")
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"

@@ -38,6 +38,7 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     ``base_spans`` has the matches of the fixed patterns. ``literals`` has the lexer's finds that score at least
     ``min_score``, each with the name that it is assigned to and the sensitive target that it reaches. ``spans`` has
     the base spans and, with the kind ``literal``, the finds that lie inside none of them, by start and kind.
+    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
     require(0 < min_score <= 1, "min_score must be above 0 and at most 1.")
     result_type = to_arrow_type(DataType.fromDDL(LITERALS))

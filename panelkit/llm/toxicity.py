@@ -144,7 +144,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | ConstantModel) -> DataFrame:
-    """Add ``toxicity`` to every row: from 0 to 1, how likely its whole ``text`` is toxic. Null counts as empty."""
+    """Add ``toxicity`` to every row: from 0 to 1, how likely its whole ``text`` is toxic.
+
+    A null text or one without words scores 0, unless the model is constant.
+    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
+    """
     return docs.withColumn("toxicity", text_function(model.score, "double"))
 
 

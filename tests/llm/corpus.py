@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 BLANK_TEXTS = [None, "", " \n\t "]
-ODD_TEXTS = [*BLANK_TEXTS, "x", "😀 漢字 ́ İß\0", "a" * 200_000, "word and " * 40_000]
+ODD_TEXTS = [*BLANK_TEXTS, "x", "😀 漢字 \u0301 İß\0", "a" * 200_000, "word and " * 40_000]
 
 
 def prose(seed, words, letters=string.ascii_lowercase):

@@ -51,7 +51,7 @@ def test_mixed_text_comes_apart_and_a_shared_word_follows_its_neighbours(spark,
 
 
 def test_odd_rows(spark, model):
-    letterless = [*BLANK_TEXTS, "12 + 3 😀", "́"]
+    letterless = [*BLANK_TEXTS, "12 + 3 😀", "\u0301"]
     texts = [*letterless, *ODD_TEXTS[len(BLANK_TEXTS) :], "фу", "фу"]
     ids = [*range(len(texts) - 2), None, None]
     rows = in_order(identify_languages(documents(spark, texts, doc_id=ids, lang_pred=ids), model))

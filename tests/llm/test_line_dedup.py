@@ -21,13 +21,14 @@ def test_the_query_matches_sql_and_stays_in_the_jvm(spark, sample_dir):
 
 
 def test_lines_are_compared_by_ascii_rules_and_counted_by_document(spark):
-    texts = ["Menu\nÉté\n\nown\nown\nown", " menu\r\nété\n\nCafé X", "MENU\t\nété\n \ncafé x", " menu\nCAFé X"]
+    texts = ["Menu\nÉté\n\nown\nown\nown", " menu\r\nété\n\nCafé X"]
+    texts += ["MENU\t\nété\n \ncafé x", "\u00a0menu\nCAFé X"]
     rows = in_order(drop_common_lines(documents(spark, texts), min_documents=3))
     assert [row[1:] for row in rows] == [
         ("Été\n\nown\nown\nown", 6, 1),
         ("été\n", 4, 2),
         ("été\n ", 4, 2),
-        (" menu", 2, 1),
+        ("\u00a0menu", 2, 1),
     ]
 
 

@@ -70,7 +70,7 @@ def test_perplexities_match_the_recursion(spark, tiny_dir, order, broadcast_gram
 
 
 def test_counts_match_plain_python():
-    texts = jumbles(["a ", "a ", "b\n", "b\n", "\n", " ", "\r", "é😀", " ", "#", "<|"], 5000, most=25)
+    texts = jumbles(["a ", "a ", "b\n", "b\n", "\n", " ", "\r", "é😀", "\u00a0", "#", "<|"], 5000, most=25)
     assert list(zip(*text_counts(pa.array(texts)).values())) == list(map(plain_counts, texts))
 
 
