@@ -1,8 +1,9 @@
 """Byte-level BPE encoding and decoding, in batched NumPy merge rounds.
 
 A task cuts its texts into words, puts the bytes of all different words into one flat array, and merges in rounds:
-each round joins the lowest-ranked pair of every word at once. Ranks are found by binary search in the sorted keys
-of the vocabulary's pairs. The ids equal those of the ``tokenizers`` library, and nothing is shuffled.
+each round joins the lowest-ranked pair of every word at once, and in a long word also each pair that is the lowest
+within reach of any token. Ranks are found by binary search in the sorted keys of the vocabulary's pairs.
+The ids equal those of the ``tokenizers`` library, and nothing is shuffled.
 """
 
 import json
@@ -37,6 +38,7 @@ class Vocabulary:
     merged_ids: np.ndarray
     spellings: pa.Array
     special_ids: dict[bytes, int]
+    longest_token: int
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -97,7 +99,10 @@ class Vocabulary:
             leaves = lowest == NO_RANK
             finished.append((symbols[leaves], word[leaves]))
 
-            merging = _without_overlaps(np.flatnonzero((ranks == lowest) & ~leaves))
+            due = ranks == lowest
+            if np.diff(runs).max() > self.longest_token:
+                due |= _lowest_nearby(ranks, self.longest_token)
+            merging = _without_overlaps(np.flatnonzero(due & ~leaves))
             symbols[merging] = self.merged_ids[ranks[merging]]
             changed = np.zeros(len(symbols), bool)
             changed[merging] = leaves[merging + 1] = True
@@ -134,6 +139,7 @@ def load_vocabulary(path: str) -> Vocabulary:
         merged_ids=merged.astype(np.int32),
         spellings=pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.binary()),
         special_ids=special_ids,
+        longest_token=max(map(len, spellings.values())),
     )
 
 
@@ -218,6 +224,21 @@ def _word_cuts(data: np.ndarray, offsets: np.ndarray, specials: list[tuple[int,
     return np.flatnonzero(cuts)
 
 
+def _lowest_nearby(ranks: np.ndarray, reach: int) -> np.ndarray:
+    """The pairs that are sure to merge, because no pair within ``reach`` symbols could take one of their symbols first.
+
+    In a run of equal pairs, which of them merge depends on the run's start, so a pair waits for all before it.
+    """
+    blocks = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.minimum.reduce([blocks[:-2], blocks[1:-1], blocks[2:]]).clip(max=NO_RANK - 1)
+    sure = ranks == np.repeat(nearby, reach)[: len(ranks)]
+    places = np.flatnonzero(sure)
+    runs = run_offsets(places - np.arange(len(places)))
+    starts = places[runs[:-1]]
+    sure[places] = np.repeat((starts == 0) | (ranks[starts - 1] != ranks[starts]), np.diff(runs))
+    return sure
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of neighbouring pairs, as in ``aaaa``, every other one from the left."""
     order = np.arange(len(places))
