@@ -22,13 +22,16 @@ FURNITURE = frozenset("aside audio button canvas dialog footer header label menu
 ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDS["tr"] = {"td", "th", "tr"}
 
-# Words in a class, id or role that mark menus, adverts, notices, reader comments and the like.
-CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright dialog disqus foot footer gdpr login masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related replies reply search share sharing side"
+# Words in a class, id or role that mark reader comments, and those that mark menus, adverts, notices and the like.
+READER_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
+CLUTTER_WORDS = READER_WORDS | frozenset(
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs complementary consent"
+    " contentinfo cookie cookies copyright dialog foot footer gdpr login masthead menu modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo related search share sharing side"
     " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# In these elements, classes such as "comment" only colour source code.
+LISTINGS = frozenset(["code", "pre"])
 
 MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
@@ -36,6 +39,8 @@ MARKUP = re.compile(
     re.VERBOSE | re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Classes that differ between pages of one template: states and topics.
 VARYING_CLASSES = ("has-", "is-", "no-", "with-", "tag-", "category-", "author-")
 # Words that mark a header as the article's own, which holds its title.
@@ -45,6 +50,8 @@ ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
 PARENT_SHARE = 0.6
 # A page may be wrapped whole in something that looks like clutter, so what lies in there is only marked down.
 CLUTTER_DISCOUNT = 0.05
+# Readers often write many times more than the author did.
+READER_DISCOUNT = 0.001
 MENU_LINK_SHARE = 0.8
 
 
@@ -67,6 +74,7 @@ class Element:
     links: int = 0
     score: float = 0.0
     titled: bool = False
+    listing: bool = False
 
 
 class Page:
@@ -137,8 +145,8 @@ class Page:
         if tag not in BREAKING and attributes.endswith("/"):
             return
         element = _element(tag, attributes, self._current)
-        # Inline elements matter only as clutter, or to pair up with the right end tag inside clutter.
-        if tag in BREAKING or element.clutter or self._open[tag]:
+        # Other inline elements matter only as clutter, or to pair up with the right end tag inside clutter.
+        if tag in BREAKING or tag in LISTINGS or element.clutter or self._open[tag]:
             self.elements.append(element)
             self._open[tag] += 1
             self._current = element
@@ -197,15 +205,18 @@ def _containers_at(path: str, children: dict[tuple, list[Element]]) -> list[Elem
 
 
 def _element(tag: str, attributes: str, parent: Element) -> Element:
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    step, exact_step, words = _describe(tag, values) if values else (tag, tag, ())
-    style = values.get("style", "").replace(" ", "")
-    hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
+    written = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+    values = {name: value.lower() for name, value in written.items()}
+    listing = tag in LISTINGS or (parent.listing and tag not in CONTAINERS)
+    step, exact_step, words = _describe(tag, written) if written and not listing else (tag, tag, ())
+    invisible = "style" in values and bool(HIDING_STYLE.search(values["style"]))
+    hidden = invisible or "hidden" in values or values.get("aria-hidden") == "true"
     in_article = parent.article or not ARTICLE_WORDS.isdisjoint(words)
     furniture = hidden or (tag in FURNITURE and not (tag == "header" and in_article))
     suspect = tag == "form" or not CLUTTER_WORDS.isdisjoint(words) or ("header" in words and not in_article)
-    trust = parent.trust * (0 if furniture else CLUTTER_DISCOUNT if suspect else 1)
-    element = Element(tag, step, exact_step, parent, furniture or suspect, trust, parent.article)
+    discount = CLUTTER_DISCOUNT if READER_WORDS.isdisjoint(words) else READER_DISCOUNT
+    trust = parent.trust * (0 if furniture else discount if suspect else 1)
+    element = Element(tag, step, exact_step, parent, furniture or suspect, trust, parent.article, listing=listing)
     if not element.clutter and (tag == "article" or values.get("role") == "article"):
         element.article = element
     return element
@@ -218,5 +229,5 @@ def _describe(tag: str, values: dict[str, str]) -> tuple[str, str, list[str]]:
     ids = [f"#{name}" for name in values.get("id", "").split()] if tag in CONTAINERS or tag in ("ol", "ul") else []
     marks = classes or ids
     stable = [mark for mark in marks if not any(map(str.isdigit, mark))]
-    words = re.findall("[a-z]+", " ".join([*classes, *ids, values.get("role", "")]))
-    return "".join([tag, *stable]), "".join([tag, *marks]), words
+    words = WORD.findall(" ".join([*classes, *ids, values.get("role", "")]))
+    return "".join([tag, *stable]).lower(), "".join([tag, *marks]).lower(), [word.lower() for word in words]
