@@ -14,6 +14,8 @@ SENSITIVE_WORDS = {
     **dict.fromkeys(("pass", "auth"), 0.7),
     "key": 0.5,
 }
+# These also count at the end of a longer word, as in PGPASSWORD.
+SENSITIVE_ENDINGS = ("password", "passwd", "secret", "token", "apikey")
 # Names that end in one of these words describe a secret rather than hold it.
 DESCRIBING_WORDS = frozenset(
     "count dir enabled endpoint env expiry field file header hint label length method name path policy prompt"
@@ -27,9 +29,12 @@ TARGET = re.compile(
     rf"""(?:\#define|\bENV|\bARG)[ \t]++({NAME})[ \t]++(?!=)          # C macros and container files
     | (?<![\w-])--({NAME})(?:=|[ ](?!-))                              # command-line options
     | \b(?:key|name)=["']({NAME})["']\s++value=                       # XML settings
+    | \bname["']?:[ \t]*+["']?({NAME})["']?,?\s*+                   # lists of names and values
+      ["']?value["']?:[ \t]*+
+    | \b(?:var|const)[ \t]++({NAME})[ \t]++\w++[ \t]*+=[ \t]*+       # declarations with the type last
     | <({NAME})>(?=[^<\s]++</)                                        # XML elements
     | \(["']({NAME})["'],[ \t]*+(?=["'])                              # define("NAME", ...) and the like
-    | (?<![\w.-])({NAME})["']?\]?[ \t]*+                              # code, JSON, YAML, INI and shells
+    | (?<![\w.-])({NAME})(?:\[\d*+\]|["']?\]?)[ \t]*+                # code, JSON, YAML, INI and shells
       (?::[ \t]*+&?\w++[ \t]++=|:=|=>|<-|=|:(?![:/]))(?!=)[ \t]*+""",
     re.VERBOSE | re.ASCII,
 )
@@ -43,6 +48,11 @@ TERM = re.compile(
 VARIABLE = re.compile(rf"\$?({NAME})(?=[\s+,;)}}\]]|\Z)", re.ASCII)
 INTERPOLATION = re.compile(rf"[$#]?\{{({NAME})\}}|\$([A-Za-z_]\w*+)|%\(({NAME})\)s", re.ASCII)
 CONCATENATION = re.compile(r"[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.\.?[ \t]++|(?<=[\"'])[ \t]++(?=[\"'])")
+BRACKET = re.compile(r"\(\s*+")
+# Between brackets an expression may go on over several lines.
+BRACKETED_CONCATENATION = re.compile(r"\s*+\+\s*+|(?<=[\"'])\s++(?=[bfru]{0,2}[\"'])")
+# A YAML block: the lines below "|" or ">" that are indented at least as far as the first of them.
+BLOCK = re.compile(r"[|>][+-]?[ \t]*+\r?\n( ++)([^\r\n]++(?:\r?\n\1[^\r\n]++)*+)")
 
 
 @dataclass
@@ -90,7 +100,8 @@ def sensitivity(name: str) -> float:
     words = [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
     if not words or words[-1] in DESCRIBING_WORDS:
         return 0.0
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:]))])
+    endings = [ending for ending in SENSITIVE_ENDINGS if words[-1].endswith(ending)]
+    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:])), *endings])
 
 
 def plausibility(literal: str, quoted: bool) -> float:
@@ -106,6 +117,12 @@ def plausibility(literal: str, quoted: bool) -> float:
 
 def _read_value(text: str, position: int, assignment: Assignment, latest: dict[str, int]) -> int:
     """Add the concatenated terms at a position to an assignment, and return where they end."""
+    if block := BLOCK.match(text, position):
+        assignment.literals.append((*block.span(2), True))
+        return block.end()
+    joining = CONCATENATION
+    if bracket := BRACKET.match(text, position):
+        joining, position = BRACKETED_CONCATENATION, bracket.end()
     while True:
         if (variable := VARIABLE.match(text, position)) and variable[1] in latest:
             assignment.sources.append(latest[variable[1]])
@@ -115,7 +132,7 @@ def _read_value(text: str, position: int, assignment: Assignment, latest: dict[s
             position = term.end()
         else:
             return position
-        if not (operator := CONCATENATION.match(text, position)):
+        if not (operator := joining.match(text, position)):
             return position
         position = operator.end()
 
