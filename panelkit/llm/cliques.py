@@ -1,0 +1,72 @@
+"""Proving that the near copies in a large group are all linked, without comparing them pair by pair.
+
+Take any set of ``c`` tokens as a centre. Two sets that lack ``m`` and ``n`` of its tokens and have ``e`` and ``f``
+others are at least ``(c - m - n) / (c + e + f)`` similar. So all sets for which ``(c - 2m) / (c + 2e)`` reaches the
+threshold form a clique, and each of them is tested on its own. The choice of centre decides only how many sets pass:
+those that fail are left to the pairwise search, and the join's result is the same.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from panelkit.llm.chosen_path import shingle_sets
+from panelkit.llm.text import slices, whole_text
+from panelkit.operators.joins import look_up
+from panelkit.storage.scratch import materialize
+
+# A family's centre has the tokens that most of this many of its sets have.
+VOTERS = 9
+
+
+def families(members: DataFrame) -> DataFrame:
+    """The ``family`` of each ``id`` in buckets given by ``path`` and ``size``.
+
+    It is the largest bucket that overlaps one of the set's own, which unites the buckets that different runs made
+    of the same group.
+    """
+    # As one number rather than a record, the maximum needs no sort. Buckets that clash merely share a centre.
+    homes = members.groupBy("id").agg(F.expr("max(shiftleft(size, 24) + shiftrightunsigned(path, 40)) AS home"))
+    largest = materialize(members.join(homes, "id").groupBy("path").agg(F.max("home").alias("home")))
+    return members.join(largest, "path").groupBy("id").agg(F.max("home").alias("family"))
+
+
+def near_centre(sets: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Of stored rows with ``id``, ``family`` and ``text``, those that form their family's clique."""
+
+    @F.arrow_udf("double")
+    def least_similarity(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, centres in batches:
+            remaining = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
+            for part in slices(texts):
+                shingles, offsets = shingle_sets(part, shingle_words)
+                yield pa.array(map(similarity_bound, np.split(shingles, offsets[1:-1]), remaining), pa.float64())
+
+    centred = look_up(sets, materialize(_centres(sets, shingle_words)), ["family"], ["id"])
+    return centred.where(least_similarity.asNondeterministic()(whole_text(), "centre") >= threshold).drop("centre")
+
+
+def similarity_bound(tokens: np.ndarray, centre: np.ndarray) -> float:
+    """A number for one set such that any two sets are at least as similar as the lesser of theirs."""
+    shared = len(np.intersect1d(tokens, centre, assume_unique=True))
+    missing, extra = len(centre) - shared, len(tokens) - shared
+    return (len(centre) - 2 * missing) / (len(centre) + 2 * extra)
+
+
+def _centres(sets: DataFrame, shingle_words: int) -> DataFrame:
+    def majority(texts: pa.ListScalar) -> bytes:
+        tokens, votes = np.unique(shingle_sets(texts.values, shingle_words)[0], return_counts=True)
+        return tokens[2 * votes > len(texts)].tobytes()
+
+    @F.arrow_udf("binary")
+    def elect(text_lists: pa.Array) -> pa.Array:
+        return pa.array(map(majority, text_lists), pa.binary())
+
+    # Spark applies a limit on the rank before the shuffle too, so no task receives a whole family.
+    ranked = sets.select("id", F.row_number().over(Window.partitionBy("family").orderBy("id")).alias("rank"))
+    voters = sets.join(materialize(ranked.where(F.col("rank") <= VOTERS)), "id", "left_semi")
+    ballots = voters.groupBy("family").agg(F.collect_list(whole_text()).alias("texts"))
+    return ballots.select("family", elect("texts").alias("centre"))

@@ -3,8 +3,9 @@
 1. Documents with the same set become one representative, so copies cost nothing further.
 2. Spark splits the sets into buckets on sampled tokens, again and again, in enough independent runs for the target
    recall. A bucket stops when it is small, or when its sets are so alike that splitting would not part them.
-3. Within each final bucket all 128-bit sketches are compared. Large buckets are cut into tiles for that.
-4. Likely pairs are checked on their whole sets. Each set belongs to one block and each pair of blocks to one tile, so
+3. In large buckets, the sets close to a common centre are proven to be a clique. Its links are counted, not searched.
+4. Within each final bucket the 128-bit sketches of all other pairs are compared, in tiles if the bucket is large.
+5. Likely pairs are checked on their whole sets. Each set belongs to one block and each pair of blocks to one tile, so
    a link counts once however many runs found it. Tiles report link counts and spanning trees rather than pairs.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import chosen_path
 from panelkit.llm.arrays import from_lists, mix, offsets_of, owners, run_offsets, to_lists, to_structs
+from panelkit.llm.cliques import families, near_centre
 from panelkit.llm.components import component_roots
 from panelkit.llm.frames import maybe_among, require, spare_name, with_fields
 from panelkit.llm.text import from_bytes, text_function, to_bytes
@@ -31,6 +33,7 @@ LEVELS_PER_ROUND = 3
 DENSE_SHARE = 0.8
 # About the most sets, and the most shingles, on one side of a tile.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
+CLIQUE_COLUMNS = ("id", "row_key", "copies", "clique", "root", "links", "blocks")
 
 
 @dataclass(frozen=True)
@@ -56,8 +59,8 @@ class Links:
 
     ``documents`` has a row per input row: ``doc_id``; ``representative``, the least id with the same set; ``class_id``,
     the least id that links lead to; and ``n_links``, the number of other rows that it is linked to, copies included.
-    ``pairs`` has ``doc_a``, ``doc_b`` and ``jaccard`` for every link between two representatives. ``survivors`` has
-    the ``row_key`` of the first row of each class.
+    ``pairs`` has ``doc_a``, ``doc_b`` and ``jaccard`` for every link between two representatives, so it alone grows
+    with the square of a clique. ``survivors`` has the ``row_key`` of the first row of each class.
     """
 
     documents: DataFrame
@@ -85,16 +88,20 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Li
         )
     )
 
-    seats = materialize(_seats(_final_buckets(sets, runs, similarity), sets, bits))
-    tiles = _tiles(seats, sets, texts, similarity.shingle_words)
+    members = _final_buckets(sets, runs, similarity)
+    cliques = _cliques(members, sets, texts, similarity)
+    tiles = _tiles(_located(materialize(_seats(members, sets, cliques, bits)), sets), texts, similarity.shingle_words)
     trees = materialize(tiles.mapInArrow(partial(_trees, similarity.threshold), "id BIGINT, root BIGINT, links BIGINT"))
-    pairs = tiles.mapInArrow(partial(_pairs, similarity.threshold), "a BIGINT, b BIGINT, jaccard DOUBLE")
+    searched, proven = (
+        part.mapInArrow(partial(_pairs, similarity.threshold), "a BIGINT, b BIGINT, jaccard DOUBLE")
+        for part in (tiles, _tiles(_clique_seats(cliques), texts, similarity.shingle_words))
+    )
 
-    classes = materialize(_classes(sets, trees))
+    classes = materialize(_classes(sets, trees.union(cliques.select(*trees.columns))))
     documents = look_up(rows.select("id", "doc_id", "row_key"), classes, ["id"], ["row_key"])
     return Links(
         documents.selectExpr("doc_id", "leader.doc_id AS class_id", "n_links", "first.doc_id AS representative"),
-        _named_pairs(pairs, sets),
+        _named_pairs(searched.union(proven), sets),
         classes.where("first = leader").select("first.row_key"),
     )
 
@@ -162,23 +169,77 @@ def _loose_paths(members: DataFrame, sets: DataFrame, threshold: float) -> DataF
     return means.where(F.col("similarity") < DENSE_SHARE * threshold).select("path")
 
 
-def _seats(members: DataFrame, sets: DataFrame, max_bits: int) -> DataFrame:
-    """Each set that has a likely partner, with its own ``block`` and the blocks of its ``partners``.
+def _located(chosen: DataFrame, sets: DataFrame) -> DataFrame:
+    """Store some sets with their sizes and the ``row_key`` at which their text is found."""
+    return materialize(chosen.join(sets.select("id", "first.row_key", "copies", "shingles"), "id"))
+
+
+def _with_texts(located: DataFrame, texts: DataFrame) -> DataFrame:
+    return maybe_among(texts, located, "row_key").dropDuplicates(["row_key"]).join(located, "row_key")
+
+
+def _cliques(members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set of a ``clique`` with its ``links`` in there, and the clique's ``root`` set and number of ``blocks``."""
+    crowded = members.where(F.col("size") > BLOCK_SETS)
+    if crowded.isEmpty():
+        return sets.select(*(F.col("id").alias(name) for name in CLIQUE_COLUMNS)).limit(0)
+    candidates = materialize(_with_texts(_located(families(crowded), sets), texts))
+    close = near_centre(candidates, similarity.threshold, similarity.shingle_words)
+    proven = materialize(close.selectExpr("id", "row_key", "copies", "shingles", "family AS clique"))
+    totals = proven.groupBy("clique").agg(
+        F.min("id").alias("root"),
+        F.sum("copies").alias("rows"),
+        F.expr(f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(shingles) / {BLOCK_SHINGLES})) AS blocks"),
+    )
+    counted = look_up(proven, totals, ["clique"], ["id"]).withColumn("links", F.expr("rows - copies"))
+    return materialize(counted.where("links > 0").select(*CLIQUE_COLUMNS))
+
+
+def _clique_seats(cliques: DataFrame) -> DataFrame:
+    """Seats at which every two sets of a clique meet, for callers who want each pair's similarity."""
+    partners = "transform(sequence(0, blocks - 1), number -> xxhash64(clique, number)) AS partners"
+    return cliques.selectExpr("id", "row_key", "copies", "xxhash64(clique, pmod(id, blocks)) AS block", partners)
+
+
+def _open_buckets(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Each set's ``buckets`` that are not all one clique.
+
+    A bucket comes with its largest clique, the ``core``, and the numbers of its sets ``inside`` and ``outside`` that.
+    """
+    shares = members.join(cliques, "id").groupBy("path", "clique").agg(F.count("*").alias("inside"))
+    cores = shares.groupBy("path").agg(F.expr("max((inside, clique AS core)) AS largest")).select("path", "largest.*")
+    return (
+        members.join(materialize(cores), "path", "left")
+        .fillna({"inside": 0})
+        .where("inside < size")
+        .groupBy("id")
+        .agg(F.expr("collect_list((size, path, core, inside, size - inside AS outside)) AS buckets"))
+    )
+
+
+def _seats(members: DataFrame, sets: DataFrame, cliques: DataFrame, max_bits: int) -> DataFrame:
+    """Each set that has a likely partner outside its clique, with its own ``block`` and those of its ``partners``.
 
     Blocks are cut from each set's largest bucket, so that sets which resemble each other mostly sit together.
+    A clique has blocks of its own, and a bucket's core has parts of its own, which never meet each other.
     """
     weight = f"greatest(1 / {BLOCK_SETS}, pow(2, ceil(log2(shingles))) / {BLOCK_SHINGLES})"
     blocked = (
-        members.groupBy("id")
-        .agg(F.expr("collect_list((size, path)) AS buckets"))
+        _open_buckets(members, cliques)
         .join(sets.select("id", "shingles", "low", "high"), "id")
-        .withColumn("blocks", F.expr(f"ceil(array_max(buckets).size * {weight})"))
-        .withColumn("block", F.expr("xxhash64(array_max(buckets).path, blocks, pmod(id, blocks))"))
-        .selectExpr("id", "block", "low", "high", "inline(buckets)")
-        .withColumn("parts", F.expr(f"ceil(size / {BLOCK_SETS})"))
+        .join(cliques.select("id", "clique"), "id", "left")
+        .withColumn("home", F.array_max("buckets"))
+        .withColumn("blocks", F.expr(f"ceil(IF(clique = home.core, home.inside, home.outside) * {weight})"))
+        .withColumn("block", F.expr("xxhash64(home.path, blocks, pmod(id, blocks), clique)"))
+        .selectExpr("id", "block", "low", "high", "coalesce(clique, 0) AS clique", "inline(buckets)")
+        .selectExpr("*", f"ceil(outside / {BLOCK_SETS}) AS parts", f"ceil(inside / {BLOCK_SETS}) AS core_parts")
+    )
+    paired = blocked.selectExpr(
+        "*",
+        "IF(clique = core, parts + pmod(block, core_parts), pmod(block, parts)) AS own",
+        "explode(sequence(0, parts + IF(clique = core, 0, core_parts) - 1)) AS other",
     )
-    paired = blocked.selectExpr("*", "pmod(block, parts) AS own", "explode(sequence(0, parts - 1)) AS other")
-    found = _tiled(paired, ["path"], ["block", "id", "low", "high"]).mapInArrow(
+    found = _tiled(paired, ["path"], ["block", "id", "low", "high", "clique"]).mapInArrow(
         partial(_likely_partners, max_bits), "id BIGINT, block BIGINT, partners ARRAY<BIGINT>"
     )
     return found.groupBy("id", "block").agg(F.expr("array_distinct(flatten(collect_set(partners))) AS partners"))
@@ -197,11 +258,13 @@ def _tiled(paired: DataFrame, scope: list[str], columns: list[str]) -> DataFrame
 def _likely_partners(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, offsets in chosen_path.whole_groups(batches, "tile"):
         sides, blocks, lows, highs = (batch[name].to_numpy() for name in ("side", "block", "low", "high"))
-        rows, partners = [], []
+        cliques, rows, partners = batch["clique"].to_numpy(), [], []
         for tile in map(slice, offsets, offsets[1:]):
             low, high = lows[tile].view(np.uint64), highs[tile].view(np.uint64)
             close = np.bitwise_count(low[:, None] ^ low) + np.bitwise_count(high[:, None] ^ high) <= max_bits
             close &= chosen_path.pairs_to_compare(sides[tile])
+            if (clique := cliques[tile]).any():
+                close &= (clique[:, None] != clique) | (clique == 0)
             if close.any():
                 firsts = run_offsets(blocks[tile])[:-1]
                 row, block = np.nonzero(np.logical_or.reduceat(close, firsts, axis=1))
@@ -213,16 +276,14 @@ def _likely_partners(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterat
             yield batch.select(["id", "block"]).take(seated).append_column("partners", lists)
 
 
-def _tiles(seats: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
+def _tiles(seats: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """The whole sets of each pair of blocks. Only the texts of seated sets are shingled again."""
 
     def shingle(part: pa.Array) -> pa.Array:
         shingles, offsets = chosen_path.shingle_sets(part, shingle_words)
         return from_bytes(shingles.view(np.uint8), 8 * offsets)
 
-    wanted = materialize(seats.join(sets.select("id", "first.row_key", "copies"), "id"))
-    fetched = maybe_among(texts, wanted, "row_key").dropDuplicates(["row_key"]).join(wanted, "row_key")
-    shingled = fetched.withColumn("shingles", text_function(shingle, "binary"))
+    shingled = _with_texts(seats, texts).withColumn("shingles", text_function(shingle, "binary"))
     paired = shingled.selectExpr("id", "copies", "shingles", "block AS own", "explode(partners) AS other")
     return _tiled(paired, [], ["id", "copies", "shingles"])
 

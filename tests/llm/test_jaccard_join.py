@@ -8,6 +8,7 @@ import pytest
 
 from panelkit.llm import chosen_path, jaccard_join, queries
 from panelkit.llm.arrays import mix
+from panelkit.llm.cliques import similarity_bound
 from panelkit.llm.components import component_roots
 from panelkit.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents
 from tests.llm.corpus import BLANK_TEXTS, ODD_TEXTS, documents, given, in_order, prose
@@ -48,6 +49,44 @@ def test_links_match_all_pairs_in_dense_groups_chains_and_around_a_common_passag
     assert 0.8 in expected.values()
 
 
+def edited(words, edits, seed):
+    places = random.Random(seed).sample(range(len(words)), edits)
+    return " ".join(f"x{seed}" if place in places else word for place, word in enumerate(words))
+
+
+def test_a_group_of_close_copies_is_linked_without_comparing_any_pair(spark, monkeypatch):
+    def refuse(_, batches):
+        assert not list(batches)
+        yield from ()
+
+    monkeypatch.setattr(jaccard_join, "_likely_partners", refuse)
+    base = prose(0, 200).split()
+    links = link_documents(documents(spark, [edited(base, 1, seed) for seed in range(3_000)]))
+    assert [row[1:3] for row in in_order(links.documents)] == [(0, 2_999)] * 3_000
+
+
+def test_cliques_keep_their_links_to_looser_copies_exact_copies_and_each_other(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 16)
+    base, other = prose(0, 150).split(), prose(1, 150).split()
+    texts = [
+        edited(words, edits, 1_000 * family + seed)
+        for family, words in enumerate([base, [*base[:-7], *other[:7]], other])
+        for seed, edits in enumerate([1] * 40 + [2, 3, 4] * 4)
+    ]
+    texts += texts[::7]
+    expected = classes_and_degrees(len(texts), all_links(texts))
+    links = link_documents(documents(spark, texts), Similarity(small_bucket=8, recall=0.99999))
+    assert [row[1:3] for row in in_order(links.documents)] == expected
+
+
+def test_two_sets_are_as_similar_as_their_bounds_say_whatever_the_centre():
+    dice = np.random.default_rng(4)
+    for change in np.linspace(0, 0.5, 500):
+        centre, one, two = (np.flatnonzero((np.arange(60) < 40) ^ (dice.random(60) < change)) for _ in range(3))
+        similarity = len(np.intersect1d(one, two)) / len(np.union1d(one, two))
+        assert similarity >= min(similarity_bound(one, centre), similarity_bound(two, centre))
+
+
 def test_the_planned_runs_reach_their_recall_for_pairs_at_the_threshold():
     pairs, depth = 1500, 6
     tokens = np.random.default_rng(5).integers(0, 2**63, (pairs, 100), np.uint64)
