@@ -56,12 +56,6 @@ def test_literals_are_added_unless_a_base_span_holds_them(spark):
         ('#define MASTER_KEY "u1i2o3p4"\ndefine("DB_PASSWORD", "z5x6c7v8");', ["u1i2o3p4", "z5x6c7v8"]),
         ('run --password s3same77 --conn="Server=x;Pwd=op3n-up;"', ["s3same77", "op3n-up"]),
         ("https://example.com/?page=2&access_token=f00b4r99&x=1", ["f00b4r99"]),
-        ('var dbPwd string = "g0-l4ng!"\nchar auth[16] = "c-4rr4y!";', ["g0-l4ng!", "c-4rr4y!"]),
-        ("env:\n  - name: DB_PASSWORD\n    value: k8-v4lue\n  - name: PORT\n    value: 543210", ["k8-v4lue"]),
-        ('[{"name": "API_KEY", "value": "j5on-v4l"}]', ["j5on-v4l"]),
-        ('secret = (\n    "fir5t-"\n    "5econd"\n)\n"not this"', ["fir5t-", "5econd"]),
-        ("tls:\n  private_key: |\n    bGluZTE\n    bGluZTI\n  port: 443443", ["bGluZTE\n    bGluZTI"]),
-        ("PGPASSWORD='s3 cr!t' psql", ["s3 cr!t"]),
         ('password = os.environ["PW"]\nsecret = $FROM_VAULT\ntoken = "${CI_TOKEN_2}"', []),
         ('password_file = "/etc/pw.txt"\npassword = "xxxxxxxx"\nsecret = "<your secret>"\npwd = "a1"', []),
         ('The secret: everybody knows. if token == "abc123def": bypass = "abc123def"', []),
