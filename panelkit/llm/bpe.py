@@ -43,7 +43,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, offsets = to_bytes(texts)
-        cuts = _word_cuts(data, offsets, self._special_spans(data, offsets))
+        cuts = self.word_cuts(data, offsets)
         words = from_bytes(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary).take(words.indices)
         return to_lists(encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)], encoded.values)
@@ -60,6 +60,10 @@ class Vocabulary:
         except pa.ArrowInvalid:
             return pa.array([text.decode(errors="replace") for text in spelled.to_pylist()], pa.string())
 
+    def word_cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the words and special tokens of several texts begin, followed by the end of their bytes."""
+        return _word_cuts(data, offsets, self._special_spans(data, offsets))
+
     def _special_spans(self, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
         content = data.tobytes()
         present = sorted((token for token in self.special_ids if token in content), key=len, reverse=True)

@@ -23,6 +23,7 @@ from panelkit.llm import (
     personal_data,
     quality,
     secret_scan,
+    token_counts,
     toxicity,
 )
 from panelkit.llm.arrays import from_lists
@@ -131,6 +132,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's size in bytes and in tokens, and whether it is too long for a context of 1,024 tokens."""
+    counted = token_counts.count_tokens(read_corpus_table(spark, data_dir), default_vocabulary())
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
 def _held_out() -> Column:
     return fold().eqNullSafe(0).alias("held_out")
 
