@@ -76,6 +76,11 @@ def sum_by_key(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
     return keys[runs[:-1]], reduce_segments(np.add, counts[order], runs)
 
 
+def dense_ids(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Number the different values from 0, in the order in which they first appear."""
+    return pa.array(values).dictionary_encode().indices.to_numpy()
+
+
 def to_lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.Array:
     """An Arrow column with one list per segment."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
