@@ -84,9 +84,9 @@ class Folder:
         system, path = self._locate()
         return datetime.fromtimestamp(system.getFileStatus(path).getModificationTime() / 1000, UTC)
 
-    def temporary_child(self, name: str) -> "Folder":
+    def temporary_child(self, name: str) -> "TemporaryFolder":
         """Make a new subfolder that is removed again when the application ends."""
-        child = self / name
+        child = TemporaryFolder(self.spark, (self / name).path)
         system, path = child._locate()
         if system.exists(path):
             raise FileExistsError(child.path)
@@ -106,3 +106,13 @@ class Folder:
 
     def _java(self, class_name: str) -> Any:
         return getattr(self.spark._jvm, class_name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that this application has made for its own intermediate results."""
+
+    def discard(self) -> None:
+        """Remove the folder now instead of when the application ends."""
+        system, path = self._locate()
+        if system.cancelDeleteOnExit(path):
+            system.delete(path, True)

@@ -1,11 +1,16 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import uuid
+from collections.abc import Callable, Sequence
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.errors import PanelError
-from panelkit.storage.folders import Folder
+from panelkit.storage.folders import Folder, TemporaryFolder
+
+# The scratch folders that the running step of ``materialize_steps`` has made.
+_MADE_BY_STEP: ContextVar[list[TemporaryFolder]] = ContextVar("made_by_step")
 
 
 def shared_root(spark: SparkSession) -> Folder:
@@ -22,8 +27,10 @@ def shared_root(spark: SparkSession) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return _new_child(shared_root(spark))
+    """A new, empty, shared folder that lasts as long as the application, or as the step that makes it."""
+    folder = _new_child(shared_root(spark))
+    _MADE_BY_STEP.get([]).append(folder)
+    return folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -35,11 +42,29 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(target.path)
 
 
+def materialize_steps(frame: DataFrame, steps: Sequence[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply steps in turn, each to the stored result of the one before, and keep only the last result.
+
+    Once a step's result is stored, the scratch tables that it made are removed, and so is its predecessor's result.
+    """
+    if not steps:
+        return frame
+    recording = _MADE_BY_STEP.set(made := [])
+    try:
+        result = steps[-1](materialize_steps(frame, steps[:-1]))
+    finally:
+        _MADE_BY_STEP.reset(recording)
+    stored = materialize(result)
+    for folder in made:
+        folder.discard()
+    return stored
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for passes that all read whole rows and so gain nothing from a columnar copy."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
 
 
-def _new_child(root: Folder) -> Folder:
+def _new_child(root: Folder) -> TemporaryFolder:
     return root.temporary_child(f"panelkit-{uuid.uuid4().hex}")

@@ -14,7 +14,7 @@ from panelkit.sources.inputs import read_location, read_present_columns, read_ta
 from panelkit.sources.schemas import DOUBLE, INT, STRING, schema_of
 from panelkit.storage import tables
 from panelkit.storage.csv_files import read_csv
-from panelkit.storage.scratch import materialize, shared_root
+from panelkit.storage.scratch import materialize, materialize_steps, shared_root
 from panelkit.storage.tables import StoredTable, replace_csv
 from panelkit.storage.versions import current_folder, live_versions
 from tests.support import session_settings
@@ -136,6 +136,17 @@ def test_intermediate_results_lie_in_the_shared_folder(spark):
     assert all(root in name for name in materialize(spark.range(3)).inputFiles())
 
 
+def test_steps_release_their_own_intermediate_results_and_nothing_else(spark):
+    def step(frame):
+        return materialize_steps(materialize(frame), [materialize]).selectExpr("id + 1 AS id")
+
+    given = materialize(spark.range(2))
+    before = set(shared_root(spark).names())
+    result = materialize_steps(given, [step, step])
+    assert (contents(given), contents(result)) == ([(0,), (1,)], [(2,), (3,)])
+    assert len(set(shared_root(spark).names()) ^ before) == 1
+
+
 def test_without_the_setting_a_local_session_uses_its_warehouse(spark, work):
     chosen = []
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
