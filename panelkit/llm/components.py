@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelkit.operators.joins import look_up
 from panelkit.storage.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges given as two columns, each ``node`` with the least node of its component, unless that is itself.
 
-    No neighbourhood is gathered: a node's least neighbour is an aggregate, and Spark splits the join back to a
-    crowded node. Every round is written to the shared folder, and long chains need logarithmically many.
+    No neighbourhood is gathered: a node's least neighbour is an aggregate, and the join back to a crowded node
+    is salted. Every round is written to the shared folder, and long chains need logarithmically many.
     """
     ends = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     stars = materialize(ends.where("node != root").distinct())
@@ -23,8 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
 
 def _with_least(edges: DataFrame) -> DataFrame:
-    # Written out, the aggregate is no longer tied to the join's partitions, which Spark may then split.
-    return edges.join(materialize(edges.groupBy("node").agg(F.min("root").alias("least"))), "node")
+    return look_up(edges, edges.groupBy("node").agg(F.min("root").alias("least")), ["node"], ["root"])
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -34,11 +34,30 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def tiled(paired: DataFrame, scope: list[str], columns: list[str]) -> DataFrame:
+    """Bring together the rows of each ``tile``, the unordered pair of a row's ``own`` and ``other`` part.
+
+    Rows get the ``side`` -1, 0 or 1, and within a tile they are sorted by the first of ``columns``.
+    """
+    tile = F.xxhash64(*scope, F.least("own", "other"), F.greatest("own", "other")).alias("tile")
+    side = F.expr("INT(own > other) - INT(own < other) AS side")
+    return paired.select(tile, side, *columns).repartition("tile").sortWithinPartitions("tile", columns[0])
+
+
 def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Thin out ``rows`` ahead of a join: keep all whose 64-bit hash ``key`` is in ``keys``, and a few others.
 
     The keys are broadcast as a bit filter of bounded size. Too many keys only make it let more rows through.
     """
+    return _filter_by_keys(rows, keys, key, "left_semi")
+
+
+def surely_outside(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows that ``maybe_among`` leaves out, which can therefore bypass the join."""
+    return _filter_by_keys(rows, keys, key, "left_anti")
+
+
+def _filter_by_keys(rows: DataFrame, keys: DataFrame, key: str, how: str) -> DataFrame:
     page, words = spare_name(), spare_name()
     page_of = F.expr(f"shiftright({key}, 12) & {FILTER_PAGES - 1}")
     word_of, bit_of = f"INT(shiftright({key}, 6) & 63)", f"INT({key} & 63)"
@@ -50,4 +69,4 @@ def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     )
     dense = let("found", "map_from_entries(entries)", "transform(sequence(0, 63), word -> coalesce(found[word], 0L))")
     is_set = (page_of == F.col(page)) & F.expr(f"getbit({words}[{word_of}], {bit_of}) = 1")
-    return rows.join(F.broadcast(sparse.selectExpr(page, f"{dense} AS {words}")), is_set, "left_semi")
+    return rows.join(F.broadcast(sparse.selectExpr(page, f"{dense} AS {words}")), is_set, how)

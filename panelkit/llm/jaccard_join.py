@@ -3,7 +3,7 @@
 1. Documents with the same set become one representative, so copies cost nothing further.
 2. Spark splits the sets into buckets on sampled tokens, again and again, in enough independent runs for the target
    recall. A bucket stops when it is small, or when its sets are so alike that splitting would not part them.
-3. In large buckets, the sets close to a common centre are proven to be a clique. Its links are counted, not searched.
+3. In large buckets, the sets near a common centre form a family, which is linked from its differences to that centre.
 4. Within each final bucket the 128-bit sketches of all other pairs are compared, in tiles if the bucket is large.
 5. Likely pairs are checked on their whole sets. Each set belongs to one block and each pair of blocks to one tile, so
    a link counts once however many runs found it. Tiles report link counts and spanning trees rather than pairs.
@@ -18,14 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.functions.frames import local_frame
 from panelkit.llm import chosen_path
 from panelkit.llm.arrays import from_lists, mix, offsets_of, owners, run_offsets, to_lists, to_structs
-from panelkit.llm.cliques import families, near_centre
 from panelkit.llm.components import component_roots
-from panelkit.llm.frames import maybe_among, require, spare_name, with_fields
+from panelkit.llm.families import TREES, family_links, find_families, near_centre
+from panelkit.llm.frames import maybe_among, require, spare_name, surely_outside, tiled, with_fields
 from panelkit.llm.text import from_bytes, text_function, to_bytes
 from panelkit.operators.joins import look_up
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, materialize_steps
 
 # Paths depend only on a set's own tokens, so a task descends this many levels before Spark counts the buckets.
 LEVELS_PER_ROUND = 3
@@ -33,7 +34,7 @@ LEVELS_PER_ROUND = 3
 DENSE_SHARE = 0.8
 # About the most sets, and the most shingles, on one side of a tile.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
-CLIQUE_COLUMNS = ("id", "row_key", "copies", "clique", "root", "links", "blocks")
+KIN = "id BIGINT, row_key BIGINT, copies BIGINT, shingles BIGINT, family BIGINT"
 
 
 @dataclass(frozen=True)
@@ -60,12 +61,14 @@ class Links:
     ``documents`` has a row per input row: ``doc_id``; ``representative``, the least id with the same set; ``class_id``,
     the least id that links lead to; and ``n_links``, the number of other rows that it is linked to, copies included.
     ``pairs`` has ``doc_a``, ``doc_b`` and ``jaccard`` for every link between two representatives, so it alone grows
-    with the square of a clique. ``survivors`` has the ``row_key`` of the first row of each class.
+    with the square of a family. ``survivors`` has the ``row_key`` of the first row of each class, and ``contested``
+    that of every row with a link.
     """
 
     documents: DataFrame
     pairs: DataFrame
     survivors: DataFrame
+    contested: DataFrame
 
 
 def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
@@ -88,21 +91,22 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Li
         )
     )
 
-    members = _final_buckets(sets, runs, similarity)
-    cliques = _cliques(members, sets, texts, similarity)
-    tiles = _tiles(_located(materialize(_seats(members, sets, cliques, bits)), sets), texts, similarity.shingle_words)
-    trees = materialize(tiles.mapInArrow(partial(_trees, similarity.threshold), "id BIGINT, root BIGINT, links BIGINT"))
-    searched, proven = (
+    members = materialize_steps(sets, [partial(_final_buckets, runs=runs, similarity=similarity)])
+    kin, trees = _families(members, sets, texts, similarity)
+    tiles = _tiles(_located(materialize(_seats(members, sets, kin, bits)), sets), texts, similarity.shingle_words)
+    trees = materialize(trees.union(tiles.mapInArrow(partial(_trees, similarity.threshold), TREES)))
+    searched, related = (
         part.mapInArrow(partial(_pairs, similarity.threshold), "a BIGINT, b BIGINT, jaccard DOUBLE")
-        for part in (tiles, _tiles(_clique_seats(cliques), texts, similarity.shingle_words))
+        for part in (tiles, _tiles(_family_seats(kin), texts, similarity.shingle_words))
     )
 
-    classes = materialize(_classes(sets, trees.union(cliques.select(*trees.columns))))
+    classes = materialize_steps(trees, [partial(_classes, sets)])
     documents = look_up(rows.select("id", "doc_id", "row_key"), classes, ["id"], ["row_key"])
     return Links(
         documents.selectExpr("doc_id", "leader.doc_id AS class_id", "n_links", "first.doc_id AS representative"),
-        _named_pairs(searched.union(proven), sets),
+        _named_pairs(searched.union(related), sets),
         classes.where("first = leader").select("first.row_key"),
+        documents.where("n_links > 0").select("row_key"),
     )
 
 
@@ -110,11 +114,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each class, with all its columns: the one with the least ``doc_id``.
 
     Among rows with equal ids, a hash of their columns decides. Classes are those of ``link_documents``.
+    Rows without a link mostly pass through without being shuffled.
     """
-    key, place = spare_name(), spare_name()
+    key, place, links = spare_name(), spare_name(), link_documents(docs, similarity)
+    keyed, contested = docs.withColumn(key, _row_key()), materialize(links.contested.toDF(key))
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct("*").dropFields("text"))))
-    distinct = docs.withColumn(key, _row_key()).withColumn(place, F.row_number().over(repeats)).where(f"{place} = 1")
-    return distinct.join(link_documents(docs, similarity).survivors.toDF(key), key, "left_semi").drop(key, place)
+    distinct = maybe_among(keyed, contested, key).withColumn(place, F.row_number().over(repeats)).where(f"{place} = 1")
+    winners = distinct.join(links.survivors.toDF(key), key, "left_semi").drop(place)
+    return surely_outside(keyed, contested, key).unionByName(winners).drop(key)
 
 
 def _row_key() -> Column:
@@ -178,36 +185,34 @@ def _with_texts(located: DataFrame, texts: DataFrame) -> DataFrame:
     return maybe_among(texts, located, "row_key").dropDuplicates(["row_key"]).join(located, "row_key")
 
 
-def _cliques(members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set of a ``clique`` with its ``links`` in there, and the clique's ``root`` set and number of ``blocks``."""
+def _families(members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
+    """The sets that belong to a ``family``, and the links within the families."""
     crowded = members.where(F.col("size") > BLOCK_SETS)
     if crowded.isEmpty():
-        return sets.select(*(F.col("id").alias(name) for name in CLIQUE_COLUMNS)).limit(0)
-    candidates = materialize(_with_texts(_located(families(crowded), sets), texts))
-    close = near_centre(candidates, similarity.threshold, similarity.shingle_words)
-    proven = materialize(close.selectExpr("id", "row_key", "copies", "shingles", "family AS clique"))
-    totals = proven.groupBy("clique").agg(
-        F.min("id").alias("root"),
-        F.sum("copies").alias("rows"),
-        F.expr(f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(shingles) / {BLOCK_SHINGLES})) AS blocks"),
-    )
-    counted = look_up(proven, totals, ["clique"], ["id"]).withColumn("links", F.expr("rows - copies"))
-    return materialize(counted.where("links > 0").select(*CLIQUE_COLUMNS))
+        return local_frame(sets.sparkSession, [], KIN), local_frame(sets.sparkSession, [], TREES)
+    steps = [
+        lambda buckets: _with_texts(_located(find_families(buckets), sets), texts),
+        partial(near_centre, threshold=similarity.threshold, shingle_words=similarity.shingle_words),
+    ]
+    kin = materialize_steps(crowded, steps)
+    return kin, family_links(kin, similarity.threshold)
 
 
-def _clique_seats(cliques: DataFrame) -> DataFrame:
-    """Seats at which every two sets of a clique meet, for callers who want each pair's similarity."""
-    partners = "transform(sequence(0, blocks - 1), number -> xxhash64(clique, number)) AS partners"
-    return cliques.selectExpr("id", "row_key", "copies", "xxhash64(clique, pmod(id, blocks)) AS block", partners)
+def _family_seats(kin: DataFrame) -> DataFrame:
+    """Seats at which every two sets of a family meet, for callers who want each pair's similarity."""
+    blocks = F.expr(f"ceil(greatest(count(*) / {BLOCK_SETS}, sum(shingles) / {BLOCK_SHINGLES})) AS blocks")
+    partners = "transform(sequence(0, blocks - 1), number -> xxhash64(family, number)) AS partners"
+    sized = kin.join(kin.groupBy("family").agg(blocks), "family")
+    return sized.selectExpr("id", "row_key", "copies", "xxhash64(family, pmod(id, blocks)) AS block", partners)
 
 
-def _open_buckets(members: DataFrame, cliques: DataFrame) -> DataFrame:
-    """Each set's ``buckets`` that are not all one clique.
+def _open_buckets(members: DataFrame, kin: DataFrame) -> DataFrame:
+    """Each set's ``buckets`` that are not all one family.
 
-    A bucket comes with its largest clique, the ``core``, and the numbers of its sets ``inside`` and ``outside`` that.
+    A bucket comes with its largest family, the ``core``, and the numbers of its sets ``inside`` and ``outside`` that.
     """
-    shares = members.join(cliques, "id").groupBy("path", "clique").agg(F.count("*").alias("inside"))
-    cores = shares.groupBy("path").agg(F.expr("max((inside, clique AS core)) AS largest")).select("path", "largest.*")
+    shares = members.join(kin, "id").groupBy("path", "family").agg(F.count("*").alias("inside"))
+    cores = shares.groupBy("path").agg(F.expr("max((inside, family AS core)) AS largest")).select("path", "largest.*")
     return (
         members.join(materialize(cores), "path", "left")
         .fillna({"inside": 0})
@@ -217,54 +222,44 @@ def _open_buckets(members: DataFrame, cliques: DataFrame) -> DataFrame:
     )
 
 
-def _seats(members: DataFrame, sets: DataFrame, cliques: DataFrame, max_bits: int) -> DataFrame:
-    """Each set that has a likely partner outside its clique, with its own ``block`` and those of its ``partners``.
+def _seats(members: DataFrame, sets: DataFrame, kin: DataFrame, max_bits: int) -> DataFrame:
+    """Each set that has a likely partner outside its family, with its own ``block`` and those of its ``partners``.
 
     Blocks are cut from each set's largest bucket, so that sets which resemble each other mostly sit together.
-    A clique has blocks of its own, and a bucket's core has parts of its own, which never meet each other.
+    A family has blocks of its own, and a bucket's core has parts of its own, which never meet each other.
     """
     weight = f"greatest(1 / {BLOCK_SETS}, pow(2, ceil(log2(shingles))) / {BLOCK_SHINGLES})"
     blocked = (
-        _open_buckets(members, cliques)
+        _open_buckets(members, kin)
         .join(sets.select("id", "shingles", "low", "high"), "id")
-        .join(cliques.select("id", "clique"), "id", "left")
+        .join(kin.select("id", "family"), "id", "left")
         .withColumn("home", F.array_max("buckets"))
-        .withColumn("blocks", F.expr(f"ceil(IF(clique = home.core, home.inside, home.outside) * {weight})"))
-        .withColumn("block", F.expr("xxhash64(home.path, blocks, pmod(id, blocks), clique)"))
-        .selectExpr("id", "block", "low", "high", "coalesce(clique, 0) AS clique", "inline(buckets)")
+        .withColumn("blocks", F.expr(f"ceil(IF(family = home.core, home.inside, home.outside) * {weight})"))
+        .withColumn("block", F.expr("xxhash64(home.path, blocks, pmod(id, blocks), family)"))
+        .selectExpr("id", "block", "low", "high", "coalesce(family, 0) AS family", "inline(buckets)")
         .selectExpr("*", f"ceil(outside / {BLOCK_SETS}) AS parts", f"ceil(inside / {BLOCK_SETS}) AS core_parts")
     )
     paired = blocked.selectExpr(
         "*",
-        "IF(clique = core, parts + pmod(block, core_parts), pmod(block, parts)) AS own",
-        "explode(sequence(0, parts + IF(clique = core, 0, core_parts) - 1)) AS other",
+        "IF(family = core, parts + pmod(block, core_parts), pmod(block, parts)) AS own",
+        "explode(sequence(0, parts + IF(family = core, 0, core_parts) - 1)) AS other",
     )
-    found = _tiled(paired, ["path"], ["block", "id", "low", "high", "clique"]).mapInArrow(
+    found = tiled(paired, ["path"], ["block", "id", "low", "high", "family"]).mapInArrow(
         partial(_likely_partners, max_bits), "id BIGINT, block BIGINT, partners ARRAY<BIGINT>"
     )
     return found.groupBy("id", "block").agg(F.expr("array_distinct(flatten(collect_set(partners))) AS partners"))
 
 
-def _tiled(paired: DataFrame, scope: list[str], columns: list[str]) -> DataFrame:
-    """Bring together the rows of each ``tile``, the unordered pair of a row's ``own`` and ``other`` part.
-
-    Rows get the ``side`` -1, 0 or 1, and within a tile they are sorted by the first of ``columns``.
-    """
-    tile = F.xxhash64(*scope, F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    side = F.expr("INT(own > other) - INT(own < other) AS side")
-    return paired.select(tile, side, *columns).repartition("tile").sortWithinPartitions("tile", columns[0])
-
-
 def _likely_partners(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, offsets in chosen_path.whole_groups(batches, "tile"):
         sides, blocks, lows, highs = (batch[name].to_numpy() for name in ("side", "block", "low", "high"))
-        cliques, rows, partners = batch["clique"].to_numpy(), [], []
+        families, rows, partners = batch["family"].to_numpy(), [], []
         for tile in map(slice, offsets, offsets[1:]):
             low, high = lows[tile].view(np.uint64), highs[tile].view(np.uint64)
             close = np.bitwise_count(low[:, None] ^ low) + np.bitwise_count(high[:, None] ^ high) <= max_bits
             close &= chosen_path.pairs_to_compare(sides[tile])
-            if (clique := cliques[tile]).any():
-                close &= (clique[:, None] != clique) | (clique == 0)
+            if (family := families[tile]).any():
+                close &= (family[:, None] != family) | (family == 0)
             if close.any():
                 firsts = run_offsets(blocks[tile])[:-1]
                 row, block = np.nonzero(np.logical_or.reduceat(close, firsts, axis=1))
@@ -285,7 +280,7 @@ def _tiles(seats: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
 
     shingled = _with_texts(seats, texts).withColumn("shingles", text_function(shingle, "binary"))
     paired = shingled.selectExpr("id", "copies", "shingles", "block AS own", "explode(partners) AS other")
-    return _tiled(paired, [], ["id", "copies", "shingles"])
+    return tiled(paired, [], ["id", "copies", "shingles"])
 
 
 def _similarities(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:

@@ -5,12 +5,13 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from panelkit.llm import chosen_path, jaccard_join, queries
+from panelkit.llm import chosen_path, families, jaccard_join, queries
 from panelkit.llm.arrays import mix
-from panelkit.llm.cliques import similarity_bound
 from panelkit.llm.components import component_roots
 from panelkit.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents
+from panelkit.storage.scratch import materialize
 from tests.llm.corpus import BLANK_TEXTS, ODD_TEXTS, documents, given, in_order, prose
 from tests.support import session_settings
 
@@ -79,7 +80,32 @@ def test_cliques_keep_their_links_to_looser_copies_exact_copies_and_each_other(s
     assert [row[1:3] for row in in_order(links.documents)] == expected
 
 
+def test_a_large_group_of_loose_copies_matches_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
+    monkeypatch.setattr(families, "MIN_TILE_SETS", 100)
+    base = prose(0, 200).split()
+    second = [*base[:90], *prose(1, 12).split(), *base[100:]]
+    texts = [edited(second if seed % 5 == 0 else base, [1, 2, 3, 3, 3, 4, 6][seed % 7], seed) for seed in range(900)]
+    texts += texts[::50]
+    expected = classes_and_degrees(len(texts), all_links(texts))
+    assert [row[1:3] for row in in_order(link_documents(documents(spark, texts)).documents)] == expected
+    assert len({leader for leader, _ in expected}) > 50 and len({links for _, links in expected}) > 50
+
+
+def test_pages_that_share_only_a_template_are_never_compared(spark):
+    texts = [f"{prose(0, 200)} {prose(seed, 40)}" for seed in range(1, 600)] + [prose(0, 200)]
+    sizes = [len(text.split()) - 4 for text in texts]
+    sets = documents(spark, texts, shingles=sizes).selectExpr("doc_id AS id", "0L AS family", "1L AS copies", "*")
+    kin = materialize(families.near_centre(sets, 0.8, 5))
+    tiles = families._difference_tiles(kin, 0.8).groupBy("tile").agg(F.expr("count_if(side < 1) * count_if(side > -1)"))
+    assert sum(pairs for _, pairs in tiles.collect()) == 599
+    assert families.family_links(kin, 0.8).agg(F.sum("links")).first()[0] == 2 * 599
+
+
 def test_two_sets_are_as_similar_as_their_bounds_say_whatever_the_centre():
+    def similarity_bound(own, centre):
+        return families.similarity_bound(len(centre), len(np.setdiff1d(centre, own)), len(np.setdiff1d(own, centre)))
+
     dice = np.random.default_rng(4)
     for change in np.linspace(0, 0.5, 500):
         centre, one, two = (np.flatnonzero((np.arange(60) < 40) ^ (dice.random(60) < change)) for _ in range(3))
