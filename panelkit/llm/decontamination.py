@@ -1,104 +1,138 @@
-"""Finding benchmark items in documents, also after light edits. Documents are searched in place, without a shuffle."""
+"""Finding benchmark items in documents, also after light edits.
+
+The benchmark's index goes to the tasks, so documents are searched in place and without a shuffle. An index too large
+for that is cut into parts. Each part then takes a pass that stores nothing but its matches.
+"""
 
-import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelkit.llm import edit_index
-from panelkit.llm.arrays import run_offsets, to_lists, to_structs
-from panelkit.llm.frames import require
+from panelkit.llm.arrays import mix, ranges, reduce_segments, to_lists, to_structs
+from panelkit.llm.edit_index import PassageIndex
+from panelkit.llm.frames import let, maybe_among, require, spare_name, surely_outside, with_fields
 from panelkit.llm.text import folded_words, text_function, whole_text
+from panelkit.operators.ordering import with_running_totals
 from panelkit.storage.scratch import materialize
 
-# The index of about this much benchmark is broadcast at a time. A larger benchmark takes one pass per such part.
-PART_BYTES = 48 << 20
-INDEX_BYTES_PER_LINE, INDEX_BYTES_PER_BYTE = 8_000, 20
+# The index of this much benchmark, some 60,000 items of 40 words, is broadcast at a time.
+PART_BYTES = 64 << 20
+INDEX_BYTES_PER_ITEM, INDEX_BYTES_PER_WORD = 300, 18
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak.
 
-    Words are lower-cased runs of letters and numbers. An item has leaked into a document if some stretch of it
-    differs from the item by word edits in at most the share ``edit_share`` of the item's words. A line of an item
-    that has ``min_line_words`` words or more counts in the same way, which catches items that were cut apart.
-    Anything longer than ``max_passage_words`` is searched in equal pieces; if the whole matches, so does a piece.
-    Unedited copies are always found, and copies with all edits used up with a chance of at least ``recall``.
+    Words are lower-cased runs of letters and numbers. An item of any length has leaked into a document if some stretch
+    of it differs from the whole item by word edits in at most the share ``edit_share`` of the item's words. Unedited
+    copies are always found, and copies with all edits used up at random with a chance of at least ``recall``.
+
+    An item has leaked in part if the document holds, unedited, one of its lines of ``min_line_words`` words or more.
+    Lines that items with different texts share, such as instructions, tell nothing about any of them and never count.
     """
 
     edit_share: float = 0.2
     min_line_words: int = 8
-    max_passage_words: int = 100
     recall: float = 0.99
     seed: int = 42
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Add ``leaks`` to every row: the benchmark's items in its whole ``text``, ordered by ``item_id``.
+    """Add ``leaks`` and ``partial_leaks`` to every row: the benchmark's items in its whole ``text``, by ``item_id``.
 
-    A leak has the ``item_id``, the ``words`` of the longest part of the item that matched, and its edit ``distance``.
-    Null texts and texts without words match nothing, on either side, and repeated items count once.
-    Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
+    A leak has the ``item_id``, the item's number of ``words``, and its least edit ``distance`` anywhere in the text.
+    A partial leak has the ``item_id`` of an item that is not there whole, and the ``words`` of all its lines that are.
+    Null texts and texts without words match nothing, on either side. Repeated items count once; of items with the same
+    words and different ids, all leak whole, but only the least id in part.
+    Repeated rows each get their result, columns of the same names are replaced, and no rows give none.
     """
     require(0 <= matching.edit_share < 0.5, "edit_share must be at least 0 and below 0.5.")
     require(0 < matching.recall < 1, "recall must lie between 0 and 1.")
-    for number, items in enumerate(_parts(benchmark)):
-        found = _leaks_among(items, matching)
-        if number:
-            # Finishing the previous pass keeps a single index in each worker's memory.
-            docs, found = materialize(docs), F.concat("leaks", found)
-        docs = docs.withColumn("leaks", F.sort_array(found))
-    return docs
-
-
-def _parts(benchmark: DataFrame) -> Iterator[DataFrame]:
-    items = materialize(benchmark.select("item_id", whole_text().alias("text")).distinct())
-    lines = 2 + F.regexp_count("text", F.lit("\n")).cast("long")
-    size = INDEX_BYTES_PER_LINE * lines + INDEX_BYTES_PER_BYTE * F.octet_length("text").cast("long")
-    parts = 1 + (items.agg(F.sum(size)).first()[0] or 0) // PART_BYTES
-    for part in range(parts):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-
-
-def _leaks_among(items: DataFrame, matching: Matching) -> Column:
-    ids, texts = (column.combine_chunks() for column in items.toArrow().columns)
-    passages, sources = _passages(texts, matching)
-    lengths = np.array([len(passage) for passage in passages], np.int32)
-    classes = edit_index.build_index(passages, matching.edit_share, matching.recall, matching.seed)
-
-    def leaks(documents: pa.Array) -> pa.Array:
+    require(matching.min_line_words >= 1, "min_line_words must be at least 1.")
+    parts, found = _parts(materialize(_passages(benchmark, matching))), spare_name()
+    if len(parts) == 1:
+        searched = docs.withColumn(found, _matches(parts[0], matching))
+    else:
+        searched = _search_in_passes(docs, parts, matching, found)
+
+    whole = f"transform(filter({found}, one -> one.whole), one -> (one.item_id, one.words, one.distance))"
+    apart = f"filter({found}, one -> NOT exists({found}, other -> other.whole AND other.item_id <=> one.item_id))"
+    total = "aggregate(lines, 0, (total, line) -> total + IF(line.item_id <=> item, line.words, 0))"
+    summed = f"transform(array_distinct(lines.item_id), item -> (item AS item_id, {total} AS words))"
+    lists = {"leaks": F.sort_array(F.expr(whole)), "partial_leaks": F.sort_array(F.expr(let("lines", apart, summed)))}
+    return searched.withColumns(lists).drop(found)
+
+
+def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The ``item_id``, ``text`` and ``words`` of all that is searched for: ``whole`` items, and their own lines."""
+    wording = text_function(_wording, "words BIGINT, wording BIGINT")
+    texts = with_fields(benchmark.select("item_id", whole_text().alias("text")), wording)
+    items = materialize(texts.where("words > 0").distinct())
+    split = items.selectExpr("item_id", "wording AS item", r"explode(split(text, '\n')) AS text")
+    lines = (
+        with_fields(split, wording)
+        .where(F.col("words") >= matching.min_line_words)
+        .groupBy("wording", "words")
+        .agg(*(F.min(name).alias(name) for name in ("item_id", "text", "item")), F.max("item").alias("other"))
+        .where("item = other AND item != wording")
+    )
+    columns = ["item_id", "text", "words", "wording"]
+    distinct_items = items.dropDuplicates(["item_id", "wording"])
+    return distinct_items.selectExpr(*columns, "true AS whole").union(lines.selectExpr(*columns, "false"))
+
+
+def _wording(texts: pa.Array) -> pa.Array:
+    """Each text's number of words, and a hash of their sequence."""
+    words = folded_words(texts)
+    counts = np.diff(words.offsets)
+    placed = mix(words.hashes() + ranges(0, counts).view(np.uint64))
+    return to_structs(words=counts, wording=reduce_segments(np.add, placed, words.offsets).view(np.int64))
+
+
+def _parts(passages: DataFrame) -> list[DataFrame]:
+    """The passages in parts whose index exceeds ``PART_BYTES`` by at most one passage."""
+    size = f"{INDEX_BYTES_PER_ITEM} * INT(whole) + greatest({INDEX_BYTES_PER_WORD} * words, octet_length(text))"
+    if (passages.selectExpr(f"sum({size})").first()[0] or 0) <= PART_BYTES:
+        return [passages]
+    placed = with_running_totals(passages, ["wording", "item_id", "whole"], {"part": size})
+    numbered = materialize(placed.withColumn("part", F.expr(f"part DIV {PART_BYTES}")))
+    return [numbered.where(F.col("part") == part) for (part,) in numbered.select("part").distinct().collect()]
+
+
+def _matches(passages: DataFrame, matching: Matching) -> Column:
+    """The list of the passages that a row's text holds."""
+    table = passages.selectExpr("(item_id, wording, whole, INT(words) AS words) AS about", "text")
+    about, texts = (column.combine_chunks() for column in table.toArrow().columns)
+    index = _build_index(texts, about.field("whole").to_numpy(zero_copy_only=False), matching)
+
+    def search(documents: pa.Array) -> pa.Array:
         words = folded_words(documents)
-        text, passage, distance = edit_index.search(classes, words.hashes(), words.offsets)
-        order = np.lexsort((distance, -lengths[passage], sources[passage], text))
-        best = order[run_offsets(text[order], sources[passage[order]])[:-1]]
-        item, size = sources[passage[best]], lengths[passage[best]]
-        records = to_structs(item_id=ids.take(item), words=size, distance=distance[best].astype(np.int32))
-        return to_lists(np.searchsorted(text[best], np.arange(len(documents) + 1)), records)
-
-    returns = f"array<struct<item_id: {dict(items.dtypes)['item_id']}, words: int, distance: int>>"
-    return text_function(leaks, returns)
-
-
-def _passages(texts: pa.Array, matching: Matching) -> tuple[list[np.ndarray], np.ndarray]:
-    """The word hashes of all that is searched for, and the item that each passage comes from."""
-
-    def hashed(strings: pa.Array) -> list[np.ndarray]:
-        words = folded_words(strings)
-        return np.split(words.hashes(), words.offsets[1:])[:-1]
-
-    whole, lines = hashed(texts), pc.split_pattern(texts, "\n")
-    parts = zip(pc.list_parent_indices(lines).to_pylist(), hashed(lines.flatten()))
-    long_lines = [(item, line) for item, line in parts if matching.min_line_words <= len(line) < len(whole[item])]
-    chosen = [
-        (item, piece)
-        for item, words in [*enumerate(whole), *long_lines]
-        if len(words)
-        for piece in np.array_split(words, math.ceil(len(words) / matching.max_passage_words))
-    ]
-    return [piece for _, piece in chosen], np.array([item for item, _ in chosen], int)
+        text, passage, distance = index.search(words.hashes(), words.offsets)
+        fields = dict(zip(about.type.names, about.take(passage).flatten()), distance=distance.astype(np.int32))
+        return to_lists(np.searchsorted(text, np.arange(len(documents) + 1)), to_structs(**fields))
+
+    fields = [f"{name}: {kind}" for name, kind in table.select("about.*").dtypes]
+    return text_function(search, f"array<struct<{', '.join(fields)}, distance: int>>")
+
+
+def _build_index(texts: pa.Array, whole: np.ndarray, matching: Matching) -> PassageIndex:
+    words = folded_words(texts)
+    budgets = np.floor(matching.edit_share * np.diff(words.offsets) + 1e-9).astype(np.int64) * whole
+    return PassageIndex(words.hashes(), words.offsets, budgets, matching.recall, matching.seed)
+
+
+def _search_in_passes(docs: DataFrame, parts: list[DataFrame], matching: Matching, found: str) -> DataFrame:
+    """Add the matches of all parts. Only the rows that have any, and a few others, are shuffled to meet them."""
+    key = spare_name()
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    passes = (keyed.select(key, F.explode_outer(_matches(part, matching)).alias(found)).dropna() for part in parts)
+    matches = reduce(DataFrame.union, map(materialize, passes))
+    gathered = materialize(matches.groupBy(key).agg(F.collect_set(found).alias(found)))
+    matched = maybe_among(keyed, gathered, key).join(gathered, key, "left")
+    rows = surely_outside(keyed, gathered, key).unionByName(matched, allowMissingColumns=True)
+    return rows.withColumn(found, F.coalesce(found, F.array())).drop(key)

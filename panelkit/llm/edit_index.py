@@ -3,25 +3,37 @@
 The CGK embedding (Chakraborty, Goldenberg and Koucky, 2016) walks along a sequence, writes the current word at every
 step, and moves on if a coin that depends on the word and the step says so. Two walks that an edit has put out of step
 meet again by chance and then stay together, so a small edit distance becomes a small Hamming distance. Hash tables
-keyed by a few sampled steps of such walks propose candidates, and the exact edit distance decides.
+keyed by a few sampled steps of such walks propose candidates, and the exact distance of the whole passage decides.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from panelkit.llm.arrays import GOLDEN, SortedHashes, mix, ranges, run_offsets
+from panelkit.llm.arrays import GOLDEN, dense_ids, mix, offsets_of, owners, portions, ranges, run_offsets
 from panelkit.llm.text import word_gram_hashes
 
 STEPS_PER_KEY = 3
-TABLES_PER_WALK = 16
+# A key's steps lie so many apart. Near steps are in or out of step together, which takes far fewer tables.
+STEP_GAPS = range(2, 6)
+TABLES_PER_WALK = 8
 MAX_WALKS = 256
 RECALL_TRIALS = 2_000
+# A longer passage is proposed by any of its equal pieces. If it matches, one of them matches within its own share.
+MAX_WINDOW_WORDS = 100
 # Passages share a window length if the longest has at most this many times the words of the shortest.
 CLASS_RATIO = 1.25
+# The passages of a fuller bucket, which mostly share a template, are told apart by their rarest runs of words.
+CROWDED_BUCKET = 8
+RUN_SIZES = (3, 2, 1)
+# The filter of known runs has 32-bit cells: at least this many, and at least one per word of the passages.
+MIN_FILTER_CELLS = 1 << 17
 # The largest array that is worked on at once has about this many elements.
 BLOCK_CELLS = 1 << 21
+# The low bits of a table entry hold a number, and the others the top of its key.
+NUMBER_MASK = np.uint64((1 << 24) - 1)
 
 
 @dataclass(frozen=True)
@@ -32,10 +44,12 @@ class Walks:
     samples: np.ndarray
 
     @classmethod
-    def draw(cls, width: int, count: int, random: np.random.Generator) -> "Walks":
+    def draw(cls, width: int, count: int, tables: int, random: np.random.Generator) -> "Walks":
         """A walk moves on at every other step, so twice ``width`` steps cover a window."""
         coins = random.integers(0, 2**32, (2 * width, count, 1), np.uint32) | np.uint32(1)
-        return cls(coins, random.integers(0, 2 * width, (STEPS_PER_KEY, count, TABLES_PER_WALK)))
+        gaps = random.choice(STEP_GAPS, (STEPS_PER_KEY, count, tables))
+        gaps[0] = random.integers(0, np.maximum(2 * width - gaps[1:].sum(axis=0), 1))
+        return cls(coins, gaps.cumsum(axis=0) % (2 * width))
 
     def keys(self, windows: np.ndarray) -> np.ndarray:
         """For rows of word hashes, a row of keys per table."""
@@ -44,126 +58,256 @@ class Walks:
         symbols = np.pad(windows.astype(np.uint32), ((0, 0), (0, 1))).ravel()
         places = np.tile(np.arange(count) * (width + 1), (walks, 1))
         written = np.empty((steps, walks, count), np.uint32)
-        for step in range(steps):
+        for step in range(self.samples.max() + 1):
             written[step] = symbols[places]
             # The zero behind a window never moves a walk on.
             places += written[step] * self.coins[step] >> np.uint32(31)
-        keys = np.arange(walks * TABLES_PER_WALK, dtype=np.uint64).reshape(walks, -1, 1)
+        keys = np.arange(self.samples[0].size, dtype=np.uint64).reshape(walks, -1, 1)
         for sampled in self.samples:
             keys = keys * GOLDEN + written[sampled, np.arange(walks)[:, None]]
-        return mix(keys).reshape(walks * TABLES_PER_WALK, count)
+        return mix(keys).reshape(self.samples[0].size, count)
 
-    def blocks(self, windows: np.ndarray) -> list[np.ndarray]:
-        """Windows, or their starts, in groups that are small enough for ``keys``."""
+    def blocks(self, windows: int) -> list[slice]:
+        """So many windows in groups that are small enough for ``keys``."""
         size = 1 + BLOCK_CELLS // max(self.coins.size, self.samples.size)
-        return [windows[first : first + size] for first in range(0, len(windows), size)]
+        return [slice(first, first + size) for first in range(0, windows, size)]
+
+
+class Buckets:
+    """Numbers filed under well-mixed 64-bit keys, in eight bytes each."""
+
+    def __init__(self, keys: np.ndarray, numbers: np.ndarray):
+        self.entries = np.sort((keys & ~NUMBER_MASK | numbers.astype(np.uint64)).ravel())
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first entry and the size of each key's bucket."""
+        firsts = np.searchsorted(self.entries, keys & ~NUMBER_MASK)
+        return firsts, np.searchsorted(self.entries, keys | NUMBER_MASK, "right") - firsts
+
+    def numbers(self, firsts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The numbers in some buckets, one bucket after the other."""
+        return (self.entries[ranges(firsts, sizes)] & NUMBER_MASK).view(np.int64)
+
+    def crowded_numbers(self) -> np.ndarray:
+        """The numbers in the buckets that are too full to be gone through."""
+        buckets = run_offsets(self.entries & ~NUMBER_MASK)
+        sizes = np.diff(buckets)
+        return self.numbers(buckets[:-1], sizes * (sizes > CROWDED_BUCKET))
 
 
 class LengthClass:
-    """The index of passages of about one length. Windows have as many words as the shortest of them."""
-
-    def __init__(self, numbers: np.ndarray, passages: list[np.ndarray], budgets: np.ndarray, walks: Walks):
-        self.numbers, self.budgets, self.walks = numbers, budgets, walks
-        self.lengths = np.array([len(passage) for passage in passages])
-        self.width, self.reach = self.lengths.min(), (self.lengths + budgets).max()
-        self.words = np.stack([np.pad(passage, (0, self.lengths.max() - len(passage))) for passage in passages])
-
-        keys = np.hstack([walks.keys(block) for block in walks.blocks(self.words[:, : self.width])]).ravel()
-        order = np.argsort(keys)
-        self.buckets = run_offsets(keys[order]).astype(np.int32)
-        self.table = SortedHashes(keys[order[self.buckets[:-1]]])
-        self.members = (order % len(passages)).astype(np.int32)
-
-        pairs = np.concatenate([word_gram_hashes(passage, 2) for passage in passages])
-        self.has_pair = np.zeros(64 << len(pairs).bit_length(), bool)
-        self.has_pair[pairs & np.uint64(len(self.has_pair) - 1)] = True
-        self.min_pairs = (self.lengths - 1 - 2 * budgets).min()
-
-    def search(self, words: np.ndarray, pairs: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-        """Blocks of matches, each match a column of the text, the passage's number and the distance."""
-        for starts in self.walks.blocks(self._possible_starts(len(words), pairs)):
-            keys = self.walks.keys(words.take(starts[:, None] + np.arange(self.width), mode="clip"))
-            buckets = self.table.find(keys.ravel())
-            hits = np.flatnonzero(buckets >= 0)
-            # Neighbouring windows of a text are checked together, as one region.
-            start = starts[hits % len(starts)]
-            regions = start - (start - offsets[np.searchsorted(offsets, start, "right") - 1]) % self.width
-            regions, buckets = np.divmod(np.unique(regions * self.table.size + buckets[hits]), self.table.size)
-            sizes = self.buckets[buckets + 1] - self.buckets[buckets]
-            members = self.members[ranges(self.buckets[buckets], sizes)]
-            candidates = np.unique(np.repeat(regions, sizes) * len(self.words) + members)
-            for block in np.array_split(candidates, 1 + 3 * self.reach * len(candidates) // BLOCK_CELLS):
-                yield self._verify(words, offsets, *np.divmod(block, len(self.words)))
-
-    def _possible_starts(self, count: int, pairs: np.ndarray) -> np.ndarray:
-        """The windows that could match. An edit breaks at most two word pairs, so skipping the others loses nothing."""
-        if self.min_pairs <= 0:
-            return np.arange(count)
-        known = np.flatnonzero(self.has_pair[pairs.view(np.int64) & len(self.has_pair) - 1])
-        last = known[self.min_pairs - 1 :]
-        close = np.flatnonzero(last - known[: len(last)] <= self.reach - 2)
-        latest = known[close]
-        earliest = np.maximum(last[close] + 2 - self.reach, np.append(0, latest + 1)[:-1])
-        return ranges(earliest, latest + 1 - earliest)
-
-    def _verify(self, words: np.ndarray, offsets: np.ndarray, regions: np.ndarray, members: np.ndarray) -> np.ndarray:
-        text = np.searchsorted(offsets, regions, "right") - 1
-        places = regions[:, None] + np.arange(-self.width, 2 * self.width + self.reach)
-        inside = (places >= offsets[text, None]) & (places < offsets[text + 1, None])
-        around = np.where(inside, words.take(places, mode="clip"), 0)
-        distances = substring_distances(self.words[members], self.lengths[members], around)
-        return np.stack([text, self.numbers[members], distances])[:, distances <= self.budgets[members]]
-
-
-def build_index(passages: list[np.ndarray], edit_share: float, recall: float, seed: int) -> list[LengthClass]:
-    """Index passages of word hashes. One of ``n`` words may match with up to ``floor(edit_share * n)`` edits."""
-    lengths = np.array([len(passage) for passage in passages], int)
-    budgets = np.floor(edit_share * lengths + 1e-9).astype(int)
-    classes, shortest = [], 1
-    while (lengths >= shortest).any():
-        width = lengths[lengths >= shortest].min()
-        shortest = int(width * CLASS_RATIO) + 1
-        numbers = np.flatnonzero((lengths >= width) & (lengths < shortest))
-        walks = enough_walks(width, budgets[numbers].max(), recall, np.random.default_rng([seed, width]))
-        classes.append(LengthClass(numbers, [passages[number] for number in numbers], budgets[numbers], walks))
-    return classes
-
-
-def enough_walks(width: int, edits: int, recall: float, random: np.random.Generator) -> Walks:
-    """Add embeddings until the share ``recall`` of windows with that many random edits meet their original."""
-    originals = random.integers(1, 2**32, (RECALL_TRIALS, width + edits), np.uint64)
-    edited, columns, rows = originals, np.arange(width + edits), np.arange(RECALL_TRIALS)[:, None]
+    """The tables of passages, or pieces of them, of about one length. Windows are as long as the shortest."""
+
+    def __init__(self, number: int, words: np.ndarray, pieces: np.ndarray, recall: float, seed: int):
+        passages, firsts, lengths, budgets = pieces
+        self.mark = np.uint32(1 << number % 32)
+        self.width, self.reach, self.slack = lengths.min(), (lengths + budgets).max(), _slack(budgets.max())
+        self.walks = enough_walks(int(self.width), int(budgets.max()), recall, seed)
+        windows = (words[firsts[block, None] + np.arange(self.width)] for block in self.walks.blocks(len(firsts)))
+        self.buckets = Buckets(np.hstack(list(map(self.walks.keys, windows))), passages)
+        # An edit breaks at most n runs of n words, so every match has at least so many of a passage's runs.
+        intact = [(size, (lengths - size + 1 - size * budgets).min()) for size in RUN_SIZES]
+        self.min_grams = [(size, count) for size, count in intact if count > 0][:2]
+
+    def collisions(self, words: np.ndarray, offsets: np.ndarray, known: dict[int, np.ndarray]) -> Iterator[tuple]:
+        """Blocks of the texts, window starts, first entries and sizes of the buckets that windows fall into."""
+        texts, starts = self._possible_windows(offsets, known)
+        for block in self.walks.blocks(len(starts)):
+            text, places = texts[block], starts[block, None] + np.arange(self.width)
+            inside = (places >= offsets[text, None]) & (places < offsets[text + 1, None])
+            keys = self.walks.keys(np.where(inside, words.take(places, mode="clip"), GOLDEN))
+            firsts, sizes = self.buckets.find(keys.ravel())
+            hits = np.flatnonzero(sizes)
+            yield text[hits % len(text)], places[hits % len(text), 0], firsts[hits], sizes[hits]
+
+    def _possible_windows(self, offsets: np.ndarray, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """The texts and starts of the windows around all places with enough known runs. No match begins elsewhere."""
+        words, starts = offsets[-1], None
+        for size, count in self.min_grams:
+            before = np.cumsum(np.pad(known[size] & self.mark != 0, (1, self.reach + size)), dtype=np.int32)
+            if starts is None:
+                starts = np.flatnonzero(before[self.reach :][:words] - before[:words] >= count)
+            ends = np.minimum(starts + self.reach, offsets[np.searchsorted(offsets, starts, "right")])
+            starts = starts[before[np.maximum(ends - size + 1, starts)] - before[starts] >= count]
+            if not len(starts):
+                break
+        texts = np.searchsorted(offsets, starts, "right") - 1
+        runs = run_offsets(texts, starts - np.arange(len(starts)))
+        sizes = np.diff(runs) + 2 * self.slack
+        return np.repeat(texts[runs[:-1]], sizes), ranges(starts[runs[:-1]] - self.slack, sizes)
+
+
+class PassageIndex:
+    """Passages of word hashes, none of them empty, each of which may match with up to its budget of edits."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, budgets: np.ndarray, recall: float, seed: int):
+        self.words, self.offsets, self.lengths, self.budgets = words, offsets, np.diff(offsets), budgets
+        self.filter = np.zeros(max(MIN_FILTER_CELLS, 1 << len(words).bit_length()), np.uint32)
+        self.classes, crowded = [], np.zeros(len(budgets), bool)
+        grams = _runs_by_size(words)
+        for number, pieces in enumerate(_by_length(self._pieces())):
+            self.classes.append(own := LengthClass(number, words, pieces, recall, seed))
+            crowded[own.buckets.crowded_numbers()] = True
+            for size, _ in own.min_grams:
+                cells, turns = self._filter_places(grams[size][ranges(pieces[1], pieces[2] - size + 1)])
+                np.bitwise_or.at(self.filter, cells, own.mark << turns | own.mark >> (-turns & 31))
+        self.rare_runs = self._rarest_runs(grams, np.flatnonzero(crowded))
+
+    def search(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The matches in texts of word hashes, as ordered columns of text, passage and least edit distance."""
+        found = {}
+        for text, passage, first, last in self._plausible(words, self._regions(words, offsets)):
+            own = self.words[self.offsets[passage] : self.offsets[passage + 1]]
+            if best := found.get((text, passage), self.budgets[passage] + 1):
+                if (distance := substring_distance(own.tolist(), words[first:last].tolist())) < best:
+                    found[text, passage] = distance
+        return np.array([(*match, found[match]) for match in sorted(found)], np.int64).reshape(-1, 3).T
+
+    def _pieces(self) -> np.ndarray:
+        """What is filed in the tables, as columns of passage, first word, length and share of the budget."""
+        counts = -(-self.lengths // MAX_WINDOW_WORDS)
+        passage, number = owners(offsets_of(counts)), ranges(0, counts)
+        whole = self.lengths[passage]
+        first, last = (whole * (number + step) // counts[passage] for step in (0, 1))
+        budgets = self.budgets[passage] * (last - first) // whole
+        return np.stack([passage, self.offsets[passage] + first, last - first, budgets])
+
+    def _filter_places(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each run's cell, and how far the marks of the classes are rotated in it. That fills all bits evenly."""
+        return grams.view(np.int64) >> 5 & len(self.filter) - 1, grams.astype(np.uint32) & 31
+
+    def _marks(self, grams: np.ndarray) -> np.ndarray:
+        """The marks of the classes that may have each run."""
+        cells, turns = self._filter_places(grams)
+        rotated = self.filter[cells]
+        return rotated >> turns | rotated << (-turns & 31)
+
+    def _rarest_runs(self, grams: dict[int, np.ndarray], passages: np.ndarray) -> Buckets:
+        """Some passages by their rarest separate runs of one size: one more of them than their edits could break."""
+        options, sharing = [], np.full((len(grams), len(self.lengths)), np.inf)
+        for shared, (size, runs) in zip(sharing, grams.items()):
+            able = passages[self.lengths[passages] // size > self.budgets[passages]]
+            counts, kinds = self.lengths[able] // size, dense_ids(runs)
+            passage, rank = np.repeat(able, counts), ranges(0, counts)
+            places = self.offsets[passage] + size * rank
+            holders = np.bincount(kinds)[kinds[places]]
+            rarest = np.lexsort((holders, passage))[rank <= self.budgets[passage]]
+            shared[able] = np.bincount(passage[rarest], holders[rarest])[able]
+            options.append((runs[places[rarest]], passage[rarest], np.full(len(rarest), len(options))))
+        keys, passage, option = map(np.concatenate, zip(*options))
+        best = option == sharing.argmin(axis=0)[passage]
+        return Buckets(keys[best], passage[best])
+
+    def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Blocks of texts, places in them, and the passages that may lie around those places."""
+        grams, templated = _runs_by_size(words), np.zeros(len(offsets) - 1, bool)
+        known = {size: self._marks(grams[size]) for size in {size for own in self.classes for size, _ in own.min_grams}}
+        for own in self.classes:
+            for text, start, firsts, counts in own.collisions(words, offsets, known):
+                templated[text[counts > CROWDED_BUCKET]] = True
+                counts[counts > CROWDED_BUCKET] = 0
+                yield np.repeat(text, counts), np.repeat(start, counts), own.buckets.numbers(firsts, counts)
+
+        for size, runs in grams.items():
+            lengths = np.maximum(np.diff(offsets) - size + 1, 0) * templated
+            text, place = owners(offsets_of(lengths)), ranges(offsets[:-1], lengths)
+            firsts, counts = self.rare_runs.find(runs[place])
+            for block in (slice(*ends) for ends in portions(offsets_of(counts), BLOCK_CELLS)):
+                passages = self.rare_runs.numbers(firsts[block], counts[block])
+                yield np.repeat(text[block], counts[block]), np.repeat(place[block], counts[block]), passages
+
+    def _regions(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Candidates as columns of text, passage, and first and end word. Neighbouring places share a region."""
+        for text, place, passage in self._candidates(words, offsets):
+            span = self.lengths[passage] + 2 * self.budgets[passage]
+            cell = offsets[text] + np.maximum(place - offsets[text], 0) // span * span
+            first, last = np.maximum(cell - span, offsets[text]), np.minimum(cell + 2 * span, offsets[text + 1])
+            regions = np.stack([text, passage, first, last])[:, np.lexsort((cell, passage, text))]
+            yield regions[:, run_offsets(*regions)[:-1]]
+
+    def _plausible(self, words: np.ndarray, blocks: Iterator[np.ndarray]) -> Iterator[list[int]]:
+        """The regions that lack no more of their passage's words than its budget allows."""
+        for regions in filter(np.size, blocks):
+            _, passage, first, last = regions
+            depth = np.cumsum(np.bincount(first, minlength=len(words) + 1) - np.bincount(last, None, len(words) + 1))
+            places = np.flatnonzero(depth)
+            sightings = np.append(np.sort(_sighting(words[places], places)), ~np.uint64(0))
+            bounds = offsets_of(self.lengths[passage])
+            for low, high in portions(bounds, BLOCK_CELLS):
+                region, own = low + owners(bounds[low : high + 1]), passage[low:high]
+                wanted = self.words[ranges(self.offsets[own], self.lengths[own])]
+                nearest = sightings[np.searchsorted(sightings, _sighting(wanted, first[region]))]
+                lacking = np.bincount(region - low, nearest >= _sighting(wanted, last[region]))
+                yield from regions[:, low + np.flatnonzero(lacking <= self.budgets[own])].T.tolist()
+
+
+def enough_walks(width: int, edits: int, recall: float, seed: int) -> Walks:
+    """Add embeddings until the share ``recall`` of copies with that many random edits meet their original.
+
+    Misses are held to half of what is allowed, which leaves room for the error of the simulation.
+    """
+    random = np.random.default_rng([seed, width, edits])
+    if not edits:
+        return Walks.draw(width, 1, 1, random)
+    slack = _slack(edits)
+    originals = random.integers(1, 2**32, (RECALL_TRIALS, width + edits + 2 * slack), np.uint32)
+    edited, columns, rows = originals, np.arange(originals.shape[1]), np.arange(RECALL_TRIALS)[:, None]
     for _ in range(edits):
         # A shift of -1 inserts a word, 0 replaces one and 1 deletes one.
-        place, shift = random.integers(0, width, rows.shape), random.integers(-1, 2, rows.shape)
+        place, shift = slack + random.integers(0, width, rows.shape), random.integers(-1, 2, rows.shape)
         shifted = edited[rows, np.clip(columns + shift * (columns >= place), 0, columns[-1])]
-        edited = np.where((columns == place) & (shift < 1), random.integers(1, 2**32, rows.shape, np.uint64), shifted)
-
-    pool, missed, count = Walks.draw(width, MAX_WALKS, random), rows.ravel(), 0
-    while len(missed) > (1 - recall) * RECALL_TRIALS:
-        if count == MAX_WALKS:
-            raise ValueError(f"A recall of {recall} is out of reach for {edits} edits in {width} words.")
-        walk = Walks(pool.coins[:, count : count + 1], pool.samples[:, count : count + 1])
-        met = [walk.keys(originals[part, :width]) == walk.keys(edited[part, :width]) for part in walk.blocks(missed)]
-        missed, count = missed[~np.hstack(met).any(0)], count + 1
-    return Walks(pool.coins[:, :count].copy(), pool.samples[:, :count].copy())
-
-
-def search(classes: list[LengthClass], words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """The matches in texts of word hashes, as columns of text, passage and distance. A match may be repeated."""
-    pairs = word_gram_hashes(words, 2)
-    blocks = [found for one in classes for found in one.search(words, pairs, offsets)]
-    return np.hstack([np.zeros((3, 0), int), *blocks])
-
-
-def substring_distances(passages: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> np.ndarray:
-    """Row by row, the least edit distance between a padded passage and any stretch of a text."""
-    columns = np.arange(texts.shape[1] + 1, dtype=np.int32)
-    costs = np.zeros((len(texts), len(columns)), np.int32)
-    distances = np.zeros(len(texts), int)
-    for row in range(1, lengths.max(initial=0) + 1):
-        costs[:, 1:] = np.minimum(costs[:, :-1] + (texts != passages[:, row - 1, None]), costs[:, 1:] + 1)
-        costs[:, 0] = row
-        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
-        distances[lengths == row] = costs[lengths == row].min(1)
-    return distances
+        edited = np.where((columns == place) & (shift < 1), random.integers(1, 2**32, rows.shape, np.uint32), shifted)
+
+    pool, missed = Walks.draw(width, MAX_WALKS, TABLES_PER_WALK, random), rows.ravel()
+    for count in range(1, MAX_WALKS + 1):
+        walk = Walks(pool.coins[:, count - 1 : count], pool.samples[:, count - 1 : count])
+        wanted = walk.keys(originals[missed, slack : slack + width])
+        for start in range(2 * slack + 1):
+            apart = (walk.keys(edited[missed, start : start + width]) != wanted).all(axis=0)
+            missed, wanted = missed[apart], wanted[:, apart]
+        if 2 * len(missed) <= (1 - recall) * RECALL_TRIALS:
+            return Walks(pool.coins[:, :count].copy(), pool.samples[:, :count].copy())
+    raise ValueError(f"A recall of {recall} is out of reach for {edits} edits in {width} words.")
+
+
+def substring_distance(passage: list[int], text: list[int]) -> int:
+    """The least edit distance between a passage and any stretch of a text.
+
+    A column of the edit table is two integers, whose bits say where its values rise and fall (Myers, 1999).
+    """
+    places = dict.fromkeys(text, 0)
+    for place, word in enumerate(passage):
+        if word in places:
+            places[word] |= 1 << place
+    bottom, column = 1 << len(passage) - 1, (1 << len(passage)) - 1
+    rises, falls, distance, least = column, 0, len(passage), len(passage)
+    for equal in map(places.get, text):
+        level = ((equal & rises) + rises ^ rises) | equal | falls
+        grows, shrinks = falls | ~(level | rises), rises & level
+        distance += bool(grows & bottom) - bool(shrinks & bottom)
+        least = min(least, distance)
+        rises, falls = (shrinks << 1 | ~(level | grows << 1)) & column, grows << 1 & level & column
+    return least
+
+
+def _runs_by_size(words: np.ndarray) -> dict[int, np.ndarray]:
+    return {size: word_gram_hashes(words, size) for size in RUN_SIZES}
+
+
+def _slack(edits: int) -> int:
+    """How far on either side of a possible match windows start too, because insertions and deletions shift it."""
+    return math.ceil(2 * math.sqrt(edits))
+
+
+def _by_length(pieces: np.ndarray) -> Iterator[np.ndarray]:
+    """Classes of pieces of about one length. Those without any budget need a single table, and are kept apart."""
+    for rest in (pieces[:, pieces[3] == 0], pieces[:, pieces[3] > 0]):
+        while rest.size:
+            alike = rest[2] <= CLASS_RATIO * rest[2].min()
+            yield rest[:, alike]
+            rest = rest[:, ~alike]
+
+
+def _sighting(words: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Words at places, as numbers that sort by word and then by place."""
+    return words << np.uint64(32) | places.view(np.uint64)

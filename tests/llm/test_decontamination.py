@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -26,6 +27,26 @@ def benchmark(spark, items):
     return spark.createDataFrame(items, "item_id BIGINT, text STRING")
 
 
+def flat(sequences):
+    return mix(np.uint64(np.concatenate(sequences))), offsets_of(list(map(len, sequences)))
+
+
+def index_of(passages):
+    words, offsets = flat(passages)
+    return edit_index.PassageIndex(words, offsets, np.diff(offsets) // 5, recall=0.99, seed=1)
+
+
+def listed(rows, name="leaks"):
+    return [list(map(tuple, row[name])) for row in rows]
+
+
+def test_the_bit_parallel_distance_equals_the_edit_table():
+    dice = random.Random(2)
+    for _ in range(500):
+        passage, text = (dice.choices(range(4), k=dice.randrange(least, 90)) for least in (1, 0))
+        assert edit_index.substring_distance(passage, text) == plain_distance(passage, text)
+
+
 def test_matches_are_exact_and_reach_the_recall():
     dice = random.Random(8)
 
@@ -42,42 +63,85 @@ def test_matches_are_exact_and_reach_the_recall():
     distances = ((t, p, plain_distance(one, text)) for t, text in enumerate(texts) for p, one in enumerate(passages))
     expected = {(t, p): distance for t, p, distance in distances if distance <= len(passages[p]) // 5}
 
-    index = edit_index.build_index([mix(np.uint64(passage)) for passage in passages], 0.2, recall=0.99, seed=1)
-    matches = edit_index.search(index, mix(np.uint64(np.concatenate(texts))), offsets_of(list(map(len, texts))))
-    found = {(t, p): distance for t, p, distance in sorted(matches.T.tolist(), reverse=True)}
+    found = {(t, p): distance for t, p, distance in index_of(passages).search(*flat(texts)).T.tolist()}
     assert found.items() <= expected.items() and len(found) >= 0.99 * len(expected) > 300
     assert all(pair in found for pair, distance in expected.items() if distance == 0)
 
 
-@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 40_000])
+def test_items_of_every_length_follow_one_rule(spark):
+    dice = random.Random(5)
+    items, texts = [prose(size, size).split() for size in (9, 25, 99, 100, 101, 160, 201, 330)], []
+    for number, item in list(enumerate(items)) * 24:
+        edited, budget = list(item), len(item) // 5
+        for _ in range(dice.choice([0, budget, budget, budget + 3, 2 * budget])):
+            place, (removed, added) = dice.randrange(len(edited)), dice.choice([(1, 0), (0, 1), (1, 1)])
+            edited[place : place + removed] = ["other"] * added
+        kept = len(edited) - (dice.choice([0, budget, budget + 1, len(item) // 2]) if edited == item else 0)
+        texts.append((number, ["before"] * dice.randrange(9) + edited[:kept] + ["after"] * dice.randrange(9)))
+    distances = ((doc, number, plain_distance(items[number], text)) for doc, (number, text) in enumerate(texts))
+    expected = {(doc, number, distance) for doc, number, distance in distances if distance <= len(items[number]) // 5}
+
+    docs = documents(spark, [" ".join(text) for _, text in texts])
+    rows = find_leaks(docs, benchmark(spark, list(enumerate(map(" ".join, items))))).collect()
+    found = {(row.doc_id, leak.item_id, leak.distance) for row in rows for leak in row.leaks}
+    assert found <= expected and len(texts) - 40 > len(found) >= 0.99 * len(expected) > 90
+    assert not any(row.partial_leaks for row in rows)
+
+
+@pytest.mark.parametrize("part_bytes", [decontamination.PART_BYTES, 1_500])
 def test_items_are_found_despite_case_punctuation_edits_and_cuts(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
-    first, lines = prose(1, 20).split(), [prose(2, 9), prose(3, 30), prose(4, 4)]
+    monkeypatch.setattr(decontamination, "materialize", stored := mock.Mock(wraps=decontamination.materialize))
+    first, lines = prose(1, 20).split(), [prose(2, 9), prose(3, 30), prose(4, 4), prose(6, 9)]
     items = [(1, " ".join(first)), (1, " ".join(first)), (2, "\n".join(lines)), (3, None), (4, "?!"), (None, "solo")]
     cases = {
-        f"{prose(5, 30_000)} {', '.join(first).upper()}": [(1, 20, 0)],
-        " ".join([*first[:5], "other", *first[6:12], *first[13:], *lines]): [(1, 20, 2), (2, 43, 0)],
-        f"{lines[0]}\n{lines[2]}": [(2, 9, 0)],
-        " ".join(first[:10]): [],
-        " ".join(first[10:]): [],
-        lines[2]: [],
-        "a Solo act": [(None, 1, 0)],
+        f"{prose(5, 30_000)} {', '.join(first).upper()}": ([(1, 20, 0)], []),
+        " ".join([*first[:5], "other", *first[6:12], *first[13:], *lines]): ([(1, 20, 2), (2, 52, 0)], []),
+        f"{lines[0]}\n{lines[2]}": ([], [(2, 9)]),
+        f"{lines[3]} {lines[0]} {lines[0]}": ([], [(2, 18)]),
+        " ".join(first[:10]): ([], []),
+        " ".join(first[10:]): ([], []),
+        lines[2]: ([], []),
+        "a Solo act": ([(None, 1, 0)], []),
     }
-    rows = in_order(find_leaks(documents(spark, list(cases)).coalesce(1), benchmark(spark, items)))
-    assert [list(map(tuple, row.leaks)) for row in rows] == list(cases.values())
+    searched = find_leaks(documents(spark, list(cases)).coalesce(1), benchmark(spark, items))
+    rows = in_order(searched)
+    assert list(zip(listed(rows), listed(rows, "partial_leaks"))) == list(cases.values())
+    assert searched.columns == ["doc_id", "text", "leaks", "partial_leaks"]
+    assert all("item_id" in frame.columns for (frame,), _ in stored.call_args_list if "text" in frame.columns)
+
+
+def test_a_line_that_items_share_flags_nothing(spark):
+    instruction = "Choose the best answer to the following question"
+    items = [(number, f"{instruction}\n{prose(number, 12)}\n{prose(1_000 + number, 7)}") for number in range(1, 501)]
+    docs = documents(spark, [instruction, f"{instruction}: {prose(7, 12)}", items[8][1]])
+    rows = in_order(find_leaks(docs, benchmark(spark, items)))
+    assert (listed(rows), listed(rows, "partial_leaks")) == ([[], [], [(9, 27, 0)]], [[], [(7, 12)], []])
+
+
+@pytest.mark.parametrize(("shared", "own"), [(30, 9), (150, 60)])
+def test_a_template_does_not_make_all_its_items_candidates(shared, own):
+    template = list(range(shared))
+    passages = [template + list(range(1_000 + number * own, 1_000 + (number + 1) * own)) for number in range(2_000)]
+    index, texts = index_of(passages), flat([template * 3, passages[77][:-4], passages[5][:-4] * 2])
+    assert index.search(*texts).T.tolist() == [[1, 77, 4], [2, 5, 4]]
+    assert len({int(number) for *_, numbers in index._candidates(*texts) for number in numbers}) < 200
 
 
-def test_a_very_long_item_is_found_by_its_pieces(spark):
+def test_a_very_long_item_is_judged_whole(spark):
     words = prose(1, 20_000).split()
     edited = " ".join("other" if place % 6 == 3 else word for place, word in enumerate(words))
-    docs = documents(spark, [edited, " ".join(words[7_000:7_100]), prose(2, 500)])
-    rows = in_order(find_leaks(docs, benchmark(spark, [(9, " ".join(words))])))
-    assert [list(map(tuple, row.leaks)) for row in rows] == [[(9, 100, 16)], [(9, 100, 0)], []]
+    docs = documents(spark, [edited, " ".join(words[7_000:7_100]), " ".join(words[:15_999]), prose(2, 500)])
+    assert listed(in_order(find_leaks(docs, benchmark(spark, [(9, " ".join(words))])))) == [
+        [(9, 20_000, 3_333)],
+        *[[]] * 3,
+    ]
 
 
 def test_odd_rows(spark):
     item, ids = prose(1, 15), [*range(len(ODD_TEXTS)), None, None]
-    docs, items = documents(spark, [*ODD_TEXTS, item, item], doc_id=ids, leaks=ids), benchmark(spark, [(1, item)])
+    docs = documents(spark, [*ODD_TEXTS, item, item], doc_id=ids, leaks=ids, partial_leaks=ids, lines=ids, one=ids)
+    items = benchmark(spark, [(1, item)])
     assert [len(row.leaks) for row in in_order(find_leaks(docs, items))] == [*[0] * len(ODD_TEXTS), 1, 1]
     assert not any(row.leaks for row in find_leaks(docs, items.limit(0)).collect())
     assert find_leaks(docs.limit(0), items).collect() == []
