@@ -8,7 +8,7 @@ The ids equal those of the ``tokenizers`` library, and nothing is shuffled.
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -172,14 +172,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", spell("token_ids"))
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The same as ``encode`` followed by ``decode``, but with one Python worker per task instead of two."""
+def encode_and_decode(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    report: Callable[..., pa.Array] = to_structs,
+    fields: str = "token_ids ARRAY<INT>, decoded STRING",
+) -> DataFrame:
+    """The same as ``encode`` followed by ``decode``, but with one Python worker per task instead of two.
+
+    ``report`` may turn the Arrow columns ``token_ids`` and ``decoded`` into records of other ``fields`` right there.
+    """
 
     def both(texts: pa.Array) -> pa.Array:
         ids = vocabulary.encode(texts)
-        return to_structs(token_ids=ids, decoded=vocabulary.decode(ids))
+        return report(token_ids=ids, decoded=vocabulary.decode(ids))
 
-    return with_fields(docs, text_function(both, "token_ids ARRAY<INT>, decoded STRING"))
+    return with_fields(docs, text_function(both, fields))
 
 
 def _is_plain_byte_level(spec: dict) -> bool:

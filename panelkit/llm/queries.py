@@ -8,10 +8,10 @@ import hashlib
 import os
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from panelkit.llm import (
     bpe,
@@ -26,9 +26,10 @@ from panelkit.llm import (
     token_counts,
     toxicity,
 )
-from panelkit.llm.arrays import from_lists
+from panelkit.llm.arrays import from_lists, to_structs
 from panelkit.llm.samples import fold
 from panelkit.llm.spans import Rule
+from panelkit.llm.text import to_bytes
 from panelkit.sources.inputs import table_location
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -87,7 +88,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and the fewest word edits among the matches."""
+    """Whether each document holds whole benchmark items, which ones and how closely, and which only in part."""
     docs, benchmark = read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
     return decontamination.find_leaks(docs, benchmark).selectExpr(
         "doc_id",
@@ -95,6 +96,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         "BIGINT(size(leaks)) AS n_items",
         "array_join(CAST(leaks.item_id AS ARRAY<STRING>), ',') AS items",
         "array_min(leaks.distance) AS min_distance",
+        "array_join(CAST(partial_leaks.item_id AS ARRAY<STRING>), ',') AS partial_items",
     )
 
 
@@ -122,14 +124,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    vocabulary = default_vocabulary()
-    decoded = bpe.decode(bpe.encode(read_corpus_table(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _ids_digest("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    docs, fields = read_corpus_table(spark, data_dir), "n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+    digests = bpe.encode_and_decode(docs, default_vocabulary(), _round_trip_digests, fields)
+    return digests.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +150,10 @@ def _span_report(found: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
 
 
-@F.arrow_udf(StringType())
-def _ids_digest(id_lists: pa.Array) -> pa.Array:
-    offsets, ids = from_lists(id_lists)
-    digests = (hashlib.sha256(ids[start:end].astype("<u4")) for start, end in zip(offsets, offsets[1:]))
-    return pa.array([digest.hexdigest() for digest in digests], pa.string())
+def _round_trip_digests(token_ids: pa.Array, decoded: pa.Array) -> pa.Array:
+    def digests(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        return pa.array([hashlib.sha256(own).hexdigest() for own in np.split(values, offsets[1:-1])], pa.string())
+
+    offsets, ids = from_lists(token_ids)
+    of_ids, of_texts = digests(ids.astype("<u4"), offsets), digests(*to_bytes(decoded))
+    return to_structs(n_tokens=np.diff(offsets), ids_sha256=of_ids, decoded_sha256=of_texts)
