@@ -2,11 +2,14 @@
 
 Every page votes for the path of its best container. Spark counts the votes per host, and each page is then read
 again at its host's winning paths. So a page whose comments or teasers outweigh its article still yields the article.
+Blocks whose text recurs beside many different articles of a host are its boilerplate, whatever they are called.
 """
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from panelkit.llm.frames import require, spare_name, with_fields
 from panelkit.llm.html_pages import Page
@@ -15,61 +18,73 @@ from panelkit.operators.joins import look_up
 from panelkit.storage.scratch import materialize
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]+)"
+BALLOT = "struct<general: string, exact: string, article: bigint, blocks: array<bigint>>"
 # Winning paths up to this size are broadcast, which spares shuffling the pages. More are joined by salted host.
 BROADCAST_BYTES = 32 << 20
 
 
-def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
-    """Each ``host`` with its winning ``paths``, by most votes and then by name.
+def host_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1, min_repeats: int = 3) -> DataFrame:
+    """Each ``host`` with its winning ``paths``, by most votes and then by name, and the keys of its ``boilerplate``.
 
     A path wins with ``min_votes`` votes and the share ``min_share`` of its host's, so a host has few winners even
     with several templates. A general path is preceded by those of its exact forms that win too, as numbered classes
-    do if they belong to the layout. Pages without a host or without text do not vote; repeated rows each do.
+    do if they belong to the layout. A block is boilerplate if it comes with ``min_repeats`` different articles and
+    the same share. Pages without a host or without text do not vote; repeated rows each do.
     """
     require(0 < min_share <= 1, "min_share must be above 0 and at most 1.")
+    ballot_type = to_arrow_type(DataType.fromDDL(BALLOT))
+
+    @F.arrow_udf(BALLOT)
+    def vote(htmls: pa.Array) -> pa.Array:
+        return pa.array([Page(html.as_py()).ballot() for html in htmls], ballot_type)
+
+    ballots = pages.select(_host().alias("host"), vote.asNondeterministic()(whole_text("html")).alias("own"))
+    mark = "named_struct('general', {}, 'path', {}, 'block', {}, 'article', {})".format
+    for_paths = f"transform(array_distinct(array(own.general, own.exact)), path -> {mark('own.general', 'path', 0, 0)})"
+    for_blocks = f"transform(own.blocks, block -> {mark('NULL', 'NULL', 'block', 'own.article')})"
+    marks = ballots.dropna(subset=["host", "own.general"]).selectExpr("host", f"inline({for_paths} || {for_blocks})")
+    votes = materialize(marks.groupBy(*marks.columns).agg(F.count("*").alias("votes")))
+    totals = votes.where("path = general").groupBy("host").agg(F.sum("votes").alias("total"))
 
-    @F.arrow_udf("struct<general: string, exact: string>")
-    def best_paths(htmls: pa.Array) -> pa.Array:
-        fields = pa.struct({"general": pa.string(), "exact": pa.string()})
-        return pa.array([Page(html.as_py()).best_paths() for html in htmls], fields)
+    def elect(candidates: DataFrame, least: int, name: str) -> DataFrame:
+        contenders = look_up(candidates.where(F.col("votes") >= least), totals, ["host"], [name])
+        return contenders.where(F.col("votes") >= min_share * F.col("total")).repartition("host")
 
-    ballots = pages.select(_host().alias("host"), best_paths.asNondeterministic()(whole_text("html")).alias("best"))
-    both = F.array_distinct(F.array("best.general", "best.exact"))
-    cast = ballots.select("host", "best.general", F.explode(both).alias("path"))
-    votes = materialize(cast.groupBy("host", "general", "path").agg(F.count("*").alias("votes"))).dropna()
-    totals = votes.where("path = general").groupBy("host").agg(F.sum("votes").alias("total"))
-    contenders = look_up(votes.where(F.col("votes") >= min_votes), totals, ["host"], ["path"])
-    winners = contenders.where(F.col("votes") >= min_share * F.col("total")).repartition("host")
     rank = "(-max(votes) OVER (PARTITION BY host, general), general, path = general, -votes, path) AS rank"
-    return winners.selectExpr("host", rank).groupBy("host").agg(F.expr("sort_array(collect_list(rank)).path AS paths"))
+    winners = elect(votes.where("path IS NOT NULL"), min_votes, "path").selectExpr("host", rank)
+    paths = winners.groupBy("host").agg(F.expr("sort_array(collect_list(rank)).path AS paths"))
+    repeats = votes.where("path IS NULL").groupBy("host", "block").agg(F.count("*").alias("votes"))
+    boilerplate = elect(repeats, min_repeats, "block").groupBy("host").agg(F.collect_list("block").alias("keys"))
+    return paths.join(boilerplate, "host", "left").selectExpr("host", "paths", "coalesce(keys, array()) AS boilerplate")
 
 
 def extract_articles(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
     """Add each row's article as ``text``, with its ``n_chars`` and the ``path`` at which it was found.
 
     Rows need ``url`` and ``html``. ``paths`` is a result of ``host_paths``, by default for these pages. A page that
-    has none of its host's paths, or no host, is read at its own best container. Character references are decoded,
-    and blocks and runs of white space are joined by one space. Null or empty html, or none with an article, gives
-    an empty text and a null path. Of containers with equal scores the first in the page counts.
+    has no host, or no text of its own at any of its host's paths, is read at its own best container. Character
+    references are decoded, and blocks and runs of white space are joined by one space. Null or empty html, or none
+    with an article, gives an empty text and a null path. Of containers with equal scores the first in the page counts.
     Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
 
     @F.arrow_udf("struct<text: string, n_chars: bigint, path: string>")
-    def extract(htmls: pa.Array, winners: pa.Array) -> pa.Array:
-        found = (Page(html.as_py()).main_text(own or []) for html, own in zip(htmls, winners.to_pylist()))
+    def extract(htmls: pa.Array, winners: pa.Array, boilerplate: pa.Array) -> pa.Array:
+        rows = zip(htmls, winners.to_pylist(), boilerplate.to_pylist())
+        found = (Page(html.as_py()).main_text(own or [], set(keys or ())) for html, own, keys in rows)
         fields = pa.struct({"text": pa.string(), "n_chars": pa.int64(), "path": pa.string()})
         return pa.array([(text, len(text), path) for text, path in found], fields)
 
-    paths = materialize(host_paths(pages) if paths is None else paths.select("host", "paths"))
-    size = paths.agg(F.expr("sum(64 + octet_length(host) + octet_length(array_join(paths, '')))")).first()[0]
+    paths = materialize(host_paths(pages) if paths is None else paths.select("host", "paths", "boilerplate"))
+    (size,) = paths.selectExpr("sum(96 + octet_length(host || array_join(paths, '')) + 8 * size(boilerplate))").first()
     rows = pages.select(F.struct("*").alias("page"), _host().alias("host"))
     if (size or 0) <= BROADCAST_BYTES:
         joined = rows.join(F.broadcast(paths), "host", "left")
     else:
         joined = look_up(rows, paths, ["host"], ["page.url", "page.html"])
-    winners = spare_name()
-    unpacked = joined.select("page.*", F.col("paths").alias(winners))
-    return with_fields(unpacked, extract.asNondeterministic()(whole_text("html"), winners)).drop(winners)
+    winners, keys = spare_name(), spare_name()
+    unpacked = joined.select("page.*", F.col("paths").alias(winners), F.col("boilerplate").alias(keys))
+    return with_fields(unpacked, extract.asNondeterministic()(whole_text("html"), winners, keys)).drop(winners, keys)
 
 
 def _host() -> Column:

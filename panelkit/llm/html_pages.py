@@ -1,196 +1,168 @@
-"""Reading a page into containers and text blocks, forgiving the markup errors that browsers forgive."""
-
-import re
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from html import unescape
-
-# HTML's elements by the part that they play in a page. All others are inline.
-CONTAINERS = frozenset(
-    "article aside body center details dialog div fieldset footer form head header html main menu nav section"
-    " td".split()
-)
-PARAGRAPHS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p pre summary"
-    " table tbody tfoot th thead tr ul".split()
-)
-BREAKING = CONTAINERS | PARAGRAPHS | {"br", "hr"}
-EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNPARSED = frozenset("iframe noscript script style template textarea title".split())
-FURNITURE = frozenset("aside audio button canvas dialog footer header label menu nav object select svg video".split())
-# The open elements that a start tag ends, besides a paragraph.
-ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
-ENDS["tr"] = {"td", "th", "tr"}
-
-# Words in a class, id or role that mark reader comments, and those that mark menus, adverts, notices and the like.
-READER_WORDS = frozenset("comment commentlist comments disqus replies reply".split())
-CLUTTER_WORDS = READER_WORDS | frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies copyright dialog foot footer gdpr login masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related search share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# In these elements, classes such as "comment" only colour source code.
-LISTINGS = frozenset(["code", "pre"])
-
-MARKUP = re.compile(
-    r"""<!--(?:-?>|.*?(?:-->|\Z)) | <[!?][^>]*+>?
-    | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?""",
-    re.VERBOSE | re.DOTALL,
-)
-ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# Classes that differ between pages of one template: states and topics.
-VARYING_CLASSES = ("has-", "is-", "no-", "with-", "tag-", "category-", "author-")
-# Words that mark a header as the article's own, which holds its title.
-ARTICLE_WORDS = frozenset(["article", "entry", "post", "story"])
+"""Judging a page's elements: which container looks most like the article, and which parts of it are not the text."""
+
+import zlib
+from collections import defaultdict
+from collections.abc import Collection, Iterator
+from functools import cached_property
+from itertools import accumulate
+
+from panelkit.llm.html_roles import Role, role_of_words, words_of
+from panelkit.llm.html_tree import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Tree
 
 # The share of a container's score that its parent gets. Above one half, two like siblings elect their parent.
 PARENT_SHARE = 0.6
-# A page may be wrapped whole in something that looks like clutter, so what lies in there is only marked down.
-CLUTTER_DISCOUNT = 0.05
-# Readers often write many times more than the author did.
-READER_DISCOUNT = 0.001
-MENU_LINK_SHARE = 0.8
-
-
-@dataclass(eq=False, repr=False, slots=True)
-class Element:
-    """An element with the totals of the text in it that is not clutter. ``trust`` is 0 inside page furniture.
-
-    ``exact_step`` has the tag and classes. ``step`` leaves out classes with digits, which often number the page.
-    """
-
-    tag: str
-    step: str
-    exact_step: str
-    parent: "Element | None"
-    clutter: bool = False
-    trust: float = 1.0
-    article: "Element | None" = None
-    characters: int = 0
-    linked: int = 0
-    links: int = 0
-    score: float = 0.0
-    titled: bool = False
-    listing: bool = False
+# What is left of the scores inside an element, by its role. Readers often write many times more than the author did.
+TRUST = {Role.CONTENT: 1, Role.DOUBTFUL: 0.5, Role.CLUTTER: 0.05, Role.READER: 0.001, Role.FURNITURE: 0}
+# A container is a collection of links if they make up this share of its text; a doubtful one at the second share.
+MENU_LINK_SHARE, DOUBTFUL_LINK_SHARE = 0.8, 0.4
+# Links of this mean length are citations rather than menu entries.
+CITATION_CHARACTERS = 25
+# A form with this much text per control is a page wrapped in a form.
+CHARACTERS_PER_CONTROL = 40
+# A shorter block that recurs in a host's articles is a label, such as "Ingredients", and stays.
+BOILERPLATE_CHARACTERS = 20
 
 
 class Page:
-    """A parsed page. A path names a container by the steps from the body down to it."""
+    """A parsed and scored page. A path names a container by the steps from the body down to it."""
 
     def __init__(self, html: str):
-        self.elements = [Element("body", "body", "body", None)]
-        self.pieces: list[tuple[Element, str]] = []
-        self._current, self._open, self._in_link = self.elements[0], Counter(), False
-        self._read(html)
+        tree = Tree(html)
+        self.elements, self.pieces = tree.elements, tree.pieces
+        self._settle_roles()
         self._add_up()
 
     def best_paths(self) -> tuple[str | None, str | None]:
         """The general and the exact path of the container that looks most like the article, if any has text."""
-        steps, element = [], self._best_container()
-        while element:
-            steps.append((element.step, element.exact_step))
-            element = element.parent
+        steps = [(element.step, element.exact_step) for element in _upwards(self._best_container)]
         return tuple(map(" ".join, zip(*reversed(steps)))) or (None, None)
 
-    def main_text(self, paths: list[str]) -> tuple[str, str | None]:
-        """The text at the first of the paths that the page has, or else at its own best one, and the path used."""
+    def ballot(self) -> tuple[str | None, str | None, int | None, list[int]]:
+        """The best paths, a key of the text there, and the keys of the blocks that might be the host's boilerplate."""
+        around = set(_upwards(self._best_container))
+        blocks = sorted({self._key(block) for block in self._blocks() if block not in around}) if around else []
+        return *self.best_paths(), self._key(self._best_container) if blocks else None, blocks
+
+    def main_text(self, paths: list[str], boilerplate: Collection[int] = ()) -> tuple[str, str | None]:
+        """The text at the first of the paths that has any of its own, or else at the page's best one; and that path."""
         children = defaultdict(list)
         for element in self.elements:
             for step in {element.step, element.exact_step} if element.trust else ():
                 children[element.parent, step].append(element)
-        for path in paths:
-            if found := _containers_at(path, children):
-                return self._text(found), path
-        _, path = self.best_paths()
-        return (self._text(_containers_at(path, children)) if path else ""), path
-
-    def _read(self, html: str) -> None:
-        position = 0
-        while markup := MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
-            position, tag = markup.end(), (markup[2] or "").lower()
-            if tag in BREAKING:
-                self.pieces.append((self._current, " "))
-            if markup[1]:
-                self._end(tag)
-            elif tag in UNPARSED:
-                end = re.compile(f"</{tag}", re.IGNORECASE).search(html, position)
-                position = end.start() if end else len(html)
-            elif tag and tag not in EMPTY and tag not in ("html", "head", "body"):
-                self._start(tag, markup[3])
-            if tag in BREAKING:
-                self.pieces.append((self._current, " "))
-        self._add_text(html[position:])
-
-    def _add_text(self, raw: str) -> None:
-        if raw:
-            # A number of thousands of digits is no character, and too long for Python to convert.
-            text = unescape(re.sub(r"&#\d{4000,};?", "\ufffd", raw)) if "&" in raw else raw
-            self.pieces.append((self._current, text))
-            size = len(text.strip())
-            self._current.characters += size
-            self._current.linked += size * self._in_link
-
-    def _start(self, tag: str, attributes: str) -> None:
-        if tag == "a":
-            self._in_link = "href" in attributes.lower()
-            self._current.links += self._in_link
-        if tag in BREAKING:
-            self._end("p")
-        while self._current.tag in ENDS.get(tag, ()):
-            self._end(self._current.tag)
-        if tag not in BREAKING and attributes.endswith("/"):
-            return
-        element = _element(tag, attributes, self._current)
-        # Other inline elements matter only as clutter, or to pair up with the right end tag inside clutter.
-        if tag in BREAKING or tag in LISTINGS or element.clutter or self._open[tag]:
-            self.elements.append(element)
-            self._open[tag] += 1
-            self._current = element
-
-    def _end(self, tag: str) -> None:
-        if tag == "a" or tag in CONTAINERS:
-            self._in_link = False
-        depth = self._open[tag]
-        while depth and self._open[tag] == depth:
-            self._open[self._current.tag] -= 1
-            self._current = self._current.parent
+        repeated = {block for block in self._blocks() if self._key(block) in boilerplate} if boilerplate else set()
+        for path in filter(None, [*paths, self.best_paths()[1]]):
+            containers = [one for one in _containers_at(path, children) if repeated.isdisjoint(_upwards(one))]
+            whole = self._text(containers, set())
+            notices = {block for block in repeated if block.characters >= BOILERPLATE_CHARACTERS}
+            own = self._text(containers, notices) if notices else whole
+            # If most of an article recurs on its host, it has been published again rather than padded.
+            if whole:
+                return (own if 2 * len(own) > len(whole) else whole), path
+        return "", None
+
+    def _settle_roles(self) -> None:
+        """Clear what only wraps the page, and take an article inside another one's text for a reader's comment."""
+        with_paragraphs = set()
+        for element in reversed(self.elements):
+            element.visible += element.characters
+            element.holds_title |= element.tag == "h1"
+            if element.tag == "p" and element.characters and element.parent.tag not in ("header", "footer"):
+                with_paragraphs.add(element.article)
+            if element.parent and element.role < Role.READER:
+                element.parent.visible += element.visible
+                element.parent.controls += element.controls
+                element.parent.holds_title |= element.holds_title
+        for element in self.elements[1:]:
+            if element.role == Role.CLUTTER and 2 * element.visible > self.elements[0].visible:
+                wordy = element.tag == "form" and element.visible > CHARACTERS_PER_CONTROL * element.controls
+                element.role = Role.CONTENT if wordy or element.holds_title else element.role
+            outer = element.parent.article
+            if element.article is element and outer and outer in with_paragraphs:
+                element.role = element.role if element.holds_title else Role.READER
+            element.trust = element.parent.trust * TRUST[element.role]
 
     def _add_up(self) -> None:
         for element in self.elements:
             element.score = element.characters - element.linked
         for element in reversed(self.elements[1:]):
-            if element.tag in ("div", "ol", "section", "td", "ul") and element.links > 1:
-                element.clutter |= element.linked > MENU_LINK_SHARE * element.characters
-            if not element.clutter:
+            element.has_prose |= element.tag in PARAGRAPHS and element.characters > element.linked
+            if element.role == Role.DOUBTFUL:
+                linky = element.linked > DOUBTFUL_LINK_SHARE * element.characters
+                element.dropped |= linky or ("." in element.exact_step and _is_scrap(element))
+            element.dropped |= element.role > Role.DOUBTFUL
+            if _is_link_list(element):
+                element.dropped |= not self._is_cited(element)
+            elif not element.dropped:
                 parent = element.parent
                 parent.characters += element.characters
                 parent.linked += element.linked
                 parent.links += element.links
+                parent.has_prose |= element.has_prose
                 parent.titled |= element.titled or element.tag == "h1"
                 parent.score += element.score * (PARENT_SHARE if element.tag in CONTAINERS else 1)
 
+    def _is_cited(self, links: Element) -> bool:
+        """Whether a list of links is part of the text around it. One under "Related posts" goes with its heading."""
+        heading = links.previous if links.previous and links.previous.tag in HEADINGS - {"h1"} else None
+        if heading:
+            words = words_of(" ".join(text for _, text in self.pieces[heading.first : heading.last]))
+            heading.dropped = role_of_words(words, is_class=False) > Role.DOUBTFUL
+            return not heading.dropped
+        long = links.linked >= CITATION_CHARACTERS * links.links
+        return links.tag in ("ol", "td", "ul") and (bool(links.article) or long)
+
+    @cached_property
     def _best_container(self) -> Element | None:
-        containers = (element for element in self.elements if element.tag in CONTAINERS and not element.clutter)
+        containers = (element for element in self.elements if element.tag in CONTAINERS and not element.dropped)
         best = max(containers, key=lambda element: element.score * element.trust * (2 if element.article else 1))
         if not best.score * best.trust:
             return None
         if best.article:
-            return best.article
+            outer = best.article.parent.article
+            return outer if outer and outer.titled and not best.article.titled else best.article
         wrapper = best.parent
         return wrapper if wrapper and wrapper.parent and wrapper.titled and not best.titled else best
 
-    def _text(self, containers: list[Element]) -> str:
-        inside = set(containers)
+    def _blocks(self) -> Iterator[Element]:
+        """The named containers and doubtful elements with text. Plain paragraphs belong to the article in any case."""
         for element in self.elements:
-            if element.parent in inside and not element.clutter:
+            named = element.tag in CONTAINERS and element.tag not in ("td", element.exact_step)
+            if (named or element.role == Role.DOUBTFUL) and element.trust > TRUST[Role.CLUTTER] and element.characters:
+                yield element
+
+    def _key(self, element: Element) -> int:
+        """A number that is the same for elements with the same step and text."""
+        checksum = self._checksums[element.last or -1] - self._checksums[element.first]
+        return (zlib.crc32(element.step.encode(), element.visible) << 31) ^ checksum
+
+    @cached_property
+    def _checksums(self) -> list[int]:
+        return [0, *accumulate(zlib.crc32(text.strip().encode()) for _, text in self.pieces)]
+
+    def _text(self, containers: list[Element], left_out: set[Element]) -> str:
+        inside = set(containers)
+        for element in self.elements if containers else ():
+            if element.parent in inside and not element.dropped and element not in left_out:
                 inside.add(element)
         return " ".join("".join(text for element, text in self.pieces if element in inside).split())
 
 
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def _is_link_list(element: Element) -> bool:
+    holds_links = element.tag in ("div", "ol", "section", "td", "ul") and element.links > 1
+    return holds_links and element.linked > MENU_LINK_SHARE * element.characters
+
+
+def _is_scrap(element: Element) -> bool:
+    """Whether a container has just a few loose words, as a button or a label does."""
+    return element.tag in CONTAINERS and not element.has_prose and element.characters < 2 * BOILERPLATE_CHARACTERS
+
+
 def _containers_at(path: str, children: dict[tuple, list[Element]]) -> list[Element]:
     """The best element with this path, and the like siblings over which an article may be split."""
     found = [None]
@@ -200,34 +172,5 @@ def _containers_at(path: str, children: dict[tuple, list[Element]]) -> list[Elem
         return []
     best = max(found, key=lambda element: element.score * element.trust)
     if best.tag == "section" or (best.tag == "div" and step != "div"):
-        return [one for one in children[best.parent, step] if one is best or not one.clutter]
+        return [one for one in children[best.parent, step] if one is best or not one.dropped]
     return [best]
-
-
-def _element(tag: str, attributes: str, parent: Element) -> Element:
-    written = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    values = {name: value.lower() for name, value in written.items()}
-    listing = tag in LISTINGS or (parent.listing and tag not in CONTAINERS)
-    step, exact_step, words = _describe(tag, written) if written and not listing else (tag, tag, ())
-    invisible = "style" in values and bool(HIDING_STYLE.search(values["style"]))
-    hidden = invisible or "hidden" in values or values.get("aria-hidden") == "true"
-    in_article = parent.article or not ARTICLE_WORDS.isdisjoint(words)
-    furniture = hidden or (tag in FURNITURE and not (tag == "header" and in_article))
-    suspect = tag == "form" or not CLUTTER_WORDS.isdisjoint(words) or ("header" in words and not in_article)
-    discount = CLUTTER_DISCOUNT if READER_WORDS.isdisjoint(words) else READER_DISCOUNT
-    trust = parent.trust * (0 if furniture else discount if suspect else 1)
-    element = Element(tag, step, exact_step, parent, furniture or suspect, trust, parent.article, listing=listing)
-    if not element.clutter and (tag == "article" or values.get("role") == "article"):
-        element.article = element
-    return element
-
-
-def _describe(tag: str, values: dict[str, str]) -> tuple[str, str, list[str]]:
-    """An element's general and exact step, and the words with which its attributes say what it is for."""
-    classes = sorted({f".{name}" for name in values.get("class", "").split() if not name.startswith(VARYING_CLASSES)})
-    # The id of a heading or paragraph is usually made from its own words.
-    ids = [f"#{name}" for name in values.get("id", "").split()] if tag in CONTAINERS or tag in ("ol", "ul") else []
-    marks = classes or ids
-    stable = [mark for mark in marks if not any(map(str.isdigit, mark))]
-    words = WORD.findall(" ".join([*classes, *ids, values.get("role", "")]))
-    return "".join([tag, *stable]).lower(), "".join([tag, *marks]).lower(), [word.lower() for word in words]
