@@ -1,10 +1,11 @@
-"""Reading the assignments of source code and configuration, and scoring their literals by where they end up."""
+"""Scoring the literals of source code and configuration by the names that they end up in."""
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+
+from panelkit.llm.bindings import parse
 
 # How strongly a word, or two words written together, in a name says that its value is secret.
 SENSITIVE_WORDS = {
@@ -14,6 +15,8 @@ SENSITIVE_WORDS = {
     **dict.fromkeys(("pass", "auth"), 0.7),
     "key": 0.5,
 }
+# Words this long also count at the end of another, as in PGPASSWORD.
+MIN_ENDING_LENGTH = 5
 # Names that end in one of these words describe a secret rather than hold it.
 DESCRIBING_WORDS = frozenset(
     "count dir enabled endpoint env expiry field file header hint label length method name path policy prompt"
@@ -22,60 +25,11 @@ DESCRIBING_WORDS = frozenset(
 PLACEHOLDER = re.compile(r"(?i)(.)\1*+|<.*>|\{\{.*|changeme|example|undefined|redacted|your[_ -].*")
 MIN_SECRET_LENGTH = 6
 
-NAME = r"[A-Za-z_][\w.-]*+"
-TARGET = re.compile(
-    rf"""(?:\#define|\bENV|\bARG)[ \t]++({NAME})[ \t]++(?!=)          # C macros and container files
-    | (?<![\w-])--({NAME})(?:=|[ ](?!-))                              # command-line options
-    | \b(?:key|name)=["']({NAME})["']\s++value=                       # XML settings
-    | <({NAME})>(?=[^<\s]++</)                                        # XML elements
-    | \(["']({NAME})["'],[ \t]*+(?=["'])                              # define("NAME", ...) and the like
-    | (?<![\w.-])({NAME})["']?\]?[ \t]*+                              # code, JSON, YAML, INI and shells
-      (?::[ \t]*+&?\w++[ \t]++=|:=|=>|<-|=|:(?![:/]))(?!=)[ \t]*+""",
-    re.VERBOSE | re.ASCII,
-)
-TERM = re.compile(
-    r"""(?:[bfru]{1,2}|@)?(?:"{3}(?P<long_double>.*?)"{3} | '{3}(?P<long_single>.*?)'{3}
-        | "(?P<double>(?:[^"\\\n]|\\.)*+)" | '(?P<single>(?:[^'\\\n]|\\.)*+)' | `(?P<template>[^`]*+)`)
-    | (?P<call>[A-Za-z_][\w.]*+[(\[])
-    | (?P<bare>(?:\$\{[\w.]++\}|(?!&\w++=)[^\s"'`,;<>(){}\[\]])++)""",
-    re.VERBOSE | re.DOTALL,
-)
-VARIABLE = re.compile(rf"\$?({NAME})(?=[\s+,;)}}\]]|\Z)", re.ASCII)
-INTERPOLATION = re.compile(rf"[$#]?\{{({NAME})\}}|\$([A-Za-z_]\w*+)|%\(({NAME})\)s", re.ASCII)
-CONCATENATION = re.compile(r"[ \t]*+(?:\+|\|\|)\s*+|[ \t]++\.\.?[ \t]++|(?<=[\"'])[ \t]++(?=[\"'])")
-
-
-@dataclass
-class Assignment:
-    """A name and its constant value, which is made of ``literals`` and of the earlier assignments in ``sources``."""
-
-    name: str
-    literals: list[tuple[int, int, bool]] = field(default_factory=list)
-    sources: list[int] = field(default_factory=list)
-    length: int = 0
-
 
-def parse(text: str) -> list[Assignment]:
-    """The assignments of a text in order. A literal is a start, an end, and whether it was quoted."""
-    assignments, latest = [], {}
-    position = 0
-    while target := TARGET.search(text, position):
-        assignment = Assignment(target[target.lastindex])
-        end = _read_value(text, target.end(), assignment, latest)
-        own = sum(stop - start for start, stop, _ in assignment.literals)
-        assignment.length = min(own + sum(assignments[source].length for source in assignment.sources), len(text))
-        latest[assignment.name] = len(assignments)
-        assignments.append(assignment)
-        # A quoted value can hold settings of its own, as a connection string does.
-        start, _, quoted = assignment.literals[-1] if assignment.literals else (end, end, False)
-        position = start if quoted else end
-    return assignments
-
-
-def scored_literals(text: str, min_score: float) -> Iterator[dict]:
+def scored_literals(text: str, min_score: float, min_length: int = MIN_SECRET_LENGTH) -> Iterator[dict]:
     """Each literal that scores high enough, with its own ``name`` and the most sensitive ``target`` that it reaches."""
     assignments = parse(text)
-    reached = [(sensitivity(one.name) * (one.length >= MIN_SECRET_LENGTH), one.name) for one in assignments]
+    reached = [(sensitivity(one.name) * (one.length >= min_length), one.name) for one in assignments]
     for number in reversed(range(len(assignments))):
         for source in assignments[number].sources:
             reached[source] = max(reached[source], reached[number])
@@ -90,7 +44,9 @@ def sensitivity(name: str) -> float:
     words = [word.lower() for word in re.findall(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+", name)]
     if not words or words[-1] in DESCRIBING_WORDS:
         return 0.0
-    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:]))])
+    longest = max(map(len, SENSITIVE_WORDS))
+    endings = (word[-size:] for word in words for size in range(MIN_ENDING_LENGTH, min(len(word), longest + 1)))
+    return max(SENSITIVE_WORDS.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:])), *endings])
 
 
 def plausibility(literal: str, quoted: bool) -> float:
@@ -102,33 +58,3 @@ def plausibility(literal: str, quoted: bool) -> float:
     shares = [count / len(literal) for count in Counter(literal).values()]
     entropy = -sum(share * math.log2(share) for share in shares)
     return 0.6 + 0.1 * min(entropy, 4)
-
-
-def _read_value(text: str, position: int, assignment: Assignment, latest: dict[str, int]) -> int:
-    """Add the concatenated terms at a position to an assignment, and return where they end."""
-    while True:
-        if (variable := VARIABLE.match(text, position)) and variable[1] in latest:
-            assignment.sources.append(latest[variable[1]])
-            position = variable.end()
-        elif (term := TERM.match(text, position)) and term.lastgroup != "call":
-            _read_literal(text, term, assignment, latest)
-            position = term.end()
-        else:
-            return position
-        if not (operator := CONCATENATION.match(text, position)):
-            return position
-        position = operator.end()
-
-
-def _read_literal(text: str, term: re.Match, assignment: Assignment, latest: dict[str, int]) -> None:
-    start, end = term.span(term.lastgroup)
-    cuts = [start]
-    for reference in INTERPOLATION.finditer(text, start, end):
-        name = reference[reference.lastindex]
-        if name in latest:
-            assignment.sources.append(latest[name])
-        # An unknown $name in the middle of a literal is more likely part of a password than a variable.
-        if name in latest or not reference[2] or reference.span() == (start, end):
-            cuts += reference.span()
-    pieces = zip(cuts[::2], [*cuts[1::2], end])
-    assignment.literals += [(first, last, term.lastgroup != "bare") for first, last in pieces if first < last]

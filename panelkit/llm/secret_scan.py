@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from panelkit.llm.assignments import SENSITIVE_WORDS, scored_literals
+from panelkit.llm.assignments import MIN_SECRET_LENGTH, SENSITIVE_WORDS, scored_literals
 from panelkit.llm.frames import require, spare_name
 from panelkit.llm.spans import Rule, in_order, quoted, rule_spans, span, with_cover
 from panelkit.llm.text import text_function, whole_text
@@ -32,11 +32,12 @@ KINDS = (*(rule.kind for rule in RULES), "literal")
 LITERALS = "array<struct<start: int, end: int, name: string, target: string, score: double>>"
 
 
-def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
+def find_secrets(docs: DataFrame, min_score: float = 0.5, min_length: int = MIN_SECRET_LENGTH) -> DataFrame:
     """Add three lists to each row, all empty for a null or empty ``text``.
 
     ``base_spans`` has the matches of the fixed patterns. ``literals`` has the lexer's finds that score at least
-    ``min_score``, each with the name that it is assigned to and the sensitive target that it reaches. ``spans`` has
+    ``min_score``, each with the name that it is assigned to and the sensitive target that it reaches. A target counts
+    if its whole value has ``min_length`` characters, by default as many as the patterns ask for. ``spans`` has
     the base spans and, with the kind ``literal``, the finds that lie inside none of them, by start and kind.
     Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
@@ -46,8 +47,8 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     def lex(texts: pa.Array) -> pa.Array:
         # Without a sensitive word no literal can score.
         telling = pc.match_substring_regex(texts, "|".join(SENSITIVE_WORDS), ignore_case=True).to_pylist()
-        found = [list(scored_literals(texts[n].as_py(), min_score)) if tells else [] for n, tells in enumerate(telling)]
-        return pa.array(found, result_type)
+        chosen = (texts[place].as_py() if tells else "" for place, tells in enumerate(telling))
+        return pa.array([list(scored_literals(text, min_score, min_length)) for text in chosen], result_type)
 
     original = spare_name()
     uncovered = f"filter({with_cover('literals', 'base_spans')}, find -> NOT find.covered)"

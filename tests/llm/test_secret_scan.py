@@ -5,6 +5,7 @@ All credentials here are made up for the tests.
 
 import hashlib
 import re
+import time
 
 import pytest
 
@@ -50,12 +51,30 @@ def test_literals_are_added_unless_a_base_span_holds_them(spark):
         ('const apiKey: string = `tq81-zzk4`; let n = "plain text"', ["tq81-zzk4"]),
         ("BASE=p4ss-w0rd\nexport AUTH_TOKEN=${BASE}", ["p4ss-w0rd"]),
         ('{"user": "someone", "client_secret": "a b\\"c d9"}', ['a b\\"c d9']),
-        ("db:\n  host: db01.internal\n  passphrase: c0rrect#horse", ["c0rrect#horse"]),
+        ("db:\n  host: db01.example.com\n  passphrase: c0rrect#horse", ["c0rrect#horse"]),
         ("$x = 'q7w8e9'; $config['pwd'] = $x . 'r1t2';", ["q7w8e9", "r1t2"]),
         ('<add key="SigningKey" value="m4n5b6v7"/><password>h8j9k0l1</password>', ["m4n5b6v7", "h8j9k0l1"]),
         ('#define MASTER_KEY "u1i2o3p4"\ndefine("DB_PASSWORD", "z5x6c7v8");', ["u1i2o3p4", "z5x6c7v8"]),
         ('run --password s3same77 --conn="Server=x;Pwd=op3n-up;"', ["s3same77", "op3n-up"]),
         ("https://example.com/?page=2&access_token=f00b4r99&x=1", ["f00b4r99"]),
+        ('var dbPwd string = "g0-l4ng!"\nchar auth[16] = "c-4rr4y!";', ["g0-l4ng!", "c-4rr4y!"]),
+        ("env:\n  - name: DB_PASSWORD\n    value: k8-v4lue\n  - name: PORT\n    value: 543210", ["k8-v4lue"]),
+        ('[{"name": "API_KEY", "value": "j5on-v4l"}]', ["j5on-v4l"]),
+        ('secret = (\n    "fir5t-"\n    "5econd"\n)\n"not this"', ["fir5t-", "5econd"]),
+        ("tls:\n  private_key: |\n    bGluZTE\n    bGluZTI\n  port: 443443", ["bGluZTE\n    bGluZTI"]),
+        ("PGPASSWORD='s3 cr!t' psql", ["s3 cr!t"]),
+        ('password: Optional[str] = "0pt-i0nal"\npwd: str | None="uni0n-v4l"', ["0pt-i0nal", "uni0n-v4l"]),
+        ('const PWD: &\'static str = "ru5t-v4l"; let auth = String::from("fr0m-v4l");', ["ru5t-v4l", "fr0m-v4l"]),
+        ("var pwd []byte = []byte(\"by7e-v4l\")\nDECLARE @pwd VARCHAR(20) = N'5ql-v4lue'", ["by7e-v4l", "5ql-v4lue"]),
+        ('password, user = "7up-le01", "someone1"', ["7up-le01"]),
+        ('const [user, pwd] = ["n0t-th1s", "d3-5truct"]', ["d3-5truct"]),
+        ('connect(host, password="kw-4rg01", port=5432)\nf(user="someone1", pwd="kw-4rg02")', ["kw-4rg01", "kw-4rg02"]),
+        ('String pwd =\n    "n3xt-l1ne"\n    + "m0re";\npassphrase:\n  b3low-k3y', ["n3xt-l1ne", "m0re", "b3low-k3y"]),
+        ('a = "p4rt"\na += "-tw0"\nx = pwd = a\nNote: passwd = "in-pr0se"', ["p4rt", "-tw0", "in-pr0se"]),
+        ("run: DB_PWD=1nl1ne-x\nconfig: pwd: n35ted-x", ["1nl1ne-x", "n35ted-x"]),
+        ('credentials = {"user": "someone1", "pwd": "1n-d1ct!"}', ["1n-d1ct!"]),
+        ('def check(password):\n    """Tell if it is 100% right."""\nclass Token:\n    """One of 12."""', []),
+        ('def f(password: str, host = "localhost1"): pass\nPASSWORD=\nUSER=someone1', []),
         ('password = os.environ["PW"]\nsecret = $FROM_VAULT\ntoken = "${CI_TOKEN_2}"', []),
         ('password_file = "/etc/pw.txt"\npassword = "xxxxxxxx"\nsecret = "<your secret>"\npwd = "a1"', []),
         ('The secret: everybody knows. if token == "abc123def": bypass = "abc123def"', []),
@@ -70,6 +89,26 @@ def test_a_value_that_doubles_on_every_line_stays_cheap():
     assert [found["start"] for found in scored_literals(source, 0.5)] == [5]
 
 
+@pytest.mark.parametrize(
+    "piece", ["a=", "a:", "a: ", "a, ", "a = [", 'a="', "a='a' ", "a: b[", "a=`", "a:|\n ", "--a ", "<a>", " ", "]"]
+)
+def test_time_is_linear_on_very_long_lines(piece):
+    for start, end in [("", ""), ("x = (", ' = "y"'), ("x = 'y'", '"')]:
+        began = time.process_time()
+        list(scored_literals(start + piece * 20_000 + end, 0.5))
+        assert time.process_time() - began < 2
+
+
+def test_no_text_breaks_the_parser():
+    pieces = [*"=:,\"'`([{}]) \n|+\\$<>", " = ", "pwd", "a1b2c3", "name", "value", "string", "--"]
+    for text in jumbles(pieces, 20_000, most=20):
+        assert all(0 <= found["start"] < found["end"] <= len(text) for found in scored_literals(text, 0.1, 1))
+
+
+def test_the_least_length_of_a_value_is_a_parameter():
+    assert [len(list(scored_literals('pwd = "a1!"', 0.5, length))) for length in (3, 4)] == [1, 0]
+
+
 def test_the_query_reports_every_document(spark, sample_dir):
     expected = list(map(base_spans, given(sample_dir).sort_values("doc_id").text))
     rows = in_order(queries.secret_spans(spark, sample_dir))
