@@ -2,20 +2,26 @@
 
 Emails, IP addresses, card numbers and phone numbers are found by rule and serve as seeds. The one or two words
 before or after any identifier-like string are its patterns. Patterns and identifiers form a graph that is scored in
-rounds: a pattern is trusted if it mostly stands beside known identifiers, and the other identifiers beside a trusted
-pattern become known in turn. So the corpus itself teaches the job formats for which it has no rule.
+rounds: a pattern is trusted if it mostly stands beside known identifiers, and whatever else stands beside it is
+personal data there. Those finds that are distinctive become known in turn, wherever they stand. So the corpus itself
+teaches the job formats for which it has no rule.
 """
 
+import logging
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.frames import let, maybe_among, require
 from panelkit.llm.spans import Rule, in_order, matches, quoted, rule_spans, with_cover
 from panelkit.llm.text import whole_text
+from panelkit.operators.joins import look_up
 from panelkit.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 DIGITS = "regexp_replace(hit.value, '[^0-9]', '')"
 # Luhn's check: from the right, every second digit counts as the digit sum of its double.
 LUHN_SUM = (
@@ -48,26 +54,32 @@ IDENTIFIER = (
     r"(?=[A-Za-z0-9+@])(?<![\p{L}0-9@_./+%-])(?=[A-Za-z./+%-]*+[0-9@_])[+@]?[A-Za-z0-9]++"
     r"(?:(?:[@_./+%-]++|(?<=[0-9])[\x20()]{1,2}+(?=[0-9]))[A-Za-z0-9]++)*+"
 )
-MIN_IDENTIFIER_LENGTH = 5
-# The words of a pattern lie within this many characters of the identifier.
-CONTEXT_LENGTH = 48
+TWO_WORDS = r"\A(?:\P{L}*+\p{L}*+){2}"
 
 
 @dataclass(frozen=True)
 class Bootstrap:
-    """When a pattern is trusted.
+    """When a pattern is trusted, and when an identifier beside it becomes known.
+
+    A pattern must stand beside ``min_support`` different known identifiers, and the mean confidence of all its
+    identifiers must reach ``min_confidence``. Also, at least the share ``min_specificity`` of its occurrences in the
+    corpus must be beside an identifier at all, which rules out words such as "the".
 
-    It must stand beside ``min_support`` different known identifiers, and the mean confidence of all its identifiers
-    must reach ``min_confidence``. Also, at least the share ``min_specificity`` of its occurrences in the corpus must
-    be beside an identifier at all, which rules out words such as "the". Confidence shrinks by ``decay`` with each
-    step from the seeds, and there are at most ``rounds`` steps.
+    An identifier of any length is found beside a trusted pattern. It is known elsewhere too only if that pattern has
+    the share ``min_specificity`` of its mentions, and if it is unlikely to recur by chance: it has ``telling_length``
+    characters or, without any letter, ``telling_digits`` digits.
+
+    Confidence shrinks by ``decay`` with each step from the seeds and is kept to two decimals. Steps are taken until
+    none changes a confidence, or at most ``rounds`` if that is given.
     """
 
     min_support: int = 3
     min_confidence: float = 0.5
     min_specificity: float = 0.2
+    telling_length: int = 6
+    telling_digits: int = 9
     decay: float = 0.95
-    rounds: int = 4
+    rounds: int | None = None
 
 
 @dataclass(frozen=True)
@@ -85,27 +97,22 @@ def find_personal_data(
     """Find the personal data of every row. ``seeds`` may list more known values in a column ``identifier``.
 
     ``base_spans`` has the matches of the rules. ``spans`` adds, with the kind ``contextual``, every other mention of
-    a known or discovered identifier. Both are ordered by start and kind, and empty for a null or empty text. Rows
-    with a null or repeated ``doc_id`` each get their own result, and repeating a mention adds no support.
+    a known identifier or beside a trusted pattern. Both are ordered by start and kind, and empty for a null or empty
+    text. Rows with a null or repeated ``doc_id`` each get their own result, and repeating a mention adds no support.
     Other columns are ignored, and no rows give none.
     """
-    require(settings.rounds >= 1 and settings.min_support >= 1, "rounds and min_support must be at least 1.")
+    require(settings.rounds is None or settings.rounds >= 1, "rounds must be at least 1.")
+    require(settings.min_support >= 1 and 0 < settings.decay <= 1, "min_support must be positive and decay a share.")
     texts = docs.select("doc_id", whole_text().alias("text"))
     scanned = materialize(_scan(texts))
     mentions = scanned.select("row", F.inline("mentions"))
     known = mentions.where("covered").select("identifier")
     if seeds is not None:
         known = known.union(seeds.select(F.lower("identifier")).dropna())
-    # Both sides of the joins on patterns and identifiers are stored tables, so Spark can split a crowded key.
     seeded = materialize(known.distinct().withColumn("confidence", F.lit(1.0)))
     patterns, identifiers = _score_graph(materialize(_graph(mentions, texts, settings)), seeded, settings)
 
-    added = (
-        mentions.where("NOT covered")
-        .join(identifiers, "identifier")
-        .groupBy("row")
-        .agg(F.expr("collect_list(struct('contextual' AS kind, start, end)) AS added"))
-    )
+    added = _contextual_spans(mentions.where("NOT covered"), patterns, identifiers)
     spans = F.expr(in_order(["base_spans", "coalesce(added, array())"], KINDS))
     documents = scanned.join(added, "row", "left").select("doc_id", "base_spans", spans.alias("spans"))
     return PersonalData(documents, patterns, identifiers)
@@ -118,9 +125,8 @@ def _words(text: str) -> str:
 def _scan(texts: DataFrame) -> DataFrame:
     """Each row's base spans and its mentions of identifiers, with the words around them."""
     hits = matches(IDENTIFIER, "text RLIKE '[0-9@_]'")
-    long_enough = f"filter({hits}, hit -> hit.end - hit.start >= {MIN_IDENTIFIER_LENGTH})"
-    before = _words(f"right(hit.record.before, {CONTEXT_LENGTH})")
-    after = _words(f"left(hit.record.after, {CONTEXT_LENGTH})")
+    before = _words(f"reverse(regexp_extract(reverse(hit.record.before), {quoted(TWO_WORDS)}, 0))")
+    after = _words(f"regexp_extract(hit.record.after, {quoted(TWO_WORDS)}, 0)")
     mention = (
         "struct(lower(hit.record.value) AS identifier, hit.record.start, hit.record.end, hit.covered,"
         f" reverse(slice(reverse({before}), 1, 2)) AS before, slice({after}, 1, 2) AS after)"
@@ -129,20 +135,28 @@ def _scan(texts: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "base_spans",
-        F.expr(f"transform({with_cover(long_enough, 'base_spans')}, hit -> {mention}) AS mentions"),
+        F.expr(f"transform({with_cover(hits, 'base_spans')}, hit -> {mention}) AS mentions"),
     )
 
 
-def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
-    """The distinct pairs of ``pattern`` and ``identifier``, for the patterns that could ever be trusted."""
+def _contexts() -> Column:
+    """The list of a mention's patterns, each with the ``phrase`` that it consists of."""
     contexts = [
         F.when(F.size(side) >= size, F.struct(phrase.alias("phrase"), F.format_string(form, phrase).alias("pattern")))
         for size in (1, 2)
         for side, first, form in (("before", -size, "%s _"), ("after", 1, "_ %s"))
         for phrase in [F.array_join(F.slice(side, first, size), " ")]
     ]
+    return F.array_compact(F.array(*contexts))
+
+
+def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFrame:
+    """The distinct pairs of ``pattern`` and ``identifier``, for the patterns that could ever be trusted.
+
+    A pair is ``telling`` if trusting the pattern makes the identifier known.
+    """
     edges = materialize(
-        mentions.select("identifier", F.inline(F.array_compact(F.array(*contexts))))
+        mentions.select("identifier", F.inline(_contexts()))
         .groupBy("pattern", F.xxhash64("phrase").alias("phrase"), "identifier")
         .agg(F.count("*").alias("mentions"))
     )
@@ -153,7 +167,15 @@ def _graph(mentions: DataFrame, texts: DataFrame, settings: Bootstrap) -> DataFr
     )
     occurrences = maybe_among(_phrases(texts), supported, "phrase").groupBy("phrase").count()
     specific = supported.join(occurrences, "phrase").where(f"mentions >= {settings.min_specificity} * count")
-    return edges.join(materialize(specific), "pattern", "left_semi").select("pattern", "identifier")
+    kept = look_up(edges, materialize(specific.select("pattern", "identifiers")), ["pattern"], ["identifier"]).dropna()
+
+    totals = mentions.groupBy("identifier").agg(F.count("*").alias("total"))
+    distinctive = (
+        f"IF(identifier RLIKE '[a-z]', length(identifier) >= {settings.telling_length},"
+        f" regexp_count(identifier, '[0-9]') >= {settings.telling_digits})"
+    )
+    telling = f"{distinctive} AND mentions >= {settings.min_specificity} * total AS telling"
+    return look_up(kept, totals, ["identifier"], ["pattern"]).selectExpr("pattern", "identifier", telling)
 
 
 def _phrases(texts: DataFrame) -> DataFrame:
@@ -164,21 +186,34 @@ def _phrases(texts: DataFrame) -> DataFrame:
 
 
 def _score_graph(edges: DataFrame, seeds: DataFrame, settings: Bootstrap) -> tuple[DataFrame, DataFrame]:
-    """The trusted patterns and the known identifiers, once a round trusts no further pattern."""
-    known, trusted = seeds, 0
-    for _ in range(settings.rounds):
+    """The trusted patterns and the known identifiers. Confidences only ever rise, so their sum tells of any change."""
+    known, trust = seeds, None
+    for step in count(1):
         # Counting one unknown identifier more makes a pattern with few identifiers less certain.
-        confidence = F.sum("confidence") / (F.count("*") + 1)
+        confidence = F.round(F.round(F.sum("confidence") / (F.count("*") + 1), 9), 2)
         patterns = materialize(
-            edges.join(known, "identifier", "left")
+            look_up(edges, known, ["identifier"], ["pattern"])
             .groupBy("pattern")
-            .agg(F.count("confidence").alias("support"), F.round(confidence, 9).alias("confidence"))
+            .agg(F.count("confidence").alias("support"), confidence.alias("confidence"))
             .where(f"support >= {settings.min_support} AND confidence >= {settings.min_confidence}")
         )
-        previously, trusted = trusted, patterns.count()
-        if trusted == previously:
+        previously, (trust,) = trust, patterns.selectExpr("sum(round(100 * confidence))").first()
+        if trust == previously:
             break
-        any_is_right = 1 - F.product(1 - F.col("confidence"))
-        found = edges.join(patterns, "pattern").groupBy("identifier").agg(settings.decay * any_is_right)
+        vouched = look_up(edges.where("telling"), patterns, ["pattern"], ["identifier"]).dropna()
+        found = vouched.groupBy("identifier").agg(settings.decay * (1 - F.product(1 - F.col("confidence"))))
         known = materialize(seeds.union(found).groupBy("identifier").agg(F.max("confidence").alias("confidence")))
+        if step == settings.rounds:
+            log.warning("Discovery was ended after %d rounds, while confidences were still rising", step)
+            break
     return patterns, known
+
+
+def _contextual_spans(mentions: DataFrame, patterns: DataFrame, identifiers: DataFrame) -> DataFrame:
+    """For each ``row``, the spans ``added`` by a known identifier or a trusted pattern, which never share a text."""
+    names = patterns.select("pattern").union(identifiers.select("identifier"))
+    trusted = names.select(F.xxhash64("pattern").alias("clue"), F.lit("contextual").alias("kind"))
+    texts = mentions.select("row", "start", "end", F.explode(F.array_append(_contexts().pattern, F.col("identifier"))))
+    clues = maybe_among(texts.withColumn("clue", F.xxhash64("col")).drop("col"), trusted, "clue")
+    found = look_up(clues, trusted, ["clue"], ["row", "start"]).dropna()
+    return found.groupBy("row").agg(F.expr("collect_set((kind, start, end)) AS added"))

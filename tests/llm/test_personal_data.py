@@ -5,6 +5,7 @@ All addresses, numbers and identifiers here are made up for the tests.
 
 import hashlib
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -40,6 +41,33 @@ def base_spans(text):
     return sorted(found, key=lambda span: span[1])
 
 
+def plain_bootstrap(texts):
+    """The trusted patterns and known identifiers of texts that have at most one identifier each, set off by spaces."""
+    edges, phrases, mentions = defaultdict(Counter), Counter(), Counter()
+    for text in map(str.lower, texts):
+        words = re.findall("[a-z]+", text)
+        phrases.update([*words, *map(" ".join, zip(words, words[1:]))])
+        if hit := re.search(r"\S*[0-9@_]\S*", text):
+            mentions[hit[0]] += 1
+            before, after = (re.findall("[a-z]+", side) for side in text.split(hit[0]))
+            for size in (1, 2):
+                edges[" ".join([*before[-size:], "_"])][hit[0]] += 1
+                edges[" ".join(["_", *after[:size]])][hit[0]] += 1
+    edges = {pattern: own for pattern, own in edges.items() if 5 * own.total() >= phrases[pattern.strip("_ ")]}
+    seeds = {name: 1 for name in mentions if base_spans(name)}
+    known, trusted, previous = seeds, {}, None
+    while trusted != previous:
+        supported = {pattern: own for pattern, own in edges.items() if len(own.keys() & known) >= 3}
+        means = {key: sum(known.get(name, 0) for name in own) / (len(own) + 1) for key, own in supported.items()}
+        previous, trusted = trusted, {pattern: round(mean, 2) for pattern, mean in means.items() if mean >= 0.495}
+        doubts = defaultdict(lambda: 1)
+        for pattern, confidence in trusted.items():
+            for name in (name for name, times in edges[pattern].items() if 5 * times >= mentions[name]):
+                doubts[name] *= 1 - confidence
+        known = {name: 0.95 * (1 - doubt) for name, doubt in doubts.items()} | seeds
+    return trusted, known
+
+
 def discovered(found, texts):
     rows = in_order(found.documents)
     return {text[s.start : s.end] for row, text in zip(rows, texts) for s in row.spans if s.kind == "contextual"}
@@ -79,13 +107,27 @@ def letters():
     return [f"{prose(n, 5)} {mention} {prose(-n - 99, 5)}" for n, mention in enumerate(mentions)]
 
 
-@pytest.mark.parametrize(("rounds", "further"), [(1, set()), (4, {"ZX-4471-09"})])
-def test_each_round_reaches_one_step_further_from_the_seeds(spark, letters, rounds, further):
+@pytest.mark.parametrize(("rounds", "further"), [(1, set()), (None, {"ZX-4471-09"})])
+def test_each_round_reaches_one_step_further_from_the_seeds(spark, letters, rounds, further, caplog):
     found = find_personal_data(documents(spark, letters), settings=Bootstrap(rounds=rounds))
     assert discovered(found, letters) == {f"handle_{n}" for n in range(7)} | further
     patterns = {row.pattern: row.confidence for row in found.patterns.collect()}
     assert set(patterns) == {"me _", "reach me _", *(["account _"] if further else [])}
-    assert rounds > 1 or patterns["me _"] == pytest.approx(12 / 20)
+    assert rounds is None or patterns["me _"] == pytest.approx(12 / 20)
+    assert ("still rising" in caplog.text) == (rounds is not None)
+    if rounds is None:
+        plain_patterns, plain_known = plain_bootstrap(letters)
+        assert patterns == plain_patterns and dict(found.identifiers.collect()) == pytest.approx(plain_known)
+
+
+def test_short_and_common_strings_are_found_only_beside_a_trusted_pattern(spark):
+    cue = "contact" * 9
+    texts = [f"{cue} person{number}@example.com" for number in range(12)]
+    texts += [f"{cue} 10000 people", f"{cue} ab12", f"{cue} covid-19", f"{cue} 555-0100-42"]
+    texts += ["we sold 10000 units of ab12", "covid-19 and " * 9, "or 555-0100-42", f"x{cue[1:]} zz-99-zz"]
+    rows = in_order(find_personal_data(documents(spark, texts)).documents)[12:]
+    found = [[text[span.start : span.end] for span in row.spans] for row, text in zip(rows, texts[12:])]
+    assert found == [["10000"], ["ab12"], ["covid-19"], ["555-0100-42"], [], [], ["555-0100-42"], []]
 
 
 def test_given_seeds_start_patterns_of_their_own(spark):
