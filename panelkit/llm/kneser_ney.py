@@ -4,10 +4,11 @@ Its symbols are the bytes of UTF-8 text, so it needs no tokenizer and has no unk
 is packed into one integer, its first byte lowest, and the top byte tells the order and the kind of entry.
 
 Spark also interpolates the orders, once for each different n-gram of a corpus. That table grows with the corpus, so
-only its most frequent part goes to the tasks, as sorted hash arrays, where it settles nearly all positions of a text.
-The n-grams of the other positions are joined with the whole table, which keeps scores exact.
+it goes to the tasks in tiers of bounded size, as sorted hash arrays. The most frequent tier settles most positions of a
+text, and further tiers pass only over the n-grams that are left. The rarest are joined, which keeps scores exact.
 """
 
+import math
 from itertools import accumulate
 
 import numpy as np
@@ -15,11 +16,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.llm.arrays import SortedHashes, load_words, mix, offsets_of, ranges, to_lists
+from panelkit.llm.arrays import (
+    SortedHashes,
+    from_lists,
+    load_words,
+    mix,
+    offsets_of,
+    ranges,
+    reduce_segments,
+    run_offsets,
+    to_lists,
+)
 from panelkit.llm.counting import count_keys
 from panelkit.llm.frames import require
 from panelkit.llm.text import slices, to_bytes, whole_text
 from panelkit.operators.joins import look_up
+from panelkit.operators.sampling import lottery_ticket
 from panelkit.storage.scratch import materialize
 
 # Two bytes that UTF-8 never uses.
@@ -96,37 +108,78 @@ def interpolate(grams: DataFrame, model: DataFrame, order: int) -> DataFrame:
     return materialize(entries.groupBy(*grams.columns).agg(F.expr(f"ln({probability}) AS log_probability")))
 
 
-def hash_arrays(interpolated: DataFrame, max_grams: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes and the log-probabilities of all n-grams from some ``count`` up, at most ``max_grams``."""
+def frequency_tiers(interpolated: DataFrame, size: int, joined_share: float, most: int) -> list[DataFrame]:
+    """The n-grams by falling ``count``, in tiers of at most ``size``: at least one tier, and at most ``most``.
+
+    There are as many as it takes for the other n-grams to make up no more than ``joined_share`` of all positions.
+    """
     ranked = interpolated.withColumn("rank", F.floor(8 * F.log2("count")))
-    sizes = sorted(ranked.groupBy("rank").count().collect(), reverse=True)
-    totals = accumulate(size for _, size in sizes)
-    ranks = [rank for (rank, _), total in zip(sizes, totals) if total <= max_grams]
-    frequent = ranked.where(F.col("rank").isin(ranks)).select("gram", "log_probability").toArrow()
-    hashes = mix(frequent["gram"].to_numpy().view(np.uint64))
+    classes = sorted(ranked.groupBy("rank").agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+    uncovered, needed = (1 - joined_share) * sum(positions for *_, positions in classes), 0.0
+    for _, grams, positions in classes:
+        needed += grams * min(max(uncovered / positions, 0), 1)
+        uncovered -= positions
+
+    # The n-grams of a frequency class draw lots for its places, so a tier is planned a little smaller than it may be.
+    planned = max(size - 4 * math.sqrt(size), 1)
+    starts = accumulate((grams for _, grams, _ in classes), initial=0)
+    ticket = lottery_ticket(["gram"], seed=0)
+    cases = " ".join(f"WHEN {rank} THEN {start} + {grams} * lot" for (rank, grams, _), start in zip(classes, starts))
+    place = F.expr(f"CASE rank {cases} END") if classes else F.lit(0)
+    placed = ranked.withColumn("lot", F.expr(ticket)).withColumn("tier", F.floor(place / planned))
+    tiers = min(max(math.ceil(needed / planned), 1), most) if size else 1
+    return [placed.where(F.col("tier") == tier).limit(size) for tier in range(tiers)]
+
+
+def hash_arrays(tier: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of a tier's n-grams, and their log-probabilities."""
+    grams, logs = (column.to_numpy() for column in tier.select("gram", "log_probability").toArrow().columns)
+    hashes = mix(grams.view(np.uint64))
     order = np.argsort(hashes)
-    return hashes[order], frequent["log_probability"].to_numpy()[order]
+    return hashes[order], logs[order]
 
 
 class Scorer:
-    """Scores texts as far as a result of ``hash_arrays`` reaches."""
+    """Scores texts as far as a result of ``hash_arrays`` reaches.
 
-    def __init__(self, hashes: np.ndarray, logs: np.ndarray, order: int):
-        self.index, self.logs, self.order = SortedHashes(hashes), np.append(logs, np.nan), order
+    A partial score has the different n-grams still ``pending``, the ``times`` that the text has each of them, and the
+    ``log_probability`` of the rest.
+    """
 
-    def score(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
-        """Each text's ``positions``, the n-grams still ``pending``, and the ``log_probability`` of the rest."""
-        grams, offsets = top_grams(texts, self.order)
+    def __init__(self, hashes: np.ndarray, logs: np.ndarray):
+        self.index, self.logs = SortedHashes(hashes), np.append(logs, np.nan)
+
+    def score(self, texts: pa.Array, order: int) -> dict[str, np.ndarray | pa.Array]:
+        """Each text's number of ``positions`` and its partial score."""
+        grams, offsets = top_grams(texts, order)
         encoded = pa.array(grams).dictionary_encode()
         logs = self.logs[self.index.find(mix(encoded.dictionary.to_numpy()))].take(encoded.indices.to_numpy())
         pending = np.flatnonzero(np.isnan(logs))
         logs[pending] = 0
+        text = np.searchsorted(offsets, pending, "right") - 1
+        in_order = grams[pending[np.lexsort((grams[pending], text))]]
+        runs = run_offsets(text, in_order)
+        bounds = np.searchsorted(text[runs[:-1]], np.arange(len(offsets)))
         return {
             "positions": np.diff(offsets),
-            "pending": to_lists(np.searchsorted(pending, offsets), grams[pending].view(np.int64)),
+            "pending": to_lists(bounds, in_order[runs[:-1]].view(np.int64)),
+            "times": to_lists(bounds, np.diff(runs).astype(np.int32)),
             "log_probability": np.add.reduceat(logs, offsets[:-1]),
         }
 
+    def advance(self, scores: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
+        """Partial scores with those of their pending n-grams settled that this tier has."""
+        (offsets, grams), (_, times) = from_lists(scores["pending"]), from_lists(scores["times"])
+        logs = times * self.logs[self.index.find(mix(grams.view(np.uint64)))]
+        pending = np.flatnonzero(np.isnan(logs))
+        logs[pending] = 0
+        bounds = np.searchsorted(pending, offsets)
+        return {
+            "pending": to_lists(bounds, grams[pending]),
+            "times": to_lists(bounds, times[pending]),
+            "log_probability": scores["log_probability"].to_numpy() + reduce_segments(np.add, logs, offsets),
+        }
+
 
 def _adjusted_counts(top: DataFrame, order: int) -> DataFrame:
     """Each ``gram`` of each order ``n``. Below the top order, its ``count`` is how many different bytes precede it."""

@@ -6,6 +6,7 @@ so each language gets a band around its own usual perplexity.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +16,10 @@ from pyspark.sql import functions as F
 
 from panelkit.llm.arrays import GOLDEN, owners, portions
 from panelkit.llm.frames import require
-from panelkit.llm.kneser_ney import Scorer, count_grams, estimate, hash_arrays, interpolate
+from panelkit.llm.kneser_ney import Scorer, count_grams, estimate, frequency_tiers, hash_arrays, interpolate
 from panelkit.llm.text import SLICE_BYTES, Words, hash_spans, spaced_words, to_bytes, whole_text, word_gram_hashes
 from panelkit.operators.joins import look_up
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, materialize_steps
 
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -31,8 +32,10 @@ class Rules:
     It needs ``min_words`` words, of which at most ``max_repeat_percent`` lie in three-word runs that recur in it.
     A language's band reaches ``lower_reach`` and ``upper_reach`` interquartile ranges beyond the quartiles of the log
     perplexity of its documents that pass those rules. A null language, and one with fewer than ``min_documents`` such
-    documents, gets the band of all documents together. At most ``broadcast_grams`` n-grams of 16 bytes each
-    are broadcast; more make the shuffles smaller, above all with many languages, and change no result.
+    documents, gets the band of all documents together.
+
+    The other settings change no result. At most ``broadcast_grams`` n-grams of 16 bytes each are broadcast at a time,
+    in up to ``max_tiers`` tiers, until no more than the share ``joined_share`` of all bytes is left to a join.
     """
 
     min_words: int = 50
@@ -42,6 +45,8 @@ class Rules:
     upper_reach: float = 2.0
     min_documents: int = 20
     broadcast_grams: int = 1_000_000
+    max_tiers: int = 32
+    joined_share: float = 0.01
 
 
 def judge_quality(docs: DataFrame, rules: Rules = Rules(), model: DataFrame | None = None) -> DataFrame:
@@ -84,23 +89,43 @@ def measure(docs: DataFrame, rules: Rules, model: DataFrame | None = None) -> Da
     rows, order = docs.select("doc_id", "lang", whole_text().alias("text")), rules.order
     counts = count_grams(docs, order)
     interpolated = interpolate(counts, estimate(counts, order) if model is None else model, order)
-    shared = docs.sparkSession.sparkContext.broadcast(hash_arrays(interpolated, rules.broadcast_grams))
+    first, *further = frequency_tiers(interpolated, rules.broadcast_grams, rules.joined_share, rules.max_tiers)
+    passes = [partial(_read_texts, first, order), *(partial(_settle, tier) for tier in further)]
+    measured = materialize_steps(rows, passes)
+
+    # Every n-gram that is left is rarer than all that were broadcast, so none of them crowds the join.
+    pending = measured.selectExpr("row", "inline(arrays_zip(pending, times)) AS (gram, times)")
+    rest = pending.join(interpolated, "gram").groupBy("row").agg(F.expr("sum(times * log_probability) AS rest"))
+    perplexity = "round(exp(-(log_probability + coalesce(rest, 0)) / positions), 6) AS perplexity"
+    return measured.join(rest, "row", "left").selectExpr("doc_id", "lang", *COUNTS, perplexity)
+
+
+def _read_texts(tier: DataFrame, order: int, rows: DataFrame) -> DataFrame:
+    """Replace each text by its counts and its partial score under the first tier, and number the ``row``."""
+    shared = rows.sparkSession.sparkContext.broadcast(hash_arrays(tier))
 
-    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Scorer(*shared.value, order)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*shared.value)
         for batch in batches:
             for first, last in portions(to_bytes(batch["text"])[1], SLICE_BYTES):
-                doc_ids, languages, texts = batch[first:last].columns
-                yield pa.record_batch({"doc_id": doc_ids, "lang": languages} | text_counts(texts) | scorer.score(texts))
+                ids, langs, texts = batch[first:last].columns
+                yield pa.record_batch({"doc_id": ids, "lang": langs} | text_counts(texts) | scorer.score(texts, order))
 
     fields = [rows.drop("text").schema.toDDL(), *(f"{name} BIGINT" for name in (*COUNTS, "positions"))]
-    schema = ", ".join([*fields, "pending ARRAY<BIGINT>", "log_probability DOUBLE"])
-    measured = materialize(rows.mapInArrow(measure_all, schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = ", ".join([*fields, "pending ARRAY<BIGINT>", "times ARRAY<INT>", "log_probability DOUBLE"])
+    return rows.mapInArrow(read, schema).withColumn("row", F.monotonically_increasing_id())
 
-    pending = measured.select("row", F.explode("pending").alias("gram"))
-    rest = pending.join(interpolated, "gram").groupBy("row").agg(F.sum("log_probability").alias("rest"))
-    perplexity = "round(exp(-(log_probability + coalesce(rest, 0)) / positions), 6) AS perplexity"
-    return measured.join(rest, "row", "left").selectExpr("doc_id", "lang", *COUNTS, perplexity)
+
+def _settle(tier: DataFrame, measured: DataFrame) -> DataFrame:
+    """Advance the partial scores by one more tier."""
+    shared = measured.sparkSession.sparkContext.broadcast(hash_arrays(tier))
+
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(*shared.value)
+        for batch in batches:
+            yield pa.record_batch(dict(zip(batch.column_names, batch.columns)) | scorer.advance(batch))
+
+    return measured.mapInArrow(advance, measured.schema)
 
 
 def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelkit.llm import kneser_ney, queries
+from panelkit.llm import kneser_ney, quality, queries
 from panelkit.llm.quality import Rules, judge_quality, measure, text_counts
 from tests.llm.corpus import ODD_TEXTS, documents, given, in_order, jumbles, prose
 
@@ -56,12 +56,12 @@ def test_perplexities_match_the_recursion(spark, tiny_dir, order, broadcast_gram
     model = kneser_ney.estimate(counts, order)
     probability = plain_model(Counter(gram for text in texts[:12] for gram in grams_of(text, order)))
     scored = [*texts[10:14], "", "漢字 never seen"]
-    rules = Rules(order=order, broadcast_grams=broadcast_grams)
+    rules = Rules(order=order, broadcast_grams=broadcast_grams, max_tiers=3)
     rows = in_order(measure(documents(spark, scored, lang=scored), rules, model))
     expected = [math.exp(-np.log([probability(gram) for gram in grams_of(text, order)]).mean()) for text in scored]
     assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
-    hashes, _ = kneser_ney.hash_arrays(kneser_ney.interpolate(counts, model, order), broadcast_grams)
-    assert len(hashes) <= broadcast_grams
+    (tier,) = kneser_ney.frequency_tiers(kneser_ney.interpolate(counts, model, order), broadcast_grams, 0, most=1)
+    assert len(kneser_ney.hash_arrays(tier)[0]) <= broadcast_grams
 
     context = int.from_bytes(grams_of(texts[0], order)[20][:-1], "little")
     every_next_byte = spark.range(256).selectExpr(f"{context} + shiftleft(id, {8 * order - 8}) AS gram")
@@ -69,6 +69,26 @@ def test_perplexities_match_the_recursion(spark, tiny_dir, order, broadcast_gram
     assert logs.selectExpr("sum(exp(log_probability))").first()[0] == pytest.approx(1, abs=1e-5)
 
 
+def test_tiers_are_added_until_few_positions_are_left_to_the_join(spark):
+    grams = spark.range(1, 20_001).selectExpr("id AS gram", "1 + 1000000 DIV id AS count")
+    tiers = [dict(tier.select("gram", "count").collect()) for tier in kneser_ney.frequency_tiers(grams, 3_000, 0.1, 9)]
+    positions = [sum(tier.values()) / sum(1 + 10**6 // gram for gram in range(1, 20_001)) for tier in tiers]
+    assert sum(positions[:-1]) < 0.9 <= sum(positions) and positions == sorted(positions, reverse=True)
+    assert max(map(len, tiers)) <= 3_000 and len(set().union(*tiers)) == sum(map(len, tiers))
+
+
+def test_a_perplexity_on_the_end_of_its_band_is_kept(spark, monkeypatch):
+    def judged(*perplexities):
+        rows = [(number, "en", 60, 0, value) for number, value in enumerate([*perplexities, *[3.0] * 30, *[4.0] * 30])]
+        measured = spark.createDataFrame(rows, ["doc_id", "lang", "n_words", "n_repeat_words", "perplexity"])
+        monkeypatch.setattr(quality, "measure", lambda *_: measured)
+        return in_order(judge_quality(measured))[: len(perplexities)]
+
+    (row,) = judged(3.5)
+    low, high = row.min_perplexity, row.max_perplexity
+    assert [row.kept for row in judged(low - 1e-12, low, high, high + 1e-12)] == [False, True, True, False]
+
+
 def test_counts_match_plain_python():
     texts = jumbles(["a ", "a ", "b\n", "b\n", "\n", " ", "\r", "é😀", "\u00a0", "#", "<|"], 5000, most=25)
     assert list(zip(*text_counts(pa.array(texts)).values())) == list(map(plain_counts, texts))
