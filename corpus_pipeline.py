@@ -1,10 +1,12 @@
 """From raw documents to token ids: drop toxic documents, common lines, near duplicates and benchmark leaks.
 
 Every stage takes the session, the documents that its predecessor kept, and the folder of input tables. All but the
-last return the columns that they were given. Null texts count as empty, and no stage needs unique or non-null ids.
+last return the columns that they were given, whatever their names. Null texts count as empty, no stage needs unique or
+non-null ids, and every stage turns an empty table into an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,18 +14,21 @@ from pyspark.sql import functions as F
 from panelkit.llm import bpe, decontamination, jaccard_join, line_dedup, toxicity
 from panelkit.llm.queries import default_vocabulary, fit_default_toxicity, read_corpus_table
 from panelkit.session import build_session
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize_steps
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents with a toxicity of 0.5 or more."""
+    """Drop the documents with a toxicity of 0.5 or more. Repeated rows stay or go together."""
     scored = toxicity.score_toxicity(_packed(docs), fit_default_toxicity(spark, data_dir))
     return scored.where("toxicity < 0.5").select("document.*")
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have, and bring ``n_chars`` up to date. Every row stays."""
-    cleaned = line_dedup.drop_common_lines(_packed(docs))
+    """Remove the lines that ten or more documents have, and bring ``n_chars`` up to date. Every row stays.
+
+    So does a line's first occurrence, by ``doc_id`` and position. Otherwise ten copies of a text would leave none.
+    """
+    cleaned = line_dedup.drop_common_lines(_packed(docs), keep_first=True)
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -31,21 +36,32 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the row with the least id of each group of exact and near copies. A hash decides between equal ids."""
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the benchmark."""
+    """Drop the documents that hold an item of the benchmark, or a long line that is found in one item only.
+
+    The latter is what the line stage leaves of an item that many documents quote. Repeated rows stay or go together.
+    """
     searched = decontamination.find_leaks(_packed(docs), read_corpus_table(spark, data_dir, "benchmark"))
-    return searched.where("size(leaks) = 0").select("document.*")
+    return searched.where("size(leaks) + size(partial_leaks) = 0").select("document.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its ``token_ids`` and ``n_tokens``. ``round_trip`` says whether they decode to it."""
-    decoded = bpe.encode_and_decode(docs, default_vocabulary())
-    checks = {"n_tokens": F.size("token_ids").cast("long"), "round_trip": F.expr("decoded = coalesce(text, '')")}
-    return decoded.withColumns(checks).drop("text", "decoded")
+    """Replace each text by its ``token_ids`` and ``n_tokens``. ``round_trip`` says whether they decode to it.
+
+    Input columns of these three names are replaced, and all others stay. Repeated rows each get their result.
+    """
+    decoded = bpe.encode_and_decode(_packed(docs), default_vocabulary())
+    document = (
+        F.col("document")
+        .withField("token_ids", F.col("token_ids"))
+        .withField("n_tokens", F.size("token_ids").cast("long"))
+        .withField("round_trip", F.expr("decoded = coalesce(text, '')"))
+    )
+    return decoded.withColumn("document", document).select("document.*").drop("text")
 
 
 STAGES = [
@@ -58,11 +74,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to a folder's ``documents``. Each reads its predecessor's result from Parquet."""
-    docs = read_corpus_table(spark, data_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    """Apply all stages to a folder's ``documents``. Each reads its predecessor's Parquet, which is then released."""
+    steps = [partial(stage, spark, data_dir=data_dir) for _, stage in STAGES]
+    return materialize_steps(read_corpus_table(spark, data_dir), steps)
 
 
 def main() -> None:
