@@ -2,38 +2,44 @@
 
 MLlib's ``GBTRegressor`` gives up at the first tree that fails to lower the validation error, which is often the
 second. Here every round grows one tree on the current residuals, over all rows and predictors, and adds it at the
-learning rate. A level of a tree takes one pass in which tasks turn their rows into histograms of fixed size, which
-Spark adds up in levels. The sums are exact, so the trees do not depend on how the rows are divided among tasks.
+learning rate. A level of a tree takes one pass over the blocks of ``models.histograms``. The pass for a root also takes
+the tree before it off the residuals and measures both errors.
 """
 
+import logging
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple, Protocol
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit.errors import InvalidArgumentError, UnusableDataError
-from panelkit.functions.frames import derive, named
 from panelkit.models.batches import to_matrix
-from panelkit.models.sums import ADDENDS, add_up, addend
-from panelkit.models.trees import descend, leaf_outputs
+from panelkit.models.histograms import (
+    HeldRows,
+    Resolution,
+    SpreadRows,
+    bin_edges,
+    binned_blocks,
+    errors_and_root,
+    less_tree,
+    node_histograms,
+)
+from panelkit.models.trees import leaf_outputs
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import checkpointed
 
-TREES_FILE = "trees.json"
-# A task gets this many bytes of binned rows, many times the size of the histograms that it returns.
-BYTES_PER_TASK = 16 << 20
-# Tasks subtract the newest trees on the fly; after this many, the residuals are written anew.
-TREES_PER_CHECKPOINT = 10
+log = logging.getLogger(__name__)
 
-# Sums of residuals on this grid are exact.
-_RESIDUAL_GRID = 2.0**-16
+TREES_FILE = "trees.json"
+# All cores take part that can get this many rows each, and more tasks than cores keep a block within this many bytes.
+MIN_ROWS_PER_TASK = 8_000
+MAX_BYTES_PER_TASK = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -73,49 +79,67 @@ class BoostedTrees:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the prediction for the array column ``inputs``."""
+        return rows.withColumn(self.prediction_column, self.prediction(F.col("inputs")))
+
+    def prediction(self, inputs: Column) -> Column:
+        """The prediction for an array of standardised inputs."""
         intercept, (slots, cuts, _, outputs, _) = self.intercept, self.trees
 
         @F.arrow_udf("double")
-        def predict(inputs: pa.Array) -> pa.Array:
-            return pa.array(intercept + leaf_outputs(to_matrix(inputs), slots, cuts, outputs).sum(axis=1))
+        def predict(batch: pa.Array) -> pa.Array:
+            return pa.array(intercept + leaf_outputs(to_matrix(batch), slots, cuts, outputs).sum(axis=1))
 
-        return rows.withColumn(self.prediction_column, predict("inputs"))
+        return predict(inputs)
 
     def gain_shares(self, predictors: int) -> list[float]:
         """Each predictor's share of the gain of all splits; all 0 if there is none."""
         gains = np.bincount(self.trees.slots.ravel(), self.trees.gains.ravel(), predictors)
         return (gains / (gains.sum() or 1)).tolist()
 
+    def to_document(self) -> dict[str, Any]:
+        """The model in a form that JSON can hold."""
+        return {**vars(self), "trees": {name: part.tolist() for name, part in self.trees._asdict().items()}}
+
+    @classmethod
+    def from_document(cls, document: dict[str, Any]) -> "BoostedTrees":
+        """The model that ``to_document`` describes."""
+        return cls(**document | {"trees": Trees(**{name: np.array(part) for name, part in document["trees"].items()})})
+
     def save(self, path: str) -> None:
         """Write the model to a new folder, as MLlib's models do."""
-        document = {**vars(self), "trees": {name: part.tolist() for name, part in self.trees._asdict().items()}}
-        Folder(SparkSession.active(), path).write_json(TREES_FILE, document)
+        Folder(SparkSession.active(), path).write_json(TREES_FILE, self.to_document())
 
     @classmethod
     def load(cls, path: str) -> "BoostedTrees":
         """Read a model written by ``save``."""
-        document = Folder(SparkSession.active(), path).read_json(TREES_FILE)
-        return cls(**document | {"trees": Trees(**{name: np.array(part) for name, part in document["trees"].items()})})
+        return cls.from_document(Folder(SparkSession.active(), path).read_json(TREES_FILE))
 
 
 def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boosting = Boosting()) -> BoostedTrees:
     """Fit ``actual`` from the array ``inputs``. Rows marked ``is_validation`` only decide when to stop."""
     if not 2 <= settings.bins <= 256:
         raise InvalidArgumentError("A predictor must have from 2 to 256 bins.")
-    # Single precision drops the last digits of the mean, which vary with the order of a sum.
-    rows, held_out, intercept = matrix.selectExpr(
-        "count(*)", "count_if(is_validation)", "float(avg(actual) FILTER (WHERE NOT is_validation))"
+    mean = "avg(actual) FILTER (WHERE NOT is_validation)"
+    spread = f"var_pop(actual) + pow(avg(actual) - {mean}, 2)"
+    # Single precision drops the last digits of these statistics, which vary with the order of a sum.
+    rows, held_out, intercept, mean_square = matrix.selectExpr(
+        "count(*)", "count_if(is_validation)", f"float({mean})", f"float({spread})"
     ).first()
     if not 0 < held_out < rows:
         raise UnusableDataError("Boosting takes both fitting and validation rows.")
-    edges = _bin_edges(matrix.where("NOT is_validation"), settings.bins)
-    tasks = math.ceil(rows * len(edges) / BYTES_PER_TASK)
-    binned = _binned(matrix, edges, intercept).repartition(tasks)
+    edges = bin_edges(matrix.where("NOT is_validation"), settings.bins)
+    resolution = Resolution.exact_for(settings.bins, rows, mean_square)
+    busy_cores = min(matrix.sparkSession.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
+    tasks = max(busy_cores, math.ceil(rows * len(edges) / MAX_BYTES_PER_TASK))
+    blocks = binned_blocks(matrix, edges, intercept, tasks)
     if tasks > 1:
-        with closing(_SpreadRows(binned, tasks, settings.bins)) as spread:
-            trees, curve = _boost(spread, settings)
+        with closing(SpreadRows(blocks)) as spread:
+            parts, curve = _boost(spread, settings, resolution)
     else:
-        trees, curve = _boost_in_place(binned, settings)
+        # A lone task has nothing to add up with others, so it runs the same rounds without a job for each pass.
+        ((parts, curve),) = blocks.values().map(lambda block: _boost(HeldRows(*block), settings, resolution)).collect()
+    trees = Trees(*parts)
+    log.info("Boosting kept %d of %d trees, grown on %d rows in %d tasks", len(trees.rows), len(curve), rows, tasks)
     return BoostedTrees(prediction_column, intercept, trees._replace(cuts=edges[trees.slots, trees.cuts]), curve)
 
 
@@ -128,177 +152,58 @@ def best_before_giving_up(errors: Sequence[float], patience: int) -> int:
     return best
 
 
-class _Rows(Protocol):
-    """What boosting asks of its rows. All answers are sums, so those of several tasks add up."""
-
-    def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
-        """The fitting rows' totals in some nodes of a growing tree's last level, by node, predictor and bin.
-
-        A total is a complex number, the sum of residuals plus i times the count, so that one addition updates both.
-        """
-
-    def subtract(self, tree: Trees) -> np.ndarray:
-        """Take a tree off the residuals. Returns the totals of their squares on the fitting and validation rows."""
-
-
-class _HeldRows:
-    """Rows in the memory of a task."""
-
-    def __init__(self, batch: pa.RecordBatch, bins: int) -> None:
-        self.codes, self.bins = _bin_matrix(batch["bins"]), bins
-        self.residuals = batch["residual"].to_numpy().copy()
-        self.fits = ~batch["is_validation"].to_numpy(zero_copy_only=False)
-
-    def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
-        node_starts = np.full(1 << level, -1)
-        node_starts[nodes] = np.arange(len(nodes)) * self.bins
-        starts = node_starts[descend(self.codes, slots[None], cuts[None], level)[:, 0]]
-        counted = np.flatnonzero((starts >= 0) & self.fits)
-        starts, amounts = starts[counted], np.round(self.residuals[counted] / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j
-        totals = np.zeros((self.codes.shape[1], len(nodes), self.bins), complex)
-        for own, codes in zip(totals, self.codes.take(counted, axis=0).T):
-            np.add.at(own.ravel(), starts + codes, amounts)
-        return totals.swapaxes(0, 1).ravel()
-
-    def subtract(self, tree: Trees) -> np.ndarray:
-        self.residuals -= leaf_outputs(self.codes, tree.slots, tree.cuts, tree.outputs)[:, 0]
-        squares = np.round(self.residuals**2 / _RESIDUAL_GRID) * _RESIDUAL_GRID + 1j
-        return np.array([squares[self.fits].sum(), squares[~self.fits].sum()])
-
-
-class _SpreadRows:
-    """Rows cached on the executors, with a copy in the shared folder. Every question is one Spark job."""
-
-    def __init__(self, rows: DataFrame, tasks: int, bins: int) -> None:
-        self.rows, self.tasks, self.bins, self.newest = checkpointed(rows).cache(), tasks, bins, []
-
-    def close(self) -> None:
-        self.rows.unpersist()
-
-    def histograms(self, slots: np.ndarray, cuts: np.ndarray, level: int, nodes: np.ndarray) -> np.ndarray:
-        return self._ask(lambda held: held.histograms(slots, cuts, level, nodes))
-
-    def subtract(self, tree: Trees) -> np.ndarray:
-        squares = self._ask(lambda held: held.subtract(tree))
-        self.newest.append(tree)
-        if len(self.newest) == TREES_PER_CHECKPOINT:
-            renewed = checkpointed(self.rows.mapInArrow(partial(_less_trees, self.newest), self.rows.schema))
-            self.rows.unpersist()
-            self.rows, self.newest = renewed.cache(), []
-        return squares
-
-    def _ask(self, question: Callable[[_HeldRows], np.ndarray]) -> np.ndarray:
-        newest, bins = self.newest, self.bins
-
-        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(question(_HeldRows(batch, bins)) for batch in _less_trees(newest, batches))
-            if np.ndim(total):
-                yield addend(total)
-
-        return add_up(self.rows.mapInArrow(answer, ADDENDS), self.tasks, complex)
-
-
-def _less_trees(trees: Sequence[Trees], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        codes, residuals = _bin_matrix(batch["bins"]), batch["residual"].to_numpy()
-        for tree in trees:
-            residuals = residuals - leaf_outputs(codes, tree.slots, tree.cuts, tree.outputs)[:, 0]
-        yield batch.set_column(1, "residual", pa.array(residuals))
-
-
-def _boost(rows: _Rows, settings: Boosting) -> tuple[Trees, list[list[float]]]:
-    """The trees up to the best round, with bin numbers for cuts, and both RMSEs after every round."""
+def _boost(
+    rows: HeldRows | SpreadRows, settings: Boosting, resolution: Resolution
+) -> tuple[list[np.ndarray], list[list[float]]]:
+    """The fields of the trees up to the best round, with bin numbers for cuts, and both RMSEs after every round."""
+    survey, count = partial(errors_and_root, tuple(resolution)), partial(node_histograms, tuple(resolution))
     trees, curve, best = [], [], 1
+    root = rows.total(survey)[2:]
     while len(curve) < min(best + settings.patience, settings.max_trees):
-        trees.append(_grow_tree(rows, settings))
-        squares = rows.subtract(trees[-1])
+        trees.append(tree := _grow_tree(root, lambda *nodes: rows.total(partial(count, *nodes)), settings))
+        squares, root = np.split(rows.advance(partial(less_tree, tree.slots, tree.cuts, tree.outputs), survey), [2])
         curve.append(np.sqrt(squares.real / squares.imag).tolist())
         best = best_before_giving_up([validation for _, validation in curve], settings.patience)
-    return Trees(*map(np.concatenate, zip(*trees[:best]))), curve
-
+    return [np.stack(part) for part in zip(*trees[:best])], curve
 
-def _boost_in_place(binned: DataFrame, settings: Boosting) -> tuple[Trees, list[list[float]]]:
-    """Rows that fill only one task have nothing to add up, so that task runs the same rounds without a job each."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees, curve = _boost(_HeldRows(pa.concat_batches(list(batches)), settings.bins), settings)
-        yield pa.record_batch({"curve": [curve], **{name: [part.tolist()] for name, part in trees._asdict().items()}})
+def _grow_tree(root: np.ndarray, histograms: Callable[..., np.ndarray], settings: Boosting) -> Trees:
+    """Grow one tree level by level.
 
-    kinds = {"curve": "DOUBLE", **dict(zip(Trees._fields, ("BIGINT", "BIGINT", "DOUBLE", "DOUBLE", "DOUBLE")))}
-    schema = ", ".join(f"{name} ARRAY<ARRAY<{kind}>>" for name, kind in kinds.items())
-    ((curve, *parts),) = binned.mapInArrow(run, schema).collect()
-    return Trees(*map(np.array, parts)), curve
-
-
-def _grow_tree(rows: _Rows, settings: Boosting) -> Trees:
-    """Grow one tree level by level. Only the smaller of two siblings is counted; the other is their parent less it."""
+    Only the smaller of two siblings is counted, and only if either can be split. The other is their parent less it.
+    """
     size = 1 << settings.depth
-    slots, cuts, gains = np.zeros(size, np.intp), np.zeros(size, np.uint8), np.zeros(size)
-    totals = rows.histograms(slots, cuts, 0, np.zeros(1, int)).reshape(1, -1, settings.bins)
+    slots, cuts, gains = np.zeros(size, np.intp), np.full(size, settings.bins - 1, np.uint8), np.zeros(size)
+    nodes, totals = np.ones(1, np.intp), root.reshape(1, -1, settings.bins)
+    leaves = totals[:, 0].sum(axis=1)
     for level in range(settings.depth):
-        nodes = slice(1 << level, 2 << level)
-        slots[nodes], cuts[nodes], gains[nodes], children = _best_splits(totals, settings)
-        if level + 1 < settings.depth:
-            smaller = 2 * np.arange(1 << level) + children.imag.argmin(axis=1)
-            counted = rows.histograms(slots, cuts, level + 1, smaller).reshape(totals.shape)
-            totals = (totals - counted).repeat(2, axis=0)
-            totals[smaller] = counted
-    leaves = children.ravel()
+        # A node that is not split keeps its cut at the last bin, which sends every row left.
+        children = np.column_stack([leaves, np.zeros_like(leaves)])
+        for node, own in zip(nodes, totals):
+            if split := _best_split(own, settings):
+                slots[node], cuts[node], gains[node], children[node - len(leaves)] = split
+        sizes, leaves = children[nodes - len(leaves)].imag, children.ravel()
+        growing = (gains[nodes] > 0) & (sizes.max(axis=1) >= 2 * settings.min_leaf_rows) & (level + 1 < settings.depth)
+        nodes, totals = (2 * nodes + sizes.argmin(axis=1))[growing], totals[growing]
+        if len(nodes):
+            counted = histograms(slots, cuts, nodes).reshape(totals.shape)
+            nodes, totals = np.concatenate([nodes, nodes ^ 1]), np.concatenate([counted, totals - counted])
     outputs = settings.learning_rate * leaves.real / np.maximum(leaves.imag + settings.l2_penalty, 1)
-    return Trees(*(part[None] for part in (slots, cuts, gains, outputs, leaves.imag)))
+    return Trees(slots, cuts, gains, outputs, leaves.imag)
 
 
-def _best_splits(totals: np.ndarray, settings: Boosting) -> tuple[np.ndarray, ...]:
-    """Each node's best predictor and bin, the gain, and the totals of its two children.
-
-    A node with nothing to gain is cut at the last bin, which sends every row left.
-    """
+def _best_split(totals: np.ndarray, settings: Boosting) -> tuple[int, int, float, tuple[complex, complex]] | None:
+    """A node's best predictor and bin, the gain, and the totals of its two children; ``None`` if nothing is gained."""
 
     def explained(side: np.ndarray) -> np.ndarray:
         return side.real**2 / np.maximum(side.imag + settings.l2_penalty, 1)
 
-    whole = totals[:, 0].sum(axis=1)
-    split, gain, left = np.full(len(totals), settings.bins - 1), np.zeros(len(totals)), whole.copy()
-    for node in np.flatnonzero(whole.imag >= 2 * settings.min_leaf_rows):
-        lefts = totals[node].cumsum(axis=1).ravel()
-        rights = whole[node] - lefts
-        allowed = np.minimum(lefts.imag, rights.imag) >= settings.min_leaf_rows
-        gains = allowed * (explained(lefts) + explained(rights) - explained(whole[node]))
-        if gains[best := gains.argmax()] > 0:
-            split[node], gain[node], left[node] = best, gains[best], lefts[best]
-    return *np.divmod(split, settings.bins), gain, np.column_stack([left, whole - left])
-
-
-def _bin_edges(fitting: DataFrame, bins: int) -> np.ndarray:
-    """The upper edge of each of a predictor's equally filled bins, from all rows and whatever their order.
-
-    Values are first counted in cells a thousandth of their magnitude wide, so a predictor's window stays small.
-    """
-    values = fitting.selectExpr("posexplode(inputs) AS (slot, value)")
-    cells = values.groupBy("slot", F.signum("value"), F.floor(1000 * F.log(F.abs("value")))).agg(
-        *named({"rows": "count(*)", "edge": "max(value)"})
-    )
-    middle = "sum(rows) OVER (PARTITION BY slot ORDER BY edge) - rows / 2"
-    placed = derive(cells, {"bin": f"int({bins} * ({middle}) / sum(rows) OVER (PARTITION BY slot))"})
-    found = placed.groupBy("slot", "bin").agg(F.max("edge")).collect()
-    edges = np.full((1 + max(row.slot for row in found), bins), np.finfo(float).max)
-    for slot, number, edge in found:
-        if number < bins - 1:
-            edges[slot, number] = edge
-    return np.sort(edges, axis=1)
-
-
-def _binned(matrix: DataFrame, edges: np.ndarray, intercept: float) -> DataFrame:
-    """The rows as ``bins``, one byte per predictor, with their first ``residual``."""
-
-    @F.arrow_udf("binary")
-    def to_bins(inputs: pa.Array) -> pa.Array:
-        bins = np.array(list(map(np.searchsorted, edges, to_matrix(inputs).T)), dtype=np.uint8)
-        return pa.array([row.tobytes() for row in bins.T], pa.binary())
-
-    residual = F.col("actual") - intercept
-    return matrix.select(to_bins("inputs").alias("bins"), residual.alias("residual"), "is_validation")
-
-
-def _bin_matrix(bins: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(bins.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(bins), -1)
+    whole = totals[0].sum()
+    if whole.imag < 2 * settings.min_leaf_rows:
+        return None
+    lefts = totals.cumsum(axis=1).ravel()
+    rights = whole - lefts
+    allowed = np.minimum(lefts.imag, rights.imag) >= settings.min_leaf_rows
+    gains = allowed * (explained(lefts) + explained(rights) - explained(whole))
+    best = gains.argmax()
+    return (*divmod(best, settings.bins), gains[best], (lefts[best], rights[best])) if gains[best] > 0 else None

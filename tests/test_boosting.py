@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelkit.errors import UnusableDataError
-from panelkit.models import boosting, sums
+from panelkit.models import boosting, histograms, sums
 from panelkit.models.boosting import BoostedTrees, Boosting, best_before_giving_up, fit_boosted_trees
 from panelkit.models.shapley import with_contributions
 
@@ -88,7 +88,9 @@ def plain_tree(inputs, residuals, fits, depth, settings):
     return outputs
 
 
-def test_every_round_equals_textbook_boosting_over_many_predictors(spark):
+@pytest.mark.parametrize("tasks", [1, 3])
+def test_every_round_equals_textbook_boosting_over_many_predictors(spark, monkeypatch, tasks):
+    monkeypatch.setattr(boosting, "MAX_BYTES_PER_TASK", 600 * 30 // tasks)
     dice = np.random.default_rng(7)
     inputs = dice.integers(0, 6, (600, 30)).astype(float)
     actual = inputs @ dice.normal(size=30) + 4 * (inputs[:, 29] > 2) * inputs[:, 17] + dice.normal(size=600)
@@ -101,16 +103,50 @@ def test_every_round_equals_textbook_boosting_over_many_predictors(spark):
     np.testing.assert_allclose(fit_boosted_trees(rows, "predicted", settings).curve, curve, rtol=1e-6)
 
 
-def test_many_tasks_grow_exactly_the_trees_that_one_task_grows(matrix, model, monkeypatch):
-    monkeypatch.setattr(boosting, "BYTES_PER_TASK", 2500)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    monkeypatch.setattr(sums, "FAN_IN", 2)
+@pytest.mark.parametrize("fan_in", [2, 16])
+def test_many_tasks_grow_exactly_the_trees_that_one_task_grows_even_if_caches_are_lost(
+    spark, matrix, model, monkeypatch, fan_in
+):
+    advance, cached = histograms.SpreadRows.advance, spark.sparkContext._jsc.getPersistentRDDs
+    cached_before = set(cached())
+
+    def forgetful(rows, update, sums):
+        totals = advance(rows, update, sums)
+        if rows.trees in (1, 3):
+            rows.close()
+        return totals
+
+    monkeypatch.setattr(histograms.SpreadRows, "advance", forgetful)
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MAX_BYTES_PER_TASK", 1300)
+    monkeypatch.setattr(sums, "FAN_IN", fan_in)
     spread = fit_boosted_trees(matrix, "predicted", replace(SETTINGS, max_trees=4))
-    assert spread.curve == model.curve[:4]
+    assert spread.curve == model.curve[:4] and set(cached()) <= cached_before
     for own, other in zip(model.trees, spread.trees):
         np.testing.assert_array_equal(own[:4], other)
 
 
+def test_each_task_takes_each_tree_off_its_residuals_once(spark, matrix, monkeypatch):
+    updates, less_tree = spark.sparkContext.accumulator(0), boosting.less_tree
+
+    def counted(*arguments):
+        updates.add(1)
+        return less_tree(*arguments)
+
+    monkeypatch.setattr(boosting, "less_tree", counted)
+    monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 4)
+    monkeypatch.setattr(boosting, "MAX_BYTES_PER_TASK", 2500)
+    fit_boosted_trees(matrix, "predicted", replace(SETTINGS, max_trees=6))
+    assert updates.value == 3 * 6
+
+
+@pytest.mark.parametrize("scale", [2.0**-30, 2.0**30])
+def test_the_unit_of_the_target_changes_no_split(matrix, model, scale):
+    scaled = fit_boosted_trees(matrix.withColumn("actual", matrix.actual * scale), "predicted", SETTINGS)
+    np.testing.assert_array_equal(scaled.trees.cuts, model.trees.cuts)
+    np.testing.assert_array_equal(scaled.trees.outputs, model.trees.outputs * scale)
+
+
 def test_the_first_split_is_the_best_of_all_splits(problem, model):
     inputs, actual = (part[~problem[2]] for part in problem[:2])
 
