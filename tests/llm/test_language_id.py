@@ -1,5 +1,6 @@
 """Forward-backward against enumeration, and language labels on made-up and held-out documents."""
 
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -50,6 +51,12 @@ def test_mixed_text_comes_apart_and_a_shared_word_follows_its_neighbours(spark,
     assert model.transitions.diagonal().min() > np.fliplr(model.transitions).diagonal().max()
 
 
+def test_equally_likely_languages_give_the_first_by_name(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    row = identify_languages(documents(spark, [speech("south", 1, 5)]), undecided).first()
+    assert (row.lang_pred, row.lang_score, [run.lang for run in row.lang_runs]) == ("north", 0.5, ["north"])
+
+
 def test_odd_rows(spark, model):
     letterless = [*BLANK_TEXTS, "12 + 3 😀", "\u0301"]
     texts = [*letterless, *ODD_TEXTS[len(BLANK_TEXTS) :], "фу", "фу"]
@@ -65,6 +72,11 @@ def test_without_labels_every_language_is_undetermined(spark):
     assert identify_languages(docs, fit_languages(docs)).first().lang_pred == "und"
 
 
-def test_the_query_is_accurate_on_held_out_documents(spark, sample_dir):
-    rows = queries.document_languages(spark, sample_dir).toPandas().merge(given(sample_dir), validate="1:1")
+def test_the_query_is_accurate_on_held_out_documents_without_seeing_their_labels(spark, sample_dir, tmp_path):
+    predictions = queries.document_languages(spark, sample_dir).toPandas()
+    rows = predictions.merge(given(sample_dir), validate="1:1")
     assert 0.1 < rows.held_out.mean() < 0.3 and (rows.lang == rows.lang_pred)[rows.held_out].mean() > 0.98
+
+    relabelled = rows[["doc_id", "text"]].assign(lang=rows.lang.mask(rows.held_out, "other"), source="elsewhere")
+    relabelled.to_parquet(tmp_path / "documents.parquet")
+    assert queries.document_languages(spark, str(tmp_path)).toPandas().equals(predictions)

@@ -1,11 +1,14 @@
-"""Dropping common lines, against SQL and on hand-made documents."""
+"""Dropping common lines, against SQL and plain Python, and on hand-made documents."""
+
+from collections import defaultdict
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from panelkit.llm import queries, queries_sql
 from panelkit.llm.line_dedup import drop_common_lines, keep_bitmaps
-from tests.llm.corpus import ODD_TEXTS, documents, given, in_order
+from tests.llm.corpus import ODD_TEXTS, documents, given, in_order, jumbles
 from tests.support import assert_same_rows, physical_plan
 
 
@@ -20,6 +23,26 @@ def test_the_query_matches_sql_and_stays_in_the_jvm(spark, sample_dir):
     assert sum(expected["n_dropped"].to_pylist()) > 0
 
 
+@pytest.mark.parametrize(("min_documents", "keep_first"), [(1, True), (3, False), (10, False), (10, True)])
+def test_kept_lines_equal_plain_counting(spark, min_documents, keep_first):
+    texts = jumbles(["\n", "\n", "a", "A", "b", "É", "é", " ", "\r", "\x0b", "\x1c", "\u00a0"], 150, most=600)
+    holders, first_places = defaultdict(set), {}
+    for doc_id, text in enumerate(texts):
+        for place, line in enumerate(text.encode().split(b"\n")):
+            holders[line.strip().lower()].add(doc_id)
+            first_places.setdefault(line.strip().lower(), (doc_id, place))
+
+    def stays(line, place):
+        key = line.encode().strip().lower()
+        return not key or len(holders[key]) < min_documents or (keep_first and first_places[key] == place)
+
+    for row in in_order(drop_common_lines(documents(spark, texts).repartition(5), min_documents, keep_first)):
+        lines = texts.pop(0).split("\n")
+        kept = [line for place, line in enumerate(lines) if stays(line, (row.doc_id, place))]
+        assert row[1:] == ("\n".join(kept), len(lines), len(lines) - len(kept))
+    assert not texts
+
+
 def test_lines_are_compared_by_ascii_rules_and_counted_by_document(spark):
     texts = ["Menu\nÉté\n\nown\nown\nown", " menu\r\nété\n\nCafé X"]
     texts += ["MENU\t\nété\n \ncafé x", "\u00a0menu\nCAFé X"]

@@ -6,6 +6,7 @@ import pytest
 
 from panelkit.llm import queries, recurrent
 from panelkit.llm.samples import draw_sample, fold
+from panelkit.llm.text import folded_words
 from panelkit.llm.toxicity import Training, fit_toxicity, score_toxicity
 from tests.llm.corpus import BLANK_TEXTS, ODD_TEXTS, documents, given, in_order, prose
 
@@ -37,6 +38,41 @@ def test_gradients_match_finite_differences():
         assert (up - down) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-5)
 
 
+def plain_score(model, text):
+    """The network applied word by word and window by window, with the textbook equations."""
+
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def vector(word):
+        spelling = model.spell(folded_words(pa.array([word])))
+        return np.concatenate([model.words.vectors[spelling.words[0]], model.grams.vectors[spelling.grams].max(axis=0)])
+
+    def states(vectors, direction):
+        feed, recall, bias = (model.weights[name][direction] for name in ("input", "recurrent", "gate_bias"))
+        state = np.zeros(recall.shape[1])
+        for given_vector in vectors:
+            fed, recalled = np.split(feed @ given_vector + bias[:, 0], 3), np.split(recall @ state, 3)
+            keep, reset = logistic(fed[0] + recalled[0]), logistic(fed[1] + recalled[1])
+            yield (state := keep * state + (1 - keep) * np.tanh(fed[2] + reset * recalled[2]))
+
+    words, odds = list(map(vector, text.split())), []
+    for start in range(0, max(len(words) - model.window, 0) + model.stride, model.stride):
+        own = words[start : start + model.window]
+        padded = own + [0 * own[0]] * (model.window - len(own))
+        both = np.hstack([list(states(padded, 0)), list(states(padded[::-1], 1))[::-1]])[: len(own)]
+        pooled = np.average(both, axis=0, weights=np.exp(both @ model.weights["attention"]))
+        odds.append(pooled @ model.weights["output"] + model.weights["bias"][0])
+    return logistic(max(odds))
+
+
+def test_scores_equal_a_plain_forward_pass_over_every_window(spark, model):
+    texts = [prose(words, words) for words in (1, 2, 36, 47, 48, 49, 84, 85, 500)]
+    texts += [f"{text} grobnik" for text in texts] + [f"grobnikus {text}" for text in texts]
+    scores = [row.toxicity for row in in_order(score_toxicity(documents(spark, texts), model))]
+    np.testing.assert_allclose(scores, [plain_score(model, text) for text in texts], atol=1e-5)
+
+
 def test_an_unseen_form_of_an_insult_is_found_anywhere_in_a_long_text(model):
     words = prose(5000, 3000).split()
     places = [0, 35, 36, 47, 48, 1500, 2999, 3000]
