@@ -61,6 +61,15 @@ MEASURE_ALIASES = {
     "govt_effectiveness": "government_effectiveness",
 }
 
+# What training, scoring and loading add to rows beside their predictors, so that no predictor can have these names.
+WORKING_COLUMNS = (
+    *("actual", "previous", "split", "inputs", "features", "base_value", "contributions", "version"),
+    *("p1", "p2", "p3", "p4", "p5", "raw", "predicted", "predicted_esg_score", "performance_category"),
+    *("fractional_logit", "factorization_machine", "stepwise_attention", "ensemble", "sparse_attention"),
+    *("anomaly_score", "threshold", "is_anomaly", "governance_score", "environmental_score", "social_score"),
+    *("id", "request_id", "submission_id", "score_source", *MEASURE_ALIASES.values()),
+)
+
 # The lowest and highest value that the entry form allows for a request field.
 REQUEST_RANGES = {
     "life_expectancy": (40, 90),

@@ -15,3 +15,7 @@ class UnusableDataError(PanelError):
 
 class InvalidArgumentError(PanelError, ValueError):
     """A job was called with a parameter that it cannot work with."""
+
+
+class ConflictError(PanelError):
+    """Another writer has changed a table between a job's reading it and publishing its own change."""

@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 from panelkit.functions.numbers import array_of, finite, finite_or_zero, struct_of
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL, whatever characters it has."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """One column per entry, ready for ``select`` or ``agg``."""
     return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]

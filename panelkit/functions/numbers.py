@@ -64,3 +64,8 @@ def parse_decimal(text: str) -> str:
     """
     number = f"try_cast({text} AS DOUBLE)"
     return f"if({text} RLIKE r'{DECIMAL_PATTERN}', {finite(number)}, NULL)"
+
+
+def utc_date(timestamp: str) -> str:
+    """The day of an instant in UTC, whatever the session's time zone."""
+    return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"

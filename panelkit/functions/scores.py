@@ -9,7 +9,7 @@ MODERATE_FROM = 50
 CATEGORIES = ("Good", "Moderate", "Poor")
 
 # The panels lack this governance measure, so it is estimated from two related ones.
-REGULATORY_QUALITY = "(rule_of_law + control_of_corruption) / 2"
+REGULATORY_QUALITY = "(double(rule_of_law) + control_of_corruption) / 2"
 
 _SOCIAL = "50 * (least(life_expectancy / 90, 1) + least(health_expenditure / 20, 1))"
 

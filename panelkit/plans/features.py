@@ -1,4 +1,8 @@
-"""The feature panel: each country-year with its indicators, their recent history and the score's own past."""
+"""The feature panel: each country-year with its indicators, their recent history and the score's own past.
+
+Indicators and predictors are found by exclusion. A numeric column that a user adds to the country panel gets its
+history like any indicator, and one added to the feature panel is trained on like any predictor.
+"""
 
 import logging
 from collections import Counter
@@ -6,14 +10,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from panelkit.domain import BASE_INDICATORS, IS_TEST_YEAR, IS_TRAINING_YEAR
+from panelkit.domain import BASE_INDICATORS, IS_TEST_YEAR, IS_TRAINING_YEAR, PILLAR_SCORES, WORKING_COLUMNS
 from panelkit.functions.frames import as_rows, derive, null_unless_finite
 from panelkit.functions.numbers import finite, literal
 from panelkit.functions.scores import REGULATORY_QUALITY
 from panelkit.operators.imputation import columns_with_gaps, drop_sparse_rows, fill_with_medians
 from panelkit.operators.quantiles import exact_quantiles
 from panelkit.operators.series import earlier_value, trailing_deviation, trailing_mean
-from panelkit.sources.inputs import read_present_columns
+from panelkit.sources.columns import Candidates, adopt_columns
+from panelkit.sources.inputs import read_all_columns
 from panelkit.sources.schemas import BUILT_PANEL, DOUBLE, INT, STRING, doubles, schema_of
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import materialize
@@ -44,6 +49,7 @@ def history_columns(indicators: Sequence[str]) -> list[str]:
 
 PANEL_PREDICTORS = (*BASE_INDICATORS, *history_columns(BASE_INDICATORS), LEAKING_PREDICTOR)
 FEATURE_PANEL = schema_of(country=STRING, economy=STRING, year=INT, esg_score=DOUBLE, **doubles(PANEL_PREDICTORS))
+NOT_PREDICTORS = ("country", "economy", "year", "esg_score", *PILLAR_SCORES.values(), *WORKING_COLUMNS)
 
 
 def row_key(panel: DataFrame) -> list[str]:
@@ -52,14 +58,14 @@ def row_key(panel: DataFrame) -> list[str]:
 
 
 def predictor_names(features: DataFrame) -> list[str]:
-    """The predictors that a frame has, in the order in which models see them."""
-    present = set(features.columns)
-    return [name for name in (*PANEL_PREDICTORS, "regulatory_quality") if name in present]
+    """A frame's numeric columns other than ``NOT_PREDICTORS``: the usual ones in their usual order, then its own."""
+    usual = {name: place for place, name in enumerate((*PANEL_PREDICTORS, "regulatory_quality"))}
+    return sorted(Candidates.of(features, NOT_PREDICTORS).numeric, key=lambda name: usual.get(name, len(usual)))
 
 
-def build_feature_panel(panel: Folder, output: Folder, run_id: str = "") -> DataFrame:
-    """Derive the feature panel from a delivered or built country panel and store it."""
-    features = StoredTable(output).replace(feature_panel(_read_panel(panel)), run_id)
+def build_feature_panel(panel: Folder, output: Folder, run_id: str = "", excluded: Sequence[str] = ()) -> DataFrame:
+    """Derive the feature panel from a delivered or built country panel, less its ``excluded`` columns, and store it."""
+    features = StoredTable(output).replace(feature_panel(_read_panel(panel).drop(*excluded)), run_id)
     sides = features.selectExpr(f"count_if({IS_TRAINING_YEAR})", f"count_if({IS_TEST_YEAR})")
     predictors = predictor_names(features)
     log.info("Feature panel: %d predictors, %d training and %d test rows", len(predictors), *sides.first())
@@ -68,7 +74,8 @@ def build_feature_panel(panel: Folder, output: Folder, run_id: str = "") -> Data
 
 def read_feature_panel(location: Folder) -> DataFrame:
     """Read a stored feature panel with whichever predictors it has; its score may be missing too."""
-    features = read_present_columns(location, FEATURE_PANEL)
+    stored = read_all_columns(location, FEATURE_PANEL).drop(*PILLAR_SCORES.values())
+    features = adopt_columns(stored, FEATURE_PANEL, WORKING_COLUMNS.__contains__)
     score = finite("esg_score") if "esg_score" in features.columns else literal(None)
     return derive(features, {"esg_score": score})
 
@@ -82,12 +89,14 @@ def feature_panel(panel: DataFrame) -> DataFrame:
 
 def calendar_features(panel: DataFrame) -> DataFrame:
     """Every row's history by calendar year: a missing year gives nulls instead of shifting the lags."""
+    panel = _adopted(panel)
     history = _with_history(panel, by_calendar=True)
     return history.selectExpr(*row_key(panel), *history_columns(_base_indicators(panel)))
 
 
 def next_year_cases(panel: DataFrame) -> DataFrame:
     """The year after each scored row, with its history by calendar year and its own score if the panel has one."""
+    panel = _adopted(panel)
     entity, indicators = _entity(panel), _base_indicators(panel)
     followed = f"lead(year) OVER (PARTITION BY {entity} ORDER BY bigint(year)) <=> try_add(year, 1)"
     steps = derive(panel, {"_followed": followed}).selectExpr("*", "explode(sequence(0, int(NOT _followed))) AS _ahead")
@@ -116,11 +125,15 @@ def census(panel: DataFrame) -> DataFrame:
     )
 
 
+def derived_predictors(columns: Sequence[str]) -> dict[str, str]:
+    """The SQL of the predictors that can be derived from these columns, by name."""
+    derivable = {name.lower() for name in columns} >= {"rule_of_law", "control_of_corruption"}
+    return {"regulatory_quality": REGULATORY_QUALITY} if derivable else {}
+
+
 def with_regulatory_quality(features: DataFrame) -> DataFrame:
     """Add the derived predictor ``regulatory_quality`` if both of its sources are there."""
-    if {"rule_of_law", "control_of_corruption"} <= set(features.columns):
-        return derive(features, {"regulatory_quality": REGULATORY_QUALITY})
-    return features
+    return derive(features, derived_predictors(features.columns))
 
 
 def complete_predictors(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
@@ -133,8 +146,8 @@ def complete_predictors(features: DataFrame, predictors: Sequence[str]) -> DataF
 
 
 def _read_panel(location: Folder) -> DataFrame:
-    panel = read_present_columns(location, BUILT_PANEL)
-    indicators = _base_indicators(panel)
+    panel = read_all_columns(location, BUILT_PANEL)
+    indicators = [name for name in BASE_INDICATORS if name in panel.columns]
     if "economy" not in panel.columns or not indicators:
         return panel
     # In a panel built from extracts, an indicator without any value is one whose source was skipped.
@@ -142,8 +155,17 @@ def _read_panel(location: Folder) -> DataFrame:
     return panel.drop(*(name for name, count in zip(indicators, counts) if not count))
 
 
+def _adopted(panel: DataFrame) -> DataFrame:
+    """A country panel whose own indicators have names that no derived or working column has."""
+    endings = tuple(f"_{kind}" for kind in INDICATOR_HISTORY)
+    reserved = ("esg", LEAKING_PREDICTOR, *WORKING_COLUMNS)
+    return adopt_columns(panel, BUILT_PANEL, lambda name: name in reserved or name.endswith(endings))
+
+
 def _base_indicators(panel: DataFrame) -> list[str]:
-    return [name for name in BASE_INDICATORS if name in panel.columns]
+    usual = [name for name in BASE_INDICATORS if name in panel.columns]
+    own = Candidates.of(panel, BUILT_PANEL.names).numeric
+    return [*usual, *(name for name in own if not name.startswith("_"))]
 
 
 def _entity(panel: DataFrame) -> str:
@@ -162,6 +184,7 @@ def _with_history(panel: DataFrame, by_calendar: bool) -> DataFrame:
 
 
 def _unfilled_features(panel: DataFrame) -> DataFrame:
+    panel = _adopted(panel)
     features = derive(_with_history(panel, by_calendar=False), {LEAKING_PREDICTOR: "esg_score - esg_lag1"})
     predictors = predictor_names(features)
     kept = drop_sparse_rows(features.dropna(subset=["esg_score", *SCORE_LAGS]), predictors, MAX_MISSING_PREDICTORS_PCT)

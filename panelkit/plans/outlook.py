@@ -10,7 +10,7 @@ from panelkit.models.regressors import fit_regressors, lasso
 from panelkit.plans.features import next_year_cases, predictor_names, row_key
 from panelkit.plans.forecasts import PREVIOUS_SCORE
 from panelkit.plans.splits import TARGET
-from panelkit.sources.inputs import read_present_columns
+from panelkit.sources.inputs import read_all_columns
 from panelkit.sources.schemas import BUILT_PANEL
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import materialize
@@ -24,7 +24,7 @@ def publish_outlook(panel: Folder, output: Folder) -> DataFrame:
     previous score or the training mean, so nothing later can reach a forecast. Without any training case, the
     forecast is the previous score.
     """
-    cases = next_year_cases(read_present_columns(panel, BUILT_PANEL))
+    cases = next_year_cases(read_all_columns(panel, BUILT_PANEL))
     scores = {"actual": TARGET, "previous": PREVIOUS_SCORE, "esg_lag2": "coalesce(esg_lag2, esg_lag1)"}
     rows = materialize(derive(cases, scores))
     key, fitting = row_key(rows), rows.where(f"{IS_TRAINING_YEAR} AND actual IS NOT NULL")

@@ -1,5 +1,6 @@
 """Records submitted by hand: giving each a verdict, and appending the accepted ones to the serving table."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from panelkit.sources.submissions import with_verdicts
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import checkpointed, materialize
 from panelkit.storage.tables import StoredTable
+from panelkit.storage.versions import Version, until_published
 
 REJECTED = schema_of(submission_id=LONG, verdict=STRING, bad_field=STRING, body=STRING)
 
@@ -34,23 +36,29 @@ def append_submitted_records(submissions: Folder, table: Folder, quarantine: Fol
 def append_submissions(submissions: DataFrame, table: Folder, quarantine: Folder) -> DataFrame:
     """Append accepted submissions with new ids and no score, quarantine the others, and return the new records.
 
-    Both tables remember each row's ``submission_id`` and take no id twice. So this may be repeated on the same
-    or on overlapping submissions, also after a stop between the two writes.
+    Both tables remember each row's ``submission_id`` and take no id twice. So this may be repeated on the same or on
+    overlapping submissions, also after a stop between the two writes, and several writers may run it at once. One that
+    finds another was first works out its rows and ids again; the bodies are parsed only once.
     """
     serving, rejected = serving_table(table), StoredTable(quarantine, REJECTED)
-    records = serving.read_or_default()
-    handled = records.select("submission_id").union(rejected.read_or_default().select("submission_id"))
+    verdicts = checkpointed(_one_verdict_each(submissions))
     # Ids grow over time, so their range lets the scan skip nearly all of a long history.
-    first, last = submissions.selectExpr("min(submission_id)", "max(submission_id)").first()
-    handled = handled.where(F.col("submission_id").between(first, last))
-    fresh = checkpointed(_one_verdict_each(submissions).join(handled, "submission_id", "left_anti"))
+    in_range = F.col("submission_id").between(*verdicts.selectExpr("min(submission_id)", "max(submission_id)").first())
 
-    def take_in() -> DataFrame:
-        next_id = (serving.highest() or 0) + 1
-        numbered = with_row_index(fresh.where("verdict = 'accepted'"), ["submission_id"], "id", start=next_id)
-        return serving.append(derive(numbered, {"is_anomaly": "false"}))
+    def fresh(condition: str) -> DataFrame:
+        taken, refused = (stored.read_or_default().select("submission_id") for stored in (serving, rejected))
+        return verdicts.where(condition).join(taken.union(refused).where(in_range), "submission_id", "left_anti")
 
-    appended, _ = run_together(table.spark, [take_in, partial(rejected.append, fresh.where("verdict != 'accepted'"))])
+    def take_in(basis: Sequence[Version]) -> DataFrame:
+        accepted, next_id = checkpointed(fresh("verdict = 'accepted'")), (serving.highest() or 0) + 1
+        numbered = with_row_index(accepted, ["submission_id"], "id", start=next_id)
+        return serving.append(derive(numbered, {"is_anomaly": "false"}), basis)
+
+    def set_aside(basis: Sequence[Version]) -> DataFrame:
+        return rejected.append(fresh("verdict != 'accepted'"), basis)
+
+    writes = [partial(until_published, table, take_in), partial(until_published, quarantine, set_aside)]
+    appended, _ = run_together(table.spark, writes)
     return appended
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelkit.errors import NotStoredError, UnusableDataError
-from panelkit.functions.frames import conform
+from panelkit.functions.cells import with_inferred_types
 from panelkit.sources.schemas import DOUBLE, INPUT_TABLES, STRING, schema_of
 from panelkit.storage.csv_files import CSV_NAMES, csv_columns, read_csv
 from panelkit.storage.folders import Folder
@@ -34,7 +34,7 @@ def read_location(location: Folder, schema: StructType) -> DataFrame:
     files = _newest_files(location)
     if _holds_csv(files):
         return read_csv(files, schema)
-    stored = {name.lower() for name in location.spark.read.parquet(files.path).columns}
+    stored = {name.lower() for name in _read_parquet(location, files).columns}
     missing = [field for field in schema if field.name not in stored]
     if essential := [field.name for field in missing if field.dataType != DOUBLE]:
         raise UnusableDataError(f"The table at {location.path} lacks the columns {', '.join(essential)}.")
@@ -45,17 +45,18 @@ def read_location(location: Folder, schema: StructType) -> DataFrame:
     return location.spark.read.schema(schema).parquet(location.path)
 
 
-def read_present_columns(location: Folder, schema: StructType) -> DataFrame:
-    """Like ``read_location`` for a source of varying layout: read the declared columns that it has."""
+def read_all_columns(location: Folder, declared: StructType = schema_of()) -> DataFrame:
+    """Like ``read_location`` for a source of any layout. CSV columns that are not ``declared`` get inferred types."""
     files = _newest_files(location)
-    if _holds_csv(files):
-        types = {name: schema[name].dataType if name in schema.names else STRING for name in csv_columns(files)}
-        rows = read_csv(files, schema_of(**types))
-    elif files != location:
-        rows = StoredTable(location).read()
-    else:
-        rows = location.spark.read.parquet(location.path)
-    return conform(rows, StructType([field for field in schema if field.name in rows.columns]))
+    if not _holds_csv(files):
+        return _read_parquet(location, files)
+    names, known = csv_columns(files), {field.name: field.dataType for field in declared}
+    rows = read_csv(files, schema_of(**{name: known.get(name, STRING) for name in names}))
+    return with_inferred_types(rows, [name for name in names if name not in known])
+
+
+def _read_parquet(location: Folder, files: Folder) -> DataFrame:
+    return location.spark.read.parquet(location.path) if files == location else StoredTable(location).read()
 
 
 def _holds_csv(folder: Folder) -> bool:

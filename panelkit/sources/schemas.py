@@ -1,4 +1,4 @@
-"""Declared schemas of the tables that jobs read and write. Nothing is inferred from text."""
+"""Declared schemas of the tables that jobs read and write."""
 
 from collections.abc import Iterable
 
@@ -59,6 +59,7 @@ INPUT_TABLES = {
     "record_submissions": schema_of(submission_id=LONG, received_at=TIMESTAMP, account_role=STRING, body=STRING),
     "score_requests": schema_of(request_id=LONG, received_at=TIMESTAMP, **doubles(REQUEST_FIELDS)),
     "holdout_predictions": schema_of(run_id=LONG, country=STRING, year=INT, actual=DOUBLE, **doubles(LEARNERS)),
+    "events": schema_of(event_id=LONG, ts=TIMESTAMP, user_id=LONG, event_type=STRING, value=DOUBLE),
 }
 
 BUILT_PANEL = schema_of(

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
 
-from panelkit.functions.frames import derive
+from panelkit.functions.frames import derive, quoted
 from panelkit.storage.folders import Folder
 
 CSV_NAMES = "*.[cC][sS][vV]"
@@ -35,8 +35,9 @@ def read_csv(folder: Folder, schema: StructType) -> DataFrame:
         .options(**DIALECT, multiLine=_has_broken_lines(folder), mode="FAILFAST", enforceSchema=False, emptyValue=empty)
         .csv(folder.path)
     )
-    texts = [field.name for field in schema if isinstance(field.dataType, StringType)]
-    return derive(rows, {name: f"if({name} = '{empty}', '', {name})" for name in texts}).selectExpr(*schema.names)
+    texts = {field.name: quoted(field.name) for field in schema if isinstance(field.dataType, StringType)}
+    restored = derive(rows, {name: f"if({text} = '{empty}', '', {text})" for name, text in texts.items()})
+    return restored.selectExpr(*map(quoted, schema.names))
 
 
 def csv_columns(folder: Folder) -> list[str]:

@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach, for listings and small documents."""
 
 import json
+import os
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -41,10 +43,23 @@ class Folder:
         entries = self._entries(pattern)
         return entries[0].getPath().getName() if entries else None
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which appears either whole or not at all."""
-        system, path = (self / name)._locate()
-        system.create(path, False).close()
+    def create_once(self, name: str, content: bytes = b"") -> bool:
+        """Create a small file that appears whole or not at all, and tell whether this call was the one to create it.
+
+        Simultaneous callers need a file system with hard links or one whose rename never overwrites, such as HDFS.
+        """
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.write_bytes(draft, content)
+        (system, source), (_, target) = (self / draft)._locate(), (self / name)._locate()
+        try:
+            if system.getUri().getScheme() != "file":
+                return not system.exists(target) and system.rename(source, target)
+            os.link(*(system.makeQualified(path).toUri().getPath() for path in (source, target)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            system.delete(source, False)
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file. An existing file is an error, not overwritten."""

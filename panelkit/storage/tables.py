@@ -1,21 +1,24 @@
 """The Parquet tables and CSV folders that jobs keep up to date."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from panelkit.errors import NotStoredError
-from panelkit.functions.frames import conform, local_frame
+from panelkit.functions.frames import conform, local_frame, quoted
 from panelkit.storage.csv_files import read_csv, write_csv
 from panelkit.storage.folders import Folder
-from panelkit.storage.versions import Kind, Version, live_versions, publish
+from panelkit.storage.layouts import Layout
+from panelkit.storage.versions import Kind, Version, live_versions, publish, until_published
 
-# An upsert stores the key beside its rows, so that a reader need not know it.
+# A write notes these beside its rows, so that a reader need not know them.
 KEY_FILE = "_key.json"
+LAYOUT_FILE = "_layout.json"
 HIGHEST_FILE = "_highest.json"
+
 CHANGES_PER_MERGE = 16
 
 
@@ -25,12 +28,17 @@ class StoredTable:
 
     With a ``schema``, written frames are conformed to it. ``key`` identifies a row for ``upsert``. Every change
     notes the greatest value of the integer column ``counter``, so that new ids can be issued without a scan.
+    A ``layout`` arranges the files of every replacement, and changes follow the layout of what they change.
+
+    A change that was worked out from the table's rows names the versions that it is ``based_on``. It raises
+    ``ConflictError`` if a rival has been published since then or, without a basis, while it was being written.
     """
 
     location: Folder
     schema: StructType | None = None
     key: Sequence[str] = ()
     counter: str | None = None
+    layout: Layout | None = None
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -41,15 +49,16 @@ class StoredTable:
         versions = live_versions(self.location)
         if not versions:
             raise NotStoredError(f"No table stored at {self.location.path}. Run the job that writes it first.")
+        stored = self._as_stored(versions)
         whole = [version for version in versions if version.kind != "upsert"]
         upserts = [version for version in versions if version.kind == "upsert"]
         if not upserts:
-            return self._scan(whole).drop("version")
+            return stored._scan(whole).drop("version")
         key = upserts[-1].folder.read_json(KEY_FILE)
-        changed = self._newest_rows(upserts, key)
+        changed = stored._newest_rows(upserts, key)
         if not whole:
             return changed
-        unchanged = self._scan(whole).join(self._scan(upserts), key, "left_anti")
+        unchanged = stored._scan(whole).join(stored._scan(upserts), key, "left_anti")
         return changed.unionByName(unchanged.drop("version"))
 
     def read_or_default(self, rows: Sequence[Sequence] = ()) -> DataFrame:
@@ -58,26 +67,25 @@ class StoredTable:
 
     def replace(self, frame: DataFrame, label: str = "") -> DataFrame:
         """Make the frame the whole table, and return it as stored."""
-        return self._write(frame, "replace", label)
+        return self._write(frame, "replace", label=label)
 
-    def append(self, frame: DataFrame) -> DataFrame:
+    def append(self, frame: DataFrame, based_on: Sequence[Version] | None = None) -> DataFrame:
         """Add rows whose keys are new, and return them as stored."""
-        return self._write(frame, "append")
+        return self._change(frame, "append", based_on)
 
-    def upsert(self, frame: DataFrame) -> DataFrame:
+    def upsert(self, frame: DataFrame, based_on: Sequence[Version] | None = None) -> DataFrame:
         """Add rows, one per key, in place of earlier rows with those keys, and return them as stored."""
         if not self.key:
             raise ValueError("Only a table with a key can take upserts.")
-        return self._write(frame, "upsert")
+        return self._change(frame, "upsert", based_on)
 
     def highest(self) -> int | None:
-        """The greatest value of the ``counter`` column, if there is a row. After any append, this reads no rows."""
+        """The greatest value of the ``counter`` column, if there is a row. After any change, this reads no rows."""
         versions = live_versions(self.location)
-        if not versions:
-            return None
-        if (versions[-1].folder / HIGHEST_FILE).exists():
-            return versions[-1].folder.read_json(HIGHEST_FILE)
-        return self.read().agg(F.max(self.counter)).first()[0]
+        newest = {version.kind: version.folder for version in versions if version.kind != "replace"}.values()
+        if versions and not (newest and all((folder / HIGHEST_FILE).exists() for folder in newest)):
+            return self.read().agg(F.max(self.counter)).first()[0]
+        return max({folder.read_json(HIGHEST_FILE) for folder in newest} - {None}, default=None)
 
     def merge_changes(self) -> None:
         """Keep a table quick to read under a steady flow of small changes, without ever rewriting its base.
@@ -85,26 +93,56 @@ class StoredTable:
         Whenever enough changes of one level have piled up, they become one of the next level. So both the number of
         versions and the number of times that a changed row is rewritten grow with the logarithm of the writes.
         """
-        for kind in ("append", "upsert"):
-            while True:
-                changes = [version for version in live_versions(self.location) if version.kind == kind]
-                newest = [version for version in changes if version.level == changes[-1].level]
-                if len(newest) < CHANGES_PER_MERGE:
-                    break
-                rows = self._newest_rows(newest, self.key) if kind == "upsert" else self._scan(newest).drop("version")
-                self._write(rows.hint("rebalance"), kind, merging=newest)
+        while until_published(self.location, self._merge_one_level):
+            pass
 
     def compact(self) -> None:
         """Rewrite the whole table as one version. It keeps the label of the run that last replaced it."""
         versions = live_versions(self.location)
         if len(versions) > 1:
-            self.replace(self.read(), versions[0].label)
+            self._as_stored(versions)._write(self.read(), "replace", versions, label=versions[0].label)
 
-    def _write(self, frame: DataFrame, kind: Kind, label: str = "", merging: Sequence[Version] = ()) -> DataFrame:
+    def _as_stored(self, versions: Sequence[Version]) -> "StoredTable":
+        """This table with the layout of some versions. Files lack their partition columns, so it brings its schema."""
+        if not versions:
+            return self
+        if not (versions[0].folder / LAYOUT_FILE).exists():
+            return replace(self, layout=None)
+        noted = versions[0].folder.read_json(LAYOUT_FILE)
+        schema = self.schema or StructType.fromJson(noted["schema"])
+        return replace(self, schema=schema, layout=Layout(**noted["files"]))
+
+    def _change(self, frame: DataFrame, kind: Kind, based_on: Sequence[Version] | None) -> DataFrame:
+        basis = live_versions(self.location) if based_on is None else based_on
+        return self._as_stored(basis)._write(frame, kind, basis)
+
+    def _merge_one_level(self, versions: Sequence[Version]) -> bool:
+        for kind in ("append", "upsert"):
+            changes = [version for version in versions if version.kind == kind]
+            newest = [version for version in changes if version.level == changes[-1].level]
+            if len(newest) >= CHANGES_PER_MERGE:
+                stored = self._as_stored(versions)
+                rows = stored._newest_rows(newest, self.key) if kind == "upsert" else stored._scan(newest)
+                stored._write(rows.drop("version").hint("rebalance"), kind, versions, merging=newest)
+                return True
+        return False
+
+    def _write(
+        self,
+        frame: DataFrame,
+        kind: Kind,
+        based_on: Sequence[Version] | None = None,
+        label: str = "",
+        merging: Sequence[Version] = (),
+    ) -> DataFrame:
         rows = frame if self.schema is None else conform(frame, self.schema)
-        with publish(self.location, kind, label, merging) as folder:
-            rows.write.parquet(folder.path)
-            stored = folder.spark.read.schema(rows.schema).parquet(folder.path)
+        with publish(self.location, kind, label, merging, based_on) as folder:
+            if self.layout:
+                self.layout.write(rows, folder)
+                folder.write_json(LAYOUT_FILE, {"schema": rows.schema.jsonValue(), "files": vars(self.layout)})
+            else:
+                rows.write.parquet(folder.path)
+            stored = self._in_declared_order(folder.spark.read.schema(rows.schema).parquet(folder.path), rows.schema)
             if kind == "upsert":
                 folder.write_json(KEY_FILE, self.key)
             if self.counter and kind != "replace":
@@ -114,9 +152,15 @@ class StoredTable:
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         reader = self.location.spark.read.option("basePath", self.location.path)
-        if self.schema is not None:
-            reader = reader.schema(self.schema)
-        return reader.parquet(*(version.folder.path for version in versions))
+        folders = [version.folder.path for version in versions]
+        if self.schema is None:
+            return reader.parquet(*folders)
+        schema = StructType([*self.schema, StructField("version", IntegerType())])
+        return self._in_declared_order(reader.schema(schema).parquet(*folders), schema)
+
+    def _in_declared_order(self, scanned: DataFrame, schema: StructType) -> DataFrame:
+        """Spark puts partition columns last."""
+        return scanned.selectExpr(*map(quoted, schema.names)) if self.layout else scanned
 
     def _newest_rows(self, upserts: Sequence[Version], key: Sequence[str]) -> DataFrame:
         rows = self._scan(upserts)

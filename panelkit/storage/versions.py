@@ -1,24 +1,29 @@
 """Publishing outputs so that a reader sees the earlier one or the new one, never half of either.
 
-Every write goes to a new subfolder ``version=N`` and counts once an empty marker file
-``_version.N.<kind>.<label>`` stands beside it. Nothing is overwritten, so a stopped job can simply be run
-again. A version that merges the latest changes of one kind adds ``.<first>.<level>`` to its marker, and takes
-the place of all versions of that kind from number ``first`` on. A location takes one writer at a time.
+Every write claims a new subfolder ``version=N``. It counts once the next file ``_state.M`` lists it among the live
+versions. Only one writer can create that file, so simultaneous writers take effect one after the other, and none ever
+waits for another. Nothing is overwritten, so a stopped job can simply be run again.
 """
 
-import math
+import json
+import logging
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import Literal
 
-from panelkit.errors import InvalidArgumentError, NotStoredError
+from panelkit.errors import ConflictError, InvalidArgumentError, NotStoredError
 from panelkit.storage.folders import Folder
 
+log = logging.getLogger(__name__)
+
 Kind = Literal["replace", "append", "upsert"]
 
+# Each failed attempt means that another writer has succeeded.
+MAX_ATTEMPTS = 100
+
 
 @dataclass(frozen=True)
 class Version:
@@ -27,39 +32,66 @@ class Version:
     ``level`` counts how often its rows have been merged.
     """
 
-    folder: Folder
+    location: Folder
+    number: int
     kind: Kind
     label: str
-    number: int
     level: int
 
+    @property
+    def folder(self) -> Folder:
+        """The folder of its files."""
+        return self.location / f"version={self.number:09d}"
+
 
 @contextmanager
 def publish(
-    location: Folder, kind: Kind = "replace", label: str = "", merging: Sequence[Version] = ()
+    location: Folder,
+    kind: Kind = "replace",
+    label: str = "",
+    merging: Sequence[Version] = (),
+    based_on: Sequence[Version] | None = None,
 ) -> Iterator[Folder]:
-    """Give a new folder to write to, and make it current if the block ends without an error."""
+    """Give a new folder to write to, and make it current if the block ends without an error.
+
+    The new version takes the place of those that it is ``merging``. ``based_on`` are the live versions as they were
+    before the writer read the location. If a replacement or a change of the same kind has been published since, the
+    write raises ``ConflictError`` and has no effect. A replacement that names its basis gives way to any change.
+    """
     if not re.fullmatch(r"[\w-]*", label):
         raise InvalidArgumentError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
-    taken = [int(re.search(r"\d+", name)[0]) for name in location.names("{version=*,_version.*}")]
-    number = f"{max(taken, default=0) + 1:09d}"
-    yield location / f"version={number}"
-    merged = f".{merging[0].number}.{merging[0].level + 1}" if merging else ""
-    location.touch(f"_version.{number}.{kind}.{label}{merged}")
+
+    def rivals(versions: Sequence[Version]) -> set[int]:
+        return {other.number for other in versions if kind == "replace" or other.kind in (kind, "replace")}
+
+    unclaimed = count(_last_number(location, "_claim") + 1)
+    number = next(number for number in unclaimed if location.create_once(f"_claim.{number:09d}"))
+    version = Version(location, number, kind, label, merging[0].level + 1 if merging else 0)
+    yield version.folder
+    while True:
+        revision, live = _newest_state(location)
+        if based_on is not None and rivals(live) != rivals(based_on):
+            raise ConflictError(f"Another writer has changed {location.path} in the meantime. Run the job again.")
+        kept = [] if kind == "replace" else [other for other in live if other not in merging]
+        state = [[entry.number, entry.kind, entry.label, entry.level] for entry in (*kept, version)]
+        if location.create_once(f"_state.{revision + 1:09d}", json.dumps(state).encode()):
+            return
+
+
+def until_published[Result](location: Folder, attempt: Callable[[Sequence[Version]], Result]) -> Result:
+    """Attempt a change that is based on the live versions again and again, until no other writer comes between."""
+    for _ in range(MAX_ATTEMPTS - 1):
+        try:
+            return attempt(live_versions(location))
+        except ConflictError:
+            log.info("Another writer was first at %s, so the change is worked out again", location.path)
+    return attempt(live_versions(location))
 
 
 def live_versions(location: Folder) -> list[Version]:
     """The last finished replacement and the finished changes after it, oldest first."""
-    live, merged_from = [], defaultdict(lambda: math.inf)
-    for marker in reversed(location.names("_version.*")):
-        _, number, kind, label, *merge = marker.split(".")
-        first, level = map(int, merge or (number, 0))
-        if int(number) < merged_from[kind]:
-            live.append(Version(location / f"version={number}", kind, label, int(number), level))
-        merged_from[kind] = min(merged_from[kind], first)
-        if kind == "replace":
-            break
-    return live[::-1]
+    _, live = _newest_state(location)
+    return live
 
 
 def current_folder(location: Folder, what: str) -> Folder:
@@ -68,3 +100,13 @@ def current_folder(location: Folder, what: str) -> Folder:
     if not versions:
         raise NotStoredError(f"No {what} stored at {location.path}. Run the job that writes it first.")
     return versions[-1].folder
+
+
+def _newest_state(location: Folder) -> tuple[int, list[Version]]:
+    revision = _last_number(location, "_state")
+    entries = location.read_json(f"_state.{revision:09d}") if revision else []
+    return revision, [Version(location, *entry) for entry in entries]
+
+
+def _last_number(location: Folder, prefix: str) -> int:
+    return max((int(name.rpartition(".")[2]) for name in location.names(f"{prefix}.*")), default=0)

@@ -57,6 +57,7 @@ def awkward_tables():
         "record_submissions": _submissions(dice),
         "score_requests": _requests(dice),
         "holdout_predictions": _predictions(dice),
+        "events": _events(dice),
     }
 
 
@@ -235,3 +236,20 @@ def _predictions(dice):
                 row = {"run_id": run_id, "country": country, "year": year, **numbers}
                 rows.append(row | quirk(row))
     return rows
+
+
+def _events(dice):
+    """Series whose names differ only in case or spaces, with crowded instants, from no gaps to nothing but gaps."""
+    gaps = {"view": 0, "View": 0.5, " view": 0.95, "": 1, None: 0}
+    instants = [None, datetime(1969, 12, 31, 23, 59, 59, 5, UTC), *(START + timedelta(hours=7 * n) for n in range(60))]
+    rows = [
+        {
+            "event_id": dice.randrange(100),
+            "ts": dice.choice([_instant(dice), *dice.sample(instants, 3)]),
+            "user_id": dice.choice([1, 2, None]),
+            "event_type": kind,
+            "value": _number(dice, -5, 5, gaps[kind]),
+        }
+        for kind in dice.choices(list(gaps), k=500)
+    ]
+    return _redelivered(dice, [*rows, {"event_id": 0, "ts": START, "user_id": 1, "event_type": "lone", "value": 1.0}])

@@ -72,18 +72,18 @@ def without_broadcasts(spark):
 @pytest.fixture
 def stop_while_publishing(monkeypatch):
     """Makes one write to a location fail after its files are complete, but before or after it is made current."""
-    touch = Folder.touch
+    create_once = Folder.create_once
 
     def arm(location, skip=0, when="before"):
         writes = count()
 
-        def failing(folder, name):
-            stops = folder.path == location.path and next(writes) == skip
-            if not stops or when == "after":
-                touch(folder, name)
-            if stops:
-                raise OSError("stopped")
+        def failing(folder, name, content=b""):
+            if not (folder.path == location.path and name.startswith("_state.") and next(writes) == skip):
+                return create_once(folder, name, content)
+            if when == "after":
+                create_once(folder, name, content)
+            raise OSError("stopped")
 
-        monkeypatch.setattr(Folder, "touch", failing)
+        monkeypatch.setattr(Folder, "create_once", failing)
 
     return arm

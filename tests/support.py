@@ -1,7 +1,11 @@
 """Building input tables from Python rows, and comparing results."""
 
 import math
+import subprocess
+import sys
+from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -65,6 +69,29 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_metrics(frame):
+    """Run a frame whose plan is not adaptive, and add up what its scans report."""
+    frame.collect()
+    scans, totals = frame._jdf.queryExecution().executedPlan().collectLeaves(), Counter()
+    for scan in map(scans.apply, range(scans.size())):
+        totals.update({name: scan.metrics().apply(name).value() for name in ("numOutputRows", "numPartitions")})
+    return totals
+
+
+def transform_in_new_process(pipeline, rows, output):
+    """What an application that only knows Spark's own loader makes of a saved pipeline and a Parquet folder."""
+    script = f"""
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+settings = {{"spark.ui.enabled": "false", "spark.sql.warehouse.dir": {output.path + "-warehouse"!r}}}
+spark = SparkSession.builder.master("local[2]").config(map=settings).getOrCreate()
+scored = PipelineModel.load({pipeline.path!r}).transform(spark.read.parquet({rows.path!r}))
+scored.drop("features").write.parquet({output.path!r})
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True, timeout=300)
+    return output.spark.read.parquet(output.path)
+
+
 def r_squared(rows, predicted):
     """The share of the variance of a pandas frame's ``actual`` that one of its columns explains."""
     return 1 - ((rows[predicted] - rows.actual) ** 2).mean() / rows.actual.var(ddof=0)

@@ -1,22 +1,24 @@
 """Outputs are all-or-nothing, earlier files are never touched, and CSV loses nothing."""
 
 import random
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from panelkit.errors import NotStoredError, PanelError
+from panelkit.errors import ConflictError, NotStoredError, PanelError
 from panelkit.functions.frames import local_frame
 from panelkit.plans import serving
-from panelkit.sources.inputs import read_location, read_present_columns, read_table
+from panelkit.session import run_together
+from panelkit.sources.inputs import read_all_columns, read_location, read_table
 from panelkit.sources.schemas import DOUBLE, INT, STRING, schema_of
 from panelkit.storage import tables
 from panelkit.storage.csv_files import read_csv
 from panelkit.storage.scratch import materialize, materialize_steps, shared_root
 from panelkit.storage.tables import StoredTable, replace_csv
-from panelkit.storage.versions import current_folder, live_versions
+from panelkit.storage.versions import current_folder, live_versions, publish
 from tests.support import session_settings
 
 SCHEMA = schema_of(id=INT, text=STRING)
@@ -85,6 +87,41 @@ def test_a_location_with_only_an_unfinished_write_holds_no_table(spark, table, s
     assert contents(table.read_or_default([(0, "default")])) == [(0, "default")]
 
 
+def test_simultaneous_writers_get_a_folder_each_and_all_take_effect(spark, work):
+    def write(number):
+        with publish(work, "append") as folder:
+            folder.write_json("own.json", number)
+
+    run_together(spark, [partial(write, number) for number in range(24)])
+    assert sorted(version.folder.read_json("own.json") for version in live_versions(work)) == list(range(24))
+    assert not work.names("*draft*")
+
+
+@pytest.mark.parametrize("own", ["append", "upsert"])
+@pytest.mark.parametrize("rival", ["append", "upsert", "replace"])
+def test_a_change_gives_way_to_a_replacement_or_a_change_of_its_kind(spark, table, own, rival):
+    table.replace(rows(spark, {1: "base"}))
+    change = partial(getattr(table, own), rows(spark, {2: "own"}), live_versions(table.location))
+    getattr(table, rival)(rows(spark, {3: "rival"}))
+    expected = contents(table.read())
+    if rival in (own, "replace"):
+        with pytest.raises(ConflictError):
+            change()
+    else:
+        expected = sorted(expected + contents(change()))
+    assert contents(table.read()) == expected
+
+
+def test_compaction_does_not_drop_rows_appended_meanwhile(spark, table, monkeypatch):
+    table.replace(rows(spark, {1: "a"}))
+    table.append(rows(spark, {2: "b"}))
+    before = table.read()
+    with monkeypatch.context() as patch, pytest.raises(ConflictError):
+        patch.setattr(StoredTable, "read", lambda _: (table.append(rows(spark, {3: "c"})), before)[1])
+        table.compact()
+    assert contents(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
 def test_csv_round_trip_keeps_any_text(spark, work):
     dice = random.Random(4)
     # Made-up strings of every character that means something to a CSV reader.
@@ -110,10 +147,11 @@ def test_malformed_csv_fails(work, content):
         read_csv(work, SCHEMA).collect()
 
 
-def test_a_source_of_varying_layout_gives_the_declared_columns_it_has(work):
-    Path(work.path, "rows.csv").write_text("unknown,text,id\nx,a,1\n")
-    found = read_present_columns(work, schema_of(id=INT, absent=DOUBLE, text=STRING))
-    assert [row.asDict() for row in found.collect()] == [{"id": 1, "text": "a"}]
+def test_a_source_of_any_layout_has_its_declared_types_and_inferred_ones_for_the_rest(work):
+    Path(work.path, "rows.csv").write_text("un.known,text,id,size\nx,1,1,NA\n2,2,2,3\n")
+    found = read_all_columns(work, schema_of(id=INT, absent=DOUBLE, text=STRING))
+    assert found.dtypes == [("un.known", "string"), ("text", "string"), ("id", "int"), ("size", "bigint")]
+    assert contents(found) == [("2", "2", 2, 3), ("x", "1", 1, None)]
 
 
 def test_an_export_has_a_folder_per_year_and_supersedes_the_last(spark, work, awkward_dir):
