@@ -5,11 +5,13 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
     DecisionTreeRegressor,
+    FMRegressor,
+    GeneralizedLinearRegression,
     LinearRegression,
     LinearRegressionModel,
     RandomForestRegressionModel,
@@ -20,7 +22,9 @@ from pyspark.sql import DataFrame
 from panelkit.domain import SEED
 from panelkit.errors import UnusableDataError
 from panelkit.functions.frames import derive, named
+from panelkit.functions.numbers import clip, literal
 from panelkit.models.boosting import BoostedTrees, fit_boosted_trees
+from panelkit.models.stages import BoostedTreesModel, DerivedColumns, InputScaler
 from panelkit.operators.scaling import Standardization
 from panelkit.session import fixed_tasks, run_together
 from panelkit.storage.folders import Folder
@@ -31,10 +35,8 @@ Learner = Callable[[DataFrame, str], Model | BoostedTrees]
 
 MANIFEST_FILE = "regressors.json"
 
-_MODEL_TYPES = {
-    kind.__name__: kind
-    for kind in (BoostedTrees, DecisionTreeRegressionModel, LinearRegressionModel, RandomForestRegressionModel)
-}
+_MLLIB_MODELS = (DecisionTreeRegressionModel, LinearRegressionModel, PipelineModel, RandomForestRegressionModel)
+_MODEL_TYPES = {kind.__name__: kind for kind in (BoostedTrees, *_MLLIB_MODELS)}
 
 
 def _from_mllib(estimator: type[Estimator], **params: Any) -> Learner:
@@ -55,6 +57,33 @@ def _in_key_order(learner: Learner) -> Learner:
     return fit
 
 
+def _fit_rescaled(learner: Learner, matrix: DataFrame, prediction_column: str, offset: float, scale: float) -> Model:
+    """Fit ``(actual - offset) / scale``, and let the model turn its predictions back."""
+    shift, unit = literal(offset), literal(scale)
+    model = learner(derive(matrix, {"actual": f"(actual - {shift}) / {unit}"}), prediction_column)
+    undone = DerivedColumns(expressions={prediction_column: f"{shift} + {unit} * {prediction_column}"})
+    return PipelineModel([model, undone])
+
+
+def fractional_logit(matrix: DataFrame, prediction_column: str) -> Model:
+    """A generalised linear model of the score as a share of 100, so that no input can push it out of that range.
+
+    It is fitted by iteratively reweighted least squares, where a pass returns one small matrix per task.
+    """
+    learner = _from_mllib(GeneralizedLinearRegression, family="binomial", link="logit", regParam=1e-3)
+    return _fit_rescaled(learner, derive(matrix, {"actual": clip("actual", 0, 100)}), prediction_column, 0, 100)
+
+
+def factorization_machine(matrix: DataFrame, prediction_column: str) -> Model:
+    """A linear model with an interaction for every two predictors, from four factors each (Rendle, 2010).
+
+    Every step sees all rows. The target is standardised, so that one step size suits any scale.
+    """
+    learner = _from_mllib(FMRegressor, factorSize=4, stepSize=0.03, maxIter=120, regParam=0.01, seed=SEED)
+    target = Standardization.fit(matrix.where("NOT is_validation"), ["actual"], steady=True)
+    return _fit_rescaled(_in_key_order(learner), matrix, prediction_column, *target.means, *target.deviations)
+
+
 boosted_trees: Learner = fit_boosted_trees
 # Bagged trees never predict beyond the range of the targets, however odd the input.
 random_forest = _in_key_order(
@@ -88,6 +117,15 @@ class Regressors:
         """The same without the models that are not named."""
         return replace(self, models={name: self.models[name] for name in names})
 
+    def stages(self) -> list[Transformer]:
+        """The standardisation into ``features`` and the models, as stages of a Spark ML pipeline."""
+        statistics = {"means": self.scaling.means, "deviations": self.scaling.deviations, "fills": {}}
+        stages = [InputScaler(inputCols=self.predictors, outputCol="features", **statistics)]
+        for name, model in self.models.items():
+            boosted = isinstance(model, BoostedTrees)
+            stages.append(BoostedTreesModel(trees=model.to_document(), predictionCol=name) if boosted else model)
+        return stages
+
     def save(self, folder: Folder) -> None:
         """Write the predictor names, the standardisation and one subfolder per model."""
         run_together(folder.spark, [partial(model.save, (folder / name).path) for name, model in self.models.items()])

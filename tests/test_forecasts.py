@@ -168,7 +168,8 @@ def test_an_outlook_without_training_years_repeats_the_last_score(spark, work):
 def test_all_forecasters_are_compared_on_the_same_rows_and_none_sees_the_target(spark, tiny_dir):
     errors = learning.forecaster_comparison(spark, tiny_dir).toPandas().set_index("model")
     tested = run_sql(features_sql.FEATURE_PANEL, tiny_dir).to_pandas().query("year > 2018")
-    assert set(errors.index) == {"previous", *LEARNERS, *NETWORKS} and set(errors.test_rows) == {len(tested)}
+    assert set(errors.index) == {"previous", *LEARNERS, *forecasts.FURTHER_LEARNERS, *NETWORKS}
+    assert set(errors.test_rows) == {len(tested)}
     assert errors.mae.previous == pytest.approx(100 * tested.esg_yoy_change.abs().mean())
     assert errors.r2.between(0.5, 0.99).all()
 
