@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans import uploads
+from panelkit.plans import csv_loading, uploads
 from panelkit.sources.inputs import read_table
 from panelkit.storage.scratch import scratch_folder
 
@@ -23,3 +23,9 @@ def merge_panel_files(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark)
     uploads.store_panel(read_table(spark, data_dir, "country_panel"), work / "panel")
     return uploads.merge_files(read_table(spark, data_dir, "panel_files"), work / "panel", work / "quarantine")
+
+
+def load_csv_inferring_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the files, whatever their columns, with the type that all values of its column fit."""
+    files, work = read_table(spark, data_dir, "panel_files"), scratch_folder(spark)
+    return csv_loading.load_csv_contents(files, work / "cells", work / "quarantine")

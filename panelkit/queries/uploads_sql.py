@@ -66,3 +66,54 @@ MERGED_PANEL = f"""
     SELECT country, year, {each("coalesce(u.{0}, e.{0}) AS {0}", _NUMBERS)},
         CASE WHEN u.year IS NULL THEN 'stored' WHEN e.year IS NULL THEN 'inserted' ELSE 'matched' END AS origin
     FROM uploaded u FULL JOIN earlier e USING (country, year)"""
+
+_ENCLOSED = '"((?:[^"]|"")*)"'
+_ANY_FIELD = rf'(?:{_ENCLOSED})?(?:[^",\n][^,\n]*)?'
+_ANY_RECORD = rf"{_ANY_FIELD}(?:,{_ANY_FIELD})*\n"
+
+TYPED_CELLS = rf"""
+    WITH files AS (
+        SELECT file_id, list_filter(
+            regexp_extract_all(regexp_replace(content, '^\x{{FEFF}}', '') || e'\r\n', '{_ANY_RECORD}|(?s:.+)'),
+            lambda record: record NOT IN (e'\n', e'\r\n')
+        ) AS records
+        FROM panel_files
+    ),
+    records AS (
+        SELECT file_id, record_no, list_transform(
+            regexp_extract_all(regexp_replace(record, '\r?\n$', ','), '({_ANY_FIELD}),', 1),
+            lambda field: replace(regexp_extract(field, '^{_ENCLOSED}', 1), '""', '"')
+                || regexp_replace(field, '^{_ENCLOSED}', '')
+        ) AS fields
+        FROM (SELECT file_id, generate_subscripts(records, 1) - 1 AS record_no, unnest(records) AS record FROM files)
+        WHERE regexp_full_match(record, '{_ANY_RECORD}')
+    ),
+    cells AS (
+        SELECT file_id, record_no, column_no::INT AS column_no, column_name,
+            CASE WHEN fields[column_no] NOT IN ('', 'NaN', 'nan', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'None')
+                THEN fields[column_no] END AS cell,
+            lower(trim(cell, ' ')) AS bare
+        FROM records JOIN (
+            SELECT file_id, len(fields) AS width, generate_subscripts(fields, 1) AS column_no,
+                unnest(fields) AS column_name
+            FROM records WHERE record_no = 0
+        ) USING (file_id)
+        WHERE record_no > 0 AND len(fields) <= width
+    ),
+    types AS (
+        SELECT file_id, column_no, CASE
+            WHEN bool_and(regexp_full_match(bare, '[+-]?[0-9]+')) AND count(try_cast(bare AS BIGINT)) = count(bare)
+                THEN 'bigint'
+            WHEN bool_and(regexp_full_match(bare, {DECIMAL_TEXT} || '|[+-]?inf')) IS NOT FALSE THEN 'double'
+            WHEN bool_and(bare IN ('true', 'false')) THEN 'boolean'
+            ELSE 'string'
+        END AS column_type
+        FROM cells GROUP BY ALL
+    )
+    SELECT file_id, record_no, column_no, column_name, column_type,
+        CASE WHEN column_type = 'bigint' THEN try_cast(bare AS BIGINT) END AS bigint_value,
+        CASE WHEN column_type = 'double' AND isfinite(try_cast(bare AS DOUBLE))
+            THEN try_cast(bare AS DOUBLE) END AS double_value,
+        CASE WHEN column_type = 'boolean' THEN bare = 'true' END AS boolean_value,
+        CASE WHEN column_type = 'string' THEN cell END AS string_value
+    FROM cells JOIN types USING (file_id, column_no)"""

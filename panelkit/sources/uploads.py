@@ -15,6 +15,7 @@ from panelkit.errors import UnusableDataError
 from panelkit.functions.frames import derive, local_frame, named
 from panelkit.functions.numbers import array_of, parse_decimal
 from panelkit.operators.ordering import with_row_index
+from panelkit.sources.csv_records import BYTE_ORDER_MARK
 from panelkit.storage.csv_files import CSV_NAMES
 from panelkit.storage.folders import Folder
 
@@ -22,7 +23,6 @@ NUMBER_COLUMNS = (*INDICATORS, "esg_score")
 PANEL_COLUMNS = ("country", "year", *NUMBER_COLUMNS)
 
 MAX_UPLOAD_BYTES = 64 << 20
-BYTE_ORDER_MARK = "\ufeff"
 
 # A field is quoted, with inner quotes doubled, or else free of quotes and commas.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
