@@ -1,8 +1,11 @@
-"""Queries that change or export a stored copy of the serving table."""
+"""Queries that change, search or export a stored copy of the serving table."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans import serving, submissions
+from panelkit.plans import lookups, risk, screening, serving, submissions
+from panelkit.session import run_together
 from panelkit.sources.inputs import read_table, table_location
 from panelkit.sources.schemas import RECORD_COLUMNS
 from panelkit.storage.folders import Folder
@@ -24,6 +27,29 @@ def append_submitted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("submission_id", *RECORD_COLUMNS)
 
 
+def serve_country_records(spark: SparkSession, data_dir: str, writers: int = 2) -> DataFrame:
+    """The records of the study cases' countries, after simultaneous writers have shared all submissions among them."""
+    table, quarantine = stored_records(spark, data_dir), scratch_folder(spark)
+    sent = read_table(spark, data_dir, "record_submissions")
+    shares = [sent.where(f"pmod(hash(submission_id), {writers}) = {writer}") for writer in range(writers)]
+    run_together(spark, [partial(submissions.append_submissions, share, table, quarantine) for share in shares])
+    return lookups.look_up_cases(table, read_table(spark, data_dir, "study_cases")).selectExpr(
+        "if(submission_id IS NULL, 'loaded', 'submitted') AS origin",
+        "coalesce(submission_id, id) AS origin_id",
+        *RECORD_COLUMNS,
+    )
+
+
+def compare_stored_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's 2018 record beside its 2020 record, read from just those two folders of the stored table."""
+    return risk.compare_years(serving.serving_table(stored_records(spark, data_dir)).read())
+
+
+def rescreen_serving_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record's earlier flag, and its anomaly score and flag after the table was screened anew."""
+    return screening.rescreen_records(stored_records(spark, data_dir), scratch_folder(spark))
+
+
 def backfill_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's observed, predicted and stored score after the unscored ones were given a model score."""
     return serving.backfill_scores(stored_records(spark, data_dir))

@@ -4,7 +4,7 @@ DuckDB also reads trailing commas and ``NaN`` as JSON, so for such bodies these
 """
 
 from panelkit.domain import MEASURES
-from panelkit.queries.common_sql import DECIMAL_TEXT, to_columns
+from panelkit.queries.common_sql import DECIMAL_TEXT, category_of, to_columns
 from panelkit.queries.dashboard_sql import CLEAN_RECORDS
 
 _CHECKED = f"""
@@ -53,3 +53,13 @@ APPENDED_RECORDS = f"""
     FROM checked WHERE verdict = 'accepted'"""
 
 EXPORTED_RECORDS = CLEAN_RECORDS
+
+# The ids are left out, as those of submitted records depend on which writer is first.
+CASE_COUNTRY_RECORDS = f"""
+    SELECT * EXCLUDE (id)
+    FROM (
+        SELECT 'loaded' AS origin, id AS origin_id, *, {category_of("esg_score")} AS performance_category
+        FROM ({CLEAN_RECORDS})
+        UNION ALL SELECT 'submitted', * FROM ({APPENDED_RECORDS})
+    )
+    WHERE country IN (SELECT country FROM study_cases)"""
