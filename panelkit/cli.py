@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from typing import Any
+from typing import Any, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,22 +16,28 @@ from panelkit.plans import (
     assessment,
     cleaning,
     composite,
+    csv_loading,
     dashboard,
     evaluation,
     extracts,
     features,
     forecasts,
     insights,
+    lookups,
     outlook,
+    own_predictors,
+    pipelines,
     policy,
     readings,
     refresh,
     requests,
     risk,
+    screening,
     serving,
     shocks,
     splits,
     submissions,
+    timelines,
     training,
     uploads,
 )
@@ -64,6 +70,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "audit-files": uploads.audit_files,
     "import-files": uploads.import_files,
     "merge-files": uploads.merge_files,
+    "load-csv": csv_loading.load_csv_folder,
+    "csv-schemas": csv_loading.loaded_schemas,
+    "csv-table": csv_loading.loaded_file,
     "profile-panel": cleaning.profile,
     "indicator-statistics": cleaning.indicator_statistics,
     "interpolate-rows": cleaning.interpolate_by_row,
@@ -74,9 +83,13 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "composite-scores": composite.composite_scores,
     "feature-census": features.census,
     "calendar-features": features.calendar_features,
+    "series-features": timelines.build_series_features,
     "assign-splits": splits.assign_splits,
     "standardize": splits.standardize,
     "sample-rows": splits.sample_fitting_rows,
+    "train-own": own_predictors.train_on_own_predictors,
+    "export-pipeline": pipelines.export_pipeline,
+    "apply-pipeline": pipelines.apply_pipeline,
     "model-report": training.read_report,
     "model-insights": insights.model_insights,
     "outlook": outlook.publish_outlook,
@@ -99,6 +112,9 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "validate-submissions": submissions.validate_submissions,
     "append-submissions": submissions.append_submitted_records,
     "backfill-scores": serving.backfill_scores,
+    "rescreen": screening.rescreen_records,
+    "look-up": lookups.look_up_records,
+    "look-up-cases": lookups.look_up_cases,
     "export-records": serving.export_csv,
     "compact": compact_table,
     "validate-requests": requests.validate_ranges,
@@ -152,6 +168,9 @@ PARAMETER_TABLES = {
     "submissions": "record_submissions",
 }
 
+# The parameter types whose options take several values.
+LISTS = (Sequence[str], Sequence[int])
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
@@ -196,6 +215,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, required=required, help=default)
     elif kind == int | None:
         command.add_argument(flag, type=int)
+    elif kind in LISTS:
+        command.add_argument(flag, type=get_args(kind)[0], nargs="+", required=required)
     elif kind in (DataFrame, Registry, Folder, Folder | None):
         command.add_argument(flag, required=required, metavar="LOCATION")
 
@@ -220,7 +241,7 @@ def _argument(spark: SparkSession, options: argparse.Namespace, parameter: inspe
     if kind is StreamRun:
         return StreamRun(Folder(spark, options.checkpoint), options.interval)
     value = getattr(options, name, None)
-    if value is None or kind in (bool, int, int | None, float, str):
+    if value is None or kind in (bool, int, int | None, float, str, *LISTS):
         return value
     location = Folder(spark, value)
     if kind == Registry:

@@ -1,20 +1,56 @@
 """Queries that train models on the country panel and apply them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.plans import anomalies, forecasts, insights, outlook, refresh, serving, training
+from panelkit.plans import (
+    anomalies,
+    forecasts,
+    insights,
+    outlook,
+    own_predictors,
+    pipelines,
+    refresh,
+    serving,
+    training,
+)
 from panelkit.plans.features import build_feature_panel, feature_panel, read_feature_panel
+from panelkit.session import run_together
 from panelkit.sources.inputs import read_table, table_location
 from panelkit.sources.schemas import RECORD_COLUMNS
 from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import scratch_folder
 
+PANEL_LABELS = {"country_panel": "esg_score", "shock_panel": "esg_score_proxy"}
+
 
 def train_score_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test errors of five learners and their blend, as stored with the models."""
     return training.train_score_models(_stored_features(spark, data_dir), scratch_folder(spark))
 
 
+def train_on_own_predictors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each numeric column of the country panel and of the shock panel contributes to a model of its label."""
+
+    def report(panel: str, label: str) -> DataFrame:
+        location = table_location(spark, data_dir, panel)
+        predictors = own_predictors.train_on_own_predictors(location, scratch_folder(spark), label)
+        return predictors.selectExpr(f"'{panel}' AS panel", "*")
+
+    return reduce(DataFrame.union, run_together(spark, [partial(report, *entry) for entry in PANEL_LABELS.items()]))
+
+
+def pipeline_panel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the feature panel as scored by the exported Spark ML pipeline of freshly trained models."""
+    features, work = _stored_features(spark, data_dir), scratch_folder(spark)
+    training.train_for_scoring(read_feature_panel(features), work / "models")
+    pipelines.export_pipeline(work / "models", work / "pipeline")
+    return pipelines.apply_pipeline(features, work / "pipeline").select(
+        "country", "year", "p1", "p2", "predicted_esg_score", "performance_category", "anomaly_score", "is_anomaly"
+    )
+
+
 def model_insights_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics, ablation and importances that a training run stored, read back with their highlights and marks."""
     models = scratch_folder(spark)

@@ -24,6 +24,8 @@ from panelkit.queries import (
     shocks_sql,
     streams,
     streams_sql,
+    timelines,
+    timelines_sql,
     uploads,
     uploads_sql,
 )
@@ -47,6 +49,9 @@ STATEMENTS = {
     uploads.read_panel_files: uploads_sql.GOOD_LINES,
     uploads.audit_panel_files: uploads_sql.FILE_AUDIT,
     uploads.merge_panel_files: uploads_sql.MERGED_PANEL,
+    uploads.load_csv_inferring_types: uploads_sql.TYPED_CELLS,
+    timelines.long_series_features: timelines_sql.INSTANT_FEATURES,
+    timelines.daily_series_features: timelines_sql.DAILY_FEATURES,
     features.build_feature_panel: features_sql.FEATURE_PANEL,
     features.feature_census: features_sql.FEATURE_CENSUS,
     features.calendar_lag_features: features_sql.CALENDAR_FEATURES,
@@ -76,6 +81,7 @@ STATEMENTS = {
     risk.check_study_cases: risk_sql.CASE_CHECKS,
     records.validate_submissions: records_sql.SUBMISSION_VERDICTS,
     records.append_submitted_records: records_sql.APPENDED_RECORDS,
+    records.compare_stored_years: risk_sql.PERIOD_COMPARISON,
     records.export_records_csv: records_sql.EXPORTED_RECORDS,
     requests.request_tiles_and_insights: requests_sql.TILES_AND_INSIGHTS,
     requests.resolve_request_features: requests_sql.RESOLVED_PREDICTORS,
