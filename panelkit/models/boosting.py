@@ -37,8 +37,9 @@ from panelkit.storage.folders import Folder
 log = logging.getLogger(__name__)
 
 TREES_FILE = "trees.json"
-# All cores take part that can get this many rows each, and more tasks than cores keep a block within this many bytes.
-MIN_ROWS_PER_TASK = 8_000
+# All cores take part that can get this many rows each, unless the session sets another number. No tree depends on it.
+ROWS_SETTING, MIN_ROWS_PER_TASK = "spark.panelkit.boosting.minRowsPerTask", 8_000
+# There are more tasks than cores if a block would otherwise exceed this size.
 MAX_BYTES_PER_TASK = 32 << 20
 
 
@@ -129,8 +130,7 @@ def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boost
         raise UnusableDataError("Boosting takes both fitting and validation rows.")
     edges = bin_edges(matrix.where("NOT is_validation"), settings.bins)
     resolution = Resolution.exact_for(settings.bins, rows, mean_square)
-    busy_cores = min(matrix.sparkSession.sparkContext.defaultParallelism, rows // MIN_ROWS_PER_TASK)
-    tasks = max(busy_cores, math.ceil(rows * len(edges) / MAX_BYTES_PER_TASK))
+    tasks = boosting_tasks(matrix.sparkSession, rows, len(edges))
     blocks = binned_blocks(matrix, edges, intercept, tasks)
     if tasks > 1:
         with closing(SpreadRows(blocks)) as spread:
@@ -143,6 +143,13 @@ def fit_boosted_trees(matrix: DataFrame, prediction_column: str, settings: Boost
     return BoostedTrees(prediction_column, intercept, trees._replace(cuts=edges[trees.slots, trees.cuts]), curve)
 
 
+def boosting_tasks(spark: SparkSession, rows: int, predictors: int) -> int:
+    """Among how many tasks a fit divides its rows."""
+    min_rows = int(spark.conf.get(ROWS_SETTING, str(MIN_ROWS_PER_TASK)))
+    busy_cores = min(spark.sparkContext.defaultParallelism, rows // min_rows)
+    return max(busy_cores, math.ceil(rows * predictors / MAX_BYTES_PER_TASK))
+
+
 def best_before_giving_up(errors: Sequence[float], patience: int) -> int:
     """The place, from 1, of the earliest least error seen before ``patience`` errors in a row fail to beat it."""
     best = 1

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelkit.errors import UnusableDataError
-from panelkit.models import boosting, histograms, sums
+from panelkit.models import boosting, histograms
 from panelkit.models.boosting import BoostedTrees, Boosting, best_before_giving_up, fit_boosted_trees
 from panelkit.models.shapley import with_contributions
 
@@ -119,7 +119,7 @@ def test_many_tasks_grow_exactly_the_trees_that_one_task_grows_even_if_caches_ar
     monkeypatch.setattr(histograms.SpreadRows, "advance", forgetful)
     monkeypatch.setattr(histograms, "TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "MAX_BYTES_PER_TASK", 1300)
-    monkeypatch.setattr(sums, "FAN_IN", fan_in)
+    monkeypatch.setattr(histograms, "FAN_IN", fan_in)
     spread = fit_boosted_trees(matrix, "predicted", replace(SETTINGS, max_trees=4))
     assert spread.curve == model.curve[:4] and set(cached()) <= cached_before
     for own, other in zip(model.trees, spread.trees):
