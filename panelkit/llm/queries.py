@@ -27,6 +27,7 @@ from panelkit.llm import (
     toxicity,
 )
 from panelkit.llm.arrays import from_lists, to_structs
+from panelkit.llm.merge_rules import load_merge_rules
 from panelkit.llm.samples import fold
 from panelkit.llm.spans import Rule
 from panelkit.llm.text import to_bytes
@@ -46,9 +47,14 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return table
 
 
+def tokenizer_path(name: str = TOKENIZER_FILE, folder: str | None = None) -> str:
+    """A file in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
-    """The byte-level vocabulary in a folder of tokenizers, by default the one that ``TOKENIZER_DIR`` names."""
-    return bpe.load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    """The byte-level vocabulary in a folder of tokenizers."""
+    return bpe.load_vocabulary(tokenizer_path(folder=folder))
 
 
 def fit_default_toxicity(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel | toxicity.ConstantModel:
@@ -131,7 +137,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it is too long for a context of 1,024 tokens."""
-    counted = token_counts.count_tokens(read_corpus_table(spark, data_dir), default_vocabulary())
+    counted = token_counts.count_tokens(read_corpus_table(spark, data_dir), load_merge_rules(tokenizer_path()))
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 

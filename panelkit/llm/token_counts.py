@@ -1,8 +1,8 @@
-"""Counting a byte-level tokenizer's tokens without producing them, to budget a corpus or find overlong texts.
+"""Counting a BPE tokenizer's tokens without producing them, to budget a corpus or find overlong texts.
 
-A word starts as a linked list of its bytes, and a heap holds its neighbouring pairs by rank. Popping the lowest pair
-joins two symbols, so the word has as many tokens as bytes less merges. Only one number per text leaves Python, and
-nothing is shuffled.
+A word starts as a linked list of its bytes or characters, and a heap holds its neighbouring pairs by rank. Popping the
+lowest pair joins two symbols, so the word has as many tokens as it had symbols, less merges. Only two numbers per text
+leave Python, and nothing is shuffled.
 """
 
 from functools import cached_property
@@ -15,53 +15,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelkit.llm.arrays import offsets_of, to_structs
-from panelkit.llm.bpe import Vocabulary
 from panelkit.llm.frames import require, with_fields
-from panelkit.llm.text import from_bytes, text_function, to_bytes
+from panelkit.llm.merge_rules import INERT, MergeRules
+from panelkit.llm.text import text_function, to_bytes
 
 CONTEXT_TOKENS = 1024
 # A task remembers the counts of this many words of up to this many bytes, and then starts afresh.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 500_000, 64
-# The symbol that closes a word's linked list at both ends. It is part of no ranked pair.
-BORDER = -1
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = CONTEXT_TOKENS) -> DataFrame:
+def count_tokens(docs: DataFrame, rules: MergeRules, limit: int = CONTEXT_TOKENS) -> DataFrame:
     """Add the ``n_bytes`` and ``n_tokens`` of each row's whole ``text``, and whether it is ``over_limit``.
 
-    Counts equal those of the ``tokenizers`` library without added special tokens, truncation or padding. A special
-    token that is written out in a text counts as one. A null or empty text has none, and a text of exactly ``limit``
-    tokens is not over it. Of overlapping pairs with one rank the leftmost merges first.
+    Counts equal those of the tokenizer's own library without begin, end or added special tokens, truncation or padding.
+    A special token that is written out in a text counts as one for ``tokenizers``, and as plain text for
+    ``sentencepiece``. A null or empty text has no tokens, and a text of exactly ``limit`` is not over it. Of pairs
+    with one rank the leftmost merges first.
     Repeated rows each get their result, a column of the same name is replaced, and no rows give none.
     """
     require(limit >= 0, "limit must not be negative.")
-    counted = with_fields(docs, text_function(TokenCounter(vocabulary).sizes, "n_bytes BIGINT, n_tokens BIGINT"))
+    counted = with_fields(docs, text_function(TokenCounter(rules).sizes, "n_bytes BIGINT, n_tokens BIGINT"))
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 class TokenCounter:
     """Counts tokens within one task. Its lookup tables are built there, on first use."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+    def __init__(self, rules: MergeRules):
+        self.rules = rules
         self.remembered: dict[bytes, int] = {}
 
     def sizes(self, texts: pa.Array) -> pa.Array:
         """The ``n_bytes`` and ``n_tokens`` of each text."""
-        data, offsets = to_bytes(texts)
-        cuts = self.vocabulary.word_cuts(data, offsets)
-        words = from_bytes(data, cuts).dictionary_encode()
-        recall, distinct = self.remembered.get, words.dictionary.to_numpy(zero_copy_only=False)
+        words, offsets = self.rules.words(texts)
+        encoded = words.dictionary_encode()
+        recall, distinct = self.remembered.get, encoded.dictionary.to_numpy(zero_copy_only=False)
         counts = np.array([recall(word) or self._count(word) for word in distinct], np.int64)
-        before = offsets_of(counts[words.indices.to_numpy()])[np.searchsorted(cuts, offsets)]
-        return to_structs(n_bytes=np.diff(offsets), n_tokens=np.diff(before))
+        before = offsets_of(counts[encoded.indices.to_numpy()])[offsets]
+        return to_structs(n_bytes=np.diff(to_bytes(texts)[1]), n_tokens=np.diff(before))
 
-    def merges(self, word: bytes) -> int:
-        """How often two symbols of a word are joined before no ranked pair is left."""
-        byte_symbols, ranks, merged = self._tables
-        rank_of, size = ranks.get, len(word)
-        symbols = [*map(byte_symbols.__getitem__, word), BORDER]
-        previous, following = list(range(-1, size)), list(range(1, size + 1))
+    def merges(self, initial: list[int]) -> int:
+        """How often two of a word's symbols are joined before no ranked pair is left."""
+        ranks, merged = self._tables
+        rank_of, size = ranks.get, len(initial)
+        symbols, previous, following = [*initial, INERT], list(range(-1, size)), list(range(1, size + 1))
         # The rank of the pair that now starts at each place. A heap entry that differs from it is out of date.
         current = [rank_of(left << 32 | right) for left, right in pairwise(symbols)]
         heap = [rank * size + place for place, rank in enumerate(current) if rank is not None]
@@ -74,7 +71,7 @@ class TokenCounter:
             merges += 1
             absorbed = following[place]
             left, right = previous[place], following[absorbed]
-            symbols[place] = symbol = merged[rank]
+            symbols[place] = symbol = merged[symbols[place] << 32 | symbols[absorbed]]
             following[place], previous[right], current[absorbed] = right, place, None
             current[place] = rank = rank_of(symbol << 32 | symbols[right])
             if rank is not None:
@@ -86,14 +83,14 @@ class TokenCounter:
         return merges
 
     @cached_property
-    def _tables(self) -> tuple[list[int], dict[int, int], list[int]]:
-        """Each byte's symbol, each pair's rank, and each rank's merged symbol."""
-        known = self.vocabulary
-        ranks = dict(zip(known.pair_keys[:-1].tolist(), known.pair_ranks.tolist()))
-        return known.byte_ids.tolist(), ranks, known.merged_ids.tolist()
+    def _tables(self) -> tuple[dict[int, int], dict[int, int]]:
+        """Each pair's rank, and the symbol that it becomes."""
+        keys, ranks, merged = self.rules.pairs.T.tolist()
+        return dict(zip(keys, ranks)), dict(zip(keys, merged))
 
     def _count(self, word: bytes) -> int:
-        count = 1 if word in self.vocabulary.special_ids else len(word) - self.merges(word)
+        symbols = self.rules.symbols(word)
+        count = len(symbols) - self.merges(symbols)
         if len(self.remembered) == REMEMBERED_WORDS:
             self.remembered.clear()
         if len(word) <= REMEMBERED_BYTES:

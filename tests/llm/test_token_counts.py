@@ -1,75 +1,102 @@
-"""Token counts against the tokenizers library."""
+"""Token counts against the tokenizers and sentencepiece libraries."""
 
-import os
 import string
 
 import pyarrow as pa
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from panelkit.errors import InvalidArgumentError
 from panelkit.llm import queries, token_counts
+from panelkit.llm.merge_rules import SPACE_MARK, load_merge_rules
 from panelkit.llm.token_counts import TokenCounter, count_tokens
 from tests.llm.corpus import ODD_TEXTS, documents, given, in_order, jumbles, prose
 from tests.support import physical_plan
 
+PIECE_MODEL = "piece_bpe_32k.model"
+
+
+def counts_by_library(path, texts):
+    whole = [text or "" for text in texts]
+    if path.endswith(".model"):
+        return list(map(len, SentencePieceProcessor(model_file=path).encode(whole)))
+    return list(map(len, Tokenizer.from_file(path).encode_batch(whole, add_special_tokens=False)))
+
+
+@pytest.fixture(scope="module", params=[queries.TOKENIZER_FILE, PIECE_MODEL])
+def path(request):
+    return queries.tokenizer_path(request.param)
+
 
 @pytest.fixture(scope="module")
-def vocabulary():
-    return queries.default_vocabulary()
+def rules(path):
+    return load_merge_rules(path)
 
 
 @pytest.fixture(scope="module")
-def library_counts():
-    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
-    return lambda texts: list(map(len, library.encode_batch([text or "" for text in texts], add_special_tokens=False)))
+def library_counts(path):
+    return lambda texts: counts_by_library(path, texts)
 
 
 def counts(counter, texts):
     return counter.sizes(pa.array(texts)).field("n_tokens").to_pylist()
 
 
-def test_awkward_texts_get_the_librarys_counts(vocabulary, library_counts):
+def test_awkward_texts_get_the_librarys_counts(rules, library_counts):
     pieces = [*"''stdm  \n\t\u00a0\u2003\x1c\x85\0a1é!😀\u0301²", "re", "ve", "ll", "S", "<|endoftext|>", "<|", "aaa"]
+    pieces += [SPACE_MARK, "<s>", "<0x0A>", "\ufffd", "\U0001f9ff"]
     texts = [*jumbles(pieces, 20_000), string.printable]
-    assert counts(TokenCounter(vocabulary), texts) == library_counts(texts)
+    assert counts(TokenCounter(rules), texts) == library_counts(texts)
 
 
-def test_overlapping_pairs_of_one_rank_merge_from_the_left(vocabulary, library_counts):
+def test_overlapping_pairs_of_one_rank_merge_from_the_left(rules, library_counts):
     letters, marks = ["a", "a" * 131, "o" * 30, "t", "he", "in", "é"], ["-", "-" * 57, "=" * 64, ".", "_" * 9]
-    texts = [text for pieces in (letters, marks, "0019") for text in jumbles(pieces, 60, most=100)]
-    assert counts(TokenCounter(vocabulary), texts) == library_counts(texts)
+    spaces = [" ", " " * 7, " " * 16, "t"]
+    texts = [text for pieces in (letters, marks, "0019", spaces) for text in jumbles(pieces, 60, most=100)]
+    assert counts(TokenCounter(rules), texts) == library_counts(texts)
 
 
-def test_the_memory_of_words_is_bounded_and_changes_no_count(vocabulary, library_counts, monkeypatch):
+def test_the_memory_of_words_is_bounded_and_changes_no_count(rules, library_counts, monkeypatch):
     monkeypatch.setattr(token_counts, "REMEMBERED_WORDS", 50)
-    counter, texts = TokenCounter(vocabulary), [prose(seed, 80) + " " + "z" * 99 for seed in (1, 2, 1)]
+    counter, texts = TokenCounter(rules), [prose(seed, 80) + " " + "z" * 99 for seed in (1, 2, 1)]
     assert [counts(counter, [text])[0] for text in texts] == library_counts(texts)
     assert len(counter.remembered) <= 50 and max(map(len, counter.remembered)) <= token_counts.REMEMBERED_BYTES
 
 
-def test_a_text_of_exactly_the_limit_is_not_over_it(spark, vocabulary):
-    docs = documents(spark, [" the" * size for size in (2, 3, 4)])
-    assert [row.over_limit for row in in_order(count_tokens(docs, vocabulary, limit=3))] == [False, False, True]
+def test_a_text_of_exactly_the_limit_is_not_over_it(spark, rules):
+    docs = documents(spark, [" ".join(["the"] * size) for size in (2, 3, 4)])
+    assert [row.over_limit for row in in_order(count_tokens(docs, rules, limit=3))] == [False, False, True]
     with pytest.raises(InvalidArgumentError):
-        count_tokens(docs, vocabulary, limit=-1)
+        count_tokens(docs, rules, limit=-1)
 
 
-def test_odd_rows(spark, vocabulary, library_counts):
+def test_odd_rows(spark, rules, library_counts):
     texts = [*ODD_TEXTS, "twice", "twice"]
     docs = documents(spark, texts, doc_id=[*range(len(ODD_TEXTS)), None, None], n_tokens=texts, over_limit=texts)
-    rows = in_order(count_tokens(docs, vocabulary))
+    rows = in_order(count_tokens(docs, rules))
     assert [(row.text, row.n_bytes, row.n_tokens, row.over_limit) for row in rows] == [
         (text, len((text or "").encode()), count, count > 1024) for text, count in zip(texts, library_counts(texts))
     ]
-    assert [row.n_tokens for row in count_tokens(documents(spark, [None, ""]), vocabulary).collect()] == [0, 0]
-    assert count_tokens(documents(spark, []), vocabulary).collect() == []
+    assert [row.n_tokens for row in count_tokens(documents(spark, [None, ""]), rules).collect()] == [0, 0]
+    assert count_tokens(documents(spark, []), rules).collect() == []
+
+
+def test_given_documents_get_the_librarys_counts(rules, library_counts, tiny_dir):
+    texts = given(tiny_dir).text.tolist()
+    assert counts(TokenCounter(rules), texts) == library_counts(texts)
+
+
+def test_a_model_that_rewrites_its_texts_is_refused(monkeypatch):
+    monkeypatch.setattr(SentencePieceProcessor, "normalize", lambda _, text: text.lower())
+    with pytest.raises(InvalidArgumentError, match="leaves its texts as they are"):
+        load_merge_rules(queries.tokenizer_path(PIECE_MODEL))
 
 
-def test_the_query_counts_every_document_without_a_shuffle(spark, sample_dir, library_counts):
+def test_the_query_counts_every_document_without_a_shuffle(spark, sample_dir):
     result, docs = queries.document_token_counts(spark, sample_dir), given(sample_dir).sort_values("doc_id")
     assert list(map(tuple, in_order(result))) == [
         (doc_id, len(text.encode()), count, count > 1024)
-        for doc_id, text, count in zip(docs.doc_id, docs.text, library_counts(docs.text))
+        for doc_id, text, count in zip(docs.doc_id, docs.text, counts_by_library(queries.tokenizer_path(), docs.text))
     ]
     assert physical_plan(result).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(result)
