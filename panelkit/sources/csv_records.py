@@ -3,7 +3,7 @@
 Spark's reader gives such a file to one task, since a task that starts in its middle cannot know whether it stands
 inside quotes. Counting quotes would not tell either, because a quote only opens at the start of a field. So files
 are cut into pieces of whole lines, and every piece is first read both ways. A window over those summaries, four numbers
-a piece, settles which way is true and how many records came before. Only records that span pieces are ever shuffled.
+a piece, settles which way is true and how many records came before. Only records that span pieces are put together.
 """
 
 from collections.abc import Iterator
