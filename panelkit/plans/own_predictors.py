@@ -55,9 +55,10 @@ def train_on_own_predictors(
     ``predicted`` to such a panel. Without fitting rows there is no model, and without test rows no ranking.
     """
     given = read_all_columns(panel, KEYS)
-    require_columns(given, ["country", "year", label, *excluded])
     derived = derived_predictors(Candidates.of(given, [label]).numeric)
+    derived.pop(label.lower(), None)
     widened = derive(given, derived)
+    require_columns(widened, ["country", "year", label, *excluded])
     columns = Candidates.of(widened, [*KEYS.names, label, *PILLAR_SCORES.values(), *excluded])
     if columns.others:
         log.warning("Left out as not numeric: %s", ", ".join(columns.others))

@@ -37,7 +37,10 @@ def content_pieces(files: DataFrame) -> DataFrame:
 
 
 def folder_pieces(folder: Folder) -> DataFrame:
-    """The same for the CSV files in a folder and below it, read in splits. A ``file_id`` is a hash of the path."""
+    """The same for the CSV files in a folder and below it, read in splits. A ``file_id`` is a hash of the path.
+
+    Bytes that are not UTF-8 become U+FFFD, and a carriage return that is a file's very last byte ends its last record.
+    """
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):

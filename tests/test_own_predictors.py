@@ -81,6 +81,21 @@ def test_without_test_rows_nothing_is_ranked_and_without_fitting_rows_no_model_i
         apply_pipeline(work / "past", work / "future-model")
 
 
+@pytest.mark.parametrize(
+    ("label", "excluded", "fills"),
+    [
+        ("rating", [], {"rule_of_law": 1, "control_of_corruption": 2, "regulatory_quality": 1.5}),
+        ("rating", ["regulatory_quality", "rule_of_law"], {"control_of_corruption": 2}),
+        ("rule_of_law", ["rating"], {"control_of_corruption": 2, "regulatory_quality": 9}),
+    ],
+)
+def test_regulatory_quality_is_derived_unless_it_would_give_the_label_away(spark, work, label, excluded, fills):
+    columns = ["country", "year", "rating", "rule_of_law", "control_of_corruption", "regulatory_quality"]
+    StoredTable(work / "panel").replace(spark.createDataFrame([("A", 2020, 3, 1, 2, 9)], columns))
+    report = train_on_own_predictors(work / "panel", work / "model", label, excluded)
+    assert {row.feature: row.fill_value for row in report.collect()} == fills
+
+
 def test_a_misspelt_label_or_exclusion_is_refused(spark, work, tiny_dir):
     with pytest.raises(UnusableDataError, match="lacks the columns rating, gini"):
         train_on_own_predictors(table_location(spark, tiny_dir, "country_panel"), work, "rating", ["gini"])
