@@ -1,33 +1,35 @@
 """Connected components by alternating large-star and small-star steps (Kiveris and others, 2014)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from panelkit.operators.joins import look_up
+from panelkit.operators.joins import ROWS_PER_SALT, look_up
 from panelkit.storage.scratch import materialize
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
-    """For edges given as two columns, each ``node`` with the least node of its component, unless that is itself.
+    """For stored edges in two columns, each ``node`` with the least node of its component, unless that is itself.
 
     No neighbourhood is gathered: a node's least neighbour is an aggregate, and the join back to a crowded node
     is salted. Every round is written to the shared folder, and long chains need logarithmically many.
     """
-    ends = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    stars = materialize(ends.where("node != root").distinct())
-    while not _is_star_forest(stars):
-        both_ways = stars.union(stars.select("root", "node"))
-        large = _with_least(both_ways).where("root > node").selectExpr("root AS node", "least(node, least) AS root")
-        small = _with_least(materialize(large)).selectExpr("IF(root = least, node, root) AS node", "least AS root")
+    stars = edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    while (survey := _survey(stars)).unsettled:
+        both_ways, crowded = stars.union(stars.select("root", "node")), survey.most_edges > ROWS_PER_SALT
+        above = _with_least(both_ways, crowded).where("root > node")
+        large = materialize(above.selectExpr("root AS node", "least(node, least) AS root"))
+        small = _with_least(large, crowded).selectExpr("IF(root = least, node, root) AS node", "least AS root")
         stars = materialize(small.distinct())
     return stars
 
 
-def _with_least(edges: DataFrame) -> DataFrame:
-    return look_up(edges, edges.groupBy("node").agg(F.min("root").alias("least")), ["node"], ["root"])
+def _with_least(edges: DataFrame, crowded: bool) -> DataFrame:
+    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    return look_up(edges, least, ["node"], ["root"]) if crowded else edges.join(least, "node", "left")
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
+def _survey(edges: DataFrame) -> Row:
+    """How many nodes are neither the centre nor a leaf of a star, and the most edges that any node has."""
     roles = edges.selectExpr("inline(array((node AS id, 1 AS parents), (root AS id, 0 AS parents)))")
     degrees = roles.groupBy("id").agg(F.sum("parents").alias("parents"), F.count("*").alias("edges"))
-    return degrees.where("parents > 0 AND edges > 1").count() == 0
+    return degrees.selectExpr("count_if(parents > 0 AND edges > 1) AS unsettled", "max(edges) AS most_edges").first()

@@ -25,7 +25,7 @@ from panelkit.llm.arrays import from_lists, offsets_of, owners, to_lists, to_str
 from panelkit.llm.chosen_path import shingle_sets, whole_groups
 from panelkit.llm.frames import tiled, with_fields
 from panelkit.llm.text import slices, whole_text
-from panelkit.operators.joins import look_up
+from panelkit.operators.joins import ROWS_PER_SALT
 from panelkit.session import shuffle_partitions
 from panelkit.storage.scratch import materialize
 
@@ -34,22 +34,31 @@ VOTERS = 9
 # A set that differs from the centre in more than this share of the centre's size is left to the general search.
 MAX_DIFFERENCE = 0.5
 STRATA = 16
+# A family is named after a bucket: by that bucket's size, followed by this many bits of its path.
+NAME_BITS = 24
 # A side of a tile has enough sets to give every task a few tiles, within these bounds and this many differences.
 MIN_TILE_SETS, MAX_TILE_SETS, MAX_TILE_TOKENS = 256, 8_192, 1 << 19
 TREES = "id BIGINT, root BIGINT, links BIGINT"
 ROUNDING = 1e-7
 
 
-def find_families(members: DataFrame) -> DataFrame:
-    """The ``family`` of each ``id`` in buckets given by ``path`` and ``size``.
+def find_families(members: DataFrame, crowd: int) -> DataFrame:
+    """The ``family`` and all ``paths`` of each ``id`` that is in a bucket whose ``size`` exceeds ``crowd``.
 
-    It is the largest bucket that overlaps one of the set's own, which unites the buckets that different runs made
-    of the same group.
+    A set's home is its largest bucket. Homes whose sets meet in any crowded bucket take the name of the largest of
+    them, which unites the buckets that different runs made of the same group.
     """
     # As one number rather than a record, the maximum needs no sort. Buckets that clash merely share a centre.
-    homes = members.groupBy("id").agg(F.expr("max(shiftleft(size, 24) + shiftrightunsigned(path, 40)) AS home"))
-    largest = materialize(members.join(homes, "id").groupBy("path").agg(F.max("home").alias("home")))
-    return look_up(members, largest, ["path"], ["id"]).groupBy("id").agg(F.max("home").alias("family"))
+    gathered = {
+        "home": f"max(shiftleft(size, {NAME_BITS}) + shiftrightunsigned(path, {64 - NAME_BITS}))",
+        "paths": "collect_list(path)",
+        "crowded": f"collect_list(path) FILTER (WHERE size > {crowd})",
+    }
+    sets = materialize(members.groupBy("id").agg(*named(gathered)).where("size(crowded) > 0"))
+    meetings = sets.selectExpr("home", "explode(crowded) AS path").groupBy("path").agg(F.collect_set("home"))
+    offers = meetings.toDF("path", "homes").selectExpr("array_max(homes) AS family", "homes")
+    names = offers.selectExpr("family", "explode(homes) AS home").groupBy("home").agg(F.max("family").alias("family"))
+    return _joined(sets, names, "home").select("id", "family", "paths")
 
 
 def near_centre(sets: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
@@ -77,7 +86,7 @@ def near_centre(sets: DataFrame, threshold: float, shingle_words: int) -> DataFr
             remaining = (np.frombuffer(centre.as_py(), np.uint64) for centre in centres)
             yield from (compare(part, remaining) for part in slices(texts))
 
-    centred = look_up(sets, materialize(_centres(sets, shingle_words)), ["family"], ["id"])
+    centred = _joined(sets, materialize(_centres(sets, shingle_words)))
     compared = with_fields(centred, differences.asNondeterministic()(whole_text(), "centre")).drop("text", "centre")
     return compared.where(f"size(missing) + size(extra) <= {MAX_DIFFERENCE} * centre_size")
 
@@ -94,11 +103,19 @@ def family_links(kin: DataFrame, threshold: float) -> DataFrame:
     """
     tight = kin.where("tight")
     cliques = tight.groupBy("family").agg(F.min("id").alias("root"), F.sum("copies").alias("rows"))
-    proven = look_up(tight, cliques, ["family"], ["id"]).selectExpr("id", "root", "rows - copies AS links")
+    proven = _joined(tight, cliques).selectExpr("id", "root", "rows - copies AS links")
     searched = _difference_tiles(kin, threshold).mapInArrow(_tile_trees, TREES)
     return proven.union(searched).where("links > 0")
 
 
+def _joined(sets: DataFrame, facts: DataFrame, name: str = "family") -> DataFrame:
+    """Give each set its family's row. The name tells the size, so a large family is salted without being counted."""
+    most = 4 * shuffle_partitions(sets.sparkSession)
+    salts = f"least(1 + shiftright({name}, {NAME_BITS}) DIV {ROWS_PER_SALT}, {most})"
+    repeated = derive(facts, {"salt": f"explode(sequence(0, {salts} - 1))"})
+    return derive(sets, {"salt": f"pmod(id, {salts})"}).join(repeated, [name, "salt"]).drop("salt")
+
+
 def _centres(sets: DataFrame, shingle_words: int) -> DataFrame:
     def majority(texts: pa.ListScalar) -> bytes:
         tokens, votes = np.unique(shingle_sets(texts.values, shingle_words)[0], return_counts=True)
@@ -109,9 +126,9 @@ def _centres(sets: DataFrame, shingle_words: int) -> DataFrame:
         return pa.array(map(majority, text_lists), pa.binary())
 
     # Spark applies a limit on the rank before the shuffle too, so no task receives a whole family.
-    ranked = sets.select("id", F.row_number().over(Window.partitionBy("family").orderBy("id")).alias("rank"))
-    voters = sets.join(materialize(ranked.where(F.col("rank") <= VOTERS)), "id", "left_semi")
-    ballots = voters.groupBy("family").agg(F.collect_list(whole_text()).alias("texts"))
+    ranked = sets.withColumn("rank", F.row_number().over(Window.partitionBy("family").orderBy("id")))
+    voters = ranked.where(F.col("rank") <= VOTERS)
+    ballots = materialize(voters.groupBy("family").agg(F.collect_list(whole_text()).alias("texts")))
     return ballots.select("family", elect("texts").alias("centre"))
 
 
@@ -136,8 +153,8 @@ def _profiles(kin: DataFrame, threshold: float) -> DataFrame:
 
 def _difference_tiles(kin: DataFrame, threshold: float) -> DataFrame:
     """Every set in the tiles where it meets the blocks of all strata that could hold a link for it."""
-    profiles = materialize(_profiles(kin, threshold))
-    spread = f"count(*) / sqrt({4 * shuffle_partitions(kin.sparkSession)})"
+    profiles, tasks = materialize(_profiles(kin, threshold)), shuffle_partitions(kin.sparkSession)
+    spread = f"count(*) / sqrt({4 * tasks})"
     block_sets = f"greatest({MIN_TILE_SETS}, least({MAX_TILE_SETS}, {spread}))"
     summary = {
         "private": "min(private)",
@@ -145,17 +162,16 @@ def _difference_tiles(kin: DataFrame, threshold: float) -> DataFrame:
         "blocks": f"ceil(greatest(count(*) / {block_sets}, sum(size(tokens)) / {MAX_TILE_TOKENS}))",
     }
     strata = profiles.groupBy("family", "stratum", "tight").agg(*named(summary))
-    listed = strata.groupBy("family").agg(F.collect_list(F.struct("stratum", "tight", *summary)).alias("strata"))
+    placed = derive(strata, {"start": "sum(blocks) OVER (PARTITION BY family ORDER BY stratum) - blocks"})
+    listed = placed.groupBy("family").agg(F.collect_list(F.struct("*")).alias("strata"))
 
-    own_blocks = "filter(strata, one -> one.stratum = stratum)[0].blocks"
     possible = "NOT (tight AND one.tight) AND one.private <= tolerance AND private <= one.tolerance"
-    blocks = "transform(sequence(0, one.blocks - 1), block -> shiftleft(one.stratum, 32) + block)"
+    blocks = "sequence(one.start, one.start + one.blocks - 1)"
     seats = {
-        "own": f"shiftleft(stratum, 32) + pmod(id, {own_blocks})",
+        "own": "transform(filter(strata, one -> one.stratum = stratum), one -> one.start + pmod(id, one.blocks))[0]",
         "other": f"explode(flatten(transform(filter(strata, one -> {possible}), one -> {blocks})))",
     }
-    paired = derive(look_up(profiles, listed, ["family"], ["id"]), seats)
-    return tiled(paired, ["family"], ["id", "copies", "need", "tokens"])
+    return tiled(derive(_joined(profiles, listed), seats), ["family"], ["id", "copies", "need", "tokens"], tasks)
 
 
 def _tile_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

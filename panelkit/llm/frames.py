@@ -34,14 +34,18 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def tiled(paired: DataFrame, scope: list[str], columns: list[str]) -> DataFrame:
+def tiled(paired: DataFrame, scope: list[str], columns: list[str], tasks: int | None = None) -> DataFrame:
     """Bring together the rows of each ``tile``, the unordered pair of a row's ``own`` and ``other`` part.
 
-    Rows get the ``side`` -1, 0 or 1, and within a tile they are sorted by the first of ``columns``.
+    Rows get the ``side`` -1, 0 or 1, and within a tile they are sorted by the first of ``columns``. Hashing would give
+    some tasks several tiles and others none. So the tiles of parts numbered from 0 can be dealt to ``tasks`` in turn.
     """
-    tile = F.xxhash64(*scope, F.least("own", "other"), F.greatest("own", "other")).alias("tile")
-    side = F.expr("INT(own > other) - INT(own < other) AS side")
-    return paired.select(tile, side, *columns).repartition("tile").sortWithinPartitions("tile", columns[0])
+    low, high, within = "BIGINT(least(own, other))", "BIGINT(greatest(own, other))", ", ".join(scope)
+    in_turn = f"shiftright(xxhash64({within}), 1) + {high} * ({high} + 1) DIV 2 + {low}"
+    tile = in_turn if tasks else f"xxhash64({', '.join([*scope, low, high])})"
+    rows = paired.selectExpr(f"{tile} AS tile", "INT(own > other) - INT(own < other) AS side", *columns)
+    dealt = rows.repartitionById(tasks, F.expr(f"INT(pmod(tile, {tasks}))")) if tasks else rows.repartition("tile")
+    return dealt.sortWithinPartitions("tile", columns[0])
 
 
 def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:

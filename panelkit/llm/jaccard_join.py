@@ -34,7 +34,7 @@ LEVELS_PER_ROUND = 3
 DENSE_SHARE = 0.8
 # About the most sets, and the most shingles, on one side of a tile.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1 << 19
-KIN = "id BIGINT, row_key BIGINT, copies BIGINT, shingles BIGINT, family BIGINT"
+KIN = "id BIGINT, row_key BIGINT, copies BIGINT, shingles BIGINT, family BIGINT, paths ARRAY<BIGINT>"
 
 
 @dataclass(frozen=True)
@@ -94,7 +94,8 @@ def link_documents(docs: DataFrame, similarity: Similarity = Similarity()) -> Li
     members = materialize_steps(sets, [partial(_final_buckets, runs=runs, similarity=similarity)])
     kin, trees = _families(members, sets, texts, similarity)
     tiles = _tiles(_located(materialize(_seats(members, sets, kin, bits)), sets), texts, similarity.shingle_words)
-    trees = materialize(trees.union(tiles.mapInArrow(partial(_trees, similarity.threshold), TREES)))
+    reported = trees.union(tiles.mapInArrow(partial(_trees, similarity.threshold), TREES))
+    trees = materialize(reported.groupBy("id", "root").agg(F.sum("links").alias("links")))
     searched, related = (
         part.mapInArrow(partial(_pairs, similarity.threshold), "a BIGINT, b BIGINT, jaccard DOUBLE")
         for part in (tiles, _tiles(_family_seats(kin), texts, similarity.shingle_words))
@@ -149,8 +150,11 @@ def _final_buckets(sets: DataFrame, runs: int, similarity: Similarity) -> DataFr
     final = []
     for remaining in reversed(range(similarity.rounds)):
         members = materialize(frontier.mapInArrow(partial(_descend, similarity.threshold), "path BIGINT, id BIGINT"))
-        sizes = materialize(members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1"))
-        shared = materialize(maybe_among(members, sizes, "path").join(sizes, "path"))
+        sizes = members.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
+        if not final:
+            # Most sets of a corpus resemble no other, so the first round's memberships are thinned out before the join.
+            members = maybe_among(members, sizes := materialize(sizes), "path")
+        shared = materialize(members.join(sizes, "path"))
         large = shared.where(F.col("size") > similarity.small_bucket)
         loose = materialize(_loose_paths(large, sets, similarity.threshold)) if remaining and large.take(1) else None
         if loose is None or loose.isEmpty():
@@ -187,14 +191,13 @@ def _with_texts(located: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _families(members: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, ...]:
     """The sets that belong to a ``family``, and the links within the families."""
-    crowded = members.where(F.col("size") > BLOCK_SETS)
-    if crowded.isEmpty():
+    if members.where(F.col("size") > BLOCK_SETS).isEmpty():
         return local_frame(sets.sparkSession, [], KIN), local_frame(sets.sparkSession, [], TREES)
     steps = [
-        lambda buckets: _with_texts(_located(find_families(buckets), sets), texts),
+        lambda buckets: _with_texts(_located(find_families(buckets, BLOCK_SETS), sets), texts),
         partial(near_centre, threshold=similarity.threshold, shingle_words=similarity.shingle_words),
     ]
-    kin = materialize_steps(crowded, steps)
+    kin = materialize_steps(members, steps)
     return kin, family_links(kin, similarity.threshold)
 
 
@@ -211,10 +214,11 @@ def _open_buckets(members: DataFrame, kin: DataFrame) -> DataFrame:
 
     A bucket comes with its largest family, the ``core``, and the numbers of its sets ``inside`` and ``outside`` that.
     """
-    shares = members.join(kin, "id").groupBy("path", "family").agg(F.count("*").alias("inside"))
+    related = kin.select("family", F.explode("paths").alias("path"))
+    shares = related.groupBy("path", "family").agg(F.count("*").alias("inside"))
     cores = shares.groupBy("path").agg(F.expr("max((inside, family AS core)) AS largest")).select("path", "largest.*")
     return (
-        members.join(materialize(cores), "path", "left")
+        members.join(cores, "path", "left")
         .fillna({"inside": 0})
         .where("inside < size")
         .groupBy("id")

@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelkit.llm import chosen_path, families, jaccard_join, queries
+from panelkit.llm import chosen_path, components, families, jaccard_join, queries
 from panelkit.llm.arrays import mix
 from panelkit.llm.components import component_roots
 from panelkit.llm.jaccard_join import Similarity, drop_near_duplicates, link_documents
+from panelkit.operators import joins
 from panelkit.storage.scratch import materialize
 from tests.llm.corpus import BLANK_TEXTS, ODD_TEXTS, documents, given, in_order, prose
 from tests.support import session_settings
@@ -83,6 +84,7 @@ def test_cliques_keep_their_links_to_looser_copies_exact_copies_and_each_other(s
 def test_a_large_group_of_loose_copies_matches_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 64)
     monkeypatch.setattr(families, "MIN_TILE_SETS", 100)
+    monkeypatch.setattr(families, "ROWS_PER_SALT", 50)
     base = prose(0, 200).split()
     second = [*base[:90], *prose(1, 12).split(), *base[100:]]
     texts = [edited(second if seed % 5 == 0 else base, [1, 2, 3, 3, 3, 4, 6][seed % 7], seed) for seed in range(900)]
@@ -147,7 +149,9 @@ def test_exactly_one_row_of_each_class_stays(odd_docs):
     assert [row.doc_id for row in in_order(kept)] == [0, *range(len(BLANK_TEXTS), len(ODD_TEXTS)), 20, None]
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+def test_components_of_a_long_path_and_a_crowded_star(spark, monkeypatch):
+    for module in (components, joins):
+        monkeypatch.setattr(module, "ROWS_PER_SALT", 20)
     path = random.Random(1).sample(range(60), 60)
     edges = [*zip(path, path[1:]), *((999, leaf) for leaf in range(100, 150)), (500, 500)]
     roots = dict(component_roots(spark.createDataFrame(edges, "a BIGINT, b BIGINT")).collect())
