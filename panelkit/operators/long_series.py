@@ -85,5 +85,5 @@ def _carried_over(copies: DataFrame, size: int) -> DataFrame:
         "far_before": f"max(latest) {other_chunks('ASC')}",
         "far_after": f"min(earliest) {other_chunks('DESC')}",
     }
-    stretches = copies.groupBy("series", "chunk").agg(*named(ends))
-    return derive(stretches, carried).where("at_an_end").select("chunk", "first_place", *carried)
+    stretches = copies.groupBy("series", "chunk").agg(*named(ends)).where("at_an_end")
+    return derive(stretches, carried).select("chunk", "first_place", *carried)

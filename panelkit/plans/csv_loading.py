@@ -14,7 +14,7 @@ from panelkit.operators.joins import look_up
 from panelkit.session import run_together
 from panelkit.sources.csv_records import content_pieces, folder_pieces, split_records
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, passing_scratch
 from panelkit.storage.tables import StoredTable
 from panelkit.storage.versions import current_folder, publish
 
@@ -23,11 +23,13 @@ log = logging.getLogger(__name__)
 VALUE_COLUMNS = {cell_type: f"{cell_type}_value" for cell_type in CELL_TYPES}
 
 
+@passing_scratch()
 def load_csv_folder(folder: Folder, output: Folder, quarantine: Folder) -> DataFrame:
     """Load a folder's CSV files, of any size and columns, as typed cells, and store them with each file's schema."""
     return _load(folder_pieces(folder), output, quarantine)
 
 
+@passing_scratch()
 def load_csv_contents(files: DataFrame, output: Folder, quarantine: Folder) -> DataFrame:
     """Load a table of whole CSV files with any columns as typed cells, and store them with each file's schema."""
     return _load(content_pieces(files), output, quarantine)

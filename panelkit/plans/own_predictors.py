@@ -24,7 +24,7 @@ from panelkit.sources.columns import Candidates, has_columns, require_columns
 from panelkit.sources.inputs import read_all_columns
 from panelkit.sources.schemas import DOUBLE, INT, LONG, STRING, doubles, schema_of
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, passing_scratch
 from panelkit.storage.versions import publish
 
 log = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ PREDICTOR_REPORT = schema_of(
 )
 
 
+@passing_scratch()
 def train_on_own_predictors(
     panel: Folder, model: Folder, label: str = "esg_score", excluded: Sequence[str] = ()
 ) -> DataFrame:

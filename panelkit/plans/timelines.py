@@ -11,7 +11,7 @@ from panelkit.operators.long_series import with_history
 from panelkit.sources.columns import require_columns
 from panelkit.sources.inputs import read_all_columns
 from panelkit.storage.folders import Folder
-from panelkit.storage.scratch import materialize
+from panelkit.storage.scratch import materialize, passing_scratch
 from panelkit.storage.tables import StoredTable
 
 TIME_TYPES = ("date", "timestamp", "timestamp_ntz", "int", "bigint")
@@ -24,6 +24,7 @@ def build_series_features(
     return store_series_features(read_all_columns(source), output, series, time, value, steps)
 
 
+@passing_scratch()
 def store_series_features(
     rows: DataFrame, output: Folder, series: Sequence[str], time: str, value: str, steps: int = 3
 ) -> DataFrame:

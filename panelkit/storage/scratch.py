@@ -1,7 +1,8 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.errors import PanelError
 from panelkit.storage.folders import Folder, TemporaryFolder
 
-# The scratch folders that the running step of ``materialize_steps`` has made.
+# The scratch folders that the running step of ``materialize_steps``, or block of ``passing_scratch``, has made.
 _MADE_BY_STEP: ContextVar[list[TemporaryFolder]] = ContextVar("made_by_step")
 
 
@@ -60,6 +61,18 @@ def materialize_steps(frame: DataFrame, steps: Sequence[Callable[[DataFrame], Da
     return stored
 
 
+@contextmanager
+def passing_scratch() -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, by which time it must have stored its result."""
+    recording = _MADE_BY_STEP.set(made := [])
+    try:
+        yield
+    finally:
+        _MADE_BY_STEP.reset(recording)
+        for folder in made:
+            folder.discard()
+
+
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute a frame once, for passes that all read whole rows and so gain nothing from a columnar copy."""
     shared_root(frame.sparkSession)

@@ -126,6 +126,16 @@ def test_many_tasks_grow_exactly_the_trees_that_one_task_grows_even_if_caches_ar
         np.testing.assert_array_equal(own[:4], other)
 
 
+def test_tasks_grow_with_the_cores_and_then_with_the_bytes(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [boosting.boosting_tasks(spark, rows, 70) for rows in (100, 25_000, 10**9)] == [1, min(3, cores), 2087]
+    spark.conf.set(boosting.ROWS_SETTING, "100000")
+    try:
+        assert boosting.boosting_tasks(spark, 25_000, 70) == 1
+    finally:
+        spark.conf.unset(boosting.ROWS_SETTING)
+
+
 def test_each_task_takes_each_tree_off_its_residuals_once(spark, matrix, monkeypatch):
     updates, less_tree = spark.sparkContext.accumulator(0), boosting.less_tree
 

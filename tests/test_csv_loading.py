@@ -15,6 +15,7 @@ from panelkit.errors import NotStoredError
 from panelkit.functions.cells import CELL_TYPES, MISSING_CELLS
 from panelkit.plans.csv_loading import load_csv_contents, load_csv_folder, loaded_file, loaded_schemas
 from panelkit.sources import csv_records
+from panelkit.storage.scratch import shared_root
 from panelkit.storage.tables import StoredTable
 from tests.support import input_frame, session_settings
 
@@ -136,6 +137,15 @@ def test_a_large_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, wo
     assert unclosed.fields[0].startswith('3,"never') and len(unclosed.fields[0]) < 10_000
 
 
+def test_a_folder_without_files_loads_nothing_and_no_intermediate_table_is_left(spark, work):
+    Path(work.path, "in").mkdir()
+    before = shared_root(spark).names()
+    assert load_csv_folder(work / "in", work / "cells", work / "quarantine").count() == 0
+    assert shared_root(spark).names() == before
+    with pytest.raises(NotStoredError, match="no folder"):
+        load_csv_folder(work / "absent", work / "cells", work / "quarantine")
+
+
 def test_a_file_comes_back_with_its_own_columns_however_they_are_named(spark, work, capsys):
     load(spark, work, {1: "a.b,,A.b,`x`,flag\n1,2.5,x\nNA,,y,,True", 2: "only,header", 3: "\n"})
     table = loaded_file(work / "cells", 1)
