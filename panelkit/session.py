@@ -19,9 +19,6 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Over TCP every Python task starts 20 ms late. A socket's path must be short, which a YARN container's is not.
-    "spark.python.unix.domain.socket.enabled": "true",
-    "spark.python.unix.domain.socket.dir": "/tmp",
     "spark.ui.enabled": "false",
 }
 
