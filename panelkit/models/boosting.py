@@ -3,7 +3,8 @@
 MLlib's ``GBTRegressor`` gives up at the first tree that fails to lower the validation error, which is often the
 second. Here every round grows one tree on the current residuals, over all rows and predictors, and adds it at the
 learning rate. A level of a tree takes one pass over the blocks of ``models.histograms``. The pass for a root also takes
-the tree before it off the residuals and measures both errors.
+the tree before it off the residuals and measures both errors. The sums of that tree mostly foretell how the root will
+be split, so the same pass counts the expected child too. A wrong guess costs the saved pass, and changes no tree.
 """
 
 import logging
@@ -164,25 +165,41 @@ def _boost(
 ) -> tuple[list[np.ndarray], list[list[float]]]:
     """The fields of the trees up to the best round, with bin numbers for cuts, and both RMSEs after every round."""
     survey, count = partial(errors_and_root, tuple(resolution)), partial(node_histograms, tuple(resolution))
-    trees, curve, best = [], [], 1
-    root = rows.total(survey)[2:]
+    trees, curve, best, guess = [], [], 1, None
+    root = rows.total(partial(survey, guess))[2:]
+
+    def histograms(slots: np.ndarray, cuts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        foreseen = (slots[1], cuts[1], *nodes) == guess
+        return child if foreseen else rows.total(partial(count, slots, cuts, nodes))
+
     while len(curve) < min(best + settings.patience, settings.max_trees):
-        trees.append(tree := _grow_tree(root, lambda *nodes: rows.total(partial(count, *nodes)), settings))
-        squares, root = np.split(rows.advance(partial(less_tree, tree.slots, tree.cuts, tree.outputs), survey), [2])
+        tree, likely_root = _grow_tree(root, histograms, settings)
+        guess = _smaller_child(likely_root, settings)
+        sums = rows.advance(partial(less_tree, tree.slots, tree.cuts, tree.outputs), partial(survey, guess))
+        squares, root, child = np.split(sums, [2, 2 + len(root)])
+        trees.append(tree)
         curve.append(np.sqrt(squares.real / squares.imag).tolist())
         best = best_before_giving_up([validation for _, validation in curve], settings.patience)
     return [np.stack(part) for part in zip(*trees[:best])], curve
 
 
-def _grow_tree(root: np.ndarray, histograms: Callable[..., np.ndarray], settings: Boosting) -> Trees:
-    """Grow one tree level by level.
+def _smaller_child(root: np.ndarray, settings: Boosting) -> tuple[int, int, int] | None:
+    """The predictor and bin at which a root is split, and the node that is counted next; ``None`` if there is none."""
+    if settings.depth < 2 or not (split := _best_split(root, settings)):
+        return None
+    slot, cut, _, (left, right) = split
+    return int(slot), int(cut), 2 + int(right.imag < left.imag)
+
+
+def _grow_tree(root: np.ndarray, histograms: Callable[..., np.ndarray], settings: Boosting) -> tuple[Trees, np.ndarray]:
+    """Grow one tree level by level, and estimate the next root's histograms.
 
     Only the smaller of two siblings is counted, and only if either can be split. The other is their parent less it.
     """
     size = 1 << settings.depth
     slots, cuts, gains = np.zeros(size, np.intp), np.full(size, settings.bins - 1, np.uint8), np.zeros(size)
     nodes, totals = np.ones(1, np.intp), root.reshape(1, -1, settings.bins)
-    leaves = totals[:, 0].sum(axis=1)
+    leaves, likely_root = totals[:, 0].sum(axis=1), totals[0].copy()
     for level in range(settings.depth):
         # A node that is not split keeps its cut at the last bin, which sends every row left.
         children = np.column_stack([leaves, np.zeros_like(leaves)])
@@ -191,12 +208,23 @@ def _grow_tree(root: np.ndarray, histograms: Callable[..., np.ndarray], settings
                 slots[node], cuts[node], gains[node], children[node - len(leaves)] = split
         sizes, leaves = children[nodes - len(leaves)].imag, children.ravel()
         growing = (gains[nodes] > 0) & (sizes.max(axis=1) >= 2 * settings.min_leaf_rows) & (level + 1 < settings.depth)
+        for node, own in zip(nodes[~growing], totals[~growing]):
+            likely_root.real -= settings.learning_rate * _fitted_sums(own, slots[node], int(cuts[node]))
         nodes, totals = (2 * nodes + sizes.argmin(axis=1))[growing], totals[growing]
         if len(nodes):
             counted = histograms(slots, cuts, nodes).reshape(totals.shape)
             nodes, totals = np.concatenate([nodes, nodes ^ 1]), np.concatenate([counted, totals - counted])
     outputs = settings.learning_rate * leaves.real / np.maximum(leaves.imag + settings.l2_penalty, 1)
-    return Trees(slots, cuts, gains, outputs, leaves.imag)
+    return Trees(slots, cuts, gains, outputs, leaves.imag), likely_root
+
+
+def _fitted_sums(totals: np.ndarray, slot: int, cut: int) -> np.ndarray:
+    """An estimate of what a node's two leaves fit in each bin. Only the split predictor's bins can tell them apart."""
+    fitted = totals.imag * (totals[slot].real.sum() / totals[slot].imag.sum())
+    for side in (slice(cut + 1), slice(cut + 1, None)):
+        leaf = totals[slot, side]
+        fitted[slot, side] = leaf.imag * (leaf.real.sum() / max(leaf.imag.sum(), 1))
+    return fitted
 
 
 def _best_split(totals: np.ndarray, settings: Boosting) -> tuple[int, int, float, tuple[complex, complex]] | None:

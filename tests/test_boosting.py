@@ -1,8 +1,10 @@
 """Boosted trees and their Shapley values, against brute force on a small made-up regression problem."""
 
 import math
+from contextlib import closing
 from dataclasses import replace
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -150,6 +152,30 @@ def test_each_task_takes_each_tree_off_its_residuals_once(spark, matrix, monkeyp
     assert updates.value == 3 * 6
 
 
+@pytest.mark.parametrize("wrong_guess", [None, (4, 0, 3)])
+def test_foreseeing_the_first_split_saves_passes_and_changes_no_tree(problem, monkeypatch, wrong_guess):
+    inputs, actual, held_out = problem
+    block = (actual - actual.mean(), np.minimum(inputs, 8).astype(np.uint8).T.copy(), ~held_out)
+    resolution = histograms.Resolution.exact_for(SETTINGS.bins, len(actual), actual.var())
+    monkeypatch.setattr(boosting, "node_histograms", passes := mock.Mock(wraps=histograms.node_histograms))
+    trees, curve = boosting._boost(histograms.HeldRows(*block), SETTINGS, resolution)
+    with_foresight = passes.call_count
+
+    passes.reset_mock()
+    monkeypatch.setattr(boosting, "_smaller_child", lambda *_: wrong_guess)
+    np.testing.assert_equal(boosting._boost(histograms.HeldRows(*block), SETTINGS, resolution), (trees, curve))
+    assert passes.call_count - with_foresight >= 0.8 * len(curve)
+
+
+def test_counts_arrive_whole_whatever_integers_they_travel_in(matrix):
+    answer = np.array([-0.25 + 255j, 1e300])
+    blocks = histograms.binned_blocks(matrix, np.zeros((5, 2)), 0.0, 3)
+    with closing(histograms.SpreadRows(blocks)) as rows:
+        for factor in (1, 257, 2**33):
+            own = answer.real + 1j * factor * answer.imag
+            np.testing.assert_array_equal(rows.total(lambda *_, own=own: own), 3 * own)
+
+
 @pytest.mark.parametrize("scale", [2.0**-30, 2.0**30])
 def test_the_unit_of_the_target_changes_no_split(matrix, model, scale):
     scaled = fit_boosted_trees(matrix.withColumn("actual", matrix.actual * scale), "predicted", SETTINGS)
