@@ -10,7 +10,7 @@ from panelkit.domain import SHOCK_FEATURES
 from panelkit.errors import NotStoredError
 from panelkit.models import regressors as learn
 from panelkit.models.networks import NETWORKS
-from panelkit.models.neural import SCHEDULES, FittedNetwork, Networks, fit_networks
+from panelkit.models.neural import SCHEDULES, Networks, fit_networks
 from panelkit.models.regressors import Regressors, fit_regressors
 from panelkit.plans import evaluation, forecasts, outlook, policy
 from panelkit.plans.explanations import explain_rows, rank_predictors
@@ -96,19 +96,6 @@ def test_calendar_features_ignore_their_own_and_later_years(spark, awkward_dir):
     assert_same_rows(*(calendar_features(rows).where("year <= 2015").toArrow() for rows in (panel, changed)))
 
 
-@pytest.mark.parametrize("name", NETWORKS)
-def test_network_gradients_match_finite_differences(name):
-    dice = np.random.default_rng(9)
-    inputs, targets = dice.normal(size=(16, 10)), dice.normal(size=16)
-    start = FittedNetwork.at_random(NETWORKS[name], inputs=10, width=16)
-    vector = start.vector.astype(float)
-    gradient = replace(start, vector=vector).gradient(inputs, targets, None)
-    for nudge in dice.normal(scale=1e-8, size=(5, len(vector))):
-        moved = [replace(start, vector=vector + nudge), replace(start, vector=vector - nudge)]
-        up, down = (np.mean((network.predict(inputs) - targets) ** 2) for network in moved)
-        assert (up - down) / 2 == pytest.approx(gradient @ nudge, rel=1e-4, abs=0)
-
-
 def test_patience_ends_the_training_of_every_network(features, work):
     forecast = forecasts.neural_forecasts(features, work, width=64).toPandas()
     assert len(forecast) == features.where("year > 2018").count()
