@@ -28,10 +28,16 @@ CLASS_RATIO = 1.25
 # The passages of a fuller bucket, which mostly share a template, are told apart by their rarest runs of words.
 CROWDED_BUCKET = 8
 RUN_SIZES = (3, 2, 1)
+# Each further run that is filed is one more that a match must show. None may be this much commoner than the others.
+SPARE_RUNS, SPARE_RUN_RATIO = 2, 8
+# A passage and a place where it may start share an integer: the passage above 32 bits, the place plus this below.
+START_BIAS = 1 << 31
 # The filter of known runs has 32-bit cells: at least this many, and at least one per word of the passages.
 MIN_FILTER_CELLS = 1 << 17
 # The largest array that is worked on at once has about this many elements.
 BLOCK_CELLS = 1 << 21
+# Arrays that are gone through many times have about this many elements, so that they stay in the processor's cache.
+CACHED_CELLS = 1 << 19
 # The low bits of a table entry hold a number, and the others the top of its key.
 NUMBER_MASK = np.uint64((1 << 24) - 1)
 
@@ -137,21 +143,51 @@ class LengthClass:
         return np.repeat(texts[runs[:-1]], sizes), ranges(starts[runs[:-1]] - self.slack, sizes)
 
 
+class RareRuns:
+    """Separate runs of words by their ``keys``, each with the ``passage`` that has it and its ``place`` in there.
+
+    An edit breaks one run at most, and shifts the later ones by a word at most. So a match shows all but a budget's
+    worth of its passage's runs, and the starts that they imply for it lie no further apart than the budget.
+    """
+
+    def __init__(self, keys: np.ndarray, passage: np.ndarray, place: np.ndarray, budgets: np.ndarray):
+        self.buckets, self.origins = Buckets(keys, np.arange(len(keys))), (passage << 32) + START_BIAS - place
+        self.budgets, self.needed = budgets, np.bincount(passage, minlength=len(budgets)) - budgets
+        self.overlap = (place + budgets[passage]).max(initial=0)
+
+    def starts(self, runs: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of the passages with enough of the runs at some ascending places, and where they may start.
+
+        A start is the least that its runs imply, rounded down by up to the budget so that near ones become one.
+        """
+        firsts, sizes = self.buckets.find(runs[places])
+        for low, high in portions(offsets_of(sizes), CACHED_CELLS):
+            block = slice(low, high + self.overlap)
+            origins = self.origins[self.buckets.numbers(firsts[block], sizes[block])]
+            hits = np.sort(origins + np.repeat(places[block], sizes[block]))
+            last = np.arange(len(hits)) + self.needed[hits >> 32] - 1
+            hits = hits[(last < len(hits)) & (hits.take(last, mode="clip") - hits <= self.budgets[hits >> 32])]
+            hits -= hits % (self.budgets[hits >> 32] + 1)
+            passage, start = np.divmod(hits[run_offsets(hits)[:-1]], 1 << 32)
+            yield passage, start - START_BIAS
+
+
 class PassageIndex:
     """Passages of word hashes, none of them empty, each of which may match with up to its budget of edits."""
 
     def __init__(self, words: np.ndarray, offsets: np.ndarray, budgets: np.ndarray, recall: float, seed: int):
         self.words, self.offsets, self.lengths, self.budgets = words, offsets, np.diff(offsets), budgets
         self.filter = np.zeros(max(MIN_FILTER_CELLS, 1 << len(words).bit_length()), np.uint32)
-        self.classes, crowded = [], np.zeros(len(budgets), bool)
+        self.classes, self.surroundings, crowded = [], [], np.zeros(len(budgets), bool)
         grams = _runs_by_size(words)
         for number, pieces in enumerate(_by_length(self._pieces())):
             self.classes.append(own := LengthClass(number, words, pieces, recall, seed))
             crowded[own.buckets.crowded_numbers()] = True
+            self.surroundings.append(self._extent(*pieces[:2, crowded[pieces[0]]]) + own.slack)
             for size, _ in own.min_grams:
                 cells, turns = self._filter_places(grams[size][ranges(pieces[1], pieces[2] - size + 1)])
                 np.bitwise_or.at(self.filter, cells, own.mark << turns | own.mark >> (-turns & 31))
-        self.rare_runs = self._rarest_runs(grams, np.flatnonzero(crowded))
+        self.rare_runs = RareRuns(*self._rarest_runs(grams, np.flatnonzero(crowded)), budgets)
 
     def search(self, words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The matches in texts of word hashes, as ordered columns of text, passage and least edit distance."""
@@ -172,6 +208,11 @@ class PassageIndex:
         budgets = self.budgets[passage] * (last - first) // whole
         return np.stack([passage, self.offsets[passage] + first, last - first, budgets])
 
+    def _extent(self, passage: np.ndarray, first: np.ndarray) -> np.ndarray:
+        """How far a match of any of these pieces' passages can reach before and behind the piece's first word."""
+        sides = np.stack([first - self.offsets[passage], self.offsets[passage + 1] - first])
+        return (sides + self.budgets[passage] * (sides > 0)).max(axis=1, initial=0)
+
     def _filter_places(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each run's cell, and how far the marks of the classes are rotated in it. That fills all bits evenly."""
         return grams.view(np.int64) >> 5 & len(self.filter) - 1, grams.astype(np.uint32) & 31
@@ -182,39 +223,56 @@ class PassageIndex:
         rotated = self.filter[cells]
         return rotated >> turns | rotated << (-turns & 31)
 
-    def _rarest_runs(self, grams: dict[int, np.ndarray], passages: np.ndarray) -> Buckets:
-        """Some passages by their rarest separate runs of one size: one more of them than their edits could break."""
+    def _rarest_runs(self, grams: dict[int, np.ndarray], passages: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The keys, passages and places of each one's rarest separate runs of one size: more than edits could break."""
         options, sharing = [], np.full((len(grams), len(self.lengths)), np.inf)
         for shared, (size, runs) in zip(sharing, grams.items()):
             able = passages[self.lengths[passages] // size > self.budgets[passages]]
             counts, kinds = self.lengths[able] // size, dense_ids(runs)
             passage, rank = np.repeat(able, counts), ranges(0, counts)
-            places = self.offsets[passage] + size * rank
+            places, spare = self.offsets[passage] + size * rank, rank - self.budgets[passage]
             holders = np.bincount(kinds)[kinds[places]]
-            rarest = np.lexsort((holders, passage))[rank <= self.budgets[passage]]
-            shared[able] = np.bincount(passage[rarest], holders[rarest])[able]
-            options.append((runs[places[rarest]], passage[rarest], np.full(len(rarest), len(options))))
-        keys, passage, option = map(np.concatenate, zip(*options))
+            places, holders = np.stack([places, holders])[:, np.lexsort((holders, passage))]
+            shared[able] = np.bincount(passage, holders * (spare <= 0))[able]
+            filed = np.flatnonzero((spare <= SPARE_RUNS) & (holders <= SPARE_RUN_RATIO * shared[passage]))
+            options.append((runs[places[filed]], passage[filed], places[filed], np.full(len(filed), len(options))))
+        keys, passage, places, option = map(np.concatenate, zip(*options))
         best = option == sharing.argmin(axis=0)[passage]
-        return Buckets(keys[best], passage[best])
+        return keys[best], passage[best], (places - self.offsets[passage])[best]
 
     def _candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Blocks of texts, places in them, and the passages that may lie around those places."""
-        grams, templated = _runs_by_size(words), np.zeros(len(offsets) - 1, bool)
+        grams, templated = _runs_by_size(words), np.zeros(len(words) + 1, np.int64)
         known = {size: self._marks(grams[size]) for size in {size for own in self.classes for size, _ in own.min_grams}}
-        for own in self.classes:
+        for own, (before, behind) in zip(self.classes, self.surroundings):
             for text, start, firsts, counts in own.collisions(words, offsets, known):
-                templated[text[counts > CROWDED_BUCKET]] = True
-                counts[counts > CROWDED_BUCKET] = 0
+                crowded = counts > CROWDED_BUCKET
+                for reach, change in ((-before, 1), (behind, -1)):
+                    np.add.at(templated, np.clip(start[crowded] + reach, 0, len(words)), change)
+                counts[crowded] = 0
                 yield np.repeat(text, counts), np.repeat(start, counts), own.buckets.numbers(firsts, counts)
 
-        for size, runs in grams.items():
-            lengths = np.maximum(np.diff(offsets) - size + 1, 0) * templated
-            text, place = owners(offsets_of(lengths)), ranges(offsets[:-1], lengths)
-            firsts, counts = self.rare_runs.find(runs[place])
-            for block in (slice(*ends) for ends in portions(offsets_of(counts), BLOCK_CELLS)):
-                passages = self.rare_runs.numbers(firsts[block], counts[block])
-                yield np.repeat(text[block], counts[block]), np.repeat(place[block], counts[block]), passages
+        places = np.flatnonzero(np.cumsum(templated))
+        for runs in grams.values():
+            for proposed in self.rare_runs.starts(runs, places[places < len(runs)]):
+                passage, start = self._aligning(words, *proposed)
+                ends = np.clip(start + np.outer([-1, 2], self.budgets[passage]), 0, len(words) - 1)
+                first, last = np.searchsorted(offsets, ends, "right")
+                texts = last - first + 1
+                yield ranges(first - 1, texts), np.repeat(start, texts), np.repeat(passage, texts)
+
+    def _aligning(self, words: np.ndarray, passage: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the proposals of ``RareRuns`` that stay within their budget, if they may run across texts' ends."""
+        distances, lengths = np.zeros(len(passage), np.int64), self.lengths[passage]
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            budget = self.budgets[passage[alike]].max()
+            own, around = np.arange(length)[:, None], np.arange(-budget, length + 2 * budget)[:, None]
+            for block in np.array_split(alike, 1 + len(alike) * len(around) // CACHED_CELLS):
+                sides = self.words[own + self.offsets[passage[block]]], words.take(around + start[block], mode="clip")
+                distances[block] = banded_distances(*(side.astype(np.uint32) for side in sides))
+        close = distances <= self.budgets[passage]
+        return passage[close], start[close]
 
     def _regions(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
         """Candidates as columns of text, passage, and first and end word. Neighbouring places share a region."""
@@ -290,6 +348,22 @@ def substring_distance(passage: list[int], text: list[int]) -> int:
     return least
 
 
+def banded_distances(passages: np.ndarray, stretches: np.ndarray) -> np.ndarray:
+    """For each column, the least edit distance of a passage to a part of a longer stretch (Ukkonen, 1985).
+
+    Only alignments count that shift no word of the passage back, or on by more than the stretch's further words.
+    """
+    band = len(stretches) - len(passages) + 1
+    costs = np.zeros((band, passages.shape[1]), np.min_scalar_type(len(stretches) + band))
+    for row, word in enumerate(passages):
+        deleting = costs[1:] + 1
+        costs += stretches[row : row + band] != word
+        np.minimum(costs[:-1], deleting, out=costs[:-1])
+        for inserted in (1 << power for power in range((band - 1).bit_length())):
+            np.minimum(costs[inserted:], costs[:-inserted] + inserted, out=costs[inserted:])
+    return costs.min(axis=0)
+
+
 def _runs_by_size(words: np.ndarray) -> dict[int, np.ndarray]:
     return {size: word_gram_hashes(words, size) for size in RUN_SIZES}
 

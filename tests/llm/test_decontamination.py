@@ -128,6 +128,43 @@ def test_a_template_does_not_make_all_its_items_candidates(shared, own):
     assert len({int(number) for *_, numbers in index._candidates(*texts) for number in numbers}) < 200
 
 
+def test_the_banded_distance_is_exact_where_the_band_holds_every_alignment():
+    dice = np.random.default_rng(4)
+    for length, rest in [(1, 0), (7, 3), (20, 30), (70, 80)]:
+        passages, texts = dice.integers(0, 3, (length, 30)), dice.integers(0, 3, (rest, 30))
+        padded = np.pad(texts, ((length, length), (0, 0)), constant_values=-1)
+        expected = list(map(plain_distance, passages.T.tolist(), texts.T.tolist()))
+        assert edit_index.banded_distances(passages, padded).tolist() == expected
+
+
+@pytest.mark.parametrize("cached_cells", [edit_index.CACHED_CELLS, 2_000])
+@pytest.mark.parametrize(("before", "own", "behind"), [(30, 12, 0), (0, 12, 30), (9, 5, 8), (0, 34, 110)])
+def test_items_that_are_mostly_template_and_otherwise_common_words_are_told_apart(
+    monkeypatch, cached_cells, before, own, behind
+):
+    dice, distance = random.Random(own + before), edit_index.substring_distance
+
+    def common_words(count):
+        return dice.choices(range(1, 201), [1 / (rank + 3) for rank in range(200)], k=count)
+
+    opening, ending = common_words(before), common_words(behind)
+    passages, texts = [opening + common_words(own + dice.randrange(3)) + ending for _ in range(60)], []
+    for passage in passages:
+        edited = list(passage) if dice.random() < 0.8 else opening + common_words(own) + ending
+        for _ in range(dice.choice([0, len(passage) // 5, len(passage) // 4])):
+            place, (removed, added) = dice.randrange(len(edited)), dice.choice([(1, 0), (0, 1), (1, 1)])
+            edited[place : place + removed] = common_words(added)
+        texts.append(common_words(dice.randrange(2) * 9) + edited + common_words(dice.randrange(2) * 9))
+    distances = ((t, p, distance(one, text)) for t, text in enumerate(texts) for p, one in enumerate(passages))
+    expected = [[t, p, edits] for t, p, edits in distances if edits <= len(passages[p]) // 5]
+
+    monkeypatch.setattr(edit_index, "CACHED_CELLS", cached_cells)
+    monkeypatch.setattr(edit_index, "CROWDED_BUCKET", 0)
+    monkeypatch.setattr(edit_index, "substring_distance", verified := mock.Mock(wraps=distance))
+    assert index_of(passages).search(*flat(texts)).T.tolist() == expected and len(expected) > 25
+    assert len({str(call) for call in verified.call_args_list}) < 4 * len(expected)
+
+
 def test_a_very_long_item_is_judged_whole(spark):
     words = prose(1, 20_000).split()
     edited = " ".join("other" if place % 6 == 3 else word for place, word in enumerate(words))
