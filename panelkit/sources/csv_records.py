@@ -6,7 +6,7 @@ are cut into pieces of whole lines, and every piece is first read both ways. A w
 a piece, settles which way is true and how many records came before. Only records that span pieces are put together.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from panelkit.storage.scratch import materialize
 
 BYTE_ORDER_MARK = "\ufeff"
 LINES_PER_PIECE = 10_000
+FILE_ID = "shiftrightunsigned(xxhash64(_metadata.file_path), 1)"
 
 _QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 # Text may follow the closing quote, and quotes within that text or within an unquoted field are plain characters.
@@ -41,6 +42,14 @@ def folder_pieces(folder: Folder) -> DataFrame:
 
     Bytes that are not UTF-8 become U+FFFD, and a carriage return that is a file's very last byte ends its last record.
     """
+    if not folder.exists():
+        raise NotStoredError(f"There is no folder {folder.path}.")
+    reader = folder.spark.read.options(pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
+    return line_pieces(reader.text(folder.path, lineSep="\n"))
+
+
+def line_pieces(files: DataFrame) -> DataFrame:
+    """The pieces of the files that a text source reads with LF as its only line end."""
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, batch in enumerate(batches):
@@ -50,11 +59,8 @@ def folder_pieces(folder: Folder) -> DataFrame:
             pieces = batch.drop_columns("text").take(firsts).append_column("text", pc.binary_join(lines, "\n"))
             yield pieces.append_column("part", pa.repeat(number, len(firsts)))
 
-    if not folder.exists():
-        raise NotStoredError(f"There is no folder {folder.path}.")
-    files = folder.spark.read.text(folder.path, lineSep="\n", pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
     lines = files.selectExpr(
-        "shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS file_id",
+        f"{FILE_ID} AS file_id",
         "_metadata.file_name",
         "_metadata.file_block_start AS split",
         "make_valid_utf8(value) AS text",
@@ -64,8 +70,22 @@ def folder_pieces(folder: Folder) -> DataFrame:
     return materialize(joined.selectExpr("file_id", file_name, "(split, part) AS piece", r"text || '\n' AS text"))
 
 
-def split_records(pieces: DataFrame) -> DataFrame:
-    """One row per record: ``file_id``, ``record_no``, its unquoted ``fields``, and whether it is ``closed``.
+def fields_of(record: str) -> str:
+    """SQL for a record's fields, unquoted."""
+    enclosed = rf"""r'\A"({_QUOTED_TEXT})"'"""
+    unquoted = f"""replace(regexp_extract(field, {enclosed}), '""', '"') || regexp_replace(field, {enclosed}, '')"""
+    raw = f"regexp_extract_all({record} || ',', r'({_FIELD}),', 1)"
+    parsed = f"""transform({raw}, field -> if(startswith(field, '"'), {unquoted}, field))"""
+    return f"""if(contains({record}, '"'), {parsed}, split({record}, ','))"""
+
+
+def as_written(record: str) -> str:
+    """SQL for a whole record as a single field, for another parser to take apart."""
+    return f"array({record})"
+
+
+def split_records(pieces: DataFrame, parse: Callable[[str], str] = fields_of) -> DataFrame:
+    """One row per record: ``file_id``, ``record_no``, the ``fields`` that ``parse`` finds, and if it is ``closed``.
 
     Records end at LF or CRLF and are counted from 0, without empty lines. A quote that never closes makes the rest of
     the file one record that is not closed; its only field is the part of it that lies in its first piece.
@@ -74,10 +94,11 @@ def split_records(pieces: DataFrame) -> DataFrame:
     resumed = derive(texts, {"text": """if(starts_inside, '"' || text, text)"""})
     parts = resumed.selectExpr("* EXCEPT (text)", f"posexplode({_parts('text')}) AS (place, part)")
     placed = derive(parts, {"record_no": "first_record_no + place", "continues": "starts_inside AND place = 0"})
+    fields = parse(r"if(endswith(part, '\r'), left(part, length(part) - 1), part)")
     spans = r"(continues OR endswith(part, '\n'))"
     columns = {
         "closed": "record_no IS DISTINCT FROM unclosed_no",
-        "fields": f"if({spans}, NULL, {_fields('part')})",
+        "fields": f"if({spans}, NULL, {fields})",
         "fragment": f"if({spans}, (piece, substr(part, 1 + int(continues)) AS text), NULL)",
     }
     stored = materialize(placed.select("file_id", "record_no", "continues", *named(columns)))
@@ -87,7 +108,7 @@ def split_records(pieces: DataFrame) -> DataFrame:
     unclosed = stored.where("NOT closed AND NOT continues").selectExpr(*key, "array(fragment.text)")
     rejoined = {"part": "array_join(sort_array(collect_list(fragment)).text, '')"}
     stitched = stored.where("closed AND fragment IS NOT NULL").groupBy(*key).agg(*named(rejoined))
-    return whole.union(materialize(stitched.selectExpr(*key, f"{_fields('part')} AS fields").union(unclosed)))
+    return whole.union(materialize(stitched.selectExpr(*key, f"{fields} AS fields").union(unclosed)))
 
 
 def _parts(text: str) -> str:
@@ -96,15 +117,6 @@ def _parts(text: str) -> str:
     return rf"""array_remove(array_remove(if(contains({text}, '"'), {matched}, split({text}, '\n')), ''), '\r')"""
 
 
-def _fields(part: str) -> str:
-    record = rf"if(endswith({part}, '\r'), left({part}, length({part}) - 1), {part})"
-    enclosed = rf"""r'\A"({_QUOTED_TEXT})"'"""
-    unquoted = f"""replace(regexp_extract(field, {enclosed}), '""', '"') || regexp_replace(field, {enclosed}, '')"""
-    raw = f"regexp_extract_all({record} || ',', r'({_FIELD}),', 1)"
-    parsed = f"""transform({raw}, field -> if(startswith(field, '"'), {unquoted}, field))"""
-    return f"""if(contains({part}, '"'), {parsed}, split({record}, ','))"""
-
-
 def _directory(pieces: DataFrame) -> DataFrame:
     """Whether each piece ``starts_inside`` quotes, its ``first_record_no``, and its file's ``unclosed_no`` if any.
 

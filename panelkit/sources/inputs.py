@@ -7,8 +7,9 @@ from pyspark.sql.types import StructType
 
 from panelkit.errors import NotStoredError, UnusableDataError
 from panelkit.functions.cells import with_inferred_types
+from panelkit.sources.csv_tables import read_csv_table
 from panelkit.sources.schemas import DOUBLE, INPUT_TABLES, STRING, schema_of
-from panelkit.storage.csv_files import CSV_NAMES, csv_columns, read_csv
+from panelkit.storage.csv_files import CSV_NAMES, csv_columns
 from panelkit.storage.folders import Folder
 from panelkit.storage.tables import StoredTable
 from panelkit.storage.versions import live_versions
@@ -33,7 +34,7 @@ def read_location(location: Folder, schema: StructType) -> DataFrame:
     """
     files = _newest_files(location)
     if _holds_csv(files):
-        return read_csv(files, schema)
+        return read_csv_table(files, schema)
     stored = {name.lower() for name in _read_parquet(location, files).columns}
     missing = [field for field in schema if field.name not in stored]
     if essential := [field.name for field in missing if field.dataType != DOUBLE]:
@@ -46,13 +47,16 @@ def read_location(location: Folder, schema: StructType) -> DataFrame:
 
 
 def read_all_columns(location: Folder, declared: StructType = schema_of()) -> DataFrame:
-    """Like ``read_location`` for a source of any layout. CSV columns that are not ``declared`` get inferred types."""
+    """Like ``read_location`` for a source of any layout.
+
+    CSV columns that are not ``declared`` get inferred types. One without a name, such as a row index, is left out.
+    """
     files = _newest_files(location)
     if not _holds_csv(files):
         return _read_parquet(location, files)
     names, known = csv_columns(files), {field.name: field.dataType for field in declared}
-    rows = read_csv(files, schema_of(**{name: known.get(name, STRING) for name in names}))
-    return with_inferred_types(rows, [name for name in names if name not in known])
+    rows = read_csv_table(files, schema_of(**{name: known.get(name, STRING) for name in names})).drop("")
+    return with_inferred_types(rows, [name for name in rows.columns if name not in known])
 
 
 def _read_parquet(location: Folder, files: Folder) -> DataFrame:

@@ -1,7 +1,7 @@
 """CSV that survives a round trip: quotes, line breaks, outer spaces, and empty text as distinct from null."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructType
@@ -26,26 +26,34 @@ def write_csv(frame: DataFrame, folder: Folder, partition_by: Sequence[str] = ()
     frame.write.options(**DIALECT, lineSep="\n").partitionBy(*partition_by).csv(folder.path)
 
 
-def read_csv(folder: Folder, schema: StructType) -> DataFrame:
-    """Read CSV files, failing on a malformed line or on a header that contradicts the schema."""
+def read_csv(folder: Folder, schema: StructType, multi_line: bool | None = None) -> DataFrame:
+    """Read CSV files, failing on a malformed line or on a header that contradicts the schema.
+
+    If fields span lines, one task reads each file, which suits files that tasks wrote. Passing ``multi_line`` saves
+    the pass that finds out.
+    """
+    spans_lines = has_broken_lines(folder) if multi_line is None else multi_line
+    reader = folder.spark.read.schema(schema).options(multiLine=spans_lines, enforceSchema=False)
+    return parse_csv(lambda options: reader.options(**options).csv(folder.path), schema)
+
+
+def parse_csv(parse: Callable[[dict[str, str]], DataFrame], schema: StructType) -> DataFrame:
+    """Call one of Spark's CSV parsers with the options of this dialect, and return the schema's columns."""
     # Spark reads "" as null unless it first becomes some other text, so it passes through a one-off token.
     empty = uuid.uuid4().hex
-    rows = (
-        folder.spark.read.schema(schema)
-        .options(**DIALECT, multiLine=_has_broken_lines(folder), mode="FAILFAST", enforceSchema=False, emptyValue=empty)
-        .csv(folder.path)
-    )
+    rows = parse({**{name: str(value) for name, value in DIALECT.items()}, "mode": "FAILFAST", "emptyValue": empty})
     texts = {field.name: quoted(field.name) for field in schema if isinstance(field.dataType, StringType)}
     restored = derive(rows, {name: f"if({text} = '{empty}', '', {text})" for name, text in texts.items()})
     return restored.selectExpr(*map(quoted, schema.names))
 
 
 def csv_columns(folder: Folder) -> list[str]:
-    """The column names in the header of a folder's CSV files."""
-    return folder.spark.read.options(**DIALECT).csv(folder.path).columns
+    """The column names in the header of a folder's CSV files. That of a column without one is empty."""
+    names = folder.spark.read.options(**DIALECT).csv(folder.path).columns
+    return ["" if name == f"_c{place}" else name for place, name in enumerate(names)]
 
 
-def _has_broken_lines(folder: Folder) -> bool:
-    """Whether a quoted field spans lines. Only then must each file be read whole by one task instead of in splits."""
+def has_broken_lines(folder: Folder) -> bool:
+    """Whether a quoted field spans lines, in which case Spark's reader cannot split the files."""
     lines = folder.spark.read.text(folder.path)
     return not lines.where("""(length(value) - length(replace(value, '"'))) % 2 = 1""").isEmpty()
