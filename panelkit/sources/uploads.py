@@ -5,7 +5,7 @@ Here each file's own header is turned into field positions once, and its lines a
 built-in string functions, without a shuffle.
 """
 
-from urllib.parse import unquote
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,14 @@ from panelkit.functions.numbers import array_of, parse_decimal
 from panelkit.operators.ordering import with_row_index
 from panelkit.sources.csv_records import BYTE_ORDER_MARK
 from panelkit.storage.csv_files import CSV_NAMES
-from panelkit.storage.folders import Folder
+from panelkit.storage.folders import Folder, listed_paths
+from panelkit.storage.scratch import scratch_folder
 
 NUMBER_COLUMNS = (*INDICATORS, "esg_score")
 PANEL_COLUMNS = ("country", "year", *NUMBER_COLUMNS)
 
 MAX_UPLOAD_BYTES = 64 << 20
+EMPTY_FILES_PER_BATCH = 10_000
 
 # A field is quoted, with inner quotes doubled, or else free of quotes and commas.
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
@@ -36,16 +38,10 @@ def read_upload_folder(folder: Folder, max_file_bytes: int = MAX_UPLOAD_BYTES) -
     One task parses each upload, so a file beyond ``max_file_bytes`` is an error. Jobs read bulk CSV of a known
     layout in splits when it is given to them as the panel itself.
     """
-    spark = folder.spark
-    files = spark.read.load(folder.path, "binaryFile", pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
+    files = folder.spark.read.load(folder.path, "binaryFile", pathGlobFilter=CSV_NAMES, recursiveFileLookup=True)
     if oversized := files.where(F.col("length") > max_file_bytes).select("path").first():
         raise UnusableDataError(f"The upload {oversized.path} has more than {max_file_bytes} bytes.")
-    # Spark lists files of no bytes, but gives them no row.
-    listed = local_frame(spark, zip(map(unquote, files.inputFiles())), "path STRING")
-    plain_path = "replace(path, ':///', ':/')"
-    empty = listed.selectExpr(plain_path).subtract(files.selectExpr(plain_path)).collect()
-    unread = [(path, Folder(spark, path).modified_at(), 0, b"") for (path,) in empty]
-    everything = files.union(local_frame(spark, unread, files.schema))
+    everything = files.union(_empty_files(files))
     return with_row_index(everything, ["modificationTime", "path"], "file_id", start=1).selectExpr(
         "file_id", "substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) AS content"
     )
@@ -103,6 +99,17 @@ def parse_lines(files: DataFrame) -> DataFrame:
     return good.select("file_id", "line_no", "problem", *named(fields))
 
 
+def _empty_files(files: DataFrame) -> DataFrame:
+    """Rows for the files of no bytes, which Spark lists but gives no row. Only their paths reach Python, in batches."""
+    spark, plain_path = files.sparkSession, "replace(path, ':///', ':/')"
+    unread = listed_paths(files).selectExpr(plain_path).subtract(files.selectExpr(plain_path))
+    stored = scratch_folder(spark)
+    for batch in batched(unread.toLocalIterator(), EMPTY_FILES_PER_BATCH):
+        rows = [(path, Folder(spark, path).modified_at(), 0, b"") for (path,) in batch]
+        local_frame(spark, rows, files.schema).write.parquet(stored.path, mode="append")
+    return spark.read.schema(files.schema).parquet(stored.path)
+
+
 def _raw_fields(line: str) -> str:
     return f"regexp_extract_all(concat({line}, ','), r'{_FIELD_AND_COMMA}', 1)"
 

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.errors import NotStoredError
 
@@ -131,3 +131,11 @@ class TemporaryFolder(Folder):
         system, path = self._locate()
         if system.cancelDeleteOnExit(path):
             system.delete(path, True)
+
+
+def listed_paths(source: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a source, without copying that list into Python."""
+    spark = source.sparkSession
+    paths = spark._jvm.scala.Predef.genericWrapArray(source._jdf.inputFiles()).toSeq()
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).selectExpr("url_decode(replace(value, '+', '%2B')) AS path")

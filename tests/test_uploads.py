@@ -47,6 +47,16 @@ def test_every_file_of_a_folder_is_audited_whatever_its_size_or_case(work, tmp_p
         read_upload_folder(work, max_file_bytes=10)
 
 
+def test_empty_files_keep_their_place_in_whatever_batches_they_are_found(work, tmp_path, monkeypatch):
+    monkeypatch.setattr("panelkit.sources.uploads.EMPTY_FILES_PER_BATCH", 2)
+    contents = {"z+1.csv": "", "y+2.csv": "year\n", "x%41.csv": "", "w%42.csv": "year\n", "v.csv": ""}
+    for age, (name, content) in enumerate(contents.items()):
+        (tmp_path / name).write_text(content)
+        os.utime(tmp_path / name, (1000 + age, 1000 + age))
+    files = read_upload_folder(work).orderBy("file_id").select("file_name", "content")
+    assert list(map(tuple, files.collect())) == list(contents.items())
+
+
 def test_a_stopped_merge_leaves_the_panel_and_merging_again_changes_no_number(
     spark, work, awkward_dir, stop_while_publishing
 ):
