@@ -21,6 +21,7 @@ from panelkit.sources.columns import Candidates, adopt_columns
 from panelkit.sources.inputs import read_all_columns
 from panelkit.sources.schemas import BUILT_PANEL, DOUBLE, INT, STRING, doubles, schema_of
 from panelkit.storage.folders import Folder
+from panelkit.storage.layouts import Layout
 from panelkit.storage.scratch import materialize
 from panelkit.storage.tables import StoredTable
 
@@ -51,6 +52,8 @@ PANEL_PREDICTORS = (*BASE_INDICATORS, *history_columns(BASE_INDICATORS), LEAKING
 FEATURE_PANEL = schema_of(country=STRING, economy=STRING, year=INT, esg_score=DOUBLE, **doubles(PANEL_PREDICTORS))
 NOT_PREDICTORS = ("country", "economy", "year", "esg_score", *PILLAR_SCORES.values(), *WORKING_COLUMNS)
 
+YEARLY_LAYOUT = Layout(partition_by=["year"], cluster_by=["country"])
+
 
 def row_key(panel: DataFrame) -> list[str]:
     """The columns that identify and order rows. Panels built from extracts tell equal names apart by economy."""
@@ -63,9 +66,15 @@ def predictor_names(features: DataFrame) -> list[str]:
     return sorted(Candidates.of(features, NOT_PREDICTORS).numeric, key=lambda name: usual.get(name, len(usual)))
 
 
-def build_feature_panel(panel: Folder, output: Folder, run_id: str = "", excluded: Sequence[str] = ()) -> DataFrame:
-    """Derive the feature panel from a delivered or built country panel, less its ``excluded`` columns, and store it."""
-    features = StoredTable(output).replace(feature_panel(_read_panel(panel).drop(*excluded)), run_id)
+def build_feature_panel(
+    panel: Folder, output: Folder, run_id: str = "", excluded: Sequence[str] = (), by_year: bool = False
+) -> DataFrame:
+    """Derive the feature panel from a delivered or built country panel, less its ``excluded`` columns, and store it.
+
+    Storing it ``by_year`` costs one more shuffle. Jobs on some years or countries then leave the others unread.
+    """
+    table = StoredTable(output, layout=YEARLY_LAYOUT if by_year else None)
+    features = table.replace(feature_panel(_read_panel(panel).drop(*excluded)), run_id)
     sides = features.selectExpr(f"count_if({IS_TRAINING_YEAR})", f"count_if({IS_TEST_YEAR})")
     predictors = predictor_names(features)
     log.info("Feature panel: %d predictors, %d training and %d test rows", len(predictors), *sides.first())
@@ -136,13 +145,16 @@ def with_regulatory_quality(features: DataFrame) -> DataFrame:
     return derive(features, derived_predictors(features.columns))
 
 
-def complete_predictors(features: DataFrame, predictors: Sequence[str]) -> DataFrame:
-    """Give a frame what a model expects: 0 for a predictor it lacks, and the column's median in a gap."""
+def complete_predictors(features: DataFrame, predictors: Sequence[str], wanted: str = "true") -> DataFrame:
+    """Give the ``wanted`` rows what a model expects: 0 for a predictor they lack, and the column's median in a gap.
+
+    Medians are those of all rows. The other rows are read only for that, and only in the columns that need one.
+    """
     present = set(features.columns)
     aligned = derive(features, {name: "0D" for name in predictors if name not in present})
-    gappy = columns_with_gaps(aligned, predictors)
+    gappy = columns_with_gaps(aligned.where(wanted), predictors)
     filled, _ = fill_with_medians(null_unless_finite(aligned, gappy), gappy)
-    return filled
+    return filled.where(wanted)
 
 
 def _read_panel(location: Folder) -> DataFrame:
