@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelkit.errors import InvalidArgumentError
-from panelkit.functions.frames import named, quoted
+from panelkit.functions.frames import derive, named, quoted
 from panelkit.functions.numbers import finite
+from panelkit.operators.calendars import TIME_TYPES, Calendar, with_missing_steps
 from panelkit.operators.long_series import with_history
 from panelkit.sources.columns import require_columns
 from panelkit.sources.inputs import read_all_columns
@@ -14,25 +15,41 @@ from panelkit.storage.folders import Folder
 from panelkit.storage.scratch import materialize, passing_scratch
 from panelkit.storage.tables import StoredTable
 
-TIME_TYPES = ("date", "timestamp", "timestamp_ntz", "int", "bigint")
-
 
 def build_series_features(
-    source: Folder, output: Folder, series: Sequence[str], time: str, value: str, steps: int = 3
+    source: Folder,
+    output: Folder,
+    series: Sequence[str],
+    time: str,
+    value: str,
+    steps: int = 3,
+    every: int | None = None,
 ) -> DataFrame:
-    """Fill the gaps of dated or timestamped series, derive lags, trailing statistics and changes, and store them."""
-    return store_series_features(read_all_columns(source), output, series, time, value, steps)
+    """Fill the gaps of dated or timestamped series, derive lags, trailing statistics and changes, and store them.
+
+    Lags and gaps count rows. With ``every``, they count calendar steps of that many seconds, days or units instead.
+    """
+    return store_series_features(read_all_columns(source), output, series, time, value, steps, every)
 
 
 @passing_scratch()
 def store_series_features(
-    rows: DataFrame, output: Folder, series: Sequence[str], time: str, value: str, steps: int = 3
+    rows: DataFrame,
+    output: Folder,
+    series: Sequence[str],
+    time: str,
+    value: str,
+    steps: int = 3,
+    every: int | None = None,
 ) -> DataFrame:
     """Store one row per series and distinct time, with the columns of ``long_series.with_history``, and return them.
 
     The columns ``series`` together name a series. ``time`` holds dates, timestamps, whole numbers, or text in ISO
     form, which is read as timestamps. Rows that lack any of these are left out. What is ``observed`` at a time is the
     mean of its finite values, repeated rows included. That mean combines before the shuffle, so a time may be crowded.
+
+    With ``every``, a time stands for its step of a ``Calendar`` of that length and is reported as that step's start.
+    Each series then also has a row, with nothing observed, for every step that it skips.
     """
     require_columns(rows, [*series, time, value])
     ((_, time_type),) = rows.select(quoted(time)).dtypes
@@ -42,11 +59,19 @@ def store_series_features(
     key = {f"part{place}": quoted(name) for place, name in enumerate(series)}
     present = rows.where(" AND ".join(f"{sql} IS NOT NULL" for sql in (*key.values(), moment)))
     number = finite(f"try_cast({quoted(value)} AS DOUBLE)")
-    samples = present.select(*named({**key, "time": moment, "number": number}))
+    calendar = None if every is None else Calendar("timestamp" if time_type == "string" else time_type, every)
+    placed = calendar.step_of(moment) if calendar else moment
+    samples = present.select(*named({**key, "time": placed, "number": number}))
     means = samples.groupBy(*key, "time").agg(*named({"observed": "avg(number)"}))
     points = materialize(means.selectExpr(f"struct({', '.join(key)}) AS series", "time", "observed"))
-    history = with_history(points, steps).selectExpr("series.*", "* EXCEPT (series)")
+    history = _history(points, steps, calendar).selectExpr("series.*", "* EXCEPT (series)")
     names = [*series, time, *history.columns[len(series) + 1 :]]
     if len({name.lower() for name in names}) < len(names):
         raise InvalidArgumentError(f"The result would have a column twice: {', '.join(names)}.")
     return StoredTable(output).replace(history.toDF(*names))
+
+
+def _history(points: DataFrame, steps: int, calendar: Calendar | None) -> DataFrame:
+    if calendar is None:
+        return with_history(points, steps)
+    return derive(with_history(materialize(with_missing_steps(points)), steps), {"time": calendar.start_of("time")})

@@ -19,3 +19,9 @@ def daily_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same by UTC day, for the many short series of each user and event type."""
     events = derive(read_table(spark, data_dir, "events"), {"day": utc_date("ts")})
     return store_series_features(events, scratch_folder(spark), ["user_id", "event_type"], "day", "value")
+
+
+def calendar_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for every day from a series' first to its last, so that a day without events shifts no lag."""
+    events = derive(read_table(spark, data_dir, "events"), {"day": utc_date("ts")})
+    return store_series_features(events, scratch_folder(spark), ["user_id", "event_type"], "day", "value", every=1)

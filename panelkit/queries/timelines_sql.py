@@ -1,7 +1,13 @@
 """What the queries on events return, in DuckDB SQL."""
 
+_UTC_DAY = "make_timestamp(epoch_us(ts))::DATE"
+_POINTS_OF_EVERY_DAY = """(
+                SELECT user_id, event_type, min(day) + unnest(generate_series(0, max(day) - min(day)))::INT AS day
+                FROM points GROUP BY user_id, event_type
+            ) LEFT JOIN points USING (user_id, event_type, day)"""
 
-def _series_features(series: str, time: str, moment: str) -> str:
+
+def _series_features(series: str, time: str, moment: str, points: str = "points") -> str:
     in_order = f"PARTITION BY {series} ORDER BY {time}"
     return f"""
         WITH points AS (
@@ -10,7 +16,7 @@ def _series_features(series: str, time: str, moment: str) -> str:
         ),
         numbered AS (
             SELECT *, row_number() OVER ({in_order}) - 1 AS row_index
-            FROM points WHERE COLUMNS(* EXCLUDE (observed)) IS NOT NULL
+            FROM {points} WHERE COLUMNS(* EXCLUDE (observed)) IS NOT NULL
         ),
         neighboured AS (
             SELECT *,
@@ -33,4 +39,5 @@ def _series_features(series: str, time: str, moment: str) -> str:
 
 
 INSTANT_FEATURES = _series_features("event_type", "ts", "make_timestamptz(epoch_us(ts))")
-DAILY_FEATURES = _series_features("user_id, event_type", "day", "make_timestamp(epoch_us(ts))::DATE")
+DAILY_FEATURES = _series_features("user_id, event_type", "day", _UTC_DAY)
+CALENDAR_DAY_FEATURES = _series_features("user_id, event_type", "day", _UTC_DAY, _POINTS_OF_EVERY_DAY)

@@ -8,7 +8,7 @@ import pytest
 
 from panelkit import cli
 from panelkit.errors import PanelError
-from panelkit.operators import long_series
+from panelkit.operators import calendars, long_series
 from panelkit.plans.timelines import store_series_features
 from panelkit.queries import timelines
 from panelkit.storage.scratch import materialize
@@ -64,6 +64,45 @@ def test_one_huge_series_is_spread_evenly_and_all_its_windows_share_a_shuffle(sp
     assert rows.row_index.equals(rows.time) and np.allclose(rows.value, rows.time)
 
 
+@pytest.mark.parametrize(
+    ("time_type", "every", "frequency"),
+    [("timestamp", 3600, "1h"), ("timestamp_ntz", 5400, "90min"), ("date", 2, "2D")],
+)
+def test_calendar_steps_equal_resampling_in_any_time_zone(spark, work, monkeypatch, time_type, every, frequency):
+    monkeypatch.setattr(calendars, "STEPS_PER_BLOCK", 3)
+    dice = np.random.default_rng(every)
+    # One series straddles the start of 1970, and one the session's change to summer time.
+    starts = pd.to_datetime(np.repeat(["1969-12-24", "2024-03-03", "2024-01-01"], [12, 12, 1]))
+    moments = (starts + pd.to_timedelta(dice.integers(16 * 86400 * 10**6, size=25), "us")).as_unit("us")
+    rows = pd.DataFrame({"name": starts.dayofyear, "at": moments, "value": dice.normal(size=25)})
+    zone = "Z" if time_type == "timestamp" else ""
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        texts = spark.createDataFrame(rows.assign(at=rows["at"].astype(str) + zone))
+        given = texts.withColumn("at", texts["at"].cast(time_type))
+        found = store_series_features(given, work, ["name"], "at", "value", every=every)
+
+    rows["at"] = rows["at"].dt.floor(frequency)
+    spans = rows.groupby("name")["at"].agg(["min", "max"]).itertuples()
+    steps = [pd.DataFrame({"name": name, "at": pd.date_range(*span, freq=frequency)}) for name, *span in spans]
+    expected = pandas_features(pd.concat([rows, *steps]), ["name"], "at")
+    assert_equal_features(found.withColumn("at", found["at"].cast("timestamp_ntz")), expected, ["name", "at"])
+
+
+def test_a_skipped_step_shifts_no_lag_and_weighs_in_the_filling(spark, work):
+    rows = spark.createDataFrame([("a", -1, 0.0), ("a", 5, None), ("a", 16, 8.0)], "name STRING, n INT, value DOUBLE")
+    found = store_series_features(rows, work, ["name"], "n", "value", every=5).orderBy("n").select("n", "value", "lag1")
+    assert list(map(tuple, found.collect())) == [(-5, 0, None), (0, 2, 0), (5, 4, 2), (10, 6, 4), (15, 8, 6)]
+    with pytest.raises(PanelError, match="length of at least 1"):
+        store_series_features(rows, work, ["name"], "n", "value", every=0)
+
+
+def test_the_steps_of_one_long_gap_are_made_by_many_tasks(spark):
+    ends = materialize(spark.range(2).selectExpr("'all' series", "id * 4000000 time", "1D observed"))
+    steps = calendars.with_missing_steps(ends).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in steps.groupBy("task").count().collect()]
+    assert sum(sizes) == 4_000_001 and max(sizes) < sum(sizes) / 4
+
+
 def test_the_command_takes_csv_with_dates_and_any_column_names(spark, work):
     Path(work.path, "in").mkdir()
     lines = ["site id,Day,pm2.5,value", "a,2024-02-28,1,x", "a,2024-03-05,,x", "a,2024-03-06,5,x", "a,never,9,x"]

@@ -52,6 +52,7 @@ STATEMENTS = {
     uploads.load_csv_inferring_types: uploads_sql.TYPED_CELLS,
     timelines.long_series_features: timelines_sql.INSTANT_FEATURES,
     timelines.daily_series_features: timelines_sql.DAILY_FEATURES,
+    timelines.calendar_series_features: timelines_sql.CALENDAR_DAY_FEATURES,
     features.build_feature_panel: features_sql.FEATURE_PANEL,
     features.feature_census: features_sql.FEATURE_CENSUS,
     features.calendar_lag_features: features_sql.CALENDAR_FEATURES,
