@@ -113,6 +113,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | StreamingQuery]] = {
     "append-submissions": submissions.append_submitted_records,
     "backfill-scores": serving.backfill_scores,
     "rescreen": screening.rescreen_records,
+    "screen-new": screening.screen_new_records,
     "look-up": lookups.look_up_records,
     "look-up-cases": lookups.look_up_cases,
     "export-records": serving.export_csv,

@@ -7,17 +7,19 @@ from pyspark.sql import DataFrame
 
 from panelkit.errors import InvalidArgumentError
 from panelkit.functions.frames import named, null_unless_finite
-from panelkit.models.isolation import fit_isolation_forest
+from panelkit.models.isolation import IsolationForest, fit_isolation_forest
 from panelkit.operators.imputation import fill_nulls
 from panelkit.operators.quantiles import exact_quantiles
 from panelkit.plans.anomalies import FLAGGED_PCT
 from panelkit.plans.serving import LOADED_MEASURES, serving_table
 from panelkit.storage.folders import Folder
-from panelkit.storage.versions import Version, publish, until_published
+from panelkit.storage.scratch import materialize
+from panelkit.storage.versions import Version, current_folder, publish, until_published
 
 log = logging.getLogger(__name__)
 
 REPORT_FILE = "screening.json"
+FITTED_ON_FILE = "fitted_on.json"
 FLAG_CHANGES = {
     "raised": "count_if(is_anomaly AND NOT was_anomaly)",
     "cleared": "count_if(was_anomaly AND NOT is_anomaly)",
@@ -29,8 +31,8 @@ def rescreen_records(table: Folder, model: Folder, flagged_pct: float = FLAGGED_
     """Fit an anomaly forest on all records, flag the oddest ``flagged_pct`` percent, and return both flags of each.
 
     A gap counts as its measure's median, and the earlier flag ``was_anomaly`` plays no part. The forest is published
-    with the numbers of flags raised, cleared and kept. Then the records whose flag differs, and only those, are
-    written in one step. Records may be appended meanwhile; they keep their flag until the next run.
+    with those medians and the numbers of flags raised, cleared and kept. Then the records whose flag differs, and only
+    those, are written in one step. Records may be appended meanwhile; they keep their flag until they are screened.
     """
     if not 0 <= flagged_pct <= 100:
         raise InvalidArgumentError("The share to flag must be from 0 to 100 percent.")
@@ -38,17 +40,51 @@ def rescreen_records(table: Folder, model: Folder, flagged_pct: float = FLAGGED_
 
     def attempt(basis: Sequence[Version]) -> DataFrame:
         records = serving.read()
-        inputs = null_unless_finite(records.withColumnRenamed("is_anomaly", "was_anomaly"), LOADED_MEASURES)
+        inputs = _inputs(records)
         medians = {name: spread.quantile or 0 for name, spread in exact_quantiles(inputs, LOADED_MEASURES).items()}
         filled = fill_nulls(inputs, medians)
         forest, flags = fit_isolation_forest(filled, ["id"], LOADED_MEASURES, flagged_pct, carry=["was_anomaly"])
-        report = flags.agg(*named(FLAG_CHANGES)).first()
+        last_id, *counts = flags.agg(*named({"last_id": "max(id)", **FLAG_CHANGES})).first()
         with publish(model) as folder:
             forest.save(folder)
-            folder.write_json(REPORT_FILE, report.asDict())
-        changed = flags.where("is_anomaly IS DISTINCT FROM was_anomaly").select("id", "is_anomaly")
-        serving.upsert(records.drop("is_anomaly").join(changed, "id"), basis)
-        log.info("Risk flags: %d raised, %d cleared and %d kept", *report)
+            folder.write_json(FITTED_ON_FILE, {"medians": medians, "last_id": last_id})
+            folder.write_json(REPORT_FILE, dict(zip(FLAG_CHANGES, counts)))
+        serving.upsert(_reflagged(records, flags), basis)
+        log.info("Risk flags: %d raised, %d cleared and %d kept", *counts)
         return flags
 
     return until_published(table, attempt)
+
+
+def screen_new_records(table: Folder, model: Folder) -> DataFrame:
+    """Flag the records appended since the table was last screened as a whole, with the forest that was saved then.
+
+    Nothing is fitted, and only the files of those records are read, so this can follow every append. A record gets
+    the score and flag that an equal one got in that screening. Only flags that differ are written, in one step, so
+    a stopped or repeated run does no harm. New records are told by their ids: screen a replaced table anew first.
+    """
+    saved, serving = current_folder(model, "screening"), serving_table(table)
+    forest, fitted_on = IsolationForest.load(saved), saved.read_json(FITTED_ON_FILE)
+    is_new = "true" if fitted_on["last_id"] is None else f"id > {fitted_on['last_id']}"
+
+    def attempt(basis: Sequence[Version]) -> DataFrame:
+        records = serving.read().where(is_new)
+        scored = forest.flag(forest.score(fill_nulls(_inputs(records), fitted_on["medians"])))
+        flags = materialize(scored.select("id", "was_anomaly", "anomaly_score", "threshold", "is_anomaly"))
+        report = flags.agg(*named(FLAG_CHANGES)).first()
+        if report.raised or report.cleared:
+            serving.upsert(_reflagged(records, flags), basis)
+        log.info("Risk flags of new records: %d raised, %d cleared and %d kept", *report)
+        return flags
+
+    return until_published(table, attempt)
+
+
+def _inputs(records: DataFrame) -> DataFrame:
+    return null_unless_finite(records.withColumnRenamed("is_anomaly", "was_anomaly"), LOADED_MEASURES)
+
+
+def _reflagged(records: DataFrame, flags: DataFrame) -> DataFrame:
+    """The records whose flag changes, with their new one."""
+    changed = flags.where("is_anomaly IS DISTINCT FROM was_anomaly").select("id", "is_anomaly")
+    return records.drop("is_anomaly").join(changed, "id")

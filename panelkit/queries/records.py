@@ -50,6 +50,14 @@ def rescreen_serving_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.rescreen_records(stored_records(spark, data_dir), scratch_folder(spark))
 
 
+def screen_appended_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each accepted submission's anomaly score and stored flag, by the forest of a screening before it came in."""
+    table, model = stored_records(spark, data_dir), scratch_folder(spark)
+    screening.rescreen_records(table, model)
+    submissions.append_submissions(read_table(spark, data_dir, "record_submissions"), table, scratch_folder(spark))
+    return screening.screen_new_records(table, model)
+
+
 def backfill_record_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's observed, predicted and stored score after the unscored ones were given a model score."""
     return serving.backfill_scores(stored_records(spark, data_dir))

@@ -3,13 +3,13 @@
 import numpy as np
 import pytest
 
-from panelkit.errors import InvalidArgumentError
+from panelkit.errors import InvalidArgumentError, NotStoredError
 from panelkit.models.isolation import IsolationForest
 from panelkit.plans import screening
-from panelkit.plans.screening import REPORT_FILE, rescreen_records
+from panelkit.plans.screening import REPORT_FILE, rescreen_records, screen_new_records
 from panelkit.plans.serving import LOADED_MEASURES, backfill_scores, import_records, serving_table
 from panelkit.plans.submissions import append_submissions
-from panelkit.queries.records import rescreen_serving_records
+from panelkit.queries.records import rescreen_serving_records, screen_appended_records
 from panelkit.sources.inputs import read_table
 from panelkit.storage.versions import current_folder, live_versions
 from tests.support import assert_same_rows
@@ -83,3 +83,41 @@ def test_an_empty_table_has_no_flags_and_an_impossible_share_is_refused(spark, w
     assert rescreen_serving_records(spark, empty_dir).count() == 0
     with pytest.raises(InvalidArgumentError):
         rescreen_records(work / "records", work / "forest", flagged_pct=101)
+
+
+def test_new_records_get_what_equal_ones_got_and_a_stopped_or_repeated_run_does_no_harm(
+    spark, work, awkward_dir, stop_while_publishing
+):
+    table, model, shift = work / "records", work / "forest", 10**6
+    serving = serving_table(table)
+    records = import_records(read_table(spark, awkward_dir, "esg_records").where(f"id BETWEEN 1 AND {shift}"), table)
+    flags = rescreen_records(table, model, flagged_pct=30)
+    screened = serving.read()
+    assert screen_new_records(table, model).count() == 0
+
+    def copies(frame):
+        return frame.withColumn("id", frame.id + shift)
+
+    serving.append(copies(records))
+    stop_while_publishing(table)
+    with pytest.raises(OSError, match="stopped"):
+        screen_new_records(table, model)
+    assert_same_rows(screen_new_records(table, model).toArrow(), copies(flags).toArrow())
+    assert_same_rows(serving.read().toArrow(), screened.union(copies(screened)).toArrow())
+    versions = live_versions(table)
+    assert screen_new_records(table, model).where("was_anomaly != is_anomaly").count() == 0
+    assert live_versions(table) == versions
+
+
+def test_every_accepted_submission_is_screened(spark, work, awkward_dir):
+    table = work / "records"
+    import_records(read_table(spark, awkward_dir, "esg_records"), table)
+    appended = append_submissions(read_table(spark, awkward_dir, "record_submissions"), table, work / "quarantine")
+    flags = screen_appended_records(spark, awkward_dir)
+    assert_same_rows(flags.select("id").toArrow(), appended.select("id").toArrow())
+
+
+def test_new_records_need_an_earlier_screening_though_it_may_be_of_nothing(spark, work, empty_dir):
+    assert screen_appended_records(spark, empty_dir).count() == 0
+    with pytest.raises(NotStoredError, match="screening"):
+        screen_new_records(work / "records", work / "forest")
