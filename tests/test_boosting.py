@@ -1,6 +1,7 @@
 """Boosted trees and their Shapley values, against brute force on a small made-up regression problem."""
 
 import math
+import pickle
 from contextlib import closing
 from dataclasses import replace
 from itertools import combinations
@@ -128,6 +129,39 @@ def test_many_tasks_grow_exactly_the_trees_that_one_task_grows_even_if_caches_ar
         np.testing.assert_array_equal(own[:4], other)
 
 
+def test_the_driver_receives_splits_whose_size_does_not_grow_with_the_tasks(spark, matrix, monkeypatch):
+    run_job, received = spark.sparkContext.runJob, []
+
+    def measured(*arguments):
+        results = run_job(*arguments)
+        received[-1].append(len(pickle.dumps(results)))
+        return results
+
+    monkeypatch.setattr(spark.sparkContext, "runJob", measured)
+    for tasks in (2, 6):
+        received.append([])
+        monkeypatch.setattr(boosting, "MAX_BYTES_PER_TASK", 1500 * 5 // tasks)
+        fit_boosted_trees(matrix, "predicted", replace(SETTINGS, max_trees=2))
+    few, many = received
+    sums_of_one_node = 5 * SETTINGS.bins * 8
+    assert few == many and max(many) < sums_of_one_node
+
+
+def test_a_tree_is_the_same_if_the_sums_of_its_upper_levels_are_lost(matrix, model, monkeypatch):
+    total = histograms.SpreadRows.total
+
+    def forgetful(rows, *arguments):
+        conclusion = total(rows, *arguments)
+        rows.answers.cleanShuffleDependencies(blocking=True)
+        return conclusion
+
+    monkeypatch.setattr(histograms.SpreadRows, "total", forgetful)
+    monkeypatch.setattr(boosting, "MAX_BYTES_PER_TASK", 2500)
+    spread = fit_boosted_trees(matrix, "predicted", replace(SETTINGS, max_trees=2))
+    for own, other in zip(model.trees, spread.trees):
+        np.testing.assert_array_equal(own[:2], other)
+
+
 def test_tasks_grow_with_the_cores_and_then_with_the_bytes(spark):
     cores = spark.sparkContext.defaultParallelism
     assert [boosting.boosting_tasks(spark, rows, 70) for rows in (100, 25_000, 10**9)] == [1, min(3, cores), 2087]
